@@ -1,0 +1,28 @@
+"""Rolling a backed-up ledger forward through the log of later calls."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.bank import amendments, posting
+from tillbook.functions.dates import wall_clock
+
+
+def replay_log(
+    accounts: DataFrame,
+    transactions: DataFrame,
+    posting_requests: DataFrame,
+    bank_changes: DataFrame,
+    before: datetime | None = None,
+) -> DataFrame:
+    """Give the ledger after all calls made before a point in time, or after the whole log.
+
+    Corrections apply to the backed-up transactions, and valid postings are appended whatever the
+    balance.
+    """
+    counted = F.lit(True) if before is None else F.col("requested_at") < wall_clock(before)
+    corrections = amendments.amendment_calls(bank_changes.where(counted))
+    decided = posting.decide_unguarded(posting_requests.where(counted).distinct(), accounts)
+    booked = posting.new_transactions(posting.number_bookings(decided, transactions))
+    return amendments.amend_transactions(transactions, corrections).unionByName(booked)
