@@ -97,7 +97,7 @@ def approx_active_customers(
     active = transactions.select("account_id", month_of("transaction_date").alias("activity_month"))
     cell = ["branch_location", "activity_month"]
     return (
-        skew_join(active.dropna(), owners.dropna(), "account_id")
+        skew_join(active.dropna().distinct(), owners.dropna(), "account_id")
         .groupBy(*cell)
         .agg(F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("sketch"))
         .groupingSets([cell, ["branch_location"], ["activity_month"]], *cell)

@@ -24,47 +24,31 @@ MIN_PEERS = 30
 _UPPER_DECILE = 1.2816
 # Keeps a trait in which nearly all peers agree from making every difference look enormous.
 _MIN_SPREAD = 0.25
+# Added to amounts before they are compared, so that petty sums never make an extreme ratio.
+_CUSHION = 500
 
 
 def account_traits(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Describe each account's withdrawals; the traits are null for an account without any."""
-    withdrawn = amount_of(WITHDRAWAL)
-    day = F.when(withdrawn.isNotNull(), F.unix_date("transaction_date")).alias("day")
-    period = Window.partitionBy("account_id").orderBy("day").rangeBetween(1 - BURST_DAYS, 0)
-    activity = (
-        transactions.where("amount > 0")
-        .groupBy("account_id", day)
-        .agg(
-            F.count("*").alias("movements"),
-            F.count(withdrawn).alias("withdrawals"),
-            F.sum(withdrawn).alias("withdrawn"),
-            F.sum(F.log1p(withdrawn)).alias("log_sizes"),
-            F.max(withdrawn).alias("largest"),
-            F.sum(amount_of(DEPOSIT)).alias("deposited"),
-        )
-        .withColumn("in_period", F.when(F.isnotnull("day"), F.sum("withdrawals").over(period)))
-        .groupBy("account_id")
-        .agg(
-            *[
-                F.sum(name).alias(name)
-                for name in ("movements", "withdrawals", "withdrawn", "log_sizes", "deposited")
-            ],
-            F.max("largest").alias("largest_withdrawal"),
-            F.zeroifnull(F.max("in_period")).alias("peak_withdrawals"),
-        )
-        .where("withdrawals > 0")
-    )
-    count = F.col("withdrawals")
-    typical_size = F.col("log_sizes") / count
+    """Describe each account's withdrawals; the traits are null for an account without any.
+
+    No trait grows with activity alone, so an account too busy to have peers is not flagged for it.
+    """
+    count, peak, withdrawn = F.col("withdrawals"), F.col("peak_withdrawals"), F.col("withdrawn")
+    largest = F.col("largest_withdrawal")
+    ledger_days = transactions.agg(F.count_distinct("transaction_date")).scalar()
+    expected = count * BURST_DAYS / F.greatest(ledger_days, F.lit(BURST_DAYS))
+    # The Poisson deviance of the busiest period against withdrawals spread evenly over time.
+    surprise = 2 * (peak * F.log(peak / expected) - peak + expected)
     traits = {
         "peer_group": F.floor(F.log2(count)).cast("int"),
         "high_share": F.log((count + 1) / (F.col("movements") - count + 1)),
-        "large_amounts": typical_size,
-        "single_spike": F.log1p("largest_withdrawal") - typical_size,
-        "burst": F.log((F.col("peak_withdrawals") + 1) / (count + 1)),
-        "drains_deposits": F.log1p("withdrawn") - F.log1p(F.zeroifnull("deposited")),
+        "large_amounts": F.col("log_sizes") / count,
+        "single_spike": F.log(largest) - F.log(withdrawn - largest + _CUSHION),
+        "burst": F.sqrt(F.abs(surprise)),
+        "drains_deposits": F.log(withdrawn + _CUSHION) - F.log(F.zeroifnull("deposited") + _CUSHION),
     }
-    return accounts.select("account_id").join(activity.withColumns(traits), "account_id", "left")
+    described = _activity(transactions).withColumns(traits)
+    return accounts.select("account_id").join(described, "account_id", "left")
 
 
 def learn_norms(traits: DataFrame) -> DataFrame:
@@ -110,3 +94,30 @@ def score_accounts(traits: DataFrame, norms: DataFrame) -> DataFrame:
         score.alias("anomaly_score"),
     )
     return rank_descending(scored, "anomaly_rank", "anomaly_score")
+
+
+def _activity(transactions: DataFrame) -> DataFrame:
+    """Sum up the positive movements of each account that withdraws, by way of daily totals."""
+    withdrawn = amount_of(WITHDRAWAL)
+    day = F.when(withdrawn.isNotNull(), F.unix_date("transaction_date")).alias("day")
+    period = Window.partitionBy("account_id").orderBy("day").rangeBetween(1 - BURST_DAYS, 0)
+    totals = {
+        "movements": F.count("*"),
+        "withdrawals": F.count(withdrawn),
+        "withdrawn": F.sum(withdrawn),
+        "log_sizes": F.sum(F.log1p(withdrawn)),
+        "deposited": F.sum(amount_of(DEPOSIT)),
+    }
+    return (
+        transactions.where("amount > 0")
+        .groupBy("account_id", day)
+        .agg(F.max(withdrawn).alias("largest"), *[value.alias(name) for name, value in totals.items()])
+        .withColumn("in_period", F.when(F.isnotnull("day"), F.sum("withdrawals").over(period)))
+        .groupBy("account_id")
+        .agg(
+            F.max("largest").alias("largest_withdrawal"),
+            F.max("in_period").alias("peak_withdrawals"),
+            *[F.sum(name).alias(name) for name in totals],
+        )
+        .where("withdrawals > 0")
+    )

@@ -56,6 +56,11 @@ def decide_unguarded(calls: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def without_descriptions(decided: DataFrame) -> DataFrame:
+    """Blank the descriptions of booked calls, as a plain insert takes none; refusals keep theirs."""
+    return decided.withColumn("description", F.when(~is_booked(), F.col("description")))
+
+
 def decide_guarded(
     calls: DataFrame, accounts: DataFrame, rule: PostingRule, census: DataFrame | None = None
 ) -> DataFrame:

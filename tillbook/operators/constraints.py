@@ -4,7 +4,7 @@ Parquet enforces nothing, so a constraint is a check that can be run again whene
 table changes. Null breaks only the rules that are about null.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
@@ -22,13 +22,16 @@ LOADED = "loaded"
 class TableRules:
     """What a table's rows must satisfy. ``parents`` maps a column to the table it is the key of."""
 
-    required: tuple[str, ...] = ()
-    allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    required: Sequence[str] = ()
+    allowed: Mapping[str, Sequence[str]] = field(default_factory=dict)
     max_length: Mapping[str, int] = field(default_factory=dict)
-    unique: tuple[str, ...] = ()
+    unique: Sequence[str] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
 
 
+Rules = Mapping[str, TableRules]
+
+
 def not_listed(column: str, allowed: Iterable[str]) -> Column:
     """Test for a non-null value outside a list; case and spaces matter."""
     return F.isnotnull(column) & ~F.col(column).isin(*allowed)

@@ -25,7 +25,8 @@ def add_transactions(spark: SparkSession, data_dir: Folders, out_dir: str | None
     """Append the valid posting requests to the ledger with new ids, without touching balances."""
     tables = Tables.open(spark, data_dir)
     release = Release(tables, out_dir)
-    _book(release, posting.decide_unguarded(_open_postings(tables), tables["accounts"]))
+    decided = posting.decide_unguarded(_open_postings(tables), tables["accounts"])
+    _book(release, posting.without_descriptions(decided))
     return release.commit()["posting_outcomes"].select(
         "seq",
         "status",

@@ -1,13 +1,12 @@
 """Jobs that load, clean and maintain the bank's customers and accounts."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.bank import accounts, cleaning, loading
 from tillbook.bank.rules import BANK_RULES
-from tillbook.operators.constraints import TableRules
+from tillbook.operators.constraints import Rules
 from tillbook.operators.feeds import undecided
 from tillbook.plans import workflows
 from tillbook.settings import BUSINESS_DATE
@@ -21,10 +20,7 @@ BACKFILL_BRANCHES = 5
 
 
 def load_tables(
-    spark: SparkSession,
-    data_dir: Folders,
-    out_dir: str | None = None,
-    rules: Mapping[str, TableRules] = BANK_RULES,
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, rules: Rules = BANK_RULES
 ) -> DataFrame:
     """Load the four raw extracts, publishing the valid rows and quarantining the rest."""
     return workflows.load_extracts(Tables.open(spark, data_dir), out_dir, rules, loading.judge_rows)

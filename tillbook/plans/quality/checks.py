@@ -1,19 +1,15 @@
 """Checks that list the rows and values which break a constraint. A clean table gives no rows."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.bank.rules import AUDIT_REQUIRES, BANK_RULES
 from tillbook.operators import constraints
-from tillbook.operators.constraints import TableRules
+from tillbook.operators.constraints import Rules
 from tillbook.operators.stacking import stack
 from tillbook.shop.rules import SHOP_RULES
 from tillbook.sources import Folders, Tables
 from tillbook.sources.schemas import key_of
 
-Rules = Mapping[str, TableRules]
-
 ALL_RULES = BANK_RULES | SHOP_RULES
 
 
@@ -31,7 +27,7 @@ def check_domains(spark: SparkSession, data_dir: Folders, rules: Rules = BANK_RU
 def check_required(spark: SparkSession, data_dir: Folders, rules: Rules = BANK_RULES) -> DataFrame:
     """List missing branch names and locations, and transactions that lack an account to audit."""
     tables = Tables.open(spark, data_dir)
-    required = {name: rules[name].required + AUDIT_REQUIRES.get(name, ()) for name in rules}
+    required = {name: sorted({*rules[name].required, *AUDIT_REQUIRES.get(name, ())}) for name in rules}
     findings = (
         (name, constraints.missing_values(tables[name], key_of(name), columns))
         for name, columns in required.items()

@@ -5,16 +5,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.constraints import LOADED, TableRules
+from tillbook.operators.constraints import LOADED, Rules, TableRules
 from tillbook.operators.stacking import stack
 from tillbook.sources import Release, Tables
 
 Judge = Callable[[DataFrame, TableRules, Mapping[str, DataFrame]], DataFrame]
 
 
-def load_extracts(
-    extracts: Tables, out_dir: str | None, rules: Mapping[str, TableRules], judge: Judge
-) -> DataFrame:
+def load_extracts(extracts: Tables, out_dir: str | None, rules: Rules, judge: Judge) -> DataFrame:
     """Publish each table's good rows, and its rejected rows as ``<table>_quarantine``.
 
     ``rules`` lists parents before their children. The result counts the written rows by table and

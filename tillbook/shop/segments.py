@@ -82,5 +82,5 @@ def _learn_centres(
         array_to_vector(F.array(*map(F.avg, position))).alias("features"),
         F.count("*").alias("customers"),
     )
-    kmeans = KMeans(k=segments, seed=seed, weightCol="customers", maxIter=100, tol=5e-3)
+    kmeans = KMeans(k=segments, seed=seed, weightCol="customers", maxIter=100, tol=5e-3, solver="row")
     return [centre.tolist() for centre in kmeans.fit(cells).clusterCenters()]

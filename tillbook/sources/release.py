@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from tillbook.operators.changes import overlay
 from tillbook.sources import files
 from tillbook.sources.schemas import require_columns
-from tillbook.sources.tables import Tables
+from tillbook.sources.tables import Tables, digest
 from tillbook.sources.versions import StoredTable, Version, read_version, write_version
 from tillbook.sources.workspace import new_folder
 
@@ -40,7 +40,7 @@ class Release:
         self.previous = pinned[0] if pinned else read_version(self.spark, self.folder)
         self._tables = dict(self.previous.tables)
         self._queued: list[Callable[[], None]] = []
-        self._run_key: str | None = None
+        self._run: dict[str, str] = {}
 
     def resume(self, inputs: Iterable[str], *parameters: object) -> Tables | None:
         """Continue an earlier attempt that had the same inputs and parameters.
@@ -48,9 +48,11 @@ class Release:
         Tables which that attempt finished are not written again. If it also committed, its
         version is returned and nothing is left to do.
         """
-        outside = [name for name in inputs if not self._continues(name)]
-        self._run_key = self.source.fingerprint(outside, *parameters)
-        if self.previous.notes.get("run_key") == self._run_key:
+        stamps = {name: self.source.fingerprint(name) for name in inputs}
+        self._run = {"parameters": repr(parameters), **stamps}
+        committed = self.previous.notes.get("run", {})
+        # An input that is read from the committed version itself may be that run's own output.
+        if all(committed.get(key) == value or self._continues(key) for key, value in self._run.items()):
             return Tables(self.spark, [self.previous])
         return None
 
@@ -130,8 +132,8 @@ class Release:
     def commit(self, **notes: Any) -> Tables:
         """Finish all writes and publish them. Fails if another run has published meanwhile."""
         self._write_queued()
-        if self._run_key:
-            notes["run_key"] = self._run_key
+        if self._run:
+            notes["run"] = self._run
         version = Version(self.folder, self.previous.number + 1, dict(self._tables), notes)
         write_version(self.spark, version)
         return Tables(self.spark, [version])
@@ -148,8 +150,8 @@ class Release:
         options: Mapping[str, str] | None = None,
     ) -> str:
         prefix = f"v{self.previous.number + 1}-"
-        if self._run_key:
-            prefix += f"{self._run_key}-"
+        if self._run:
+            prefix += f"{digest(self._run)}-"
             for attempt in files.names_in(self.spark, f"{self.folder}/{name}"):
                 marker = f"{self.folder}/{name}/{attempt}/_SUCCESS"
                 if attempt.startswith(prefix) and files.exists(self.spark, marker):

@@ -63,14 +63,13 @@ class Tables:
                 found = self.spark.read.parquet(f"{home.folder}/{table.parts[0]}", mergeSchema=True)
                 require_columns(name, found.schema, table.schema)
 
-    def fingerprint(self, names: Iterable[str], *parameters: object) -> str:
-        """Identify a run by the files it reads and the parameters it was given."""
-        stamps = []
-        for name in names:
-            home, table = self._find(name)
-            for path in (f"{home.folder}/{part}" for part in table.parts):
-                stamps += [path, files.size_of(self.spark, path), files.modified_at(self.spark, path)]
-        return hashlib.sha256(repr((stamps, parameters)).encode()).hexdigest()[:16]
+    def fingerprint(self, *names: str) -> str:
+        """Identify the state of tables by the paths, sizes and change times of their folders."""
+        found = [self._find(name) for name in names]
+        paths = [f"{home.folder}/{part}" for home, table in found for part in table.parts]
+        return digest(
+            [(path, files.size_of(self.spark, path), files.modified_at(self.spark, path)) for path in paths]
+        )
 
     def _find(self, name: str) -> tuple[Version, StoredTable]:
         home = self.home_of(name)
@@ -80,6 +79,11 @@ class Tables:
         return home, home.tables.get(name) or StoredTable(SCHEMAS[name], (f"{name}.parquet",))
 
 
+def digest(value: object) -> str:
+    """Shorten a value to a name that is the same in every run."""
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
+
+
 def read_tables(spark: SparkSession, folders: Folders, *names: str) -> list[DataFrame]:
     """Read the named tables, all from one version of each folder."""
     tables = Tables.open(spark, folders)

@@ -40,10 +40,10 @@ def start_log_backup(
     ]
 
 
-def read_archive(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+def read_archive(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Read a feed's archived calls with their ``log_date``."""
     schema = StructType([*SCHEMAS[feed]]).add("log_date", DateType())
-    return spark.read.schema(schema).parquet(f"{folder}/{feed}.parquet").select(schema.fieldNames())
+    return spark.read.schema(schema).parquet(f"{data_dir}/{feed}.parquet").select(schema.fieldNames())
 
 
 def log_backup(

@@ -40,7 +40,7 @@ def replay(
     tables = Tables.open(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "output")
     inbox, replays = f"{out_dir}/_inbox", f"{out_dir}/_replay"
-    waiting = f"{replays}/{tables.fingerprint(names)}"
+    waiting = f"{replays}/{tables.fingerprint(*names)}"
     if not files.exists(spark, waiting):
         if any(not name.startswith(".") for name in files.names_in(spark, replays)):
             raise ValueError(f"{out_dir} holds the replay of other input")
@@ -55,11 +55,12 @@ def replay(
         for name in names:
             if number in undelivered[name]:
                 files.move(spark, f"{waiting}/{name}/delivery={number}", f"{inbox}/{name}/{number}")
-        _run_to_end(start(inbox, out_dir))
+        run_to_end(start(inbox, out_dir))
     return out_dir
 
 
-def _run_to_end(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+def run_to_end(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait for queries to finish; if one fails, stop the others too."""
     queries = [started] if isinstance(started, StreamingQuery) else started
     try:
         for query in queries:
