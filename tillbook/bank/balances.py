@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.bank.rules import (
@@ -14,7 +14,7 @@ from tillbook.bank.rules import (
     booked_amount,
     signed_amount,
 )
-from tillbook.functions.dates import month_of, month_start
+from tillbook.functions.dates import month_number, month_of, month_start
 from tillbook.functions.money import TOTAL, or_zero, total
 from tillbook.operators.joins import skew_join
 from tillbook.operators.ordered import running_sums
@@ -66,46 +66,58 @@ def month_end_balances(
 ) -> DataFrame:
     """Carry each account's ledger balance through every month from ``start``'s to ``end``'s.
 
-    All earlier history is totalled as one month before the first, so an account has at most one
-    entry per reported month and one more, however many transactions it has.
+    Balances are summed over only the months in which an account moved money, and each is then
+    repeated through the quiet months after it. All earlier history counts as one month before the
+    first, so the length of the period bounds an account's rows in the window.
     """
     if end < start:
         raise ValueError(f"the period ends on {end}, before it starts on {start}")
-    before = F.lit(month_start(start, -1))
-    flows = (
-        transactions.where(F.col("transaction_date") < month_start(end, 1))
-        .groupBy("account_id", F.greatest(month_of("transaction_date"), before).alias("month"))
+    first_month, month_after = F.lit(month_start(start)), F.lit(month_start(end, 1))
+
+    def months_in(day: Column | str) -> Column:
+        return month_number(day) - month_number(first_month)
+
+    movements = transactions.where(F.col("transaction_date") < month_after).select(
+        "account_id",
+        F.greatest(months_in("transaction_date"), F.lit(-1)).alias("month"),
+        amount_of(DEPOSIT).alias("paid_in"),
+        amount_of(*DEBIT_TYPES).alias("paid_out"),
+    )
+    openings = accounts.selectExpr("account_id", "-1 AS month", "true AS known")
+    by_month = Window.partitionBy("account_id").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    active_months = (
+        movements.unionByName(openings, allowMissingColumns=True)
+        .groupBy("account_id", "month")
         .agg(
-            F.sum(amount_of(DEPOSIT)).alias("money_in"),
-            F.sum(amount_of(*DEBIT_TYPES)).alias("money_out"),
+            F.zeroifnull(F.sum("paid_in")).alias("paid_in"),
+            F.zeroifnull(F.sum("paid_out")).alias("paid_out"),
+            F.max("known").alias("known"),
         )
-        .groupBy("account_id")
-        .agg(F.collect_list(F.struct("month", F.struct("money_in", "money_out"))).alias("flows"))
-        .withColumn("flows", F.map_from_entries("flows"))
-    )
-    months = F.sequence(before, F.lit(month_start(end)), F.expr("INTERVAL 1 MONTH"))
-    flow = F.try_element_at("flows", F.col("statement_month"))
-    net = F.col("money_in") - F.col("money_out")
-    so_far = (
-        Window.partitionBy("account_id")
-        .orderBy("statement_month")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .withColumns(
+            {
+                "closing": F.sum(F.col("paid_in") - F.col("paid_out")).over(so_far),
+                "is_account": F.max("known").over(so_far),
+                "next_active": F.lead("month").over(by_month),
+            }
+        )
+        .where("is_account")
     )
+    covered = F.sequence("month", F.coalesce("next_active", months_in(month_after)) - 1)
+    money_in, money_out = (F.expr(f"IF(shown = month, {flow}, 0)") for flow in ("paid_in", "paid_out"))
+    figures = {
+        "opening_balance": F.col("closing") - money_in + money_out,
+        "money_in": money_in,
+        "money_out": money_out,
+        "closing_balance": F.col("closing"),
+    }
     return (
-        accounts.select("account_id")
-        .join(flows, "account_id", "left")
-        .repartition("account_id")
-        .withColumn("statement_month", F.explode(months))
-        .withColumns({name: or_zero(flow[name]) for name in ("money_in", "money_out")})
-        .withColumn("closing_balance", F.sum(net).over(so_far))
-        .where(F.col("statement_month") > before)
+        active_months.withColumn("shown", F.explode(covered))
+        .where("shown >= 0")
         .select(
             "account_id",
-            "statement_month",
-            (F.col("closing_balance") - net).alias("opening_balance"),
-            "money_in",
-            "money_out",
-            "closing_balance",
+            F.add_months(first_month, F.col("shown")).alias("statement_month"),
+            *[figure.cast(TOTAL).alias(name) for name, figure in figures.items()],
         )
     )
 

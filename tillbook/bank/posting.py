@@ -70,16 +70,20 @@ def decide_guarded(
     cheaper than ``calls`` to count for hot accounts.
     """
     moves = F.isnull("fault") & (F.lit(rule.untyped_is_debit) | F.isnotnull("transaction_type"))
-    steps = _screen(calls, accounts).withColumns(
-        {
-            "change": F.when(moves, signed_amount(DEPOSIT_CREDITS)).otherwise(0),
-            "guarded": moves & has_type(*rule.guarded_types),
-        }
+    steps = _screen(calls, accounts).select(
+        "seq",
+        "account_id",
+        "fault",
+        "opening",
+        F.when(moves, signed_amount(DEPOSIT_CREDITS)).otherwise(0).alias("change"),
+        (moves & has_type(*rule.guarded_types)).alias("guarded"),
     )
     verdict = F.when(F.col("refused"), "insufficient_funds").otherwise(ACCEPTED)
-    decided = guarded_balances(steps, census).select(
-        *calls.columns, F.coalesce("fault", verdict).alias("status"), "balance_after"
+    outcomes = guarded_balances(steps, census).select(
+        "seq", F.coalesce("fault", verdict).alias("status"), "balance_after"
     )
+    # Joining back keeps descriptions, which can be long, out of the per-account sort and Python.
+    decided = calls.join(outcomes, "seq")
     if rule.dated_by_call:
         day_of_call = F.when(is_booked(), F.col("requested_at").cast("date"))
         return decided.withColumn("transaction_date", F.coalesce(day_of_call, "transaction_date"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import flag_orphans, skew_join
-from tillbook.settings import slice_rows
+from tillbook.settings import shuffle_partitions, slice_rows
 
 LOADED = "loaded"
 
@@ -124,10 +124,8 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
         "_done", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(step)))
     )
     copies = F.least(F.col(times) - F.col("_done"), F.lit(step)).cast("int")
-    # A stated number of partitions is not coalesced, although the shares themselves are tiny.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
     return (
-        shares.repartition(tasks, *shares.columns)
+        shares.repartition(shuffle_partitions(rows.sparkSession), *shares.columns)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
         .drop(times, "_done", "_copy")
     )

@@ -11,7 +11,8 @@ passes end, with exactly the serial result; an account that stays clear of zero
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -22,7 +23,7 @@ from pyspark.sql.types import BooleanType, DecimalType, StructType
 from tillbook.functions.money import TOTAL
 from tillbook.operators.joins import skew_join
 from tillbook.operators.slicing import SLICE, split_hot_groups
-from tillbook.sources.workspace import stage, stage_counted
+from tillbook.sources.workspace import stage
 
 # Executors receive the task functions of this module whole and need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,11 +51,8 @@ def guarded_balances(steps: DataFrame, census: DataFrame | None = None) -> DataF
     runs = ordinary.withColumn(SLICE, F.lit(0))
     if hot is not None:
         runs = runs.unionByName(_opening_at(hot, _slice_openings(hot)))
-    return (
-        _fold_runs(runs.repartition(*_RUN))
-        .withColumn("balance_after", F.expr("balance_after * 0.01").cast(TOTAL))
-        .drop("opening", "change", "guarded", SLICE)
-    )
+    folded = _fold_runs(runs.repartition(*_RUN), drop=["opening", "change", "guarded", SLICE])
+    return folded.withColumn("balance_after", F.expr("balance_after * 0.01").cast(TOTAL))
 
 
 def _opening_at(hot: DataFrame, openings: DataFrame) -> DataFrame:
@@ -65,16 +63,15 @@ def _opening_at(hot: DataFrame, openings: DataFrame) -> DataFrame:
 def _slice_openings(hot: DataFrame) -> DataFrame:
     """Find the true opening balance of every slice of the hot accounts."""
     steps = hot.select(*_RUN, "seq", "opening", "change", "guarded")
-    guesses, unproven = stage_counted(steps.select(*_RUN, "opening").distinct())
-    proven = None
+    guesses, proven = stage(steps.select(*_RUN, "opening").distinct()), None
+    slices = (guesses.agg(F.max(SLICE)).first()[0] or 0) + 1
     while True:
-        trials = _try_openings(_opening_at(steps, guesses).repartition(max(unproven, 1), *_RUN))
+        trials = _try_openings(_opening_at(steps, guesses).repartitionById(slices, SLICE))
         if proven is not None:
             trials = trials.unionByName(proven)
         walked = stage(trials.groupBy("account_id").applyInArrow(_walk_trials, trials.schema))
         guesses, proven = walked.where("NOT proven"), walked.where("proven")
-        unproven = guesses.count()
-        if not unproven:
+        if guesses.isEmpty():
             return walked
 
 
@@ -121,13 +118,17 @@ def _walk_trials(table: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(trials, table.schema)
 
 
-def _fold_runs(runs: DataFrame) -> DataFrame:
+def _fold_runs(runs: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
     """Fold runs of steps, each of which lies within one partition."""
-    schema = StructType([*runs.schema]).add("refused", BooleanType()).add("balance_after", _CENTS)
-    return runs.sortWithinPartitions(*_RUN, "seq").mapInArrow(_fold_batches, schema)
+    kept = [field for field in runs.schema if field.name not in drop]
+    schema = StructType(kept).add("refused", BooleanType()).add("balance_after", _CENTS)
+    fold = partial(_fold_batches, drop=drop)
+    return runs.sortWithinPartitions(*_RUN, "seq").mapInArrow(fold, schema)
 
 
-def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fold_batches(
+    batches: Iterator[pa.RecordBatch], drop: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Fold sorted steps, holding nothing but the current balance between batches."""
     current_run = balance = None
     for batch in batches:
@@ -146,7 +147,7 @@ def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 balance += change
             refusals.append(refused)
             balances.append(balance)
-        batch = batch.append_column("refused", pa.array(refusals, pa.bool_()))
+        batch = batch.drop_columns(drop).append_column("refused", pa.array(refusals, pa.bool_()))
         yield batch.append_column("balance_after", _cents_array(balances))
 
 

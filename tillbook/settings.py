@@ -20,3 +20,8 @@ def slice_rows(spark: SparkSession) -> int:
     if rows < 1:
         raise ValueError(f"{SLICE_ROWS} must be positive, got {rows}")
     return rows
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the session's partition count, for a shuffle that must not be coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

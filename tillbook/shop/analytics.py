@@ -9,6 +9,7 @@ from tillbook.functions.dates import month_number, month_of
 from tillbook.functions.money import line_value, or_zero
 from tillbook.operators.joins import skew_join
 from tillbook.operators.ordered import rank_descending
+from tillbook.settings import shuffle_partitions
 from tillbook.shop.rules import LOW_STOCK
 from tillbook.shop.sales import ordered_lines, orders_between, product_totals
 
@@ -51,9 +52,15 @@ def monthly_trend(products: DataFrame, orders: DataFrame, items: DataFrame) -> D
 
 
 def revenue_summary(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Give revenue and exact order and buyer counts by every subset of the three dimensions."""
+    """Give revenue and exact order and buyer counts by every subset of the three dimensions.
+
+    The cube multiplies each line many times over, which adaptive execution does not foresee when it
+    sizes tasks, so the lines are first spread over all partitions. Neighbouring lines of one order
+    stay together and are combined before the shuffle.
+    """
     return (
         _monthly_lines(products, orders, items, "user_id")
+        .repartition(shuffle_partitions(items.sparkSession), "order_id", F.spark_partition_id())
         .cube(*DIMENSIONS)
         .agg(
             *[(F.grouping(name) == 0).alias(flag) for name, flag in DIMENSIONS.items()],

@@ -124,7 +124,7 @@ def post_transactions(
 ) -> DataFrame:
     """Replay the posting requests through the posting stream, and give every request's outcome."""
     start = partial(start_posting, spark, data_dir)
-    folder = replay(spark, data_dir, ["posting_requests"], start, out_dir, batches, in_seq_order=True)
+    folder = replay(spark, data_dir, ["posting_requests"], start, out_dir, batches)
     return Tables.open(spark, folder)["posting_outcomes"]
 
 
@@ -133,14 +133,14 @@ def audit_updates(
 ) -> DataFrame:
     """Replay the back-office feed through the audit stream, and give the audit trail."""
     start = partial(start_auditing, spark, data_dir)
-    folder = replay(spark, data_dir, ["bank_changes"], start, out_dir, batches, in_seq_order=True)
+    folder = replay(spark, data_dir, ["bank_changes"], start, out_dir, batches)
     return Tables.open(spark, folder)["transaction_audit"]
 
 
 def large_withdrawal_alerts(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Replay the ledger, in no particular order, through the alert stream, and give the alerts."""
+    """Replay the ledger through the alert stream, and give the alerts."""
     start = partial(start_withdrawal_alerts, spark, data_dir)
     folder = replay(spark, data_dir, ["bank_transactions"], start, out_dir, batches)
     return Tables.open(spark, folder)["withdrawal_alerts"]

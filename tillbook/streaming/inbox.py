@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,12 +30,12 @@ def replay(
     start: Starter,
     out_dir: str | None = None,
     batches: int = REPLAY_BATCHES,
-    in_seq_order: bool = False,
 ) -> str:
     """Feed stored tables to a stream one batch at a time, and return its output folder.
 
-    ``start(inbox, out_dir)`` starts the queries, which stop when they have caught up; every batch
-    thus resumes from the checkpoint. Running again with the same folders finishes a stopped replay.
+    The batches are rising ranges of each table's key, as the rows once arrived. The queries that
+    ``start(inbox, out_dir)`` returns stop when they have caught up, so every batch resumes from the
+    checkpoint. Running again with the same folders finishes a replay that was stopped.
     """
     tables = Tables.open(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "output")
@@ -46,7 +46,7 @@ def replay(
             raise ValueError(f"{out_dir} holds the replay of other input")
         draft = f"{replays}/.{uuid4().hex}"
         for name in names:
-            _cut(tables[name], f"{draft}/{name}", batches, in_seq_order)
+            _cut(tables[name], f"{draft}/{name}", batches)
             files.make_folder(spark, f"{inbox}/{name}")
         files.move(spark, draft, waiting)
 
@@ -70,21 +70,18 @@ def run_to_end(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def _cut(rows: DataFrame, folder: str, batches: int, in_seq_order: bool) -> None:
+def _cut(rows: DataFrame, folder: str, batches: int) -> None:
     if batches < 1:
         raise ValueError(f"cannot replay in {batches} batches")
-    delivery = _seq_range(rows, batches) if in_seq_order else F.pmod(F.hash("*"), F.lit(batches))
+    key = rows.columns[0]
+    cuts = rows.approxQuantile(key, [number / batches for number in range(1, batches)], 0.01)
+    delivery = sum((F.when(F.col(key) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
     if not _deliveries(rows.sparkSession, folder):
         # Even an empty table makes one batch, so that the stream's tables come to exist.
         rows.write.parquet(f"{folder}/delivery=0")
 
 
-def _seq_range(rows: DataFrame, batches: int) -> Column:
-    cuts = rows.approxQuantile("seq", [number / batches for number in range(1, batches)], 0.01)
-    return sum(((F.col("seq") > int(cut)).cast("int") for cut in cuts), F.lit(0))
-
-
 def _deliveries(spark: SparkSession, folder: str) -> set[int]:
     names = (name.partition("=") for name in files.names_in(spark, folder))
     return {int(number) for column, _, number in names if column == "delivery"}

@@ -87,7 +87,7 @@ def stock_levels(
 ) -> DataFrame:
     """Replay the shop's feed through the stock stream, and give every product's final stock."""
     start = partial(start_stock_levels, spark, data_dir)
-    folder = replay(spark, data_dir, ["shop_requests"], start, out_dir, batches, in_seq_order=True)
+    folder = replay(spark, data_dir, ["shop_requests"], start, out_dir, batches)
     return Tables.open(spark, folder)["stock_levels"]
 
 
@@ -96,14 +96,14 @@ def add_customers(
 ) -> DataFrame:
     """Replay the shop's feed through the registration stream, and give the whole user table."""
     start = partial(start_registration, spark, data_dir)
-    folder = replay(spark, data_dir, ["shop_requests"], start, out_dir, batches, in_seq_order=True)
+    folder = replay(spark, data_dir, ["shop_requests"], start, out_dir, batches)
     return Tables.open(spark, folder)["shop_users"]
 
 
 def daily_sales(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Replay orders and lines, in no particular order, and give daily and cumulative revenue."""
+    """Replay orders and lines through the sales stream, and give daily and cumulative revenue."""
     start = partial(start_daily_sales, spark)
     folder = replay(spark, data_dir, ["shop_orders", "order_items"], start, out_dir, batches)
     return Tables.open(spark, folder)["daily_sales"]
