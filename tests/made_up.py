@@ -78,11 +78,15 @@ def _bank_tables(dice):
     def customer():
         email = pick(["", " ", "P", "p"]) + f"{dice.randrange(150)}@example.test"
         phone = pick(["", "0" * 16, *[f"555-{dice.randrange(120)}"] * 12])
-        return holed(pick(NAMES), pick(NAMES), email, phone, pick(["1 Elm", "1 ELM ", ""]), pick(DAYS))
+        return holed(
+            pick(NAMES), pick(NAMES), email, phone, pick(["1 Elm", "1 ELM ", ""]), pick(DAYS)
+        )
 
     def account():
         kind, status, limit = pick(ACCOUNT_TYPES), pick(STATUSES), pick([None, 0, 500])
-        return holed(pointer(customers), kind, money(), status, pick(DAYS), pointer(branches), limit)
+        return holed(
+            pointer(customers), kind, money(), status, pick(DAYS), pointer(branches), limit
+        )
 
     def transaction():
         return holed(pointer(accounts), pick(DAYS), money(), pick(TYPES + ODD_TYPES), pick(NOTES))
@@ -112,9 +116,13 @@ def _bank_tables(dice):
             balance=pick([None, money()]),
             account_status=pick(STATUSES),
             created_at=pick([None, *DAYS]),
-            omitted_columns=dice.sample(["balance", "created_at", "Balance", None], pick([0, 1, 2])),
+            omitted_columns=dice.sample(
+                ["balance", "created_at", "Balance", None], pick([0, 1, 2])
+            ),
+        )
+        return pick(
+            [amendment, amendment, overdraft, opening, amendment | {"request_type": "AMEND"}]
         )
-        return pick([amendment, amendment, overdraft, opening, amendment | {"request_type": "AMEND"}])
 
     return {
         "branches": [
@@ -131,7 +139,9 @@ def _bank_tables(dice):
 
 def _shop_tables(dice):
     pick, holed, money, pointer = dice.choice, dice.holed, dice.money, dice.pointer
-    users, suppliers, products, orders, lines = (dice.ids(count) for count in (40, 9, 150, 200, 600))
+    users, suppliers, products, orders, lines = (
+        dice.ids(count) for count in (40, 9, 150, 200, 600)
+    )
 
     def product():
         stock = pick([-2, 0, 3, 9, 10, 25, 60, 400])
@@ -143,7 +153,9 @@ def _shop_tables(dice):
         username = pick([*NAMES, *[f"user{dice.randrange(30)}"] * 12])
         deduction = dice.request("deduct_stock", order_id=pointer(orders[1:]))
         new_customer = dice.request("add_customer", username=username, email="new@example.test")
-        new_product = dice.request("add_product", product_id=new_id, **dict(zip(columns, product())))
+        new_product = dice.request(
+            "add_product", product_id=new_id, **dict(zip(columns, product()))
+        )
         return pick([deduction, deduction, deduction, new_customer, new_product])
 
     quantities = [-1, 0, *[1, 2, 3, 7] * 6]
@@ -155,7 +167,10 @@ def _shop_tables(dice):
             [holed(key, pointer(users), pick(DAYS)) for key in orders + orders[:15]]
         ),
         "order_items": dice.delivered(
-            [(key, *holed(pointer(orders), pointer(products), pick(quantities), money())) for key in lines]
+            [
+                (key, *holed(pointer(orders), pointer(products), pick(quantities), money()))
+                for key in lines
+            ]
         ),
         "shop_requests": dice.feed(400, request),
     }

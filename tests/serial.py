@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 
 def fold_balances(steps):
-    """Map each ``seq`` to (refused, balance after), given (seq, account, opening, change, guarded)."""
+    """Map each ``seq`` to (refused, balance), given (seq, account, opening, change, guarded)."""
     balances, outcomes = {}, {}
     for seq, account, opening, change, guarded in sorted(steps):
         before = balances.get(account, opening)
@@ -44,7 +44,9 @@ def deduct_stock(requests, products, items):
         wanted = Counter()
         for product, quantity in lines[order_id]:
             wanted[product] += quantity
-        counted = {product: units for product, units in wanted.items() if stock.get(product) is not None}
+        counted = {
+            product: units for product, units in wanted.items() if stock.get(product) is not None
+        }
         if short := {product for product, units in counted.items() if stock[product] < units}:
             outcomes[seq] = ("insufficient_stock", 0, short)
             continue

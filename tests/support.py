@@ -139,9 +139,11 @@ def stopped_before_commit(folder):
     def stop(release, **notes):
         if not release.folder.endswith(folder):
             return commit(release, **notes)
-        release._write_queued()
+        release.finish_writes()
         raise InterruptedError("stopped on purpose")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         patch.setattr(Release, "commit", stop)
         yield

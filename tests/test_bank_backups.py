@@ -30,7 +30,9 @@ def books(extracts):
     )
 
 
-def test_a_second_backup_replaces_the_first_and_holds_every_value(spark, books, awkward_dir, out_dir):
+def test_a_second_backup_replaces_the_first_and_holds_every_value(
+    spark, books, awkward_dir, out_dir
+):
     backups.full_backup(spark, books, out_dir)
     backups.full_backup(spark, awkward_dir, out_dir)
     for name in BANK_TABLES:
@@ -60,10 +62,11 @@ def test_a_profile_notices_values_that_swapped_columns(spark):
 
 
 def test_an_incremental_backup_holds_the_changed_rows_whole(spark, books, extracts, out_dir):
+    amounts = {1: None, 2: 20, 3: None, 4: 5}
     later = extracts(
         bank_customers=[(1, "A")],
         accounts=[(1, 1, "Savings", 0)],
-        bank_transactions=[(1, 1, None, None), (2, 1, None, 20), (3, 1, None, None), (4, 1, None, 5)],
+        bank_transactions=[(key, 1, None, amount) for key, amount in amounts.items()],
     )
     for _ in range(2):
         assert rows_of(backups.change_backup(spark, later, books, out_dir)) == [

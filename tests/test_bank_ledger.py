@@ -9,6 +9,7 @@ import pytest
 from tests.made_up import LARGEST_AMOUNT
 from tests.support import call, posting, published, rows_of, stopped_before_commit
 from tillbook.plans.bank import ledger
+from tillbook.plans.workflows import RefusedCall
 from tillbook.sources import Tables
 from tillbook.sources.versions import read_version
 
@@ -80,17 +81,29 @@ def test_the_rules_differ_on_purchases_untyped_calls_and_dates(
     requests = [posting(seq, *c, transaction_date="2024-03-03") for seq, c in enumerate(calls)]
     accounts = [account(key, 100) for key in (1, 2, 3)]
     job(spark, extracts(accounts=accounts, posting_requests=requests), out_dir)
-    assert published(spark, out_dir, "accounts", "account_id", "balance") == list(enumerate(closing, 1))
+    assert published(spark, out_dir, "accounts", "account_id", "balance") == list(
+        enumerate(closing, 1)
+    )
     assert set(published(spark, out_dir, "bank_transactions", "transaction_date")) == {(booked_on,)}
 
 
 def test_adding_transactions_moves_no_balance_and_keeps_no_description(spark, books, out_dir):
     ledger.add_transactions(spark, books, out_dir)
-    booked = published(spark, out_dir, "bank_transactions", "transaction_id", "amount", "description")
-    assert booked == [(40, 100, "old"), (41, 80, None), (42, 50, None), (43, 20, None), (44, 5, None)]
+    booked = published(
+        spark, out_dir, "bank_transactions", "transaction_id", "amount", "description"
+    )
+    assert booked == [
+        (40, 100, "old"), (41, 80, None), (42, 50, None), (43, 20, None), (44, 5, None)
+    ]
     assert "accounts" not in Tables.open(spark, out_dir)
 
 
+def test_a_strict_job_fails_on_the_first_refusal_and_publishes_nothing(spark, books, out_dir):
+    with pytest.raises(RefusedCall, match="call 2 was refused: insufficient_funds"):
+        ledger.post_debit_guard(spark, books, out_dir, strict=True)
+    assert read_version(spark, out_dir).number == 0
+
+
 def test_a_balance_that_outgrows_its_column_is_kept(spark, extracts, out_dir):
     deposit = posting(1, 1, "Deposit", LARGEST_AMOUNT)
     folder = extracts(accounts=[account(1, LARGEST_AMOUNT)], posting_requests=[deposit])
@@ -104,10 +117,14 @@ def test_a_warehouse_books_only_the_calls_that_it_has_not_seen(spark, books, ext
     assert read_version(spark, out_dir).number == 0
     ledger.post_debit_guard(spark, [out_dir, books], out_dir)
 
-    overlapping = extracts(posting_requests=[posting(3, 1, "Withdrawal", 20), posting(8, 1, "Deposit", 9)])
+    overlapping = extracts(
+        posting_requests=[posting(3, 1, "Withdrawal", 20), posting(8, 1, "Deposit", 9)]
+    )
     outcomes = rows_of(ledger.post_debit_guard(spark, [out_dir, overlapping], out_dir))
     assert len(outcomes) == 7 and outcomes[-1] == (8, 1, "accepted", 9, 44)
-    assert published(spark, out_dir, "bank_transactions", "transaction_id") == [(k,) for k in range(40, 45)]
+    assert published(spark, out_dir, "bank_transactions", "transaction_id") == [
+        (k,) for k in range(40, 45)
+    ]
     assert published(spark, out_dir, "accounts", "account_id", "balance") == [(1, 9), (2, 7)]
 
 
@@ -139,7 +156,9 @@ def test_a_stopped_period_close_finishes_with_one_version(spark, books, out_dir,
             (1, "Active", 1000, 100, 0, 2, 1, 3),
             (2, "Inactive", -100, 7, 7, 0, 0, 0),
         ]
-    assert read_version(spark, out_dir).number == read_version(spark, f"{out_dir}/backup").number == 1
+    assert read_version(spark, out_dir).number == read_version(
+        spark, f"{out_dir}/backup"
+    ).number == 1
     assert len(list(Path(out_dir, "bank_transactions").iterdir())) == 1
     assert len(published(spark, out_dir, "bank_transactions")) == 4
     assert published(spark, out_dir, "refused_postings", "seq") == [(2,), (4,), (5,)]

@@ -6,18 +6,22 @@ from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
 
-from tests.support import final_plan, listed, read_extract, rows_of, run_sql, tuples_of
+from tests.support import final_plan, listed, read_extract, run_sql, tuples_of
 from tillbook.plans.bank import analytics, balances, reports
 
 
 def test_the_literal_rule_subtracts_deposits_too(spark, extracts):
-    folder = extracts(bank_transactions=[(1, 1, None, 100, "Deposit"), (2, 1, None, 30, "Withdrawal")])
+    folder = extracts(
+        bank_transactions=[(1, 1, None, 100, "Deposit"), (2, 1, None, 30, "Withdrawal")]
+    )
     assert listed(balances.account_balance(spark, folder, 1)) == [(1, -130, 70)]
     assert listed(balances.account_balance(spark, folder, 2)) == [(2, None, None)]
 
 
 def test_a_statement_starts_afresh_and_is_read_from_its_month_alone(spark, extracts, out_dir):
-    lines = [(9, "2024-01-31", 10), (4, "2024-02-01", 7), (3, "2024-02-01", 5), (1, "2024-02-29", None)]
+    lines = [
+        (9, "2024-01-31", 10), (4, "2024-02-01", 7), (3, "2024-02-01", 5), (1, "2024-02-29", None)
+    ]
     folder = extracts(bank_transactions=[(key, 1, day, by, "Withdrawal") for key, day, by in lines])
     statement = balances.monthly_statement(spark, folder, 1, 2024, 2)
     assert listed(statement, "transaction_id", "running_balance") == [(3, -5), (4, -12), (1, -12)]
@@ -32,7 +36,9 @@ def test_both_thresholds_on_large_withdrawals_are_strict(spark, extracts):
     withdrawals = [(key, 1, None, by, "Withdrawal") for key, by in enumerate([500, 501, 501, 501])]
     folder = extracts(accounts=[(1,)], bank_transactions=withdrawals)
     assert listed(reports.frequent_large_withdrawals(spark, folder)) == []
-    assert listed(reports.frequent_large_withdrawals(spark, folder, above=Decimal("499.99"))) == [(1, 4)]
+    assert listed(
+        reports.frequent_large_withdrawals(spark, folder, above=Decimal("499.99"))
+    ) == [(1, 4)]
     assert listed(reports.frequent_large_withdrawals(spark, folder, more_than=2)) == [(1, 3)]
 
 
@@ -45,7 +51,9 @@ def test_top_withdrawals_come_in_order_without_a_full_sort(spark, extracts):
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "EqualTo(account_id,1)" in final_plan(reports.account_transactions(spark, sample_dir))
-    assert "ReadSchema: struct<account_id:bigint>" in final_plan(reports.busiest_branch(spark, sample_dir))
+    assert "ReadSchema: struct<account_id:bigint>" in final_plan(
+        reports.busiest_branch(spark, sample_dir)
+    )
 
 
 def test_active_customer_estimates_are_close_to_exact_counts(spark, any_dir):
@@ -53,7 +61,8 @@ def test_active_customer_estimates_are_close_to_exact_counts(spark, any_dir):
         SELECT branch_location, date_trunc('month', transaction_date)::DATE AS month,
             count(DISTINCT customer_id)
         FROM bank_transactions JOIN accounts USING (account_id) JOIN branches USING (branch_id)
-        WHERE branch_location IS NOT NULL AND transaction_date IS NOT NULL AND customer_id IS NOT NULL
+        WHERE branch_location IS NOT NULL AND transaction_date IS NOT NULL
+            AND customer_id IS NOT NULL
         GROUP BY GROUPING SETS ((branch_location, month), (branch_location), (month))
     """
     exact = {row[:2]: row[2] for row in tuples_of(run_sql(any_dir, sql))}
@@ -68,7 +77,9 @@ def test_amount_quantiles_are_amounts_near_the_wanted_rank(spark, any_dir):
         if row["amount"] is not None:
             amounts[row["transaction_type"]].append(row["amount"])
     estimates = listed(analytics.approx_amount_quantiles(spark, any_dir))
-    assert {row[:2] for row in estimates} == {(kind, p) for kind in amounts for p in (50, 90, 95, 99)}
+    assert {row[:2] for row in estimates} == {
+        (kind, p) for kind in amounts for p in (50, 90, 95, 99)
+    }
     for kind, percentile, count, amount in estimates:
         ordered = sorted(amounts[kind])
         first, last = bisect_left(ordered, amount) + 1, bisect_right(ordered, amount)
@@ -106,6 +117,8 @@ def test_planted_accounts_rank_as_most_unusual_and_a_merely_busy_one_does_not(sp
 
 def test_every_account_gets_a_finite_anomaly_score(spark, any_dir):
     ranked = listed(analytics.unusual_accounts(spark, any_dir), "account_id", "anomaly_score")
-    assert sorted(key for key, _ in ranked) == sorted(r["account_id"] for r in read_extract(any_dir, "accounts"))
+    assert sorted(key for key, _ in ranked) == sorted(
+        r["account_id"] for r in read_extract(any_dir, "accounts")
+    )
     scores = [score for _, score in ranked]
     assert scores == sorted(scores, reverse=True) and all(0 <= score < 1e6 for score in scores)

@@ -7,9 +7,9 @@ import pytest
 
 from tests.support import call, in_order, listed, published, rows_of
 from tillbook.bank.accounts import assign_branches
+from tillbook.bank.rules import BANK_RULES
 from tillbook.plans.bank import upkeep
 from tillbook.plans.quality import checks
-from tillbook.bank.rules import BANK_RULES
 from tillbook.sources import Release, Tables
 from tillbook.sources.schemas import BANK_TABLES, columns_of
 
@@ -19,7 +19,9 @@ def test_loading_splits_every_row_between_table_and_quarantine(spark, awkward_di
         upkeep.load_tables(spark, awkward_dir, out_dir)
     for name in BANK_TABLES:
         rejected = published(spark, out_dir, f"{name}_quarantine", *columns_of(name))
-        assert in_order(published(spark, out_dir, name) + rejected) == published(spark, awkward_dir, name)
+        assert in_order(published(spark, out_dir, name) + rejected) == published(
+            spark, awkward_dir, name
+        )
     for check in (checks.check_domains, checks.check_unique_keys, checks.check_references):
         assert check(spark, out_dir, BANK_RULES).isEmpty()
 
@@ -27,8 +29,8 @@ def test_loading_splits_every_row_between_table_and_quarantine(spark, awkward_di
 @pytest.fixture
 def namesakes(extracts):
     return extracts(
-        bank_customers=[(1, "A", "B"), (2, "A", "B"), (3, None, None), (4, None, None), (5, "a", "B")],
-        accounts=[(10, 2, "Savings", 5, None), (11, 1, "Savings", 6, ""), (12, 99, "Savings", 7, "Active")],
+        bank_customers=[(1, "A", "B"), (2, "A", "B"), (3,), (4,), (5, "a", "B")],
+        accounts=[(10, 2, None, 5, None), (11, 1, None, 6, ""), (12, 99, None, 7, "Active")],
         bank_transactions=[(20, 10, None, 1), (21, 10, "2024-01-01", 1)],
     )
 
@@ -36,7 +38,9 @@ def namesakes(extracts):
 def test_cleaning_writes_whole_tables_that_need_no_more_cleaning(spark, namesakes, out_dir):
     upkeep.clean_tables(spark, namesakes, out_dir, today=date(2030, 1, 2))
     assert published(spark, out_dir, "bank_customers", "customer_id") == [(1,), (3,), (5,)]
-    assert published(spark, out_dir, "accounts", "account_status") == [("",), ("Active",), ("Active",)]
+    assert published(spark, out_dir, "accounts", "account_status") == [
+        ("",), ("Active",), ("Active",)
+    ]
     dates = published(spark, out_dir, "bank_transactions", "transaction_id", "transaction_date")
     assert dates == [(20, date(2030, 1, 2)), (21, date(2024, 1, 1))]
     assert published(spark, out_dir, "orphaned_accounts", "account_id", "kept_id") == [(10, 1)]
@@ -79,14 +83,18 @@ def test_opening_accounts_fills_only_what_was_left_out(spark, extracts, out_dir)
 
 
 def test_the_backfill_changes_only_the_branch_of_accounts_in_range(spark, any_dir):
-    before, after = published(spark, any_dir, "accounts"), rows_of(upkeep.assign_branches(spark, any_dir))
+    before, after = published(spark, any_dir, "accounts"), rows_of(
+        upkeep.assign_branches(spark, any_dir)
+    )
     assert [row[:6] + row[7:] for row in after] == [row[:6] + row[7:] for row in before]
     for old, new in zip(before, after):
         assert new[6] in (range(1, 6) if 83 <= new[0] <= 122 else [old[6]])
 
 
 def test_branch_draws_are_even_independent_and_repeatable(spark):
-    accounts = spark.range(10_001).selectExpr("id AS account_id", "CAST(NULL AS bigint) AS branch_id")
+    accounts = spark.range(10_001).selectExpr(
+        "id AS account_id", "CAST(NULL AS bigint) AS branch_id"
+    )
 
     def draws(rows, seed):
         return [branch for _, branch in rows_of(assign_branches(rows, 0, 10_000, 5, seed))]
@@ -99,7 +107,9 @@ def test_branch_draws_are_even_independent_and_repeatable(spark):
 
 
 def test_older_accounts_read_as_null_in_added_columns(spark, extracts, out_dir):
-    tables = Tables.open(spark, extracts(accounts=[{"account_id": k, "branch_id": 5} for k in (1, 2)]))
+    tables = Tables.open(
+        spark, extracts(accounts=[{"account_id": k, "branch_id": 5} for k in (1, 2)])
+    )
     old, new = (tables["accounts"].where(f"account_id = {key}") for key in (1, 2))
     release = Release(tables, out_dir)
     release.replace("accounts", old.drop("branch_id", "overdraft_limit"))

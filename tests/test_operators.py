@@ -41,7 +41,11 @@ def skewed(spark):
     """Rows of which key 7 and the null key each hold a third."""
     dice = Random(3)
     rows = [
-        (dice.choice([7, None, dice.randrange(50)]), seq, dice.choice([None, dice.randrange(-9, 60)]))
+        (
+            dice.choice([7, None, dice.randrange(50)]),
+            seq,
+            dice.choice([None, dice.randrange(-9, 60)]),
+        )
         for seq in dice.sample(range(-(2**62), 2**62 - 1), 600)
     ]
     return spark.createDataFrame(rows, "key long, seq long, value long")
@@ -63,8 +67,12 @@ class TestOrderedScans:
 
     @pytest.mark.parametrize("keys", [["key"], []])
     def test_running_sums_equal_one_window(self, skewed, keys):
-        expected = skewed.withColumn("sum", F.sum("value").over(Window.partitionBy(*keys).orderBy("seq")))
-        assert rows_of(running_sums(skewed, keys, ["seq"], {"sum": F.col("value")})) == rows_of(expected)
+        expected = skewed.withColumn(
+            "sum", F.sum("value").over(Window.partitionBy(*keys).orderBy("seq"))
+        )
+        assert rows_of(
+            running_sums(skewed, keys, ["seq"], {"sum": F.col("value")})
+        ) == rows_of(expected)
 
     def test_previous_values_equal_one_window(self, skewed):
         lagged = F.lag("value").over(Window.partitionBy("key").orderBy("seq"))
@@ -102,7 +110,9 @@ class TestGuardedBalances:
     @staticmethod
     def check(spark, steps):
         found = guarded.guarded_balances(spark.createDataFrame(steps, STEPS))
-        outcomes = {seq: tuple(rest) for seq, *rest in listed(found, "seq", "refused", "balance_after")}
+        outcomes = {
+            seq: tuple(rest) for seq, *rest in listed(found, "seq", "refused", "balance_after")
+        }
         assert outcomes == serial.fold_balances(steps)
 
     @staticmethod
@@ -136,7 +146,9 @@ class TestGuardedBalances:
         self, spark, monkeypatch, opening, changes, most_passes
     ):
         passes, try_openings = [], guarded._try_openings
-        monkeypatch.setattr(guarded, "_try_openings", lambda runs: passes.append(1) or try_openings(runs))
+        monkeypatch.setattr(
+            guarded, "_try_openings", lambda runs: passes.append(1) or try_openings(runs)
+        )
         self.check(spark, self.steps(1, opening, changes))
         assert 1 <= len(passes) <= most_passes
 
@@ -194,11 +206,17 @@ class TestSkewJoin:
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_gives_what_a_plain_join_gives(self, skewed, how):
         totals = skewed.where("key IS NULL OR key < 25").groupBy("key").count()
-        assert rows_of(skew_join(skewed, totals, "key", how)) == rows_of(skewed.join(totals, "key", how))
+        assert rows_of(skew_join(skewed, totals, "key", how)) == rows_of(
+            skewed.join(totals, "key", how)
+        )
 
     def test_a_hot_key_is_split_even_against_an_aggregate(self, spark):
-        rows = spark.range(0, 200_000, numPartitions=8).selectExpr("IF(id % 10 < 8, 1, id) key", "id")
-        joined = skew_join(rows, rows.groupBy("key").count(), "key").agg(F.sum("id"), F.max("count"))
+        rows = spark.range(0, 200_000, numPartitions=8).selectExpr(
+            "IF(id % 10 < 8, 1, id) key", "id"
+        )
+        joined = skew_join(rows, rows.groupBy("key").count(), "key").agg(
+            F.sum("id"), F.max("count")
+        )
         small_partitions = {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -215,10 +233,14 @@ class TestChanges:
     @few_examples
     @given(tables, tables)
     def test_a_table_plus_its_diff_is_the_later_table(self, spark, earlier, later):
-        before, after = (spark.createDataFrame(t.items(), "id long, v string") for t in (earlier, later))
+        before, after = (
+            spark.createDataFrame(t.items(), "id long, v string") for t in (earlier, later)
+        )
         changes = diff(before, after, "id")
         assert dict(listed(apply_diff(before, changes, "id"))) == later
-        assert {key for (key,) in listed(changes, "id")} == dict(earlier.items() ^ later.items()).keys()
+        assert {key for (key,) in listed(changes, "id")} == dict(
+            earlier.items() ^ later.items()
+        ).keys()
 
     def test_an_update_may_set_null_and_inserts_nothing(self, spark):
         table = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")

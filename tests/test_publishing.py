@@ -17,7 +17,9 @@ from tillbook.sources.versions import read_version
 @pytest.mark.parametrize(
     ("reports", "prefix", "count"), [(bank_reports, "bank_", 18), (shop_reports, "sales_", 15)]
 )
-def test_each_published_report_is_the_report_of_that_name(spark, any_dir, out_dir, reports, prefix, count):
+def test_each_published_report_is_the_report_of_that_name(
+    spark, any_dir, out_dir, reports, prefix, count
+):
     row_counts = dict(listed(reports.publish_reports(spark, any_dir, out_dir)))
     assert len(row_counts) == count
     written = Tables.open(spark, out_dir)
@@ -27,7 +29,9 @@ def test_each_published_report_is_the_report_of_that_name(spark, any_dir, out_di
 
 
 def test_a_restart_writes_only_the_missing_reports(spark, awkward_dir, out_dir):
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         failing = spark.range(1).select(F.raise_error("stopped on purpose").cast("long").alias("n"))
         patch.setattr("tillbook.bank.reports.total_balance", lambda accounts: failing)
         bank_reports.publish_reports(spark, awkward_dir, out_dir)
@@ -36,7 +40,9 @@ def test_a_restart_writes_only_the_missing_reports(spark, awkward_dir, out_dir):
     assert len(finished) == 17
 
     for _ in range(2):
-        assert dict(listed(bank_reports.publish_reports(spark, awkward_dir, out_dir)))["bank_total_balance"] == 1
+        assert dict(
+            listed(bank_reports.publish_reports(spark, awkward_dir, out_dir))
+        )["bank_total_balance"] == 1
     (added,) = set(Path(out_dir).glob("*/*/_SUCCESS")) - finished
     assert added.parts[-3] == "bank_total_balance" and read_version(spark, out_dir).number == 1
 
@@ -56,16 +62,23 @@ def test_a_report_is_printed_or_published_with_typed_options(spark, extracts, ou
 def test_revised_rules_are_read_from_a_file(spark, extracts, out_dir, tmp_path):
     folder = extracts(bank_transactions=[{"transaction_id": 1, "transaction_type": "Purchase"}])
     rules = tmp_path / "rules.json"
-    rules.write_text(json.dumps({"bank_transactions": {"allowed": {"transaction_type": ["Deposit"]}}}))
-    main(["quality", "check-domains", "--input", folder, "--rules", str(rules), "--output", out_dir])
+    rules.write_text(
+        json.dumps({"bank_transactions": {"allowed": {"transaction_type": ["Deposit"]}}})
+    )
+    main(
+        ["quality", "check-domains", "--input", folder, "--rules", str(rules), "--output", out_dir]
+    )
     findings = published(spark, out_dir, "check_domains")
     assert findings == [("bank_transactions", "transaction_type", "not_listed", 1)]
 
 
-def test_a_stream_started_from_the_command_line_catches_up_and_stops(spark, extracts, out_dir, tmp_path):
+def test_a_stream_started_from_the_command_line_catches_up_and_stops(
+    spark, extracts, out_dir, tmp_path
+):
     deliver(tmp_path, "posting_requests", [posting(1, 1, "Deposit", 5)])
     folder = extracts(accounts=[{"account_id": 1, "balance": 1}])
-    main(["stream", "start-posting", "--input", folder, "--inbox", str(tmp_path), "--output", out_dir])
+    folders = ["--input", folder, "--inbox", str(tmp_path), "--output", out_dir]
+    main(["stream", "start-posting", *folders])
     assert published(spark, out_dir, "balances", "account_id", "balance") == [(1, 6)]
 
 

@@ -32,7 +32,9 @@ HABITS = """
 
 def test_every_product_gets_a_forecast_beside_its_true_demand(spark, any_dir):
     rows = rows_of(analytics.demand_forecast(spark, any_dir))
-    assert [(key, *demand) for key, _, *demand in rows] == in_order(tuples_of(run_sql(any_dir, DEMAND)))
+    assert [(key, *demand) for key, _, *demand in rows] == in_order(
+        tuples_of(run_sql(any_dir, DEMAND))
+    )
     assert all(math.isfinite(units) and units >= 0 for _, units, *_ in rows)
 
 
@@ -49,7 +51,9 @@ def test_the_forecast_beats_repeating_last_month(spark, samples, out_dir, scale)
 def test_the_model_learns_seasons_ignores_later_orders_and_can_be_reused(spark, extracts, out_dir):
     def shop(last_december):
         months = [date(year, month, 15) for year in (2023, 2024) for month in range(1, 13)]
-        sledges = [9000 if day.month in (11, 12, 1) else 1000 for day in months[:-1]] + [last_december]
+        sledges = [9000 if day.month in (11, 12, 1) else 1000 for day in months[:-1]] + [
+            last_december
+        ]
         return extracts(
             products=[(1, "sledge", "Winter"), (2, "soap", "Bath")],
             shop_orders=[(key, 1, day) for key, day in enumerate(months)],
@@ -58,7 +62,9 @@ def test_the_model_learns_seasons_ignores_later_orders_and_can_be_reused(spark,
         )
 
     folder = shop(last_december=9000)
-    december = dict(listed(analytics.demand_forecast(spark, folder, out_dir), "product_id", "forecast_units"))
+    december = dict(
+        listed(analytics.demand_forecast(spark, folder, out_dir), "product_id", "forecast_units")
+    )
     assert december == pytest.approx({1: 9000, 2: 3000}, rel=0.02)
     tampered = analytics.demand_forecast(spark, shop(last_december=1))
     assert dict(listed(tampered, "product_id", "forecast_units")) == pytest.approx(december)
@@ -66,6 +72,22 @@ def test_the_model_learns_seasons_ignores_later_orders_and_can_be_reused(spark,
     assert dict(listed(june)) == pytest.approx({1: 1000, 2: 3000}, rel=0.02)
 
 
+def test_planned_stock_covers_a_held_out_month_as_often_as_asked(spark, samples):
+    folder = str(samples / "sf0.1")
+    actual = {key: units for key, units, _ in tuples_of(run_sql(folder, DEMAND))}
+    plan = analytics.reorder_plan(spark, folder, month=date(2024, 12, 1), service_level=0.95)
+    covered = [actual[key] <= target for key, target in listed(plan, "product_id", "target_stock")]
+    assert np.mean(covered) == pytest.approx(0.95, abs=0.03)
+
+
+def test_the_reorder_plan_tops_every_known_stock_up_to_its_target(spark, any_dir):
+    plan = rows_of(analytics.reorder_plan(spark, any_dir))
+    assert [row[:1] for row in plan] == published(spark, any_dir, "products", "product_id")
+    for _, _, stock, forecast, target, reorder in plan:
+        assert target >= forecast >= 0
+        assert reorder == (None if stock is None else max(0, target - max(0, stock)))
+
+
 def test_every_buyer_gets_a_segment_and_the_saved_model_agrees(spark, any_dir, out_dir):
     rows = rows_of(analytics.customer_segments(spark, any_dir, out_dir))
     assert [row[:4] for row in rows] == in_order(tuples_of(run_sql(any_dir, HABITS)))

@@ -1,4 +1,4 @@
-"""Sort orders and hand-worked cases of the shop's reports, and its estimate of frequent products."""
+"""Sort orders and hand-worked cases of the shop's reports, and its frequent-product sketch."""
 
 from collections import Counter
 from datetime import date
@@ -67,7 +67,9 @@ def test_the_period_report_averages_lines_and_orders(spark, two_orders):
     today = date(2030, 1, 1)
     june = reports.period_report(spark, two_orders, date(2024, 6, 1), date(2024, 6, 30), today)
     assert rows_of(june) == [("catalog", today, 52, 1, 26, 52), ("line", today, 40, 1, 20, 40)]
-    assert listed(reports.period_report(spark, two_orders, date(2020, 1, 1), date(2020, 1, 2))) == []
+    assert listed(
+        reports.period_report(spark, two_orders, date(2020, 1, 1), date(2020, 1, 2))
+    ) == []
 
 
 def test_one_customers_orders_are_picked_in_the_scan(spark, two_orders):
@@ -84,7 +86,9 @@ def test_active_products_are_a_view_that_sql_can_read(spark, two_orders):
 
 def assert_frequent(estimates, counts):
     lines = sum(counts.values())
-    assert {key for key, count in counts.items() if count > 0.002 * lines} <= {r[0] for r in estimates}
+    assert {key for key, count in counts.items() if count > 0.002 * lines} <= {
+        r[0] for r in estimates
+    }
     for key, estimate, total in estimates:
         assert total == lines and counts[key] >= 0.001 * lines
         assert abs(estimate - counts[key]) <= 0.001 * lines
@@ -97,7 +101,7 @@ def test_frequent_products_agree_with_exact_counts(spark, any_dir):
 
 
 def test_frequent_products_are_found_among_more_products_than_counters(spark):
-    product = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 331 = 0 THEN -2 WHEN id % 701 = 0 THEN -3 ELSE id END"
+    product = "CASE 0 WHEN id % 3 THEN -1 WHEN id % 331 THEN -2 WHEN id % 701 THEN -3 ELSE id END"
     items = spark.range(0, 300_000, numPartitions=5).selectExpr(f"{product} AS product_id")
     counts = Counter(items.toArrow()["product_id"].to_pylist())
     estimates = rows_of(frequent_products(items))

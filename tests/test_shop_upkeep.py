@@ -19,12 +19,16 @@ def test_deductions_and_stock_equal_a_loop_over_the_calls(spark, any_dir, out_di
         (seq, status, units) for seq, (status, units, _) in sorted(outcomes.items())
     ]
     assert all(short in outcomes[seq][2] for seq, *_, short in found)
-    assert published(spark, out_dir, "products", "product_id", "stock_quantity") == sorted(stock.items())
+    assert published(spark, out_dir, "products", "product_id", "stock_quantity") == sorted(
+        stock.items()
+    )
 
 
 def test_streamed_stock_equals_a_loop_over_the_calls(spark, any_dir):
     _, stock, served = deduct_serially(any_dir)
-    opening = {row["product_id"]: row["stock_quantity"] for row in read_extract(any_dir, "products")}
+    opening = {
+        row["product_id"]: row["stock_quantity"] for row in read_extract(any_dir, "products")
+    }
     expected = [(key, opening[key], stock[key], served[key]) for key in sorted(stock)]
     assert rows_of(stock_levels(spark, any_dir)) == expected
 
@@ -35,7 +39,9 @@ def test_an_order_is_taken_whole_or_not_at_all_and_only_once(spark, extracts, ou
         products=[{"product_id": k, "stock_quantity": n} for k, n in [(1, 5), (2, 1), (3, None)]],
         order_items=[(key, *line) for key, line in enumerate(lines)],
         shop_requests=[
-            call(seq, "deduct_stock", order_id=order) for seq, order in enumerate([1, 2, 3, 3, 4, None])
+            call(seq, "deduct_stock", order_id=order) for seq, order in enumerate(
+                [1, 2, 3, 3, 4, None]
+            )
         ],
     )
     for _ in range(2):
@@ -71,7 +77,9 @@ def test_a_refused_product_does_not_reserve_its_id(spark, extracts, out_dir):
     folder = extracts(suppliers=[(1,)], products=[(1, "old")], shop_requests=requests)
     for _ in range(2):
         upkeep.add_products(spark, [out_dir, folder], out_dir)
-    assert published(spark, out_dir, "products", "product_id", "product_name") == [(1, "old"), (2, "call 2")]
+    assert published(spark, out_dir, "products", "product_id", "product_name") == [
+        (1, "old"), (2, "call 2")
+    ]
     reasons = published(spark, out_dir, "refused_products", "seq", "reason")
     assert reasons == [(0, "id_taken"), (1, "unknown_supplier"), (3, "id_taken"), (4, "missing_id")]
 
@@ -80,7 +88,9 @@ def test_loading_loses_no_row_and_its_output_loads_cleanly(spark, awkward_dir, o
     upkeep.load_tables(spark, awkward_dir, out_dir)
     for name in SHOP_TABLES:
         rejected = published(spark, out_dir, f"{name}_quarantine", *columns_of(name))
-        assert in_order(published(spark, out_dir, name) + rejected) == published(spark, awkward_dir, name)
+        assert in_order(published(spark, out_dir, name) + rejected) == published(
+            spark, awkward_dir, name
+        )
     assert set(listed(upkeep.load_tables(spark, out_dir), "outcome")) == {("loaded",)}
 
 

@@ -84,7 +84,9 @@ def test_of_two_concurrent_runs_only_one_commits(spark, out_dir):
         second.commit()
 
 
-def test_appends_copy_a_table_once_and_merge_parts_that_pile_up(spark, extracts, out_dir, monkeypatch):
+def test_appends_copy_a_table_once_and_merge_parts_that_pile_up(
+    spark, extracts, out_dir, monkeypatch
+):
     monkeypatch.setattr(release_module, "MAX_PARTS", 4)
     folders = [out_dir, extracts(suppliers=[(-key, f"supplier {key}") for key in range(1, 999)])]
     change(spark, folders, "append", [(0, "new")])
@@ -101,7 +103,9 @@ def test_upserts_keep_the_latest_row_of_each_key(spark, out_dir, monkeypatch):
     expected = {}
     for rows in ([(1, "a"), (2, "b")], [(2, "c"), (3, "d")], [(2, None)], [(1, "e")], []):
         expected.update(rows)
-        assert dict(change(spark, [out_dir], "upsert", rows, ["supplier_id"])["suppliers"].collect()) == expected
+        assert dict(
+            change(spark, [out_dir], "upsert", rows, ["supplier_id"])["suppliers"].collect()
+        ) == expected
         assert len(parts_of(spark, out_dir)) <= 3
 
 

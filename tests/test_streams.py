@@ -45,17 +45,23 @@ def fail_after(patch, owner, name):
     patch.setattr(owner, name, work_then_fail)
 
 
-def test_posting_survives_stops_drops_repeats_and_sets_late_calls_aside(spark, extracts, feed, out_dir):
+def test_posting_survives_stops_drops_repeats_and_sets_late_calls_aside(
+    spark, extracts, feed, out_dir
+):
     accounts = [{"account_id": key, "balance": 100} for key in (1, 2, 3)]
     start = partial(bank.start_posting, spark, extracts(accounts=accounts))
     first, late = posting(10, 1, "Withdrawal", 80), posting(5, 1, "Deposit", 1000)
     feed(start, posting_requests=[first, posting(11, 9, "Deposit", 1)])
     with stopped_before_commit(out_dir):
         feed(start, posting_requests=[first, late, posting(6, 2, "Transfer", 1)])
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         fail_after(patch, Release, "commit")
         feed(start)
-    later = [posting(20, 1, "Purchase", 50), posting(21, 1, "Purchase", 20), posting(22, 9, None, 1)]
+    later = [
+        posting(20, 1, "Purchase", 50), posting(21, 1, "Purchase", 20), posting(22, 9, None, 1)
+    ]
     feed(start, posting_requests=[late, *later])
 
     assert published(spark, out_dir, "posting_outcomes") == [
@@ -68,7 +74,9 @@ def test_posting_survives_stops_drops_repeats_and_sets_late_calls_aside(spark, e
     ]
     assert published(spark, out_dir, "late_calls", "seq", "amount") == [(5, 1000)]
     assert published(spark, out_dir, "accepted_transactions", "seq") == [(6,), (10,), (21,)]
-    assert published(spark, out_dir, "balances", "account_id", "balance") == [(1, 0), (2, 99), (3, 100)]
+    assert published(spark, out_dir, "balances", "account_id", "balance") == [
+        (1, 0), (2, 99), (3, 100)
+    ]
 
 
 def test_auditing_carries_amounts_and_numbers_from_batch_to_batch(spark, extracts, feed, out_dir):
@@ -91,7 +99,9 @@ def test_a_late_withdrawal_moves_the_alert_to_an_earlier_day(spark, extracts, fe
     start = partial(bank.start_withdrawal_alerts, spark, extracts(accounts=[(1,)]))
     feed(start, bank_transactions=withdrawals(10, 20, 30))
     assert published(spark, out_dir, "withdrawal_alerts") == []
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         fail_after(patch, Release, "commit")
         feed(start, bank_transactions=withdrawals(31))
     assert published(spark, out_dir, "withdrawal_alerts", "alert_date") == [(date(2024, 3, 31),)]
@@ -104,10 +114,16 @@ def test_the_archive_holds_each_call_once_even_if_stopped_halfway(spark, feed, o
     start = partial(archive.start_log_backup, spark)
     days = [datetime(2025, 1, day, 23, 59, 59, 999_999) for day in (1, 2, 3, 1)]
     calls = [posting(seq, 1, "not a type", 5, requested_at=at) for seq, at in enumerate(days)]
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         fail_after(patch, files, "move")
         feed(start, posting_requests=calls[:3])
-    feed(start, posting_requests=calls[1:], bank_changes=[call(0, "open_account", omitted_columns=["a"])])
+    feed(
+        start,
+        posting_requests=calls[1:],
+        bank_changes=[call(0, "open_account", omitted_columns=["a"])],
+    )
 
     postings = archive.read_archive(spark, out_dir, "posting_requests")
     assert rows_of(postings, "seq", "requested_at") == list(enumerate(days))
@@ -146,12 +162,18 @@ def test_daily_sales_pair_rows_whichever_comes_first(spark, feed, out_dir):
     second_day, early_line = (2, None, "2024-01-02"), (1, 1, 5, 2, 10)
     feed(start, shop_orders=[second_day], order_items=[early_line, (2, 2, 5, 1, 5)])
     assert published(spark, out_dir, "daily_sales") == [(date(2024, 1, 2), 1, 5, 5)]
-    feed(start, shop_orders=[second_day, (1, 7, "2024-01-01")], order_items=[early_line, (3, 2, 5, 1)])
+    feed(
+        start,
+        shop_orders=[second_day, (1, 7, "2024-01-01")],
+        order_items=[early_line, (3, 2, 5, 1)],
+    )
     days = published(spark, out_dir, "daily_sales")
     assert days == [(date(2024, 1, 1), 1, 20, 20), (date(2024, 1, 2), 2, 5, 25)]
 
 
-def test_a_stopped_replay_resumes_but_never_with_other_input(spark, awkward_dir, empty_dir, out_dir):
+def test_a_stopped_replay_resumes_but_never_with_other_input(
+    spark, awkward_dir, empty_dir, out_dir
+):
     with stopped_before_commit(out_dir):
         shop.add_customers(spark, awkward_dir, out_dir, batches=4)
     result = shop.add_customers(spark, awkward_dir, out_dir, batches=4)

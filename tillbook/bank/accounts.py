@@ -22,7 +22,8 @@ LATER_COLUMNS = [SCHEMAS["accounts"]["branch_id"], SCHEMAS["accounts"]["overdraf
 
 def opening_calls(bank_changes: DataFrame) -> DataFrame:
     """Pick the calls that open an account out of the back-office feed, with defaults filled in."""
-    calls = calls_of(bank_changes, "open_account", "requested_at", "omitted_columns", *GIVEN_COLUMNS)
+    columns = ("requested_at", "omitted_columns", *GIVEN_COLUMNS)
+    calls = calls_of(bank_changes, "open_account", *columns)
     defaults = {"balance": F.lit(0).cast(MONEY), "created_at": F.col("requested_at").cast("date")}
     return fill_omitted(calls, defaults).drop("requested_at")
 
@@ -51,7 +52,8 @@ def set_overdraft_limits(accounts: DataFrame, bank_changes: DataFrame) -> DataFr
     calls = bank_changes.where(F.col("request_type") == "set_overdraft").select(
         "account_id", "seq", F.col("new_limit").cast("int").alias("overdraft_limit")
     )
-    return update_matched(accounts, latest_by(calls, ["account_id"], "seq").drop("seq"), "account_id")
+    limits = latest_by(calls, ["account_id"], "seq").drop("seq")
+    return update_matched(accounts, limits, "account_id")
 
 
 def assign_branches(

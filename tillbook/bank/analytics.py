@@ -28,7 +28,9 @@ _SKETCH_BITS = 14
 _RANK_ACCURACY = 10_000
 
 
-def branch_scorecard(branches: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def branch_scorecard(
+    branches: DataFrame, accounts: DataFrame, transactions: DataFrame
+) -> DataFrame:
     """Compare all branches, empty ones too, on accounts, customers, balances and activity."""
     activity = transactions.groupBy("account_id").agg(
         F.count("*").alias("total_transactions"),

@@ -34,7 +34,7 @@ def account_traits(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     No trait grows with activity alone, so an account too busy to have peers is not flagged for it.
     """
     count, peak, withdrawn = F.col("withdrawals"), F.col("peak_withdrawals"), F.col("withdrawn")
-    largest = F.col("largest_withdrawal")
+    largest, deposited = F.col("largest_withdrawal"), F.zeroifnull("deposited")
     ledger_days = transactions.agg(F.count_distinct("transaction_date")).scalar()
     expected = count * BURST_DAYS / F.greatest(ledger_days, F.lit(BURST_DAYS))
     # The Poisson deviance of the busiest period against withdrawals spread evenly over time.
@@ -45,7 +45,7 @@ def account_traits(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
         "large_amounts": F.col("log_sizes") / count,
         "single_spike": F.log(largest) - F.log(withdrawn - largest + _CUSHION),
         "burst": F.sqrt(F.abs(surprise)),
-        "drains_deposits": F.log(withdrawn + _CUSHION) - F.log(F.zeroifnull("deposited") + _CUSHION),
+        "drains_deposits": F.log(withdrawn + _CUSHION) - F.log(deposited + _CUSHION),
     }
     described = _activity(transactions).withColumns(traits)
     return accounts.select("account_id").join(described, "account_id", "left")
@@ -111,7 +111,10 @@ def _activity(transactions: DataFrame) -> DataFrame:
     return (
         transactions.where("amount > 0")
         .groupBy("account_id", day)
-        .agg(F.max(withdrawn).alias("largest"), *[value.alias(name) for name, value in totals.items()])
+        .agg(
+            F.max(withdrawn).alias("largest"),
+            *[value.alias(name) for name, value in totals.items()],
+        )
         .withColumn("in_period", F.when(F.isnotnull("day"), F.sum("withdrawals").over(period)))
         .groupBy("account_id")
         .agg(

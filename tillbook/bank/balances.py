@@ -104,7 +104,8 @@ def month_end_balances(
         .where("is_account")
     )
     covered = F.sequence("month", F.coalesce("next_active", months_in(month_after)) - 1)
-    money_in, money_out = (F.expr(f"IF(shown = month, {flow}, 0)") for flow in ("paid_in", "paid_out"))
+    money_in = F.expr("IF(shown = month, paid_in, 0)")
+    money_out = F.expr("IF(shown = month, paid_out, 0)")
     figures = {
         "opening_balance": F.col("closing") - money_in + money_out,
         "money_in": money_in,

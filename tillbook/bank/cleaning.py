@@ -1,4 +1,4 @@
-"""Filling missing values, and finding and merging duplicate customers."""
+"""Filling missing values, and finding duplicate bookings and customers."""
 
 from datetime import date
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.bank.rules import ACTIVE
-from tillbook.functions.money import or_zero
+from tillbook.functions.money import TOTAL, or_zero
 from tillbook.functions.text import match_form
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import skew_join
@@ -28,6 +28,28 @@ def fill_dates(transactions: DataFrame, today: date) -> DataFrame:
     return transactions.withColumn("transaction_date", F.coalesce("transaction_date", F.lit(today)))
 
 
+def double_bookings(transactions: DataFrame) -> DataFrame:
+    """Find the movements that are booked under several ids and agree in everything else.
+
+    A movement without an account, date or amount cannot be told from another, and is left out.
+    Candidates are found by those three columns alone; only theirs are compared in full.
+    """
+    movement = ["account_id", "transaction_date", "amount"]
+    repeated = transactions.groupBy(*movement).count().where("count > 1")
+    excess = F.col("amount") * (F.col("booking_count") - 1)
+    return (
+        skew_join(transactions, repeated, movement, "left_semi")
+        .groupBy(*movement, "transaction_type", "description")
+        .agg(
+            F.min("transaction_id").alias("first_transaction_id"),
+            F.max("transaction_id").alias("last_transaction_id"),
+            F.count("*").alias("booking_count"),
+        )
+        .where("booking_count > 1")
+        .withColumn("excess_amount", excess.cast(TOTAL))
+    )
+
+
 def duplicate_customers(customers: DataFrame) -> DataFrame:
     """Map each ``customer_id`` that repeats a name to ``kept_id``, the lowest id with that name.
 
@@ -54,8 +76,12 @@ def accounts_of_duplicates(accounts: DataFrame, duplicates: DataFrame) -> DataFr
 
 def move_accounts(accounts: DataFrame, duplicates: DataFrame) -> DataFrame:
     """Hand the accounts of duplicate records to the record that stays, flagging them ``moved``."""
-    new_owner = {"customer_id": F.coalesce("kept_id", "customer_id"), "moved": F.isnotnull("kept_id")}
-    return skew_join(accounts, duplicates, "customer_id", "left").withColumns(new_owner).drop("kept_id")
+    return (
+        skew_join(accounts, duplicates, "customer_id", "left")
+        .withColumn("customer_id", F.coalesce("kept_id", "customer_id"))
+        .withColumn("moved", F.isnotnull("kept_id"))
+        .drop("kept_id")
+    )
 
 
 def merge_summary(kept: DataFrame, duplicates: DataFrame, moved: DataFrame) -> DataFrame:

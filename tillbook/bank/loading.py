@@ -26,8 +26,8 @@ def judge_rows(rows: DataFrame, rules: TableRules, loaded: Mapping[str, DataFram
     lengths = {name: limit for name, limit in rules.max_length.items() if name not in rules.allowed}
     outcome = (
         F.when(any_of(F.isnull(name) for name in rules.required), "missing_value")
-        .when(any_of(too_long(name, limit) for name, limit in lengths.items()), "too_long")
-        .when(any_of(not_listed(name, values) for name, values in rules.allowed.items()), "bad_value")
+        .when(any_of(too_long(*rule) for rule in lengths.items()), "too_long")
+        .when(any_of(not_listed(*rule) for rule in rules.allowed.items()), "bad_value")
     )
     for name in rules.unique:
         judged = flag_later_holders(judged, rows.columns[0], name, f"_repeated_{name}")

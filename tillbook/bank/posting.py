@@ -57,7 +57,7 @@ def decide_unguarded(calls: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def without_descriptions(decided: DataFrame) -> DataFrame:
-    """Blank the descriptions of booked calls, as a plain insert takes none; refusals keep theirs."""
+    """Blank the descriptions of booked calls, since a plain insert takes none."""
     return decided.withColumn("description", F.when(~is_booked(), F.col("description")))
 
 
@@ -149,7 +149,7 @@ def period_summary(
 
 
 def _screen(calls: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the account's ``opening`` balance and the first constraint broken, if any, as ``fault``."""
+    """Add the account's ``opening`` balance and the first constraint broken as ``fault``."""
     known = accounts.selectExpr("account_id", "balance AS opening", "true AS known")
     fault = F.when(not_listed("transaction_type", TRANSACTION_TYPES), "bad_type").when(
         F.isnotnull("account_id") & F.isnull("known"), "unknown_account"

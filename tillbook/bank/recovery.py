@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.bank import amendments, posting
 from tillbook.functions.dates import wall_clock
+from tillbook.operators.feeds import each_once
 
 
 def replay_log(
@@ -23,6 +24,6 @@ def replay_log(
     """
     counted = F.lit(True) if before is None else F.col("requested_at") < wall_clock(before)
     corrections = amendments.amendment_calls(bank_changes.where(counted))
-    decided = posting.decide_unguarded(posting_requests.where(counted).distinct(), accounts)
+    decided = posting.decide_unguarded(each_once(posting_requests.where(counted)), accounts)
     booked = posting.new_transactions(posting.number_bookings(decided, transactions))
     return amendments.amend_transactions(transactions, corrections).unionByName(booked)

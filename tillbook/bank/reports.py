@@ -1,7 +1,7 @@
 """The standing reports on customers, accounts, transactions and branches.
 
 Reports that relate the ledger to accounts first reduce it to one row per account. The shuffle then
-carries partial totals rather than transactions, and the busiest account weighs as much as any other.
+carries partial totals rather than transactions, so the busiest account is no heavier than others.
 """
 
 from datetime import date

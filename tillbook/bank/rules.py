@@ -68,7 +68,7 @@ def amount_of(*types: str) -> Column:
 
 
 def signed_amount(credit_types: Sequence[str]) -> Column:
-    """Give the amount of a credit, and the negated amount of anything else, a null type included."""
+    """Give the amount of a credit, and the negated amount of any other type, null included."""
     return amount_of(*credit_types).otherwise(-F.col("amount"))
 
 

@@ -45,7 +45,7 @@ def read_rules(path: str) -> Rules:
 
 _FLAGS = {"data_dir": "--input", "out_dir": "--output"}
 _OPTIONS = {
-    Folders: {"action": "append", "help": "may be repeated; the first that has a table supplies it"},
+    Folders: {"action": "append", "help": "repeatable; the first that has a table supplies it"},
     Rules: {"type": read_rules, "help": "JSON file to use in place of the built-in rules"},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
@@ -80,7 +80,8 @@ def build_parser() -> argparse.ArgumentParser:
         commands = areas.add_parser(area).add_subparsers(required=True, metavar="job")
         for name, job in jobs_of(area).items():
             text = inspect.getdoc(job).replace("``", "")
-            _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
+            command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+            _add_options(command, job)
     return parser
 
 

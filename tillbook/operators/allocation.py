@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import skew_join
 from tillbook.operators.ordered import running_sums
 from tillbook.settings import slice_rows
-from tillbook.sources.workspace import stage, stage_counted
+from tillbook.sources.workspace import stage
 
 # Executors receive the task functions of this module whole and need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CLAIM = ["seq", "product_id", "quantity", "stock"]
+_REFUSED = "short_product_id IS NOT NULL"
 
 
 def refused_requests(claims: DataFrame) -> DataFrame:
@@ -38,29 +39,34 @@ def refused_requests(claims: DataFrame) -> DataFrame:
     ``quantity`` wanted and the product's non-null opening ``stock``.
     """
     limit = slice_rows(claims.sparkSession)
-    claims, remaining = stage_counted(claims.select(_CLAIM))
+    claims = stage(claims.select(_CLAIM))
+    remaining = claims.count()
     refusals = claims.select("seq", F.col("product_id").alias("short_product_id")).limit(0)
     if not remaining:
         return refusals
-    open_claims = _open_claims(claims.withColumn("accepted", F.lit(False)), census=claims)
+    open_claims = _open_claims(claims.withColumn("accepted", F.lit(False)), claims, remaining)
     in_turn = False
     while True:
         verdicts = _decide_earliest(open_claims, limit) if in_turn else _decide_certain(open_claims)
         verdicts = stage(verdicts)
-        refusals = refusals.unionByName(verdicts.where("short_product_id IS NOT NULL"))
-        before = remaining
-        open_claims, remaining = stage_counted(_apply_verdicts(open_claims, verdicts))
+        refusals = refusals.unionByName(verdicts.where(_REFUSED))
+        open_claims = stage(_open_claims(_unrefused(open_claims, verdicts), open_claims, remaining))
+        before, remaining = remaining, open_claims.count()
+        if not remaining:
+            return refusals
         if remaining <= limit:
-            last = _decide_in_turn(open_claims).where("short_product_id IS NOT NULL")
-            return refusals.unionByName(last) if remaining else refusals
+            return refusals.unionByName(_decide_in_turn(open_claims).where(_REFUSED))
         in_turn = not in_turn and before - remaining < limit
 
 
-def _open_claims(claims: DataFrame, census: DataFrame) -> DataFrame:
+def _open_claims(claims: DataFrame, census: DataFrame, census_rows: int) -> DataFrame:
     """Drop the accepted claims, taking them off the ``stock`` that later claims see.
 
     ``queued`` is what an open claim and all open claims before it want of the product.
     """
+    if census_rows <= slice_rows(claims.sparkSession):
+        # No product can be hot, so there is nothing to count.
+        census = census.limit(0)
     sums = {
         "taken": F.expr("IF(accepted, quantity, 0)"),
         "queued": F.expr("IF(accepted, 0, quantity)"),
@@ -72,10 +78,10 @@ def _open_claims(claims: DataFrame, census: DataFrame) -> DataFrame:
     )
 
 
-def _apply_verdicts(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
-    judged = skew_join(claims, verdicts.withColumn("accepted", F.lit(True)), "seq", "left")
-    standing = judged.where("short_product_id IS NULL").fillna({"accepted": False})
-    return _open_claims(standing.select(*_CLAIM, "accepted"), census=claims)
+def _unrefused(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Drop the claims of refused requests, and flag those of accepted ones."""
+    judged = skew_join(claims, verdicts.withColumn("decided", F.lit(True)), "seq", "left")
+    return judged.where(f"NOT {_REFUSED}").select(*_CLAIM, F.isnotnull("decided").alias("accepted"))
 
 
 def _decide_certain(claims: DataFrame) -> DataFrame:
@@ -86,7 +92,7 @@ def _decide_certain(claims: DataFrame) -> DataFrame:
             F.expr("min(product_id) FILTER (WHERE quantity > stock)").alias("short_product_id"),
             F.expr("bool_and(queued <= stock)").alias("covered"),
         )
-        .where("covered OR short_product_id IS NOT NULL")
+        .where(f"covered OR {_REFUSED}")
         .drop("covered")
     )
 

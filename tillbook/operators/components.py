@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import skew_join
 from tillbook.settings import slice_rows
-from tillbook.sources.workspace import stage, stage_counted
+from tillbook.sources.workspace import stage
 
 # Executors receive the task functions of this module whole and need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,8 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     renamings = []
     while True:
         renamings.append(stage(_choose_names(links, seed=len(renamings))))
-        links, remaining = stage_counted(_contract(links, renamings[-1]))
-        if remaining <= limit:
+        links = stage(_contract(links, renamings[-1]))
+        if (remaining := links.count()) <= limit:
             break
     if remaining:
         renamings.append(links.repartition(1).mapInArrow(_merge_links, "node long, name long"))

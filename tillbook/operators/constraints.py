@@ -60,9 +60,9 @@ def _violations(rows: DataFrame, key: str, tests: Mapping[tuple[str, str], Colum
 
 def domain_violations(rows: DataFrame, key: str, rules: TableRules) -> DataFrame:
     """List the values outside their allowed list or over their declared length."""
-    tests = {(name, "not_listed"): not_listed(name, values) for name, values in rules.allowed.items()}
-    tests |= {(name, "too_long"): too_long(name, limit) for name, limit in rules.max_length.items()}
-    return _violations(rows, key, tests)
+    lists = {(name, "not_listed"): not_listed(name, rule) for name, rule in rules.allowed.items()}
+    lengths = {(name, "too_long"): too_long(name, rule) for name, rule in rules.max_length.items()}
+    return _violations(rows, key, lists | lengths)
 
 
 def missing_values(rows: DataFrame, key: str, required: Iterable[str]) -> DataFrame:
@@ -95,7 +95,7 @@ def dangling_keys(rows: DataFrame, key: str, column: str, parents: DataFrame) ->
 def flag_missing_parents(
     rows: DataFrame, rules: TableRules, tables: Mapping[str, DataFrame], flag: str
 ) -> DataFrame:
-    """Add a flag for rows that point to a parent which is not in ``tables``, whose keys are unique."""
+    """Add a flag for rows whose parent is not in ``tables``. Parent keys must be unique."""
     flags = {column: f"_no_{column}" for column in rules.parents}
     for column, parent in rules.parents.items():
         rows = flag_orphans(rows, tables[parent], column, flags[column])

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def each_once(feed: DataFrame) -> DataFrame:
+    """Give each whole call once. Unlike ``distinct``, this lets unused columns be pruned."""
+    return feed.dropDuplicates(["seq"])
+
+
 def calls_of(feed: DataFrame, request_type: str, *columns: str) -> DataFrame:
     """Give ``seq`` and the named columns of each call of one type, once however often it came."""
     return feed.where(F.col("request_type") == request_type).select("seq", *columns).distinct()

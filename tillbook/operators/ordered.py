@@ -1,4 +1,4 @@
-"""Sorting, numbering, running sums, lags and ranks that never put a whole large group in one task."""
+"""Sorting, numbering, running sums, lags and ranks that never give one task a large group."""
 
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate

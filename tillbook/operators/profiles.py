@@ -1,4 +1,4 @@
-"""One-row measures of a table, by which a copy can be checked without joining it to the original."""
+"""One-row measures of a table, which check a copy without joining it to the original."""
 
 from collections.abc import Iterable
 

@@ -24,7 +24,7 @@ MAX_SLICES = 200_000
 def slice_in_order(
     rows: DataFrame, order: Sequence[Column | str], slices: int | None = None
 ) -> DataFrame:
-    """Stage rows with a slice number that rises along ``order``, one slice per shuffle partition."""
+    """Stage rows with a slice number that rises along ``order``, one slice per partition."""
     ranges = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
     return stage(ranges.withColumn(SLICE, F.spark_partition_id()))
 
@@ -43,10 +43,10 @@ def split_hot_groups(
     limit = slice_rows(rows.sparkSession)
     sizes = (rows if census is None else census).groupBy(*keys).agg(F.count("*").alias("_rows"))
     oversized = sizes.where(F.col("_rows") > limit)
-    hot_rows = oversized.agg(F.sum("_rows")).first()[0]
-    if not hot_rows:
+    if oversized.isEmpty():
         return rows, None
-    hot_keys = stage(oversized.select(*keys))
+    hot_keys = stage(oversized)
+    hot_rows = hot_keys.agg(F.sum("_rows")).first()[0]
     ordinary = skew_join(rows, hot_keys, keys, "left_anti", match_nulls=True)
     hot = skew_join(rows, hot_keys, keys, "left_semi", match_nulls=True)
     slices = min(math.ceil(hot_rows / limit), MAX_SLICES)

@@ -1,4 +1,4 @@
-"""Jobs that compare branches, watch withdrawals and link customer records."""
+"""Jobs that compare branches, watch withdrawals, and find repeated bookings and customers."""
 
 from decimal import Decimal
 
@@ -39,12 +39,19 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: Folders) -> DataFrame
     return analytics.approx_amount_quantiles(*read_tables(spark, data_dir, "bank_transactions"))
 
 
+def double_bookings(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Find the movements that were booked more than once, and the amount booked in excess."""
+    return cleaning.double_bookings(*read_tables(spark, data_dir, "bank_transactions"))
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Group the records of one person through chains of shared email, phone, or name and address."""
+    """Group one person's records through chains of shared email, phone, or name and address."""
     return cleaning.identity_groups(*read_tables(spark, data_dir, "bank_customers"))
 
 
-def unusual_accounts(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+def unusual_accounts(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
+) -> DataFrame:
     """Learn what normal withdrawals look like, save that, and rank all accounts against it."""
     tables = Tables.open(spark, data_dir)
     traits = stage(anomalies.account_traits(tables["accounts"], tables["bank_transactions"]))

@@ -17,7 +17,7 @@ from tillbook.operators.profiles import CopyMismatch, profiles, require_same
 from tillbook.operators.stacking import stack
 from tillbook.sources import Folders, Release, Tables
 from tillbook.sources.schemas import BANK_FEEDS, BANK_TABLES, key_of
-from tillbook.sources.workspace import new_folder
+from tillbook.sources.workspace import new_folder, stage
 
 RESTORE_POINT = datetime(2025, 1, 16)
 
@@ -36,8 +36,8 @@ def back_up(release: Release, names: Sequence[str]) -> Tables:
     """Copy tables of a release's source, and publish them with their profile once they match."""
     for name in names:
         release.replace(name, release.source[name])
+    originals = stage(profiles((name, release.source[name]) for name in names))
     release.replace(_PROFILE, profiles((name, release.read_back(name)) for name in names))
-    originals = profiles((name, release.source[name]) for name in names)
     require_same(originals, release.read_back(_PROFILE), "the backup")
     return release.commit()
 
@@ -85,7 +85,8 @@ def restore_ledger(
         raise CopyMismatch(f"{backup_dir} holds no completed backup")
     recorded = backup[_PROFILE].where(F.col("table_name").isin(*_BOOKS))
     require_same(recorded, profiles((name, backup[name]) for name in _BOOKS), "the backup")
-    restored = replay_log(*(backup[name] for name in _BOOKS), *(log[feed] for feed in BANK_FEEDS), point)
+    feeds = (log[feed] for feed in BANK_FEEDS)
+    restored = replay_log(backup["accounts"], backup["bank_transactions"], *feeds, before=point)
     release = Release(backup, out_dir)
     release.replace("bank_transactions", restored)
     return release.commit()["bank_transactions"]
@@ -97,21 +98,21 @@ def restore_to_point(
     out_dir: str | None = None,
     point: datetime = RESTORE_POINT,
 ) -> DataFrame:
-    """Run a recovery drill: write a full backup and the log, then restore from those files alone."""
+    """Run a recovery drill: write a full backup and the log, then restore from those alone."""
     tables = Tables.open(spark, data_dir)
     root = out_dir or new_folder(spark, "output")
     backup, log = Release(tables, f"{root}/backup"), Release(tables, f"{root}/log")
-    back_up(backup, _BOOKS)
     for feed in BANK_FEEDS:
         log.replace(feed, tables[feed])
+    back_up(backup, _BOOKS)
     log.commit()
     return restore_ledger(spark, log.folder, backup.folder, point, f"{root}/restored")
 
 
 def _listing(changes: DataFrame) -> DataFrame:
-    has_amount = "amount" in changes.schema["new_row"].dataType.fieldNames()
-    amounts = [
-        (F.col(f"{side}_row.amount") if has_amount else F.lit(None).cast(MONEY)).alias(f"{side}_amount")
-        for side in ("old", "new")
-    ]
-    return changes.select(F.col(changes.columns[0]).alias("row_key"), "change_type", *amounts)
+    if "amount" in changes.schema["new_row"].dataType.fieldNames():
+        old, new = F.col("old_row.amount"), F.col("new_row.amount")
+    else:
+        old = new = F.lit(None).cast(MONEY)
+    key = F.col(changes.columns[0]).alias("row_key")
+    return changes.select(key, "change_type", old.alias("old_amount"), new.alias("new_amount"))

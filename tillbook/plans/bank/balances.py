@@ -45,8 +45,8 @@ def issued_statement(
 ) -> DataFrame:
     """Fetch one statement that ``monthly_statements`` wrote, reading only that month's folder."""
     (statements,) = read_tables(spark, data_dir, "statements")
-    wanted = (F.col("statement_month") == date(year, month, 1)) & (F.col("account_id") == account_id)
-    return statements.where(wanted).orderBy(*balances.LINE_ORDER)
+    in_month = statements.where(F.col("statement_month") == date(year, month, 1))
+    return in_month.where(F.col("account_id") == account_id).orderBy(*balances.LINE_ORDER)
 
 
 def month_end_balances(

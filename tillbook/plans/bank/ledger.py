@@ -1,7 +1,8 @@
 """Jobs that change the ledger: posting, amending, auditing and closing a period.
 
 Each publishes the outcome of every call in the same version as the tables it changes, and skips
-the calls whose outcome its input already holds. Applying a feed again therefore books nothing twice.
+the calls whose outcome its input already holds, so applying a feed again books nothing twice. With
+``strict``, a single refused call fails the job and nothing is published.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from tillbook.bank import amendments, posting
 from tillbook.bank.accounts import set_overdraft_limits
 from tillbook.bank.cleaning import fill_statuses
-from tillbook.operators.feeds import undecided
+from tillbook.operators.feeds import each_once, undecided
 from tillbook.operators.ordered import highest_id
 from tillbook.plans.bank.backups import back_up
+from tillbook.plans.workflows import report_refusals
 from tillbook.sources import Folders, Release, Tables
 from tillbook.sources.schemas import BANK_FEEDS
 from tillbook.sources.workspace import stage
@@ -21,12 +23,14 @@ _BOOKS = ("accounts", "bank_transactions")
 _GUARD_RESULT = ["seq", "account_id", "status", "balance_after", "transaction_id"]
 
 
-def add_transactions(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+def add_transactions(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Append the valid posting requests to the ledger with new ids, without touching balances."""
     tables = Tables.open(spark, data_dir)
     release = Release(tables, out_dir)
     decided = posting.decide_unguarded(_open_postings(tables), tables["accounts"])
-    _book(release, posting.without_descriptions(decided))
+    _book(release, posting.without_descriptions(decided), strict)
     return release.commit()["posting_outcomes"].select(
         "seq",
         "status",
@@ -38,17 +42,21 @@ def add_transactions(spark: SparkSession, data_dir: Folders, out_dir: str | None
     )
 
 
-def post_debit_guard(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+def post_debit_guard(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Post requests in order, refusing any withdrawal, transfer or purchase that would overdraw."""
-    return _post(spark, data_dir, out_dir, posting.DEBIT_GUARD).select(_GUARD_RESULT)
+    release = Release(Tables.open(spark, data_dir), out_dir)
+    return _post(release, posting.DEBIT_GUARD, strict).select(_GUARD_RESULT)
 
 
 def post_withdrawal_guard(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Post requests in order, dated the day of the call, refusing only overdrawing withdrawals."""
+    release = Release(Tables.open(spark, data_dir), out_dir)
     booked_on = F.when(posting.is_booked(), F.col("transaction_date")).alias("transaction_date")
-    return _post(spark, data_dir, out_dir, posting.WITHDRAWAL_GUARD).select(*_GUARD_RESULT, booked_on)
+    return _post(release, posting.WITHDRAWAL_GUARD, strict).select(*_GUARD_RESULT, booked_on)
 
 
 def amend_transactions(
@@ -103,7 +111,7 @@ def period_close(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
 
 
 def _open_postings(tables: Tables) -> DataFrame:
-    return undecided(tables["posting_requests"].distinct(), tables.get("posting_outcomes"))
+    return undecided(each_once(tables["posting_requests"]), tables.get("posting_outcomes"))
 
 
 def _open_amendments(tables: Tables, outcomes: str) -> DataFrame:
@@ -115,23 +123,19 @@ def _decide_guarded(tables: Tables, rule: posting.PostingRule) -> DataFrame:
     return posting.decide_guarded(_open_postings(tables), tables["accounts"], rule, census=feed)
 
 
-def _post(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None, rule: posting.PostingRule
-) -> DataFrame:
-    tables = Tables.open(spark, data_dir)
-    release = Release(tables, out_dir)
-    decided = _book(release, _decide_guarded(tables, rule))
-    release.replace("accounts", posting.closing_accounts(tables["accounts"], decided))
+def _post(release: Release, rule: posting.PostingRule, strict: bool) -> DataFrame:
+    decided = _book(release, _decide_guarded(release.source, rule), strict)
+    release.replace("accounts", posting.closing_accounts(release.source["accounts"], decided))
     return release.commit()["posting_outcomes"]
 
 
-def _book(release: Release, decided: DataFrame) -> DataFrame:
-    """Number the decided calls and write the ledger, the outcomes and the refusals."""
+def _book(release: Release, decided: DataFrame, strict: bool = False) -> DataFrame:
+    """Number the decided calls and write the refusals, the ledger and the outcomes."""
     numbered = posting.number_bookings(decided, release.source["bank_transactions"])
     refused = numbered.where(~posting.is_booked()).drop("transaction_id")
+    report_refusals(release, "refused_postings", refused, strict)
     release.append("bank_transactions", posting.new_transactions(numbered))
     release.append("posting_outcomes", numbered.drop("description"))
-    release.append("refused_postings", refused.withColumnRenamed("status", "reason"))
     return numbered
 
 

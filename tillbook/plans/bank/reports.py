@@ -81,7 +81,9 @@ def deposits_in_period(
     return reports.deposits_in_period(transactions, start, end)
 
 
-def top_withdrawals(spark: SparkSession, data_dir: Folders, top: int = TOP_WITHDRAWALS) -> DataFrame:
+def top_withdrawals(
+    spark: SparkSession, data_dir: Folders, top: int = TOP_WITHDRAWALS
+) -> DataFrame:
     """Find the largest withdrawals."""
     return reports.top_withdrawals(*read_tables(spark, data_dir, "bank_transactions"), top)
 

@@ -18,7 +18,11 @@ turns AS (
     WHERE turn = 1
     UNION ALL
     SELECT c.account_id, c.turn, c.seq,
-        coalesce(fault, if(guarded AND balance_after + change < 0, 'insufficient_funds', 'accepted')),
+        CASE
+            WHEN fault IS NOT NULL THEN fault
+            WHEN guarded AND balance_after + change < 0 THEN 'insufficient_funds'
+            ELSE 'accepted'
+        END,
         if(fault IS NOT NULL OR (guarded AND balance_after + change < 0), 0, change) + balance_after
     FROM turns AS t
     JOIN calls AS c ON c.account_id IS NOT DISTINCT FROM t.account_id AND c.turn = t.turn + 1

@@ -65,7 +65,8 @@ def clean_tables(
     release.replace("bank_customers", cleaning.without_duplicates(customers, duplicates))
     release.replace("accounts", cleaning.fill_statuses(tables["accounts"]))
     release.replace("orphaned_accounts", orphaned)
-    release.replace("cleaning_log", cleaning.cleaning_log(tables["accounts"], ledger, duplicates, today))
+    log = cleaning.cleaning_log(tables["accounts"], ledger, duplicates, today)
+    release.replace("cleaning_log", log)
     return release.commit()["cleaning_log"]
 
 
@@ -74,25 +75,29 @@ def merge_duplicate_customers(
 ) -> DataFrame:
     """Remove duplicate customers and move their accounts to the record that stays."""
     tables = Tables.open(spark, data_dir)
+    customers = tables["bank_customers"]
     release = Release(tables, out_dir)
-    release.replace("merged_customer_ids", cleaning.duplicate_customers(tables["bank_customers"]))
+    release.replace("merged_customer_ids", cleaning.duplicate_customers(customers))
     duplicates = release.read_back("merged_customer_ids")
     moved = cleaning.move_accounts(tables["accounts"], duplicates)
     release.replace("accounts", moved.drop("moved"))
-    release.replace("bank_customers", cleaning.without_duplicates(tables["bank_customers"], duplicates))
+    release.replace("bank_customers", cleaning.without_duplicates(customers, duplicates))
     return cleaning.merge_summary(release.commit()["bank_customers"], duplicates, moved)
 
 
-def open_accounts(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+def open_accounts(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Open the requested accounts under new ids, with defaults for what a request leaves out."""
     tables = Tables.open(spark, data_dir)
-    calls = undecided(accounts.opening_calls(tables["bank_changes"]), tables.get("opening_outcomes"))
+    calls = accounts.opening_calls(tables["bank_changes"])
+    calls = undecided(calls, tables.get("opening_outcomes"))
     decided = accounts.decide_openings(calls, tables["accounts"], tables["bank_customers"])
     refused = decided.where("account_id IS NULL").drop("account_id")
     release = Release(tables, out_dir)
+    workflows.report_refusals(release, "refused_openings", refused, strict)
     release.append("accounts", accounts.new_accounts(decided))
     release.append("opening_outcomes", decided)
-    release.append("refused_openings", refused.withColumnRenamed("status", "reason"))
     opened = release.commit()["opening_outcomes"].where("account_id IS NOT NULL")
     return opened.select("seq", "account_id", *accounts.GIVEN_COLUMNS)
 

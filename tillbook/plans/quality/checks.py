@@ -27,16 +27,17 @@ def check_domains(spark: SparkSession, data_dir: Folders, rules: Rules = BANK_RU
 def check_required(spark: SparkSession, data_dir: Folders, rules: Rules = BANK_RULES) -> DataFrame:
     """List missing branch names and locations, and transactions that lack an account to audit."""
     tables = Tables.open(spark, data_dir)
-    required = {name: sorted({*rules[name].required, *AUDIT_REQUIRES.get(name, ())}) for name in rules}
     findings = (
-        (name, constraints.missing_values(tables[name], key_of(name), columns))
-        for name, columns in required.items()
-        if columns
+        (name, constraints.missing_values(tables[name], key_of(name), sorted(required)))
+        for name, table_rules in rules.items()
+        if (required := {*table_rules.required, *AUDIT_REQUIRES.get(name, ())})
     )
     return stack("table_name", findings)
 
 
-def check_unique_keys(spark: SparkSession, data_dir: Folders, rules: Rules = ALL_RULES) -> DataFrame:
+def check_unique_keys(
+    spark: SparkSession, data_dir: Folders, rules: Rules = ALL_RULES
+) -> DataFrame:
     """Find repeated or missing primary keys, and repeated values in other unique columns."""
     tables = Tables.open(spark, data_dir)
     findings = (

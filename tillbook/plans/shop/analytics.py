@@ -19,7 +19,9 @@ def monthly_trend(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return analytics.monthly_trend(*read_tables(spark, data_dir, *_PRODUCT_ORDERS))
 
 
-def revenue_summary(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+def revenue_summary(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
+) -> DataFrame:
     """Write revenue, orders and buyers by category, supplier and month, with every subtotal."""
     tables = Tables.open(spark, data_dir)
     summary = analytics.revenue_summary(*(tables[name] for name in _PRODUCT_ORDERS))
@@ -66,16 +68,32 @@ def demand_forecast(
     model = forecast.fit_demand(demand, before=month).save(release)
     expected = model.forecast(tables["products"], month)
     release.replace("demand_forecast", forecast.compare_with_outcome(expected, demand, month))
-    release.replace("forecast_errors", forecast.forecast_errors(release.read_back("demand_forecast")))
+    errors = forecast.forecast_errors(release.read_back("demand_forecast"))
+    release.replace("forecast_errors", errors)
     return release.commit()["demand_forecast"]
 
 
-def forecast_month(spark: SparkSession, data_dir: Folders, model_dir: str, month: date) -> DataFrame:
+def forecast_month(
+    spark: SparkSession, data_dir: Folders, model_dir: str, month: date
+) -> DataFrame:
     """Forecast each product's demand in any month with a saved model, without training."""
     model = forecast.DemandModel.load(Tables.open(spark, model_dir))
     return model.forecast(*read_tables(spark, data_dir, "products"), month)
 
 
+def reorder_plan(
+    spark: SparkSession,
+    data_dir: Folders,
+    month: date = BUSINESS_DATE,
+    service_level: float = forecast.SERVICE_LEVEL,
+) -> DataFrame:
+    """Work out how many units of each product to buy so that its stock lasts through a month."""
+    products, orders, items = read_tables(spark, data_dir, *_PRODUCT_ORDERS)
+    demand = stage(forecast.monthly_demand(products, orders, items))
+    expected = forecast.fit_demand(demand, before=month).forecast(products, month)
+    return forecast.reorder_plan(products, expected, demand, month, service_level)
+
+
 def customer_segments(
     spark: SparkSession,
     data_dir: Folders,

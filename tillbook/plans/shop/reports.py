@@ -85,7 +85,9 @@ def order_lines(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return reports.order_lines(*read_tables(spark, data_dir, "shop_users", *_PRODUCT_ORDERS))
 
 
-def customer_orders(spark: SparkSession, data_dir: Folders, user_id: int | None = None) -> DataFrame:
+def customer_orders(
+    spark: SparkSession, data_dir: Folders, user_id: int | None = None
+) -> DataFrame:
     """Give the order lines of every customer, or of one, at catalog price and at the price paid."""
     return reports.customer_orders(*read_tables(spark, data_dir, *_PRODUCT_ORDERS), user_id)
 

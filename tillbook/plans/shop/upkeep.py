@@ -1,7 +1,8 @@
 """Jobs that load the shop's tables and apply its feed of calls to them.
 
 The jobs that apply calls publish every outcome in the same version as the table they change, and
-skip the calls whose outcome their input already holds, so a feed can safely be applied again.
+skip the calls whose outcome their input already holds, so a feed can safely be applied again. With
+``strict``, a single refused call fails the job and nothing is published.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +29,19 @@ def purge_orders(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
     return release.commit()["shop_orders"]
 
 
-def deduct_stock(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+def deduct_stock(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Take placed orders out of stock in call order, refusing an order if any product is short."""
     tables = Tables.open(spark, data_dir)
-    calls = undecided(inventory.deduction_calls(tables["shop_requests"]), tables.get("stock_outcomes"))
+    calls = inventory.deduction_calls(tables["shop_requests"])
+    calls = undecided(calls, tables.get("stock_outcomes"))
     decided = inventory.decide_deductions(calls, tables["products"], tables["order_items"])
+    refused = decided.outcomes.where(F.col("status") != inventory.ACCEPTED)
     release = Release(tables, out_dir)
+    workflows.report_refusals(release, "refused_deductions", refused, strict)
     release.replace("products", inventory.remaining_stock(tables["products"], decided.taken))
     release.append("stock_outcomes", decided.outcomes)
-    release.append("refused_deductions", _refusals(decided.outcomes, inventory.ACCEPTED))
     return release.commit()["stock_outcomes"]
 
 
@@ -52,16 +57,19 @@ def add_customers(spark: SparkSession, data_dir: Folders, out_dir: str | None =
     return release.commit()["customer_outcomes"]
 
 
-def add_products(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+def add_products(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Insert the requested products whose id is free and whose supplier exists."""
     tables = Tables.open(spark, data_dir)
     calls = registration.product_calls(tables["shop_requests"])
     calls = undecided(calls, tables.get("product_outcomes"))
     decided = registration.decide_products(calls, tables["suppliers"], tables["products"])
+    refused = decided.where(F.col("status") != registration.ADDED)
     release = Release(tables, out_dir)
+    workflows.report_refusals(release, "refused_products", refused, strict)
     release.append("products", registration.added_rows(decided, "products"))
     release.append("product_outcomes", decided)
-    release.append("refused_products", _refusals(decided, registration.ADDED))
     return release.commit()["product_outcomes"]
 
 
@@ -80,7 +88,3 @@ def product_name_lookup(
 def find_products(spark: SparkSession, data_dir: Folders, names: list[str]) -> DataFrame:
     """Find products by exact name in the copy that ``product_name_lookup`` stored."""
     return catalog.find_named(*read_tables(spark, data_dir, "products_by_name"), names)
-
-
-def _refusals(outcomes: DataFrame, success: str) -> DataFrame:
-    return outcomes.where(F.col("status") != success).withColumnRenamed("status", "reason")

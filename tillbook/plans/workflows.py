@@ -1,4 +1,4 @@
-"""The two workflows that the bank and the shop have in common: loading and publishing reports."""
+"""What bank and shop jobs have in common: loading, reporting refusals and publishing reports."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from tillbook.operators.constraints import LOADED, Rules, TableRules
 from tillbook.operators.stacking import stack
 from tillbook.sources import Release, Tables
+from tillbook.sources.schemas import key_of
 
 Judge = Callable[[DataFrame, TableRules, Mapping[str, DataFrame]], DataFrame]
 
 
+class RefusedCall(ValueError):
+    """A strict job met a call that it had to refuse."""
+
+
 def load_extracts(extracts: Tables, out_dir: str | None, rules: Rules, judge: Judge) -> DataFrame:
     """Publish each table's good rows, and its rejected rows as ``<table>_quarantine``.
 
@@ -20,20 +25,23 @@ def load_extracts(extracts: Tables, out_dir: str | None, rules: Rules, judge: Ju
     """
     extracts.verify_schemas(rules)
     release = Release(extracts, out_dir)
-    loaded: dict[str, DataFrame] = {}
-    outcomes = []
     for name, table_rules in rules.items():
         columns, quarantine = extracts[name].columns, f"{name}_quarantine"
+        parents = {parent: release.read_back(parent) for parent in table_rules.parents.values()}
         release.route(
-            judge(extracts[name], table_rules, loaded),
+            judge(extracts[name], table_rules, parents),
             F.when(F.col("outcome") == LOADED, name).otherwise(quarantine),
             {name: columns, quarantine: [*columns, "outcome"]},
         )
-        loaded[name] = release.read_back(name)
-        key = F.col(columns[0]).alias("key")
-        outcomes.append((name, loaded[name].select(key, F.lit(LOADED).alias("outcome"))))
-        outcomes.append((name, release.read_back(quarantine).select(key, "outcome")))
-    release.commit()
+    written = release.commit()
+    outcomes = (
+        (name, rows.select(F.col(key_of(name)).alias("key"), "outcome"))
+        for name in rules
+        for rows in (
+            written[name].withColumn("outcome", F.lit(LOADED)),
+            written[f"{name}_quarantine"],
+        )
+    )
     return (
         stack("table_name", outcomes)
         .groupBy("table_name", "outcome")
@@ -45,6 +53,13 @@ def load_extracts(extracts: Tables, out_dir: str | None, rules: Rules, judge: Ju
     )
 
 
+def report_refusals(release: Release, name: str, refused: DataFrame, strict: bool) -> None:
+    """Append refused calls to a table with their ``reason``; if ``strict``, fail on the first."""
+    if strict and (first := refused.orderBy("seq").first()):
+        raise RefusedCall(f"call {first.seq} was refused: {first.status}")
+    release.append(name, refused.withColumnRenamed("status", "reason"))
+
+
 def publish_reports(
     tables: Tables,
     inputs: Sequence[str],

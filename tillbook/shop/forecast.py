@@ -13,6 +13,7 @@ that one freak month does not carry into the forecast.
 
 from dataclasses import dataclass, fields
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tillbook.functions.dates import month_number, month_of, month_start
 from tillbook.operators.joins import skew_join
 from tillbook.shop.sales import ordered_lines
 from tillbook.sources import Release, Tables
+from tillbook.sources.workspace import stage
 
 HISTORY_MONTHS = 36
 
@@ -30,6 +32,9 @@ HALF_LIFE_MONTHS = 12
 # A season's category shares are blended with this many units split as they are all year.
 PRIOR_UNITS = 500
 
+# The chance with which a product's planned stock should cover a month's demand.
+SERVICE_LEVEL = 0.95
+
 
 @dataclass(frozen=True)
 class DemandModel:
@@ -69,12 +74,15 @@ class DemandModel:
 
 
 def monthly_demand(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Sum the positive quantities ordered per known product and month, with its category."""
+    """Sum the positive quantities, and their ``squares``, per known product and month."""
     dated = orders.where(F.isnotnull("order_date"))
     return (
         ordered_lines(dated, items.where("quantity > 0"), month_of("order_date").alias("month"))
         .groupBy("product_id", "month")
-        .agg(F.sum(F.col("quantity") * F.col("copies")).alias("units"))
+        .agg(
+            F.expr("sum(quantity * copies)").alias("units"),
+            F.expr("sum(pow(quantity, 2) * copies)").alias("squares"),
+        )
         .join(products.select("product_id", "category"), "product_id")
     )
 
@@ -85,7 +93,8 @@ def fit_demand(demand: DataFrame, before: date) -> DemandModel:
     history = demand.withColumn("age", month_number(as_of) - month_number("month")).where(
         F.col("age").between(1, HISTORY_MONTHS)
     )
-    by_category = history.groupBy("category", "month", "age").agg(F.sum("units").alias("units"))
+    units = F.sum("units").alias("units")
+    by_category = stage(history.groupBy("category", "month", "age").agg(units))
     return DemandModel(
         _fit_seasons(by_category).withColumn("as_of", as_of),
         _fit_category_shares(by_category),
@@ -114,6 +123,28 @@ def forecast_errors(compared: DataFrame) -> DataFrame:
     )
 
 
+def reorder_plan(
+    products: DataFrame, forecast: DataFrame, demand: DataFrame, month: date, service_level: float
+) -> DataFrame:
+    """Give each product's ``target_stock`` for a month, and the units that it lacks of that.
+
+    The target is the forecast plus a safety margin. Lines arrive at random and take several units
+    at once, so demand's variance is its mean times a factor that the earlier line sizes give.
+    ``reorder_units`` is null where the stock is unknown.
+    """
+    earlier = demand.where(F.col("month") < month_start(month))
+    clumping = earlier.agg(F.sum("squares") / F.sum("units")).scalar()
+    units, stock = F.col("forecast_units"), F.col("stock_quantity")
+    margin = NormalDist().inv_cdf(service_level) * F.sqrt(units * clumping)
+    lacking = F.greatest(F.col("target_stock") - F.greatest(stock, F.lit(0)), F.lit(0))
+    return (
+        products.select("product_id", "supplier_id", "stock_quantity")
+        .join(forecast, "product_id")
+        .withColumn("target_stock", F.greatest(F.ceil(units + margin), F.lit(0)))
+        .withColumn("reorder_units", F.when(stock.isNotNull(), lacking))
+    )
+
+
 def _in_every_season(months: DataFrame) -> DataFrame:
     """Repeat monthly rows for the twelve seasons, flagging the three that hold the month."""
     apart = F.pmod(F.month("month") - F.col("season"), F.lit(12))
@@ -136,21 +167,24 @@ def _fit_seasons(by_category: DataFrame) -> DataFrame:
 
 
 def _fit_category_shares(by_category: DataFrame) -> DataFrame:
-    units = _in_every_season(by_category).groupBy("season", "category").agg(
-        F.expr("sum(IF(in_season, units, 0))").alias("seasonal"), F.sum("units").alias("all_year")
+    units = (
+        _in_every_season(by_category)
+        .groupBy("season", "category")
+        .agg(F.expr("sum(IF(in_season, units, 0)) AS seasonal"), F.sum("units").alias("all_year"))
     )
     shop = units.groupBy("season").agg(
         F.sum("seasonal").alias("shop_seasonal"), F.sum("all_year").alias("shop_all_year")
     )
     prior = F.col("all_year") / F.col("shop_all_year") * PRIOR_UNITS
     share = (F.col("seasonal") + prior) / (F.col("shop_seasonal") + PRIOR_UNITS)
-    return skew_join(units, shop, "season").select("season", "category", share.alias("category_share"))
+    with_shop = skew_join(units, shop, "season")
+    return with_shop.select("season", "category", share.alias("category_share"))
 
 
 def _fit_product_shares(history: DataFrame) -> DataFrame:
     weighted = F.col("units") * F.pow(0.5, F.col("age") / HALF_LIFE_MONTHS)
     products = history.groupBy("product_id", "category").agg(F.sum(weighted).alias("weight"))
     categories = products.groupBy("category").agg(F.sum("weight").alias("category_weight"))
-    return skew_join(products, categories, "category", match_nulls=True).select(
-        "product_id", "category", (F.col("weight") / F.col("category_weight")).alias("product_share")
+    return skew_join(products, categories, "category", match_nulls=True).selectExpr(
+        "product_id", "category", "weight / category_weight AS product_share"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.constraints import LOADED, TableRules, flag_missing_parents, repeat_rows
 from tillbook.operators.joins import skew_join
-from tillbook.sources.workspace import stage_counted
+from tillbook.sources.workspace import stage
 
 
 def judge_rows(rows: DataFrame, rules: TableRules, loaded: Mapping[str, DataFrame]) -> DataFrame:
@@ -18,9 +18,9 @@ def judge_rows(rows: DataFrame, rules: TableRules, loaded: Mapping[str, DataFram
     """
     key = rows.columns[0]
     counts = rows.where(F.isnotnull(key)).groupBy(key).count()
-    repeated_keys, repeats = stage_counted(counts.where("count > 1").select(key))
+    repeated_keys = stage(counts.where("count > 1").select(key))
     judged = rows.withColumn("outcome", F.when(F.isnull(key), "null_key"))
-    if repeats:
+    if not repeated_keys.isEmpty():
         sharing = skew_join(rows, repeated_keys, key, "left_semi")
         alone = skew_join(judged, repeated_keys, key, "left_anti")
         judged = alone.unionByName(_judge_shared_keys(sharing, key))

@@ -57,6 +57,7 @@ def added_rows(decided: DataFrame, table: str) -> DataFrame:
 def _with_winner(calls: DataFrame, valid: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Flag as ``won`` the first valid call for each value of a column that the table lacks."""
     firsts = valid.groupBy(column).agg(F.min("seq").alias("first_seq"))
-    winners = firsts.join(table.select(column).distinct(), column, "left_anti")
+    taken = skew_join(table.select(column), firsts, column, "left_semi").distinct()
+    winners = firsts.join(taken, column, "left_anti")
     raced = skew_join(calls, winners, column, "left")
     return raced.withColumn("won", F.col("seq").eqNullSafe(F.col("first_seq"))).drop("first_seq")

@@ -215,9 +215,10 @@ def period_report(
         )
         for basis, price in PRICE_BASES.items()
     ]
+    order_count = F.count_distinct("order_id").alias("total_orders")
     sales = F.col("total_sales").cast("double")
     return (
-        lines.agg(F.count_distinct("order_id").alias("total_orders"), F.array(*bases).alias("bases"))
+        lines.agg(order_count, F.array(*bases).alias("bases"))
         .where("total_orders > 0")
         .select("total_orders", F.inline("bases"))
         .select(

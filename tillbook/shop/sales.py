@@ -36,6 +36,6 @@ def orders_between(orders: DataFrame, start: date, end: date) -> DataFrame:
 
 
 def ordered_lines(orders: DataFrame, items: DataFrame, *about_order: Column | str) -> DataFrame:
-    """Give each line some facts about its order, and how many order rows (``copies``) state them."""
+    """Give each line facts about its order, and how many order rows (``copies``) state them."""
     heads = orders.groupBy("order_id", *about_order).agg(F.count("*").alias("copies"))
     return skew_join(items, heads, "order_id")

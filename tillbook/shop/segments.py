@@ -46,7 +46,9 @@ def fit_segments(habits: DataFrame, segments: int = SEGMENTS, seed: int = 0) ->
     customers, means, deviations = habits.agg(
         F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
-    centres = _learn_centres(habits, _position(means, deviations), segments, seed) if customers else []
+    if not customers:
+        return habits.sparkSession.createDataFrame([], _MODEL_SCHEMA)
+    centres = _learn_centres(habits, _position(means, deviations), segments, seed)
     by_spend = sorted(centres, key=lambda centre: centre[::-1], reverse=True)
     rows = [(number, centre, means, deviations) for number, centre in enumerate(by_spend, start=1)]
     return habits.sparkSession.createDataFrame(rows, _MODEL_SCHEMA)
@@ -82,5 +84,7 @@ def _learn_centres(
         array_to_vector(F.array(*map(F.avg, position))).alias("features"),
         F.count("*").alias("customers"),
     )
-    kmeans = KMeans(k=segments, seed=seed, weightCol="customers", maxIter=100, tol=5e-3, solver="row")
+    kmeans = KMeans(
+        k=segments, seed=seed, weightCol="customers", maxIter=100, tol=CELL_WIDTH / 4, solver="row"
+    )
     return [centre.tolist() for centre in kmeans.fit(cells).clusterCenters()]

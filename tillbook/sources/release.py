@@ -1,8 +1,8 @@
 """Writing the next version of an output folder."""
 
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import Any
 from uuid import uuid4
 
@@ -25,22 +25,21 @@ class Release:
     """The tables that one run of a job writes, made visible together by ``commit``.
 
     Every write goes to a new folder, so a run that stops leaves the earlier version untouched.
-    Tables of the earlier version that the run does not write are carried over. Writes are queued
-    and submitted side by side, which keeps the cluster busy while any one of them tails off.
-    Without an output folder the release goes to a new one below ``spark.checkpoint.dir``.
+    Tables of the earlier version that the run does not write are carried over. Writes run side by
+    side in the background, which keeps the cluster busy while any one of them tails off. Without
+    an output folder the release goes to a new one below ``spark.checkpoint.dir``.
     """
 
     def __init__(self, source: Tables, folder: str | None = None) -> None:
         self.source = source
-        self.spark = source.spark
-        self.folder = files.qualified(
-            self.spark, os.fspath(folder or new_folder(self.spark, "output"))
-        )
+        self.spark = spark = source.spark
+        self.folder = files.qualified(spark, os.fspath(folder or new_folder(spark, "output")))
         pinned = [version for version in source.versions if version.folder == self.folder]
-        self.previous = pinned[0] if pinned else read_version(self.spark, self.folder)
+        self.previous = pinned[0] if pinned else read_version(spark, self.folder)
         self._tables = dict(self.previous.tables)
-        self._queued: list[Callable[[], None]] = []
         self._run: dict[str, str] = {}
+        self._writers = ThreadPoolExecutor(CONCURRENT_WRITES)
+        self._writes: dict[str, Future] = {}
 
     def resume(self, inputs: Iterable[str], *parameters: object) -> Tables | None:
         """Continue an earlier attempt that had the same inputs and parameters.
@@ -51,8 +50,9 @@ class Release:
         stamps = {name: self.source.fingerprint(name) for name in inputs}
         self._run = {"parameters": repr(parameters), **stamps}
         committed = self.previous.notes.get("run", {})
+        changed = (name for name, stamp in self._run.items() if committed.get(name) != stamp)
         # An input that is read from the committed version itself may be that run's own output.
-        if all(committed.get(key) == value or self._continues(key) for key, value in self._run.items()):
+        if all(self._continues(name) for name in changed):
             return Tables(self.spark, [self.previous])
         return None
 
@@ -64,7 +64,7 @@ class Release:
         options: Mapping[str, str] | None = None,
     ) -> None:
         """Make ``rows`` the whole table."""
-        part = self._queue(name, rows, partition_by, options)
+        part = self._write(name, rows, partition_by, options)
         self._tables[name] = StoredTable(rows.schema, (part,))
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -85,7 +85,7 @@ class Release:
             smaller = StoredTable(table.schema, tuple(kept[: MAX_PARTS // 2]))
             rows = smaller.read(self.spark, self.folder).unionByName(rows).hint("rebalance")
             kept = kept[MAX_PARTS // 2 :]
-        self._tables[name] = StoredTable(table.schema, (*kept, self._queue(name, rows)), table.key)
+        self._tables[name] = StoredTable(table.schema, (*kept, self._write(name, rows)))
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], initial: DataFrame | None = None
@@ -102,18 +102,18 @@ class Release:
             rows = overlay(self.source[name], rows, key)
         elif initial is not None:
             rows = overlay(initial, rows, key)
-        self._tables[name] = StoredTable(rows.schema, (*kept, self._queue(name, rows)), tuple(key))
+        self._tables[name] = StoredTable(rows.schema, (*kept, self._write(name, rows)), tuple(key))
 
     def route(
         self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
     ) -> None:
-        """Fill several tables in one pass: each row goes to the table that ``destination`` names."""
-        part = self._queue(next(iter(columns)), rows.withColumn("table", destination), ["table"])
-        self._write_queued()
+        """Fill several tables in one pass: each row goes to the one that ``destination`` names."""
+        first, shares = next(iter(columns)), {name: f"table={name}" for name in columns}
+        routed = rows.withColumn("table", destination)
+        part = self._write(first, routed, ["table"], subfolders=shares.values())
         for name, kept in columns.items():
-            share = f"{part}/table={name}"
-            parts = (share,) if files.exists(self.spark, f"{self.folder}/{share}") else ()
-            self._tables[name] = StoredTable(rows.select(*kept).schema, parts)
+            self._writes[name] = self._writes[first]
+            self._tables[name] = StoredTable(rows.select(*kept).schema, (f"{part}/{shares[name]}",))
 
     def add_columns(self, name: str, columns: Sequence[StructField]) -> None:
         """Widen a table of this folder without rewriting it; columns it has already are kept."""
@@ -126,12 +126,18 @@ class Release:
 
     def read_back(self, name: str) -> DataFrame:
         """Read a table from the files that this release has written, before anyone else can."""
-        self._write_queued()
+        self._writes[name].result()
         return self._tables[name].read(self.spark, self.folder)
 
+    def finish_writes(self) -> None:
+        """Wait for all writes, even if one fails, so that a restart finds the others done."""
+        for write in wait(self._writes.values()).done:
+            write.result()
+
     def commit(self, **notes: Any) -> Tables:
         """Finish all writes and publish them. Fails if another run has published meanwhile."""
-        self._write_queued()
+        self.finish_writes()
+        self._writers.shutdown()
         if self._run:
             notes["run"] = self._run
         version = Version(self.folder, self.previous.number + 1, dict(self._tables), notes)
@@ -142,28 +148,34 @@ class Release:
         """Tell whether the source read this table from the version that is being superseded."""
         return name in self.previous.tables and self.source.home_of(name) is self.previous
 
-    def _queue(
+    def _write(
         self,
         name: str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
+        subfolders: Iterable[str] = (),
     ) -> str:
-        prefix = f"v{self.previous.number + 1}-"
-        if self._run:
-            prefix += f"{digest(self._run)}-"
-            for attempt in files.names_in(self.spark, f"{self.folder}/{name}"):
-                marker = f"{self.folder}/{name}/{attempt}/_SUCCESS"
-                if attempt.startswith(prefix) and files.exists(self.spark, marker):
-                    return f"{name}/{attempt}"
-        part = f"{name}/{prefix}{uuid4().hex[:12]}"
-        writer = rows.write.options(**(options or {})).partitionBy(*partition_by)
-        self._queued.append(lambda: writer.parquet(f"{self.folder}/{part}"))
+        """Start writing a table's new part, with ``subfolders`` even if empty, and name it."""
+        if name in self._writes:
+            raise ValueError(f"{name} is written twice in one release")
+        prefix = f"v{self.previous.number + 1}-{digest(self._run) + '-' if self._run else ''}"
+        finished = self._finished_part(name, prefix) if self._run else None
+        part = finished or f"{name}/{prefix}{uuid4().hex[:12]}"
+
+        def write() -> None:
+            if not finished:
+                writer = rows.write.options(**(options or {})).partitionBy(*partition_by)
+                writer.parquet(f"{self.folder}/{part}")
+            for subfolder in subfolders:
+                files.make_folder(self.spark, f"{self.folder}/{part}/{subfolder}")
+
+        self._writes[name] = self._writers.submit(inheritable_thread_target(self.spark)(write))
         return part
 
-    def _write_queued(self) -> None:
-        in_same_job_group = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            for write in [pool.submit(in_same_job_group(write)) for write in self._queued]:
-                write.result()
-        self._queued.clear()
+    def _finished_part(self, name: str, prefix: str) -> str | None:
+        for attempt in files.names_in(self.spark, f"{self.folder}/{name}"):
+            marker = f"{self.folder}/{name}/{attempt}/_SUCCESS"
+            if attempt.startswith(prefix) and files.exists(self.spark, marker):
+                return f"{name}/{attempt}"
+        return None

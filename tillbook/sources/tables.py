@@ -67,9 +67,8 @@ class Tables:
         """Identify the state of tables by the paths, sizes and change times of their folders."""
         found = [self._find(name) for name in names]
         paths = [f"{home.folder}/{part}" for home, table in found for part in table.parts]
-        return digest(
-            [(path, files.size_of(self.spark, path), files.modified_at(self.spark, path)) for path in paths]
-        )
+        sizes = [files.size_of(self.spark, path) for path in paths]
+        return digest((paths, sizes, [files.modified_at(self.spark, path) for path in paths]))
 
     def _find(self, name: str) -> tuple[Version, StoredTable]:
         home = self.home_of(name)

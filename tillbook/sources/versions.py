@@ -21,7 +21,7 @@ from tillbook.sources import files
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's folders, oldest first. With a ``key``, a later folder's row replaces an earlier's."""
+    """A table's folders, oldest first. With a ``key``, later rows replace earlier ones."""
 
     schema: StructType
     parts: tuple[str, ...]
@@ -29,8 +29,6 @@ class StoredTable:
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the table. Columns added after a part was written are null in that part."""
-        if not self.parts:
-            return spark.createDataFrame([], self.schema).limit(0)
         reader = spark.read.schema(self.schema)
         paths = [f"{folder}/{part}" for part in self.parts]
         if self.key and len(paths) > 1:

@@ -29,9 +29,10 @@ def start_log_backup(
     spark: SparkSession, inbox: str, out_dir: str, every: str | None = None
 ) -> list[StreamingQuery]:
     """Archive every arriving call, valid or not, under the day it was made; one query per feed."""
+    day_of_call = F.col("requested_at").cast("date")
     return [
         for_each_batch(
-            read_inbox(spark, inbox, feed).withColumn("log_date", F.col("requested_at").cast("date")),
+            read_inbox(spark, inbox, feed).withColumn("log_date", day_of_call),
             f"{out_dir}/_checkpoint/{feed}",
             partial(_archive_batch, out_dir, feed),
             every,
@@ -43,17 +44,21 @@ def start_log_backup(
 def read_archive(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Read a feed's archived calls with their ``log_date``."""
     schema = StructType([*SCHEMAS[feed]]).add("log_date", DateType())
-    return spark.read.schema(schema).parquet(f"{data_dir}/{feed}.parquet").select(schema.fieldNames())
+    calls = spark.read.schema(schema).parquet(f"{data_dir}/{feed}.parquet")
+    return calls.select(schema.fieldNames())
 
 
 def log_backup(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Replay both feeds into the archive, and sum up what it holds by feed and day."""
     folder = replay(spark, data_dir, BANK_FEEDS, partial(start_log_backup, spark), out_dir, batches)
     calls = (
-        (feed, read_archive(spark, folder, feed).select("log_date", "seq", F.col(amount).alias("amount")))
-        for feed, amount in _AMOUNT_COLUMNS.items()
+        (feed, read_archive(spark, folder, feed).selectExpr("log_date", "seq", f"{name} AS amount"))
+        for feed, name in _AMOUNT_COLUMNS.items()
     )
     return (
         stack("feed", calls)

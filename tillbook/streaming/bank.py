@@ -12,12 +12,13 @@ from tillbook.bank.rules import LARGE_WITHDRAWAL_AMOUNT, LARGE_WITHDRAWAL_COUNT,
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import TOTAL, total
 from tillbook.operators.changes import latest_by
+from tillbook.operators.feeds import each_once
 from tillbook.operators.joins import skew_join
 from tillbook.operators.ordered import highest_id
 from tillbook.sources import Folders, Release, Tables, read_tables
 from tillbook.sources.workspace import stage
 from tillbook.streaming.batches import current_rows, publish_batches, publish_decisions
-from tillbook.streaming.inbox import REPLAY_BATCHES, read_inbox, replay
+from tillbook.streaming.inbox import REPLAY_BATCHES, read_inbox, read_requests, replay
 
 
 def start_posting(
@@ -32,7 +33,8 @@ def start_posting(
     def flag_late(state: Tables, batch: DataFrame) -> DataFrame:
         reached = state["balances"].select("account_id", "last_seq")
         late = (F.col("seq") < F.col("last_seq")).eqNullSafe(True)
-        return skew_join(batch, reached, "account_id", "left").withColumn("late", late).drop("last_seq")
+        compared = skew_join(batch, reached, "account_id", "left")
+        return compared.withColumn("late", late).drop("last_seq")
 
     def post(release: Release, batch: DataFrame) -> None:
         (accounts,) = read_tables(spark, data_dir, "accounts")
@@ -40,12 +42,15 @@ def start_posting(
             "account_id", F.col("balance").cast(TOTAL), F.lit(None).cast("long").alias("last_seq")
         )
         current = current_rows(opening, release.source.get("balances"), batch, "account_id")
-        decided = stage(posting.decide_guarded(batch.distinct(), current, posting.DEBIT_GUARD, batch))
+        calls = each_once(batch)
+        decided = stage(posting.decide_guarded(calls, current, posting.DEBIT_GUARD, census=batch))
         closing = posting.closing_balances(decided).withColumnRenamed("seq", "last_seq")
         known = closing.join(accounts.select("account_id"), "account_id")
+        outcomes = decided.select("seq", "account_id", "status", "balance_after")
+        accepted = decided.where(posting.is_booked()).select(batch.columns)
         release.upsert("balances", known, ["account_id"], initial=opening)
-        release.append("posting_outcomes", decided.select("seq", "account_id", "status", "balance_after"))
-        release.append("accepted_transactions", decided.where(posting.is_booked()).select(batch.columns))
+        release.append("posting_outcomes", outcomes)
+        release.append("accepted_transactions", accepted)
 
     feed = read_inbox(spark, inbox, "posting_requests")
     return publish_decisions(feed, out_dir, "posting_outcomes", post, every, flag_late)
@@ -73,7 +78,7 @@ def start_auditing(
         key = ["transaction_id"]
         release.upsert("amended_amounts", latest_by(amounts, key, "seq").drop("seq"), key)
 
-    feed = read_inbox(spark, inbox, "bank_changes").where(F.col("request_type") == amendments.REQUEST)
+    feed = read_requests(spark, inbox, "bank_changes", amendments.REQUEST)
     return publish_decisions(feed, out_dir, "audit_outcomes", audit, every)
 
 
@@ -86,13 +91,13 @@ def start_withdrawal_alerts(
     above: Decimal = LARGE_WITHDRAWAL_AMOUNT,
     more_than: int = LARGE_WITHDRAWAL_COUNT,
 ) -> StreamingQuery:
-    """Keep an alert in ``withdrawal_alerts`` for each account and month with many large withdrawals.
+    """Keep ``withdrawal_alerts``: one for each account and month with many large withdrawals.
 
-    No row is too late, so there is no watermark. A month's state is one count per day and a sum:
-    its size is fixed, it is combined before the shuffle, and it still tells on which day the limit
-    was passed when rows arrive out of order.
+    No row is too late, so there is no watermark. A month's state is a sum and a count up to each
+    day: its size is fixed, it is combined before the shuffle, and it still tells on which day the
+    limit was passed when rows arrive out of order.
     """
-    day_counts = ", ".join(f"count_if(day = {day})" for day in range(1, 32))
+    day_counts = ", ".join(f"count_if(day <= {day})" for day in range(1, 32))
     months = (
         read_inbox(spark, inbox, "bank_transactions")
         .where(is_large_withdrawal(above))
@@ -102,25 +107,27 @@ def start_withdrawal_alerts(
         .agg(
             F.count("*").alias("large_withdrawals"),
             total("amount").alias("total_amount"),
-            F.expr(f"array({day_counts})").alias("by_day"),
+            F.expr(f"array({day_counts})").alias("up_to_day"),
         )
         .where(F.col("large_withdrawals") > more_than)
     )
-    up_to_day = F.expr("transform(by_day, (n, i) -> reduce(slice(by_day, 1, i + 1), 0L, (a, b) -> a + b))")
-    days_within_limit = F.size(F.filter(up_to_day, lambda count: count <= more_than))
+    days_within_limit = F.size(F.filter("up_to_day", lambda count: count <= more_than))
 
     def alert(release: Release, revised: DataFrame) -> None:
         (accounts,) = read_tables(spark, data_dir, "accounts")
         alerts = revised.join(accounts.select("account_id"), "account_id").withColumn(
             "alert_date", F.date_add("alert_month", days_within_limit)
         )
-        release.upsert("withdrawal_alerts", alerts.drop("by_day"), ["account_id", "alert_month"])
+        release.upsert("withdrawal_alerts", alerts.drop("up_to_day"), ["account_id", "alert_month"])
 
     return publish_batches(months, out_dir, alert, every, output_mode="update")
 
 
 def post_transactions(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Replay the posting requests through the posting stream, and give every request's outcome."""
     start = partial(start_posting, spark, data_dir)
@@ -129,7 +136,10 @@ def post_transactions(
 
 
 def audit_updates(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Replay the back-office feed through the audit stream, and give the audit trail."""
     start = partial(start_auditing, spark, data_dir)
@@ -138,7 +148,10 @@ def audit_updates(
 
 
 def large_withdrawal_alerts(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Replay the ledger through the alert stream, and give the alerts."""
     start = partial(start_withdrawal_alerts, spark, data_dir)

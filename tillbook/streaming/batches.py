@@ -65,7 +65,7 @@ def publish_batches(
         if published == batch_id:
             return
         if published != batch_id - 1:
-            raise RuntimeError(f"the versions in {out_dir} do not belong to this stream's checkpoint")
+            raise RuntimeError(f"the versions in {out_dir} do not match the stream's checkpoint")
         release.commit(batch_id=batch_id, **(step(release, batch) or {}))
 
     return for_each_batch(stream, f"{out_dir}/_checkpoint", publish, every, output_mode)
@@ -113,4 +113,6 @@ def current_rows(
 ) -> DataFrame:
     """Give the rows that a batch names, with the columns that earlier batches ``changed``."""
     rows = rows_named_in(initial, batch, key)
-    return rows if changed is None else update_matched(rows, rows_named_in(changed, batch, key), key)
+    if changed is None:
+        return rows
+    return update_matched(rows, rows_named_in(changed, batch, key), key)

@@ -23,6 +23,11 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
 
 
+def read_requests(spark: SparkSession, inbox: str, feed: str, request_type: str) -> DataFrame:
+    """Stream a feed's calls of one type."""
+    return read_inbox(spark, inbox, feed).where(F.col("request_type") == request_type)
+
+
 def replay(
     spark: SparkSession,
     data_dir: Folders,
@@ -74,8 +79,8 @@ def _cut(rows: DataFrame, folder: str, batches: int) -> None:
     if batches < 1:
         raise ValueError(f"cannot replay in {batches} batches")
     key = rows.columns[0]
-    cuts = rows.approxQuantile(key, [number / batches for number in range(1, batches)], 0.01)
-    delivery = sum((F.when(F.col(key) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    ends = rows.approxQuantile(key, [(number + 1) / batches for number in range(batches)], 0.01)
+    delivery = sum((F.when(F.col(key) > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
     if not _deliveries(rows.sparkSession, folder):
         # Even an empty table makes one batch, so that the stream's tables come to exist.

@@ -13,7 +13,7 @@ from tillbook.shop import inventory, registration
 from tillbook.sources import Folders, Release, Tables, read_tables
 from tillbook.sources.workspace import stage
 from tillbook.streaming.batches import publish_batches, publish_decisions, rows_named_in
-from tillbook.streaming.inbox import REPLAY_BATCHES, read_inbox, replay
+from tillbook.streaming.inbox import REPLAY_BATCHES, read_inbox, read_requests, replay
 
 
 def start_stock_levels(
@@ -44,7 +44,7 @@ def start_stock_levels(
         release.upsert("stock_levels", changed, ["product_id"], initial=opening)
         release.append("stock_outcomes", decided.outcomes)
 
-    feed = _shop_requests(spark, inbox, inventory.REQUEST)
+    feed = read_requests(spark, inbox, "shop_requests", inventory.REQUEST)
     return publish_decisions(feed, out_dir, "stock_outcomes", deduct, every)
 
 
@@ -64,7 +64,7 @@ def start_registration(
         release.append("shop_users", added if started else users.unionByName(added))
         release.append("customer_outcomes", decided)
 
-    feed = _shop_requests(spark, inbox, registration.CUSTOMER_REQUEST)
+    feed = read_requests(spark, inbox, "shop_requests", registration.CUSTOMER_REQUEST)
     return publish_decisions(feed, out_dir, "customer_outcomes", register, every)
 
 
@@ -83,7 +83,10 @@ def start_daily_sales(
 
 
 def stock_levels(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Replay the shop's feed through the stock stream, and give every product's final stock."""
     start = partial(start_stock_levels, spark, data_dir)
@@ -92,7 +95,10 @@ def stock_levels(
 
 
 def add_customers(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Replay the shop's feed through the registration stream, and give the whole user table."""
     start = partial(start_registration, spark, data_dir)
@@ -101,7 +107,10 @@ def add_customers(
 
 
 def daily_sales(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Replay orders and lines through the sales stream, and give daily and cumulative revenue."""
     start = partial(start_daily_sales, spark)
@@ -109,10 +118,6 @@ def daily_sales(
     return Tables.open(spark, folder)["daily_sales"]
 
 
-def _shop_requests(spark: SparkSession, inbox: str, request_type: str) -> DataFrame:
-    return read_inbox(spark, inbox, "shop_requests").where(F.col("request_type") == request_type)
-
-
 def _update_daily_sales(release: Release, batch: DataFrame) -> None:
     state = release.source
     rows = batch.withColumn("is_new", F.lit(True))
@@ -122,6 +127,8 @@ def _update_daily_sales(release: Release, batch: DataFrame) -> None:
         seen = rows_named_in(nearby, batch, "order_id")
         rows = rows.unionByName(seen.withColumn("is_new", F.lit(False)))
     rows = stage(rows.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new")))
+    unseen = rows.where("is_new").drop("is_new")
+    release.append("deliveries", unseen.sortWithinPartitions("order_id"))
 
     days = _new_pairs(rows)
     if "daily_sales" in state:
@@ -129,15 +136,17 @@ def _update_daily_sales(release: Release, batch: DataFrame) -> None:
     # One row per calendar day; a late row moves the running total of every day after its own.
     daily = (
         days.groupBy("order_date")
-        .agg(F.sum("line_count").alias("line_count"), or_zero(F.sum("daily_sales")).alias("daily_sales"))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            or_zero(F.sum("daily_sales")).alias("daily_sales"),
+        )
         .withColumn("running_total", F.sum("daily_sales").over(Window.orderBy("order_date")))
     )
     release.replace("daily_sales", daily)
-    release.append("deliveries", rows.where("is_new").drop("is_new").sortWithinPartitions("order_id"))
 
 
 def _new_pairs(rows: DataFrame) -> DataFrame:
-    """Count and value the pairs that a batch adds: a new order's with all lines, an old one's with new."""
+    """Count and value the pairs of an order and a line in which at least one of them is new."""
     value = line_value()
     lines = (
         rows.where(F.isnotnull("order_item_id"))
