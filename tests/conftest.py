@@ -6,15 +6,15 @@ from pathlib import Path
 import pytest
 
 from tests.made_up import awkward_tables
-from tests.support import session_settings, write_extracts
+from tests.support import SMALL_SLICES, session_settings, write_extracts
 from tillbook.session import build_session
-from tillbook.settings import SLICE_ROWS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -66,7 +66,5 @@ def out_dir(tmp_path):
 
 @pytest.fixture
 def small_slices(spark):
-    """Treat any group of more than 40 rows as too large for one task."""
-    settings = {SLICE_ROWS: "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, SMALL_SLICES):
         yield

@@ -14,9 +14,13 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillbook.plans.definitions import defining_sql
+from tillbook.settings import SLICE_ROWS
 from tillbook.sources import Release, Tables
 from tillbook.sources.schemas import SCHEMAS
 
+# Makes any group of more than 40 rows too large for one task.
+SMALL_SLICES = {SLICE_ROWS: "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def _typed(value, kind):
     if value is None:
@@ -50,7 +54,8 @@ def deliver(inbox, name, rows):
     """Drop one file of rows into a stream's inbox."""
     folder = Path(inbox, name)
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{uuid4().hex}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{uuid4().hex}.parquet")
 
 
 def call(seq, request_type=None, **columns):

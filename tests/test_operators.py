@@ -140,9 +140,14 @@ class TestGuardedBalances:
 
     @pytest.mark.parametrize(
         ("opening", "changes", "most_passes"),
-        [(10_000, [-7, 5] * 400, 1), (1, [-5, 10_000] + [-7, 5] * 400, 2)],
+        [
+            (10_000, [-7, 5] * 400, 1),
+            (1, [-5, 10_000] + [-7, 5] * 400, 2),
+            (1, Random(6).choices([-3, -2, -1, 1, 2], k=2400), 8),
+        ],
+        ids=["clear of zero", "clear after a refusal", "running dry over 60 slices"],
     )
-    def test_an_account_clear_of_zero_is_not_folded_slice_after_slice(
+    def test_a_hot_account_is_not_folded_slice_after_slice(
         self, spark, monkeypatch, opening, changes, most_passes
     ):
         passes, try_openings = [], guarded._try_openings

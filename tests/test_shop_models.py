@@ -72,6 +72,20 @@ def test_the_model_learns_seasons_ignores_later_orders_and_can_be_reused(spark,
     assert dict(listed(june)) == pytest.approx({1: 1000, 2: 3000}, rel=0.02)
 
 
+def test_one_bulk_order_does_not_carry_into_the_forecast(spark, extracts):
+    months = [date(year, month, 15) for year in (2023, 2024) for month in range(1, 13)]
+    lines = [(order, product, 500) for order in range(24) for product in (1, 2)]
+    folder = extracts(
+        products=[(1, "soap", "Bath"), (2, "kite", "Toys"), (3, "yo-yo", "Toys")],
+        shop_orders=[(key, 1, day) for key, day in enumerate(months)],
+        order_items=[(key, *line) for key, line in enumerate([*lines, (11, 3, 12_000)])],
+    )
+    forecast = dict(
+        listed(analytics.demand_forecast(spark, folder), "product_id", "forecast_units")
+    )
+    assert forecast == pytest.approx({1: 500, 2: 500, 3: 0}, abs=15)
+
+
 def test_planned_stock_covers_a_held_out_month_as_often_as_asked(spark, samples):
     folder = str(samples / "sf0.1")
     actual = {key: units for key, units, _ in tuples_of(run_sql(folder, DEMAND))}
@@ -107,10 +121,17 @@ def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, samples,
     assert distances[np.arange(len(table)), segment].sum() <= 0.35 * (positions**2).sum()
 
 
-def test_customers_who_all_buy_alike_share_one_segment(spark, extracts):
+@pytest.mark.parametrize(
+    ("spends", "segments"),
+    [([10, 10, 10], 1), ([10**12, *range(10_000, 10_100)], 5)],
+    ids=["all alike", "crowded beside an outlier"],
+)
+def test_as_many_segments_are_used_as_the_customers_allow(spark, extracts, spends, segments):
     folder = extracts(
-        shop_users=[(key,) for key in range(3)],
-        shop_orders=[(key, key, "2024-01-01") for key in range(3)],
-        order_items=[(key, key, 1, 1, 10) for key in range(3)],
+        shop_users=[(key,) for key in range(len(spends))],
+        shop_orders=[(key, key, "2024-01-01") for key in range(len(spends))],
+        order_items=[(key, key, 1, 1, spend) for key, spend in enumerate(spends)],
     )
-    assert listed(analytics.customer_segments(spark, folder), "segment") == [(1,)] * 3
+    assigned = listed(analytics.customer_segments(spark, folder), "segment")
+    assert len(assigned) == len(spends)
+    assert {segment for (segment,) in assigned} == set(range(1, segments + 1))

@@ -1,11 +1,12 @@
 """Every job that has SQL beside it returns what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 import tillbook
-from tests.support import assert_matches_sql
+from tests.support import SMALL_SLICES, assert_matches_sql, session_settings
 from tillbook.cli import AREAS, jobs_of
 from tillbook.plans.definitions import defining_sql
 
@@ -15,22 +16,26 @@ DEFINED = {
     for name, job in jobs_of(area).items()
     if defining_sql(job)
 }
-every_job = pytest.mark.parametrize("job", DEFINED.values(), ids=DEFINED)
 
 
-@every_job
-def test_sample_data(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), job, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """Compare the selected jobs on one data set, several at a time since each is mostly waiting."""
+    folder = request.getfixturevalue(request.param)
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
 
+    def compare(job):
+        assert_matches_sql(job(spark, folder), job, folder)
 
-@every_job
-def test_awkward_data_with_hot_groups_sliced(spark, awkward_dir, small_slices, job):
-    assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
+    settings = SMALL_SLICES if request.param == "awkward_dir" else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}
 
 
-@every_job
-def test_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), job, empty_dir)
+@pytest.mark.parametrize("job", DEFINED.values(), ids=DEFINED)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
 
 
 def test_every_sql_file_belongs_to_a_job():

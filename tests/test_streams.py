@@ -15,7 +15,7 @@ from tests.support import (
     rows_of,
     stopped_before_commit,
 )
-from tillbook.sources import Release, files
+from tillbook.sources import Release, Tables, files
 from tillbook.sources.versions import read_version
 from tillbook.streaming import archive, bank, shop
 from tillbook.streaming.inbox import run_to_end
@@ -171,6 +171,28 @@ def test_daily_sales_pair_rows_whichever_comes_first(spark, feed, out_dir):
     assert days == [(date(2024, 1, 1), 1, 20, 20), (date(2024, 1, 2), 2, 5, 25)]
 
 
+def test_a_running_stream_takes_files_as_they_arrive_and_leaves_no_scratch(
+    spark, tmp_path, out_dir
+):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    query = shop.start_daily_sales(spark, str(tmp_path), out_dir, every="100 milliseconds")
+    try:
+        for name, row in [("order_items", (1, 1, 5, 2, 10)), ("shop_orders", (1, 7, "2024-01-01"))]:
+            deliver(tmp_path, name, [row])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert published(spark, out_dir, "daily_sales") == [(date(2024, 1, 1), 1, 20, 20)]
+    assert set(shared.iterdir()) == before
+
+
+def test_a_stream_refuses_a_folder_that_another_job_publishes_to(spark, empty_dir, feed, out_dir):
+    Release(Tables.open(spark, empty_dir), out_dir).commit()
+    with pytest.raises(Exception, match="do not match its checkpoint"):
+        feed(partial(shop.start_daily_sales, spark), shop_orders=[(1, 7, "2024-01-01")])
+
+
 def test_a_stopped_replay_resumes_but_never_with_other_input(
     spark, awkward_dir, empty_dir, out_dir
 ):

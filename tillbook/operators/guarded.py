@@ -7,7 +7,8 @@ An account with more steps than one task should take is cut into slices, which a
 once from guessed opening balances. Such a trial also shows how far its opening could move without
 changing any decision. Walking the trials in order then proves most guesses good enough and
 improves the others for another pass. The first unproven slice always gets its true opening, so the
-passes end, with exactly the serial result; an account that stays clear of zero needs only one.
+passes end, with exactly the serial result. An account that stays clear of zero needs one pass. One
+that keeps running dry needs about as many as it takes slices to forget its opening balance.
 """
 
 import sys
@@ -31,6 +32,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CENTS = DecimalType(36, 0)
 _RUN = ["account_id", SLICE]
 
+# Scattered slices get this many partitions each, so that two rarely land in the same task.
+_TASKS_PER_SLICE = 4
+
 
 def guarded_balances(steps: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Take each account's steps in ``seq`` order and add ``refused`` and ``balance_after``.
@@ -64,15 +68,16 @@ def _slice_openings(hot: DataFrame) -> DataFrame:
     """Find the true opening balance of every slice of the hot accounts."""
     steps = hot.select(*_RUN, "seq", "opening", "change", "guarded")
     guesses, proven = stage(steps.select(*_RUN, "opening").distinct()), None
-    slices = (guesses.agg(F.max(SLICE)).first()[0] or 0) + 1
-    while True:
-        trials = _try_openings(_opening_at(steps, guesses).repartitionById(slices, SLICE))
+    while pending := [number for (number,) in guesses.select(SLICE).distinct().collect()]:
+        # Each slice is one staged file, so this filter lets the scan skip the proven ones.
+        runs = _opening_at(steps.where(f"{SLICE} IN ({', '.join(map(str, pending))})"), guesses)
+        tasks = min(max(pending) + 1, _TASKS_PER_SLICE * len(pending))
+        trials = _try_openings(runs.repartitionById(tasks, SLICE))
         if proven is not None:
             trials = trials.unionByName(proven)
         walked = stage(trials.groupBy("account_id").applyInArrow(_walk_trials, trials.schema))
         guesses, proven = walked.where("NOT proven"), walked.where("proven")
-        if guesses.isEmpty():
-            return walked
+    return guesses if proven is None else proven
 
 
 def _try_openings(runs: DataFrame) -> DataFrame:

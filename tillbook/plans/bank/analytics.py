@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.bank import analytics, anomalies, cleaning
 from tillbook.bank.rules import LARGE_WITHDRAWAL_AMOUNT, LARGE_WITHDRAWAL_COUNT
-from tillbook.sources import Folders, Release, Tables, read_tables
+from tillbook.sources import Folders, open_release, read_tables
 from tillbook.sources.workspace import stage
 
 _BRANCH_LEDGER = ("branches", "accounts", "bank_transactions")
@@ -53,10 +53,9 @@ def unusual_accounts(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:
     """Learn what normal withdrawals look like, save that, and rank all accounts against it."""
-    tables = Tables.open(spark, data_dir)
-    traits = stage(anomalies.account_traits(tables["accounts"], tables["bank_transactions"]))
-    release = Release(tables, out_dir)
-    release.replace("withdrawal_norms", anomalies.learn_norms(traits))
-    ranked = anomalies.score_accounts(traits, release.read_back("withdrawal_norms"))
-    release.replace("unusual_accounts", ranked)
-    return release.commit()["unusual_accounts"].orderBy("anomaly_rank", "account_id")
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        traits = stage(anomalies.account_traits(tables["accounts"], tables["bank_transactions"]))
+        release.replace("withdrawal_norms", anomalies.learn_norms(traits))
+        ranked = anomalies.score_accounts(traits, release.read_back("withdrawal_norms"))
+        release.replace("unusual_accounts", ranked)
+        return release.commit()["unusual_accounts"].orderBy("anomaly_rank", "account_id")

@@ -15,7 +15,7 @@ from tillbook.functions.money import MONEY
 from tillbook.operators.changes import apply_diff, diff
 from tillbook.operators.profiles import CopyMismatch, profiles, require_same
 from tillbook.operators.stacking import stack
-from tillbook.sources import Folders, Release, Tables
+from tillbook.sources import Folders, Release, Tables, open_release
 from tillbook.sources.schemas import BANK_FEEDS, BANK_TABLES, key_of
 from tillbook.sources.workspace import new_folder, stage
 
@@ -27,9 +27,9 @@ _BOOKS = ("accounts", "bank_transactions")
 
 def full_backup(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Back up the bank's four tables, and give the figures measured on the copy."""
-    tables = Tables.open(spark, data_dir)
-    tables.verify_schemas(BANK_TABLES)
-    return back_up(Release(tables, out_dir), BANK_TABLES)[_PROFILE].drop("checksum")
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        tables.verify_schemas(BANK_TABLES)
+        return back_up(release, BANK_TABLES)[_PROFILE].drop("checksum")
 
 
 def back_up(release: Release, names: Sequence[str]) -> Tables:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.bank import balances
 from tillbook.settings import HISTORY_END, HISTORY_START
-from tillbook.sources import Folders, Release, Tables, read_tables
+from tillbook.sources import Folders, open_release, read_tables
 
 
 def account_balances(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -24,12 +24,11 @@ def monthly_statements(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:
     """Write the statements of all accounts, one folder per month, and give all their lines."""
-    tables = Tables.open(spark, data_dir)
-    lines = balances.monthly_statements(tables["bank_transactions"])
-    in_order = lines.sortWithinPartitions("statement_month", "account_id", *balances.LINE_ORDER)
-    release = Release(tables, out_dir)
-    release.replace("statements", in_order, partition_by=["statement_month"])
-    return release.commit()["statements"]
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        lines = balances.monthly_statements(tables["bank_transactions"])
+        in_order = lines.sortWithinPartitions("statement_month", "account_id", *balances.LINE_ORDER)
+        release.replace("statements", in_order, partition_by=["statement_month"])
+        return release.commit()["statements"]
 
 
 def monthly_statement(
@@ -61,11 +60,10 @@ def reconcile_balances(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:
     """Reconcile stored balances with the ledger, and write out what needs looking into."""
-    tables = Tables.open(spark, data_dir)
-    books = tables["accounts"], tables["bank_transactions"]
-    release = Release(tables, out_dir)
-    release.replace("reconciliation", balances.reconcile_balances(*books))
-    release.replace("stray_transactions", balances.stray_transactions(*books))
-    exceptions = release.read_back("reconciliation").where("status != 'matched'")
-    release.replace("reconciliation_exceptions", exceptions)
-    return release.commit()["reconciliation"]
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        books = tables["accounts"], tables["bank_transactions"]
+        release.replace("reconciliation", balances.reconcile_balances(*books))
+        release.replace("stray_transactions", balances.stray_transactions(*books))
+        exceptions = release.read_back("reconciliation").where("status != 'matched'")
+        release.replace("reconciliation_exceptions", exceptions)
+        return release.commit()["reconciliation"]

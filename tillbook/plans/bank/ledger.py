@@ -15,7 +15,7 @@ from tillbook.operators.feeds import each_once, undecided
 from tillbook.operators.ordered import highest_id
 from tillbook.plans.bank.backups import back_up
 from tillbook.plans.workflows import report_refusals
-from tillbook.sources import Folders, Release, Tables
+from tillbook.sources import Folders, Release, Tables, open_release
 from tillbook.sources.schemas import BANK_FEEDS
 from tillbook.sources.workspace import stage
 
@@ -27,36 +27,35 @@ def add_transactions(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Append the valid posting requests to the ledger with new ids, without touching balances."""
-    tables = Tables.open(spark, data_dir)
-    release = Release(tables, out_dir)
-    decided = posting.decide_unguarded(_open_postings(tables), tables["accounts"])
-    _book(release, posting.without_descriptions(decided), strict)
-    return release.commit()["posting_outcomes"].select(
-        "seq",
-        "status",
-        "transaction_id",
-        "account_id",
-        "transaction_date",
-        "amount",
-        "transaction_type",
-    )
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        decided = posting.decide_unguarded(_open_postings(tables), tables["accounts"])
+        _book(release, posting.without_descriptions(decided), strict)
+        return release.commit()["posting_outcomes"].select(
+            "seq",
+            "status",
+            "transaction_id",
+            "account_id",
+            "transaction_date",
+            "amount",
+            "transaction_type",
+        )
 
 
 def post_debit_guard(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Post requests in order, refusing any withdrawal, transfer or purchase that would overdraw."""
-    release = Release(Tables.open(spark, data_dir), out_dir)
-    return _post(release, posting.DEBIT_GUARD, strict).select(_GUARD_RESULT)
+    with open_release(spark, data_dir, out_dir) as (_, release):
+        return _post(release, posting.DEBIT_GUARD, strict).select(_GUARD_RESULT)
 
 
 def post_withdrawal_guard(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Post requests in order, dated the day of the call, refusing only overdrawing withdrawals."""
-    release = Release(Tables.open(spark, data_dir), out_dir)
-    booked_on = F.when(posting.is_booked(), F.col("transaction_date")).alias("transaction_date")
-    return _post(release, posting.WITHDRAWAL_GUARD, strict).select(*_GUARD_RESULT, booked_on)
+    with open_release(spark, data_dir, out_dir) as (_, release):
+        booked_on = F.when(posting.is_booked(), F.col("transaction_date")).alias("transaction_date")
+        return _post(release, posting.WITHDRAWAL_GUARD, strict).select(*_GUARD_RESULT, booked_on)
 
 
 def amend_transactions(
@@ -66,23 +65,22 @@ def amend_transactions(
 
     With ``audited``, the audit trail of the corrections is published in the same version.
     """
-    tables = Tables.open(spark, data_dir)
-    ledger = tables["bank_transactions"]
-    calls = _open_amendments(tables, "amendment_outcomes")
-    outcomes = amendments.decide_amendments(calls, ledger).select(amendments.OUTCOME_COLUMNS)
-    release = Release(tables, out_dir)
-    release.replace("bank_transactions", amendments.amend_transactions(ledger, calls))
-    release.append("amendment_outcomes", outcomes)
-    if audited:
-        _audit(release)
-    return release.commit()["bank_transactions"]
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        ledger = tables["bank_transactions"]
+        calls = _open_amendments(tables, "amendment_outcomes")
+        outcomes = amendments.decide_amendments(calls, ledger).select(amendments.OUTCOME_COLUMNS)
+        release.replace("bank_transactions", amendments.amend_transactions(ledger, calls))
+        release.append("amendment_outcomes", outcomes)
+        if audited:
+            _audit(release)
+        return release.commit()["bank_transactions"]
 
 
 def audit_updates(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Record the old values of each corrected transaction, with who changed it and when."""
-    release = Release(Tables.open(spark, data_dir), out_dir)
-    _audit(release)
-    return release.commit()["transaction_audit"]
+    with open_release(spark, data_dir, out_dir) as (_, release):
+        _audit(release)
+        return release.commit()["transaction_audit"]
 
 
 def period_close(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
@@ -91,23 +89,22 @@ def period_close(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
     The opening accounts and ledger are first backed up to ``<out_dir>/backup``. A restart keeps
     whatever the stopped run had finished, and after a completed run it changes nothing.
     """
-    tables = Tables.open(spark, data_dir)
-    tables.verify_schemas(_BOOKS + BANK_FEEDS)
-    release = Release(tables, out_dir)
-    if (closed := release.resume(_BOOKS + BANK_FEEDS, "period close")) is not None:
-        return closed["period_summary"]
-
-    backup = Release(tables, f"{release.folder}/backup")
-    if backup.resume(_BOOKS) is None:
-        back_up(backup, _BOOKS)
-
-    opening, ledger = (tables[name] for name in _BOOKS)
-    decided = _book(release, _decide_guarded(tables, posting.DEBIT_GUARD))
-    updated = set_overdraft_limits(fill_statuses(opening), tables["bank_changes"])
-    closing = posting.closing_accounts(updated, decided)
-    release.replace("accounts", closing)
-    release.replace("period_summary", posting.period_summary(opening, closing, ledger, decided))
-    return release.commit()["period_summary"]
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        tables.verify_schemas(_BOOKS + BANK_FEEDS)
+        if (closed := release.resume(_BOOKS + BANK_FEEDS, "period close")) is not None:
+            return closed["period_summary"]
+
+        backup = Release(tables, f"{release.folder}/backup")
+        if backup.resume(_BOOKS) is None:
+            back_up(backup, _BOOKS)
+
+        opening, ledger = (tables[name] for name in _BOOKS)
+        decided = _book(release, _decide_guarded(tables, posting.DEBIT_GUARD))
+        updated = set_overdraft_limits(fill_statuses(opening), tables["bank_changes"])
+        closing = posting.closing_accounts(updated, decided)
+        release.replace("accounts", closing)
+        release.replace("period_summary", posting.period_summary(opening, closing, ledger, decided))
+        return release.commit()["period_summary"]
 
 
 def _open_postings(tables: Tables) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.bank import reports
 from tillbook.bank.rules import LARGE_WITHDRAWAL_AMOUNT, LARGE_WITHDRAWAL_COUNT
 from tillbook.plans import workflows
-from tillbook.sources import Folders, Tables, read_tables
+from tillbook.sources import Folders, Tables, open_release, read_tables
 from tillbook.sources.schemas import BANK_TABLES
 
 # What the reports cover unless they are asked for something else.
@@ -137,18 +137,18 @@ def publish_reports(
     more_than: int = LARGE_WITHDRAWAL_COUNT,
 ) -> DataFrame:
     """Write all standing reports as one restartable job, and give each one's row count."""
-    return workflows.publish_reports(
-        Tables.open(spark, data_dir),
-        BANK_TABLES,
-        out_dir,
-        _standing_reports,
-        account_id=account_id,
-        start=start,
-        end=end,
-        top=top,
-        above=above,
-        more_than=more_than,
-    )
+    with open_release(spark, data_dir, out_dir) as (_, release):
+        return workflows.publish_reports(
+            release,
+            BANK_TABLES,
+            _standing_reports,
+            account_id=account_id,
+            start=start,
+            end=end,
+            top=top,
+            above=above,
+            more_than=more_than,
+        )
 
 
 def _standing_reports(

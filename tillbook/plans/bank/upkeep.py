@@ -10,7 +10,7 @@ from tillbook.operators.constraints import Rules
 from tillbook.operators.feeds import undecided
 from tillbook.plans import workflows
 from tillbook.settings import BUSINESS_DATE
-from tillbook.sources import Folders, Release, Tables, read_tables
+from tillbook.sources import Folders, Release, Tables, open_release, read_tables
 from tillbook.sources.workspace import stage
 
 # The accounts that the branch backfill covers, and how many branches it draws from.
@@ -23,7 +23,8 @@ def load_tables(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, rules: Rules = BANK_RULES
 ) -> DataFrame:
     """Load the four raw extracts, publishing the valid rows and quarantining the rest."""
-    return workflows.load_extracts(Tables.open(spark, data_dir), out_dir, rules, loading.judge_rows)
+    with open_release(spark, data_dir, out_dir) as (_, release):
+        return workflows.load_extracts(release, rules, loading.judge_rows)
 
 
 def fill_status(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -54,61 +55,57 @@ def clean_tables(
     Accounts whose owner is removed are written to ``orphaned_accounts``. With ``protect_owners``
     any such account fails the run instead, as a foreign key would.
     """
-    tables = Tables.open(spark, data_dir)
-    customers, ledger = tables["bank_customers"], tables["bank_transactions"]
-    duplicates = stage(cleaning.duplicate_customers(customers))
-    orphaned = cleaning.accounts_of_duplicates(tables["accounts"], duplicates)
-    if protect_owners and not orphaned.isEmpty():
-        raise ValueError("duplicate customers own accounts; merge them before cleaning")
-    release = Release(tables, out_dir)
-    release.replace("bank_transactions", cleaning.fill_dates(ledger, today))
-    release.replace("bank_customers", cleaning.without_duplicates(customers, duplicates))
-    release.replace("accounts", cleaning.fill_statuses(tables["accounts"]))
-    release.replace("orphaned_accounts", orphaned)
-    log = cleaning.cleaning_log(tables["accounts"], ledger, duplicates, today)
-    release.replace("cleaning_log", log)
-    return release.commit()["cleaning_log"]
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        customers, ledger = tables["bank_customers"], tables["bank_transactions"]
+        duplicates = stage(cleaning.duplicate_customers(customers))
+        orphaned = cleaning.accounts_of_duplicates(tables["accounts"], duplicates)
+        if protect_owners and not orphaned.isEmpty():
+            raise ValueError("duplicate customers own accounts; merge them before cleaning")
+        release.replace("bank_transactions", cleaning.fill_dates(ledger, today))
+        release.replace("bank_customers", cleaning.without_duplicates(customers, duplicates))
+        release.replace("accounts", cleaning.fill_statuses(tables["accounts"]))
+        release.replace("orphaned_accounts", orphaned)
+        log = cleaning.cleaning_log(tables["accounts"], ledger, duplicates, today)
+        release.replace("cleaning_log", log)
+        return release.commit()["cleaning_log"]
 
 
 def merge_duplicate_customers(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:
     """Remove duplicate customers and move their accounts to the record that stays."""
-    tables = Tables.open(spark, data_dir)
-    customers = tables["bank_customers"]
-    release = Release(tables, out_dir)
-    release.replace("merged_customer_ids", cleaning.duplicate_customers(customers))
-    duplicates = release.read_back("merged_customer_ids")
-    moved = cleaning.move_accounts(tables["accounts"], duplicates)
-    release.replace("accounts", moved.drop("moved"))
-    release.replace("bank_customers", cleaning.without_duplicates(customers, duplicates))
-    return cleaning.merge_summary(release.commit()["bank_customers"], duplicates, moved)
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        customers = tables["bank_customers"]
+        release.replace("merged_customer_ids", cleaning.duplicate_customers(customers))
+        duplicates = release.read_back("merged_customer_ids")
+        moved = cleaning.move_accounts(tables["accounts"], duplicates)
+        release.replace("accounts", moved.drop("moved"))
+        release.replace("bank_customers", cleaning.without_duplicates(customers, duplicates))
+        return cleaning.merge_summary(release.commit()["bank_customers"], duplicates, moved)
 
 
 def open_accounts(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Open the requested accounts under new ids, with defaults for what a request leaves out."""
-    tables = Tables.open(spark, data_dir)
-    calls = accounts.opening_calls(tables["bank_changes"])
-    calls = undecided(calls, tables.get("opening_outcomes"))
-    decided = accounts.decide_openings(calls, tables["accounts"], tables["bank_customers"])
-    refused = decided.where("account_id IS NULL").drop("account_id")
-    release = Release(tables, out_dir)
-    workflows.report_refusals(release, "refused_openings", refused, strict)
-    release.append("accounts", accounts.new_accounts(decided))
-    release.append("opening_outcomes", decided)
-    opened = release.commit()["opening_outcomes"].where("account_id IS NOT NULL")
-    return opened.select("seq", "account_id", *accounts.GIVEN_COLUMNS)
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        calls = accounts.opening_calls(tables["bank_changes"])
+        calls = undecided(calls, tables.get("opening_outcomes"))
+        decided = accounts.decide_openings(calls, tables["accounts"], tables["bank_customers"])
+        refused = decided.where("account_id IS NULL").drop("account_id")
+        workflows.report_refusals(release, "refused_openings", refused, strict)
+        release.append("accounts", accounts.new_accounts(decided))
+        release.append("opening_outcomes", decided)
+        opened = release.commit()["opening_outcomes"].where("account_id IS NOT NULL")
+        return opened.select("seq", "account_id", *accounts.GIVEN_COLUMNS)
 
 
 def set_overdraft(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Merge overdraft limit changes into the accounts, and give the new accounts."""
-    tables = Tables.open(spark, data_dir)
-    changed = accounts.set_overdraft_limits(tables["accounts"], tables["bank_changes"])
-    release = Release(tables, out_dir)
-    release.replace("accounts", changed)
-    return release.commit()["accounts"]
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        changed = accounts.set_overdraft_limits(tables["accounts"], tables["bank_changes"])
+        release.replace("accounts", changed)
+        return release.commit()["accounts"]
 
 
 def assign_branches(
@@ -121,11 +118,10 @@ def assign_branches(
     seed: int = 0,
 ) -> DataFrame:
     """Backfill a randomly drawn branch for each account in an id range, and give all accounts."""
-    tables = Tables.open(spark, data_dir)
-    changed = accounts.assign_branches(tables["accounts"], first_id, last_id, branches, seed)
-    release = Release(tables, out_dir)
-    release.replace("accounts", changed)
-    return release.commit()["accounts"]
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        changed = accounts.assign_branches(tables["accounts"], first_id, last_id, branches, seed)
+        release.replace("accounts", changed)
+        return release.commit()["accounts"]
 
 
 def add_account_columns(

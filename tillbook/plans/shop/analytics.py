@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.settings import BUSINESS_DATE, HISTORY_END
 from tillbook.shop import analytics, forecast, segments
 from tillbook.shop.rules import LOW_STOCK
-from tillbook.sources import Folders, Release, Tables, read_tables
+from tillbook.sources import Folders, Tables, open_release, read_tables
 from tillbook.sources.workspace import stage
 
 _PRODUCT_ORDERS = ("products", "shop_orders", "order_items")
@@ -23,11 +23,10 @@ def revenue_summary(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:
     """Write revenue, orders and buyers by category, supplier and month, with every subtotal."""
-    tables = Tables.open(spark, data_dir)
-    summary = analytics.revenue_summary(*(tables[name] for name in _PRODUCT_ORDERS))
-    release = Release(tables, out_dir)
-    release.replace("revenue_summary", summary)
-    return release.commit()["revenue_summary"]
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        summary = analytics.revenue_summary(*(tables[name] for name in _PRODUCT_ORDERS))
+        release.replace("revenue_summary", summary)
+        return release.commit()["revenue_summary"]
 
 
 def stock_cover(
@@ -62,15 +61,14 @@ def demand_forecast(
     The model is published together with the forecast and with ``forecast_errors``, which sets its
     error beside that of repeating the month before.
     """
-    tables = Tables.open(spark, data_dir)
-    demand = stage(forecast.monthly_demand(*(tables[name] for name in _PRODUCT_ORDERS)))
-    release = Release(tables, out_dir)
-    model = forecast.fit_demand(demand, before=month).save(release)
-    expected = model.forecast(tables["products"], month)
-    release.replace("demand_forecast", forecast.compare_with_outcome(expected, demand, month))
-    errors = forecast.forecast_errors(release.read_back("demand_forecast"))
-    release.replace("forecast_errors", errors)
-    return release.commit()["demand_forecast"]
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        demand = stage(forecast.monthly_demand(*(tables[name] for name in _PRODUCT_ORDERS)))
+        model = forecast.fit_demand(demand, before=month).save(release)
+        expected = model.forecast(tables["products"], month)
+        release.replace("demand_forecast", forecast.compare_with_outcome(expected, demand, month))
+        errors = forecast.forecast_errors(release.read_back("demand_forecast"))
+        release.replace("forecast_errors", errors)
+        return release.commit()["demand_forecast"]
 
 
 def forecast_month(
@@ -103,13 +101,12 @@ def customer_segments(
     seed: int = 0,
 ) -> DataFrame:
     """Learn customer segments from recency, frequency and spend, save them, and assign everyone."""
-    tables = Tables.open(spark, data_dir)
-    habits = stage(segments.buying_habits(*(tables[name] for name in _USER_ORDERS), today))
-    release = Release(tables, out_dir)
-    model = segments.fit_segments(habits, count, seed)
-    release.replace("segment_model", model)
-    release.replace("customer_segments", segments.assign_segments(habits, model))
-    return release.commit()["customer_segments"]
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        habits = stage(segments.buying_habits(*(tables[name] for name in _USER_ORDERS), today))
+        model = segments.fit_segments(habits, count, seed)
+        release.replace("segment_model", model)
+        release.replace("customer_segments", segments.assign_segments(habits, model))
+        return release.commit()["customer_segments"]
 
 
 def assign_segments(

@@ -8,7 +8,7 @@ from tillbook.plans import workflows
 from tillbook.settings import BUSINESS_DATE
 from tillbook.shop import reports
 from tillbook.shop.rules import LOW_STOCK
-from tillbook.sources import Folders, Tables, read_tables
+from tillbook.sources import Folders, open_release, read_tables
 from tillbook.sources.schemas import SHOP_TABLES
 
 # What the reports cover unless they are asked for something else.
@@ -131,9 +131,10 @@ def publish_reports(
     top: int = TOP_CUSTOMERS,
 ) -> DataFrame:
     """Write all standing reports as one restartable job, and give each one's row count."""
-    return workflows.publish_reports(
-        Tables.open(spark, data_dir), SHOP_TABLES, out_dir, _standing_reports, below=below, top=top
-    )
+    with open_release(spark, data_dir, out_dir) as (_, release):
+        return workflows.publish_reports(
+            release, SHOP_TABLES, _standing_reports, below=below, top=top
+        )
 
 
 def _standing_reports(

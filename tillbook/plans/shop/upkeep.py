@@ -12,77 +12,72 @@ from tillbook.operators.feeds import undecided
 from tillbook.plans import workflows
 from tillbook.shop import catalog, inventory, loading, registration
 from tillbook.shop.rules import SHOP_RULES
-from tillbook.sources import Folders, Release, Tables, read_tables
+from tillbook.sources import Folders, open_release, read_tables
 
 
 def load_tables(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Load the five raw extracts, publishing the good rows and quarantining the rest."""
-    extracts = Tables.open(spark, data_dir)
-    return workflows.load_extracts(extracts, out_dir, SHOP_RULES, loading.judge_rows)
+    with open_release(spark, data_dir, out_dir) as (_, release):
+        return workflows.load_extracts(release, SHOP_RULES, loading.judge_rows)
 
 
 def purge_orders(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Delete cancelled orders, recognised by a missing id, and give the remaining orders."""
-    tables = Tables.open(spark, data_dir)
-    release = Release(tables, out_dir)
-    release.replace("shop_orders", loading.purge_cancelled(tables["shop_orders"]))
-    return release.commit()["shop_orders"]
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        release.replace("shop_orders", loading.purge_cancelled(tables["shop_orders"]))
+        return release.commit()["shop_orders"]
 
 
 def deduct_stock(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Take placed orders out of stock in call order, refusing an order if any product is short."""
-    tables = Tables.open(spark, data_dir)
-    calls = inventory.deduction_calls(tables["shop_requests"])
-    calls = undecided(calls, tables.get("stock_outcomes"))
-    decided = inventory.decide_deductions(calls, tables["products"], tables["order_items"])
-    refused = decided.outcomes.where(F.col("status") != inventory.ACCEPTED)
-    release = Release(tables, out_dir)
-    workflows.report_refusals(release, "refused_deductions", refused, strict)
-    release.replace("products", inventory.remaining_stock(tables["products"], decided.taken))
-    release.append("stock_outcomes", decided.outcomes)
-    return release.commit()["stock_outcomes"]
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        calls = inventory.deduction_calls(tables["shop_requests"])
+        calls = undecided(calls, tables.get("stock_outcomes"))
+        decided = inventory.decide_deductions(calls, tables["products"], tables["order_items"])
+        refused = decided.outcomes.where(F.col("status") != inventory.ACCEPTED)
+        workflows.report_refusals(release, "refused_deductions", refused, strict)
+        release.replace("products", inventory.remaining_stock(tables["products"], decided.taken))
+        release.append("stock_outcomes", decided.outcomes)
+        return release.commit()["stock_outcomes"]
 
 
 def add_customers(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Insert the requested customers under new ids, skipping usernames that are taken."""
-    tables = Tables.open(spark, data_dir)
-    calls = registration.customer_calls(tables["shop_requests"])
-    calls = undecided(calls, tables.get("customer_outcomes"))
-    decided = registration.decide_customers(calls, tables["shop_users"])
-    release = Release(tables, out_dir)
-    release.append("shop_users", registration.added_rows(decided, "shop_users"))
-    release.append("customer_outcomes", decided)
-    return release.commit()["customer_outcomes"]
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        calls = registration.customer_calls(tables["shop_requests"])
+        calls = undecided(calls, tables.get("customer_outcomes"))
+        decided = registration.decide_customers(calls, tables["shop_users"])
+        release.append("shop_users", registration.added_rows(decided, "shop_users"))
+        release.append("customer_outcomes", decided)
+        return release.commit()["customer_outcomes"]
 
 
 def add_products(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Insert the requested products whose id is free and whose supplier exists."""
-    tables = Tables.open(spark, data_dir)
-    calls = registration.product_calls(tables["shop_requests"])
-    calls = undecided(calls, tables.get("product_outcomes"))
-    decided = registration.decide_products(calls, tables["suppliers"], tables["products"])
-    refused = decided.where(F.col("status") != registration.ADDED)
-    release = Release(tables, out_dir)
-    workflows.report_refusals(release, "refused_products", refused, strict)
-    release.append("products", registration.added_rows(decided, "products"))
-    release.append("product_outcomes", decided)
-    return release.commit()["product_outcomes"]
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        calls = registration.product_calls(tables["shop_requests"])
+        calls = undecided(calls, tables.get("product_outcomes"))
+        decided = registration.decide_products(calls, tables["suppliers"], tables["products"])
+        refused = decided.where(F.col("status") != registration.ADDED)
+        workflows.report_refusals(release, "refused_products", refused, strict)
+        release.append("products", registration.added_rows(decided, "products"))
+        release.append("product_outcomes", decided)
+        return release.commit()["product_outcomes"]
 
 
 def product_name_lookup(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:
     """Store the catalog for search by name, and look up the names of requested products in it."""
-    tables = Tables.open(spark, data_dir)
-    clustered = catalog.cluster_by_name(tables["products"])
-    release = Release(tables, out_dir)
-    release.replace("products_by_name", clustered, [catalog.BUCKET], catalog.WRITE_OPTIONS)
-    requested = registration.product_calls(tables["shop_requests"])
-    return catalog.find_all_named(release.commit()["products_by_name"], requested)
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        clustered = catalog.cluster_by_name(tables["products"])
+        release.replace("products_by_name", clustered, [catalog.BUCKET], catalog.WRITE_OPTIONS)
+        requested = registration.product_calls(tables["shop_requests"])
+        return catalog.find_all_named(release.commit()["products_by_name"], requested)
 
 
 def find_products(spark: SparkSession, data_dir: Folders, names: list[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.constraints import LOADED, Rules, TableRules
 from tillbook.operators.stacking import stack
-from tillbook.sources import Release, Tables
+from tillbook.sources import Release
 from tillbook.sources.schemas import key_of
 
 Judge = Callable[[DataFrame, TableRules, Mapping[str, DataFrame]], DataFrame]
@@ -17,14 +17,14 @@ class RefusedCall(ValueError):
     """A strict job met a call that it had to refuse."""
 
 
-def load_extracts(extracts: Tables, out_dir: str | None, rules: Rules, judge: Judge) -> DataFrame:
+def load_extracts(release: Release, rules: Rules, judge: Judge) -> DataFrame:
     """Publish each table's good rows, and its rejected rows as ``<table>_quarantine``.
 
     ``rules`` lists parents before their children. The result counts the written rows by table and
     outcome.
     """
+    extracts = release.source
     extracts.verify_schemas(rules)
-    release = Release(extracts, out_dir)
     for name, table_rules in rules.items():
         columns, quarantine = extracts[name].columns, f"{name}_quarantine"
         parents = {parent: release.read_back(parent) for parent in table_rules.parents.values()}
@@ -61,9 +61,8 @@ def report_refusals(release: Release, name: str, refused: DataFrame, strict: boo
 
 
 def publish_reports(
-    tables: Tables,
+    release: Release,
     inputs: Sequence[str],
-    out_dir: str | None,
     build: Callable[..., Mapping[str, DataFrame]],
     **parameters: object,
 ) -> DataFrame:
@@ -71,9 +70,8 @@ def publish_reports(
 
     A restart with the same inputs and parameters writes only the reports that are still missing.
     """
-    tables.verify_schemas(inputs)
-    reports = build(*(tables[name] for name in inputs), **parameters)
-    release = Release(tables, out_dir)
+    release.source.verify_schemas(inputs)
+    reports = build(*(release.source[name] for name in inputs), **parameters)
     published = release.resume(inputs, sorted(reports), sorted(parameters.items()))
     if published is None:
         for name, report in reports.items():

@@ -7,15 +7,15 @@ level that has enough sales for it:
              x the category's share of that season
              x the product's share of its category
 
-A season is a calendar month with its two neighbours. Level and growth are medians over months, so
-that one freak month does not carry into the forecast.
+A season is a calendar month with its two neighbours. Level and growth are medians over months, and
+shares discount a product's freak months, so that one bulk order does not carry into the forecast.
 """
 
 from dataclasses import dataclass, fields
 from datetime import date
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_number, month_of, month_start
@@ -32,6 +32,9 @@ HALF_LIFE_MONTHS = 12
 # A season's category shares are blended with this many units split as they are all year.
 PRIOR_UNITS = 500
 
+# Up to this many units in a month are never taken for a freak.
+ORDINARY_UNITS = 100
+
 # The chance with which a product's planned stock should cover a month's demand.
 SERVICE_LEVEL = 0.95
 
@@ -90,11 +93,13 @@ def monthly_demand(products: DataFrame, orders: DataFrame, items: DataFrame) ->
 def fit_demand(demand: DataFrame, before: date) -> DemandModel:
     """Fit the model to the ``monthly_demand`` of the months before that of a date."""
     as_of = F.lit(month_start(before))
-    history = demand.withColumn("age", month_number(as_of) - month_number("month")).where(
-        F.col("age").between(1, HISTORY_MONTHS)
+    history = (
+        demand.withColumn("age", month_number(as_of) - month_number("month"))
+        .where(F.col("age").between(1, HISTORY_MONTHS))
+        .withColumn("usual", _usual_units())
     )
-    units = F.sum("units").alias("units")
-    by_category = stage(history.groupBy("category", "month", "age").agg(units))
+    sums = [F.sum(name).alias(name) for name in ("units", "usual")]
+    by_category = stage(history.groupBy("category", "month", "age").agg(*sums))
     return DemandModel(
         _fit_seasons(by_category).withColumn("as_of", as_of),
         _fit_category_shares(by_category),
@@ -145,6 +150,13 @@ def reorder_plan(
     )
 
 
+def _usual_units() -> Column:
+    """Count a month for at most all the product's others; its latest may be a launch, though."""
+    others = F.sum("units").over(Window.partitionBy("product_id")) - F.col("units")
+    ceiling = F.when(F.col("age") > 1, F.greatest(others, F.lit(ORDINARY_UNITS)))
+    return F.least("units", ceiling)
+
+
 def _in_every_season(months: DataFrame) -> DataFrame:
     """Repeat monthly rows for the twelve seasons, flagging the three that hold the month."""
     apart = F.pmod(F.month("month") - F.col("season"), F.lit(12))
@@ -170,7 +182,7 @@ def _fit_category_shares(by_category: DataFrame) -> DataFrame:
     units = (
         _in_every_season(by_category)
         .groupBy("season", "category")
-        .agg(F.expr("sum(IF(in_season, units, 0)) AS seasonal"), F.sum("units").alias("all_year"))
+        .agg(F.expr("sum(IF(in_season, usual, 0)) AS seasonal"), F.sum("usual").alias("all_year"))
     )
     shop = units.groupBy("season").agg(
         F.sum("seasonal").alias("shop_seasonal"), F.sum("all_year").alias("shop_all_year")
@@ -182,7 +194,7 @@ def _fit_category_shares(by_category: DataFrame) -> DataFrame:
 
 
 def _fit_product_shares(history: DataFrame) -> DataFrame:
-    weighted = F.col("units") * F.pow(0.5, F.col("age") / HALF_LIFE_MONTHS)
+    weighted = F.col("usual") * F.pow(0.5, F.col("age") / HALF_LIFE_MONTHS)
     products = history.groupBy("product_id", "category").agg(F.sum(weighted).alias("weight"))
     categories = products.groupBy("category").agg(F.sum("weight").alias("category_weight"))
     return skew_join(products, categories, "category", match_nulls=True).selectExpr(

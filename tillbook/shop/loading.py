@@ -20,13 +20,18 @@ def judge_rows(rows: DataFrame, rules: TableRules, loaded: Mapping[str, DataFram
     counts = rows.where(F.isnotnull(key)).groupBy(key).count()
     repeated_keys = stage(counts.where("count > 1").select(key))
     judged = rows.withColumn("outcome", F.when(F.isnull(key), "null_key"))
+    extras = judged.limit(0)
     if not repeated_keys.isEmpty():
         sharing = skew_join(rows, repeated_keys, key, "left_semi")
+        variants = stage(sharing.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_extra")))
+        extras = repeat_rows(variants, "_extra").withColumn("outcome", F.lit("repeat"))
         alone = skew_join(judged, repeated_keys, key, "left_anti")
-        judged = alone.unionByName(_judge_shared_keys(sharing, key))
+        judged = alone.unionByName(_flag_conflicts(variants.drop("_extra"), key))
     passed = F.when(F.col("_orphan"), "no_parent").otherwise(LOADED)
-    return flag_missing_parents(judged, rules, loaded, "_orphan").select(
-        *rows.columns, F.coalesce("outcome", passed).alias("outcome")
+    return (
+        flag_missing_parents(judged, rules, loaded, "_orphan")
+        .select(*rows.columns, F.coalesce("outcome", passed).alias("outcome"))
+        .unionByName(extras)
     )
 
 
@@ -35,9 +40,7 @@ def purge_cancelled(orders: DataFrame) -> DataFrame:
     return orders.where(F.isnotnull("order_id"))
 
 
-def _judge_shared_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Reject all but one of equal rows, and that one too if a differing row has its key."""
-    variants = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_extra"))
-    conflicts = variants.groupBy(key).agg(F.when(F.count("*") > 1, "key_conflict").alias("outcome"))
-    extras = repeat_rows(variants, "_extra").withColumn("outcome", F.lit("repeat"))
-    return skew_join(variants.drop("_extra"), conflicts, key).unionByName(extras)
+def _flag_conflicts(variants: DataFrame, key: str) -> DataFrame:
+    """Reject distinct rows that share a key, since nothing tells which of them is right."""
+    conflict = F.when(F.count("*") > 1, "key_conflict").alias("outcome")
+    return skew_join(variants, variants.groupBy(key).agg(conflict), key)

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
@@ -48,7 +48,12 @@ def fit_segments(habits: DataFrame, segments: int = SEGMENTS, seed: int = 0) ->
     ).first()
     if not customers:
         return habits.sparkSession.createDataFrame([], _MODEL_SCHEMA)
-    centres = _learn_centres(habits, _position(means, deviations), segments, seed)
+    position = _position(means, deviations)
+    cell = [F.floor(axis / CELL_WIDTH) for axis in position]
+    centres = _learn_centres(habits.groupBy(F.array(*cell)), position, segments, seed)
+    if len(centres) < segments:
+        # The customers crowd into a few cells, so only exact positions can tell them apart.
+        centres = _learn_centres(habits.groupBy(F.array(*position)), position, segments, seed)
     by_spend = sorted(centres, key=lambda centre: centre[::-1], reverse=True)
     rows = [(number, centre, means, deviations) for number, centre in enumerate(by_spend, start=1)]
     return habits.sparkSession.createDataFrame(rows, _MODEL_SCHEMA)
@@ -78,13 +83,13 @@ def _position(means: Sequence[float], deviations: Sequence[float]) -> list[Colum
 
 
 def _learn_centres(
-    habits: DataFrame, position: Sequence[Column], segments: int, seed: int
+    alike: GroupedData, position: Sequence[Column], segments: int, seed: int
 ) -> list[list[float]]:
-    cells = habits.groupBy(F.array(*[F.floor(axis / CELL_WIDTH) for axis in position])).agg(
+    points = alike.agg(
         array_to_vector(F.array(*map(F.avg, position))).alias("features"),
         F.count("*").alias("customers"),
     )
     kmeans = KMeans(
         k=segments, seed=seed, weightCol="customers", maxIter=100, tol=CELL_WIDTH / 4, solver="row"
     )
-    return [centre.tolist() for centre in kmeans.fit(cells).clusterCenters()]
+    return [centre.tolist() for centre in kmeans.fit(points).clusterCenters()]

@@ -1,21 +1,22 @@
 """Writing the next version of an output folder."""
 
 import os
-from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor, wait
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tillbook.operators.changes import overlay
 from tillbook.sources import files
 from tillbook.sources.schemas import require_columns
-from tillbook.sources.tables import Tables, digest
+from tillbook.sources.tables import Folders, Tables, digest
 from tillbook.sources.versions import StoredTable, Version, read_version, write_version
-from tillbook.sources.workspace import new_folder
+from tillbook.sources.workspace import new_folder, scratch_space
 
 CONCURRENT_WRITES = 6
 MAX_PARTS = 16
@@ -131,13 +132,13 @@ class Release:
 
     def finish_writes(self) -> None:
         """Wait for all writes, even if one fails, so that a restart finds the others done."""
-        for write in wait(self._writes.values()).done:
-            write.result()
+        self._writers.shutdown()
 
     def commit(self, **notes: Any) -> Tables:
         """Finish all writes and publish them. Fails if another run has published meanwhile."""
         self.finish_writes()
-        self._writers.shutdown()
+        for write in self._writes.values():
+            write.result()
         if self._run:
             notes["run"] = self._run
         version = Version(self.folder, self.previous.number + 1, dict(self._tables), notes)
@@ -179,3 +180,17 @@ class Release:
             if attempt.startswith(prefix) and files.exists(self.spark, marker):
                 return f"{name}/{attempt}"
         return None
+
+
+@contextmanager
+def open_release(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None
+) -> Iterator[tuple[Tables, Release]]:
+    """Open a job's input and output. What the job stages on the way is dropped when it ends."""
+    tables = Tables.open(spark, data_dir)
+    release = Release(tables, out_dir)
+    with scratch_space(spark):
+        try:
+            yield tables, release
+        finally:
+            release.finish_writes()

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.operators.changes import update_matched
 from tillbook.operators.feeds import undecided
 from tillbook.operators.joins import skew_join
-from tillbook.sources import Release, Tables
+from tillbook.sources import Release, Tables, open_release
 from tillbook.sources.workspace import scratch_space, stage
 
 LATE_CALLS = "late_calls"
@@ -60,13 +60,12 @@ def publish_batches(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        release = Release(Tables.open(batch.sparkSession, out_dir), out_dir)
-        published = release.previous.notes.get("batch_id") if release.previous.number else -1
-        if published == batch_id:
-            return
-        if published != batch_id - 1:
-            raise RuntimeError(f"the versions in {out_dir} do not match the stream's checkpoint")
-        release.commit(batch_id=batch_id, **(step(release, batch) or {}))
+        with open_release(batch.sparkSession, out_dir, out_dir) as (_, release):
+            published = release.previous.notes.get("batch_id") if release.previous.number else -1
+            if published == batch_id - 1:
+                release.commit(batch_id=batch_id, **(step(release, batch) or {}))
+            elif published != batch_id:
+                raise RuntimeError(f"the versions in {out_dir} do not match its checkpoint")
 
     return for_each_batch(stream, f"{out_dir}/_checkpoint", publish, every, output_mode)
 

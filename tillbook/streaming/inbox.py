@@ -13,6 +13,8 @@ from tillbook.sources.workspace import new_folder
 
 REPLAY_BATCHES = 3
 
+_POLL_SECONDS = 5
+
 Starter = Callable[[str, str], StreamingQuery | Sequence[StreamingQuery]]
 
 
@@ -68,8 +70,8 @@ def run_to_end(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
     """Wait for queries to finish; if one fails, stop the others too."""
     queries = [started] if isinstance(started, StreamingQuery) else started
     try:
-        for query in queries:
-            query.awaitTermination()
+        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+            pass
     finally:
         for query in queries:
             query.stop()
