@@ -18,7 +18,7 @@ from tillbook.operators.changes import apply_diff, diff, update_matched
 from tillbook.operators.components import connected_components
 from tillbook.operators.constraints import repeat_rows
 from tillbook.operators.feeds import fill_omitted
-from tillbook.operators.joins import skew_join
+from tillbook.operators.joins import MAX_LISTED_IDS, rows_named_in, skew_join
 from tillbook.operators.ordered import (
     assign_ids,
     previous_values,
@@ -27,6 +27,7 @@ from tillbook.operators.ordered import (
     sort_evenly,
 )
 from tillbook.operators.slicing import SLICE, split_hot_groups
+from tillbook.sources.workspace import stage
 
 STEPS = "seq long, account_id long, opening decimal(38,2), change decimal(15,2), guarded boolean"
 CLAIMS = "seq long, product_id long, quantity long, stock long"
@@ -207,7 +208,16 @@ class TestComponents:
         assert {node: tuple(rest) for node, *rest in listed(found)} == serial.components(links)
 
 
-class TestSkewJoin:
+class TestJoins:
+    @pytest.mark.parametrize("ids", [0, 30, 2 * MAX_LISTED_IDS])
+    def test_a_batch_finds_its_rows_by_a_filter_in_the_scan(self, spark, ids):
+        table = stage(spark.range(-10, 20 * MAX_LISTED_IDS))
+        batch = spark.range(-1, ids).selectExpr("IF(id < 0, NULL, 3 * id - 6) AS id")
+        (found,) = rows_named_in(batch.union(batch), "id", table)
+        assert rows_of(found) == [(3 * number - 6,) for number in range(ids)]
+        assert "PushedFilters: []" not in final_plan(found)
+        assert ("Join" in final_plan(found)) == (ids > MAX_LISTED_IDS)
+
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_gives_what_a_plain_join_gives(self, skewed, how):
         totals = skewed.where("key IS NULL OR key < 25").groupBy("key").count()

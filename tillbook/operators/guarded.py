@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, StructType
 
 from tillbook.functions.money import TOTAL
-from tillbook.operators.joins import skew_join
+from tillbook.operators.joins import has_id, skew_join
 from tillbook.operators.slicing import SLICE, split_hot_groups
 from tillbook.sources.workspace import stage
 
@@ -70,7 +70,7 @@ def _slice_openings(hot: DataFrame) -> DataFrame:
     guesses, proven = stage(steps.select(*_RUN, "opening").distinct()), None
     while pending := [number for (number,) in guesses.select(SLICE).distinct().collect()]:
         # Each slice is one staged file, so this filter lets the scan skip the proven ones.
-        runs = _opening_at(steps.where(f"{SLICE} IN ({', '.join(map(str, pending))})"), guesses)
+        runs = _opening_at(steps.where(has_id(SLICE, pending)), guesses)
         tasks = min(max(pending) + 1, _TASKS_PER_SLICE * len(pending))
         trials = _try_openings(runs.repartitionById(tasks, SLICE))
         if proven is not None:

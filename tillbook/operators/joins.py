@@ -1,10 +1,13 @@
-"""An equi-join for keys that may be hot."""
+"""Joins and lookups by keys that may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to about this many ids are looked up by a filter in the scan, and more by a join.
+MAX_LISTED_IDS = 2_000
+
 
 def skew_join(
     rows: DataFrame,
@@ -38,3 +41,24 @@ def flag_orphans(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> Da
     """Add a flag for rows whose non-null key no parent has. Parent keys must be unique."""
     known = parents.select(key, F.lit(True).alias(flag))
     return skew_join(rows, known, key, "left").withColumn(flag, F.isnotnull(key) & F.isnull(flag))
+
+
+def has_id(column: str, ids: Iterable[int]) -> Column:
+    """Test for one of many ids; ``isin`` would make a call to the JVM for each of them."""
+    listed = ", ".join(f"{number:d}L" for number in ids)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
+def rows_named_in(batch: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
+    """Cut tables down to the ids in a batch's column ``key``, reading as little as possible.
+
+    The ids themselves if they are few, and otherwise their range, reach the scan. It then skips
+    most of a table that is stored in id order, and a small batch never has a table shuffled.
+    """
+    count, low, high = batch.agg(F.approx_count_distinct(key), F.min(key), F.max(key)).first()
+    ids = batch.select(key).dropna().distinct()
+    if count <= MAX_LISTED_IDS:
+        named = has_id(key, (number for (number,) in ids.collect()))
+        return [table.where(named) for table in tables]
+    in_range = F.col(key).between(low, high)
+    return [skew_join(table.where(in_range), ids, key, "left_semi") for table in tables]

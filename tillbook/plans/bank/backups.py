@@ -25,21 +25,23 @@ _PROFILE = "backup_profile"
 _BOOKS = ("accounts", "bank_transactions")
 
 
-def full_backup(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
-    """Back up the bank's four tables, and give the figures measured on the copy."""
+def full_backup(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, name: str = "bank"
+) -> DataFrame:
+    """Back up the bank's four tables under a name, and give the figures measured on the copy."""
     with open_release(spark, data_dir, out_dir) as (tables, release):
         tables.verify_schemas(BANK_TABLES)
-        return back_up(release, BANK_TABLES)[_PROFILE].drop("checksum")
+        return back_up(release, BANK_TABLES, name)[_PROFILE].drop("checksum")
 
 
-def back_up(release: Release, names: Sequence[str]) -> Tables:
+def back_up(release: Release, names: Sequence[str], backup_name: str) -> Tables:
     """Copy tables of a release's source, and publish them with their profile once they match."""
     for name in names:
         release.replace(name, release.source[name])
     originals = stage(profiles((name, release.source[name]) for name in names))
     release.replace(_PROFILE, profiles((name, release.read_back(name)) for name in names))
     require_same(originals, release.read_back(_PROFILE), "the backup")
-    return release.commit()
+    return release.commit(backup=backup_name)
 
 
 def change_backup(
@@ -104,7 +106,7 @@ def restore_to_point(
     backup, log = Release(tables, f"{root}/backup"), Release(tables, f"{root}/log")
     for feed in BANK_FEEDS:
         log.replace(feed, tables[feed])
-    back_up(backup, _BOOKS)
+    back_up(backup, _BOOKS, "recovery drill")
     log.commit()
     return restore_ledger(spark, log.folder, backup.folder, point, f"{root}/restored")
 

@@ -96,7 +96,7 @@ def period_close(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
 
         backup = Release(tables, f"{release.folder}/backup")
         if backup.resume(_BOOKS) is None:
-            back_up(backup, _BOOKS)
+            back_up(backup, _BOOKS, "opening books")
 
         opening, ledger = (tables[name] for name in _BOOKS)
         decided = _book(release, _decide_guarded(tables, posting.DEBIT_GUARD))

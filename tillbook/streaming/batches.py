@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.changes import update_matched
 from tillbook.operators.feeds import undecided
-from tillbook.operators.joins import skew_join
+from tillbook.operators.joins import rows_named_in
 from tillbook.sources import Release, Tables, open_release
 from tillbook.sources.workspace import scratch_space, stage
 
@@ -102,16 +102,10 @@ def publish_decisions(
     return publish_batches(feed, out_dir, decide, every)
 
 
-def rows_named_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Cut a table down to a batch's keys, so that a small batch never has all of it shuffled."""
-    return skew_join(table, batch.select(key).distinct(), key, "left_semi")
-
-
 def current_rows(
     initial: DataFrame, changed: DataFrame | None, batch: DataFrame, key: str
 ) -> DataFrame:
     """Give the rows that a batch names, with the columns that earlier batches ``changed``."""
-    rows = rows_named_in(initial, batch, key)
     if changed is None:
-        return rows
-    return update_matched(rows, rows_named_in(changed, batch, key), key)
+        return rows_named_in(batch, key, initial)[0]
+    return update_matched(*rows_named_in(batch, key, initial, changed), key)

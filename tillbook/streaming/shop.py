@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import line_value, or_zero
 from tillbook.operators.changes import update_matched
-from tillbook.operators.joins import skew_join
+from tillbook.operators.joins import rows_named_in, skew_join
 from tillbook.shop import inventory, registration
 from tillbook.sources import Folders, Release, Tables, read_tables
 from tillbook.sources.workspace import stage
-from tillbook.streaming.batches import publish_batches, publish_decisions, rows_named_in
+from tillbook.streaming.batches import publish_batches, publish_decisions
 from tillbook.streaming.inbox import REPLAY_BATCHES, read_inbox, read_requests, replay
 
 
@@ -34,7 +34,8 @@ def start_stock_levels(
         )
         if "stock_levels" in release.source:
             levels = update_matched(opening, release.source["stock_levels"], "product_id")
-        decided = inventory.decide_deductions(inventory.deduction_calls(batch), levels, items)
+        (lines,) = rows_named_in(batch, "order_id", items)
+        decided = inventory.decide_deductions(inventory.deduction_calls(batch), levels, lines)
         changed = levels.join(decided.taken, "product_id").select(
             "product_id",
             "opening_stock",
@@ -122,9 +123,7 @@ def _update_daily_sales(release: Release, batch: DataFrame) -> None:
     state = release.source
     rows = batch.withColumn("is_new", F.lit(True))
     if "deliveries" in state:
-        span = batch.agg(F.min("order_id"), F.max("order_id")).first()
-        nearby = state["deliveries"].where(F.col("order_id").between(*span))
-        seen = rows_named_in(nearby, batch, "order_id")
+        (seen,) = rows_named_in(batch, "order_id", state["deliveries"])
         rows = rows.unionByName(seen.withColumn("is_new", F.lit(False)))
     rows = stage(rows.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new")))
     unseen = rows.where("is_new").drop("is_new")
