@@ -78,6 +78,23 @@ def test_an_incremental_backup_holds_the_changed_rows_whole(spark, books, extrac
     assert deleted.first_name == "B"
 
 
+def test_an_export_restores_the_later_state_but_only_onto_its_own_backup(
+    spark, books, awkward_dir, empty_dir, tmp_path, out_dir
+):
+    backup_dir, export_dir = str(tmp_path / "backup"), str(tmp_path / "export")
+    backups.full_backup(spark, books, backup_dir)
+    backups.change_backup(spark, awkward_dir, backup_dir, export_dir)
+    backups.restore_changes(spark, export_dir, backup_dir, out_dir)
+    for name in BANK_TABLES:
+        assert published(spark, out_dir, name) == published(spark, awkward_dir, name)
+
+    with pytest.raises(ValueError, match="its own backup"):
+        backups.restore_changes(spark, export_dir, backup_dir, backup_dir)
+    backups.change_backup(spark, empty_dir, empty_dir, export_dir)
+    with pytest.raises(CopyMismatch, match="bank_transactions"):
+        backups.restore_changes(spark, export_dir, backup_dir, out_dir)
+
+
 def test_the_streamed_log_restores_up_to_but_not_including_the_point(spark, books, tmp_path):
     backup_dir, log_dir = str(tmp_path / "backup"), str(tmp_path / "log")
     backups.full_backup(spark, books, backup_dir)

@@ -7,6 +7,7 @@ from decimal import Decimal
 from random import Random
 
 from tests.support import final_plan, listed, read_extract, run_sql, tuples_of
+from tillbook.bank.analytics import approx_amount_quantiles
 from tillbook.plans.bank import analytics, balances, reports
 
 
@@ -88,6 +89,15 @@ def test_amount_quantiles_are_amounts_near_the_wanted_rank(spark, any_dir):
         assert first - tolerance <= count * percentile / 100 <= last + tolerance
 
 
+def test_amount_quantiles_stay_close_when_many_full_sketches_are_merged(spark, small_slices):
+    rows = 3_000_017
+    cents = f"CAST(id * 1000003 % {rows} * 0.01 AS decimal(15, 2)) AS amount"
+    ledger = spark.range(0, rows, numPartitions=40).selectExpr("'Deposit' transaction_type", cents)
+    for _, percentile, count, amount in listed(approx_amount_quantiles(ledger)):
+        assert count == rows
+        assert abs(int(amount * 100) - rows * percentile / 100) <= 0.001 * rows
+
+
 def test_planted_accounts_rank_as_most_unusual_and_a_merely_busy_one_does_not(spark, extracts):
     dice = Random(4)
 

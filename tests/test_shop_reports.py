@@ -100,7 +100,7 @@ def test_frequent_products_agree_with_exact_counts(spark, any_dir):
     assert_frequent(listed(analytics.approx_frequent_products(spark, any_dir)), counts)
 
 
-def test_frequent_products_are_found_among_more_products_than_counters(spark):
+def test_frequent_products_are_found_among_more_products_than_counters(spark, small_slices):
     product = "CASE 0 WHEN id % 3 THEN -1 WHEN id % 331 THEN -2 WHEN id % 701 THEN -3 ELSE id END"
     items = spark.range(0, 300_000, numPartitions=5).selectExpr(f"{product} AS product_id")
     counts = Counter(items.toArrow()["product_id"].to_pylist())

@@ -15,7 +15,8 @@ from tillbook.bank.rules import (
     is_large_withdrawal,
 )
 from tillbook.functions.dates import month_of
-from tillbook.functions.money import TOTAL, or_zero
+from tillbook.functions.money import MONEY, TOTAL, or_zero
+from tillbook.functions.sketches import merge_group
 from tillbook.operators.joins import skew_join
 from tillbook.operators.ordered import rank_descending
 
@@ -24,8 +25,8 @@ PERCENTILES = (50, 90, 95, 99)
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
-# A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
+# With this size, 99 in 100 percentiles are within 0.04% of the rows of their true rank.
+_QUANTILE_SKETCH_SIZE = 8192
 
 
 def branch_scorecard(
@@ -110,16 +111,24 @@ def approx_active_customers(
 def approx_amount_quantiles(
     transactions: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Estimate percentiles of the amounts of each transaction type from one mergeable summary."""
-    shares = [percentile / 100 for percentile in percentiles]
+    """Estimate percentiles of each transaction type's amounts with a KLL sketch of their cents."""
+    shares = F.lit([percentile / 100 for percentile in percentiles])
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    cents = (F.col("amount") * 100).cast("long")
     return (
         transactions.where(F.isnotnull("amount"))
+        .groupBy("transaction_type", merge_group())
+        .agg(
+            F.count("*").alias("amounts"),
+            F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .groupBy("transaction_type")
         .agg(
-            F.count("*").alias("amount_count"),
-            F.percentile_approx("amount", shares, _RANK_ACCURACY).alias("amount"),
+            F.sum("amounts").alias("amount_count"),
+            F.kll_sketch_get_quantile_bigint(merged, shares).alias("cents"),
             F.lit(list(percentiles)).alias("percentile"),
         )
-        .select("transaction_type", "amount_count", F.inline(F.arrays_zip("percentile", "amount")))
+        .select("transaction_type", "amount_count", F.inline(F.arrays_zip("percentile", "cents")))
+        .withColumn("amount", F.expr("cents * 0.01").cast(MONEY))
         .select("transaction_type", "percentile", "amount_count", "amount")
     )

@@ -22,6 +22,8 @@ MIN_PEERS = 30
 
 # The distance from the median to the 90th percentile of a normal distribution, in deviations.
 _UPPER_DECILE = 1.2816
+# The learned percentiles are off by at most one rank in this many.
+_RANK_ACCURACY = 1000
 # Keeps a trait in which nearly all peers agree from making every difference look enormous.
 _MIN_SPREAD = 0.25
 # Added to amounts before they are compared, so that petty sums never make an extreme ratio.
@@ -55,7 +57,7 @@ def learn_norms(traits: DataFrame) -> DataFrame:
     """Give the ``median`` and ``spread`` of each trait per peer group; a null group is everyone."""
 
     def norm(trait: str) -> Column:
-        marks = F.percentile_approx(trait, [0.5, 0.9])
+        marks = F.percentile_approx(trait, [0.5, 0.9], _RANK_ACCURACY)
         spread = F.greatest((marks[1] - marks[0]) / _UPPER_DECILE, F.lit(_MIN_SPREAD))
         return F.struct(marks[0].alias("median"), spread.alias("spread")).alias(trait)
 

@@ -8,7 +8,7 @@ once from guessed opening balances. Such a trial also shows how far its opening
 changing any decision. Walking the trials in order then proves most guesses good enough and
 improves the others for another pass. The first unproven slice always gets its true opening, so the
 passes end, with exactly the serial result. An account that stays clear of zero needs one pass. One
-that keeps running dry needs about as many as it takes slices to forget its opening balance.
+that keeps running dry needs more: a wrong guess travels a slice per pass, until refusals erase it.
 """
 
 import sys

@@ -22,6 +22,7 @@ from tillbook.sources.workspace import new_folder, stage
 RESTORE_POINT = datetime(2025, 1, 16)
 
 _PROFILE = "backup_profile"
+_LATER_PROFILE = "profile_after_changes"
 _BOOKS = ("accounts", "bank_transactions")
 
 
@@ -64,13 +65,28 @@ def export_changes(
     release = Release(snapshot, out_dir)
     for name, rows in current.items():
         release.replace(f"{name}_changes", diff(snapshot[name], rows, key_of(name)))
+    release.replace(_LATER_PROFILE, profiles(current.items()))
     exported = {name: release.read_back(f"{name}_changes") for name in current}
     rebuilt = ((name, apply_diff(snapshot[name], exported[name], key_of(name))) for name in current)
-    require_same(profiles(current.items()), profiles(rebuilt), "the snapshot with the export")
+    require_same(release.read_back(_LATER_PROFILE), profiles(rebuilt), "the snapshot plus export")
     release.commit()
     return stack("table_name", ((name, _listing(changes)) for name, changes in exported.items()))
 
 
+def restore_changes(
+    spark: SparkSession, data_dir: Folders, backup_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Recover the four tables from a full backup and the input, an export of ``change_backup``."""
+    with open_release(spark, data_dir, out_dir) as (export, release):
+        backup = _open_backup(release, backup_dir, BANK_TABLES)
+        for name in BANK_TABLES:
+            release.replace(name, apply_diff(backup[name], export[f"{name}_changes"], key_of(name)))
+        restored = profiles((name, release.read_back(name)) for name in BANK_TABLES)
+        require_same(export[_LATER_PROFILE], restored, "the backup plus export")
+        release.commit()
+        return export[_LATER_PROFILE].drop("checksum")
+
+
 def restore_ledger(
     spark: SparkSession,
     data_dir: Folders,
@@ -78,20 +94,13 @@ def restore_ledger(
     point: datetime,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Recover the ledger as it stood at ``point`` from a full backup and the log in ``data_dir``.
-
-    Raises ``CopyMismatch`` if the backup was never completed or no longer holds what it did.
-    """
-    backup, log = Tables.open(spark, backup_dir), Tables.open(spark, data_dir)
-    if _PROFILE not in backup:
-        raise CopyMismatch(f"{backup_dir} holds no completed backup")
-    recorded = backup[_PROFILE].where(F.col("table_name").isin(*_BOOKS))
-    require_same(recorded, profiles((name, backup[name]) for name in _BOOKS), "the backup")
-    feeds = (log[feed] for feed in BANK_FEEDS)
-    restored = replay_log(backup["accounts"], backup["bank_transactions"], *feeds, before=point)
-    release = Release(backup, out_dir)
-    release.replace("bank_transactions", restored)
-    return release.commit()["bank_transactions"]
+    """Recover the ledger as it stood at ``point`` from a full backup and the input's two feeds."""
+    with open_release(spark, data_dir, out_dir) as (log, release):
+        backup = _open_backup(release, backup_dir, _BOOKS)
+        feeds = (log[feed] for feed in BANK_FEEDS)
+        restored = replay_log(backup["accounts"], backup["bank_transactions"], *feeds, before=point)
+        release.replace("bank_transactions", restored)
+        return release.commit()["bank_transactions"]
 
 
 def restore_to_point(
@@ -111,6 +120,18 @@ def restore_to_point(
     return restore_ledger(spark, log.folder, backup.folder, point, f"{root}/restored")
 
 
+def _open_backup(restore: Release, backup_dir: str, names: Sequence[str]) -> Tables:
+    """Open a backup to restore from, unless it was never completed or has changed since."""
+    backup = Tables.open(restore.spark, backup_dir)
+    if _PROFILE not in backup:
+        raise CopyMismatch(f"{backup_dir} holds no completed backup")
+    if backup.home_of(_PROFILE).folder == restore.folder:
+        raise ValueError("a restore must not be published over its own backup")
+    recorded = backup[_PROFILE].where(F.col("table_name").isin(*names))
+    require_same(recorded, profiles((name, backup[name]) for name in names), "the backup")
+    return backup
+
+
 def _listing(changes: DataFrame) -> DataFrame:
     if "amount" in changes.schema["new_row"].dataType.fieldNames():
         old, new = F.col("old_row.amount"), F.col("new_row.amount")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_number, month_of
 from tillbook.functions.money import line_value, or_zero
+from tillbook.functions.sketches import merge_group
 from tillbook.operators.joins import skew_join
 from tillbook.operators.ordered import rank_descending
 from tillbook.settings import shuffle_partitions
@@ -135,10 +136,18 @@ def frequent_products(items: DataFrame, share: float = FREQUENT_SHARE) -> DataFr
     candidates, counters = int(2 / share), int(16 / share)
     return (
         items.where(F.isnotnull("product_id"))
+        .groupBy(merge_group())
         .agg(
-            F.expr(f"approx_top_k(product_id, {candidates}, {counters})").alias("leaders"),
-            F.count("*").alias("total_lines"),
+            F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"),
+            F.count("*").alias("lines"),
         )
+        # Spark cannot combine zero sketches, which it would try in an empty ungrouped partition.
+        .groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+            F.sum("lines").alias("total_lines"),
+        )
+        .withColumn("leaders", F.expr(f"approx_top_k_estimate(sketch, {candidates})"))
         .select(F.inline("leaders").alias("product_id", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") > F.col("total_lines") * (0.75 * share))
     )
