@@ -1,4 +1,4 @@
-"""Judging the rows of a raw bank extract against its table's constraints."""
+"""Checking the rows of a raw bank extract against its table's constraints."""
 
 from collections.abc import Mapping
 
@@ -16,13 +16,13 @@ from tillbook.operators.constraints import (
 )
 
 
-def judge_rows(rows: DataFrame, rules: TableRules, loaded: Mapping[str, DataFrame]) -> DataFrame:
+def classify_rows(rows: DataFrame, rules: TableRules, loaded: Mapping[str, DataFrame]) -> DataFrame:
     """Add each row's ``outcome``: the first rule that it breaks, or 'loaded'.
 
     Parents are looked up among the ``loaded`` rows, so a rejection passes down to the children.
     """
-    judged = rows
-    # A column with a value list is judged by that list alone.
+    checked = rows
+    # A column with a value list is checked against that list alone.
     lengths = {name: limit for name, limit in rules.max_length.items() if name not in rules.allowed}
     outcome = (
         F.when(any_of(F.isnull(name) for name in rules.required), "missing_value")
@@ -30,8 +30,8 @@ def judge_rows(rows: DataFrame, rules: TableRules, loaded: Mapping[str, DataFram
         .when(any_of(not_listed(*rule) for rule in rules.allowed.items()), "bad_value")
     )
     for name in rules.unique:
-        judged = flag_later_holders(judged, rows.columns[0], name, f"_repeated_{name}")
+        checked = flag_later_holders(checked, rows.columns[0], name, f"_repeated_{name}")
         outcome = outcome.when(F.col(f"_repeated_{name}"), f"repeated_{name}")
-    judged = flag_missing_parents(judged, rules, loaded, "_orphan")
+    checked = flag_missing_parents(checked, rules, loaded, "_orphan")
     outcome = outcome.when(F.col("_orphan"), "no_parent").otherwise(LOADED)
-    return judged.select(*rows.columns, outcome.alias("outcome"))
+    return checked.select(*rows.columns, outcome.alias("outcome"))

@@ -6,6 +6,7 @@ Every job is a command, and its parameters are the command's options, so the two
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -103,6 +104,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run the job in a session of its own, or in the active one."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
     run(SparkSession.getActiveSession() or build_session(options.job.__name__), options)
 
 
@@ -113,11 +116,16 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             continue
         flag = _FLAGS.get(name, f"--{name.replace('_', '-')}")
         if parameter.default is parameter.empty:
-            presence = {"required": True}
+            usage = {"required": True}
+        elif parameter.default is None or parameter.default is False:
+            usage = {}
         else:
-            presence = {"default": parameter.default, "help": "default: %(default)s"}
-        command.add_argument(flag, dest=name, **presence | _OPTIONS[parameter.annotation])
+            usage = {"default": parameter.default, "help": "default: %(default)s"}
+        if name.endswith("_dir"):
+            usage["metavar"] = "FOLDER"
+        command.add_argument(flag, dest=name, **usage | _OPTIONS[parameter.annotation])
     if "out_dir" not in parameters:
-        command.add_argument("--output", dest="out_dir", help="publish the result here, unprinted")
+        purpose = "publish the result here instead of printing it"
+        command.add_argument("--output", dest="out_dir", metavar="FOLDER", help=purpose)
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     command.set_defaults(job=job)

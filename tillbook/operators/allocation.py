@@ -9,6 +9,7 @@ that takes the earliest open requests, one task's worth, in turn. That keeps the
 down on long chains in which each request hangs on the one before.
 """
 
+import logging
 import sys
 from collections import Counter
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ from tillbook.operators.ordered import running_sums
 from tillbook.settings import slice_rows
 from tillbook.sources.workspace import stage
 
+log = logging.getLogger(__name__)
+
 # Executors receive the task functions of this module whole and need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -52,6 +55,7 @@ def refused_requests(claims: DataFrame) -> DataFrame:
         refusals = refusals.unionByName(verdicts.where(_REFUSED))
         open_claims = stage(_open_claims(_unrefused(open_claims, verdicts), open_claims, remaining))
         before, remaining = remaining, open_claims.count()
+        log.info("%d of %d claims on scarce stock are still open", remaining, before)
         if not remaining:
             return refusals
         if remaining <= limit:
@@ -80,8 +84,8 @@ def _open_claims(claims: DataFrame, census: DataFrame, census_rows: int) -> Data
 
 def _unrefused(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Drop the claims of refused requests, and flag those of accepted ones."""
-    judged = skew_join(claims, verdicts.withColumn("decided", F.lit(True)), "seq", "left")
-    return judged.where(f"NOT {_REFUSED}").select(*_CLAIM, F.isnotnull("decided").alias("accepted"))
+    marked = skew_join(claims, verdicts.withColumn("decided", F.lit(True)), "seq", "left")
+    return marked.where(f"NOT {_REFUSED}").select(*_CLAIM, F.isnotnull("decided").alias("accepted"))
 
 
 def _decide_certain(claims: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ Brand and Todor, "In-database connected component analysis", ICDE 2020). Once th
 left fit in one slice, a single task finishes them.
 """
 
+import logging
 import sys
 from collections.abc import Iterator
 
@@ -19,6 +20,8 @@ from tillbook.operators.joins import skew_join
 from tillbook.settings import slice_rows
 from tillbook.sources.workspace import stage
 
+log = logging.getLogger(__name__)
+
 # Executors receive the task functions of this module whole and need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -34,7 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         renamings.append(stage(_choose_names(links, seed=len(renamings))))
         links = stage(_contract(links, renamings[-1]))
-        if (remaining := links.count()) <= limit:
+        remaining = links.count()
+        log.info("%d links are left after %d contractions", remaining, len(renamings))
+        if remaining <= limit:
             break
     if remaining:
         renamings.append(links.repartition(1).mapInArrow(_merge_links, "node long, name long"))

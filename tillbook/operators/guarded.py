@@ -11,6 +11,7 @@ passes end, with exactly the serial result. An account that stays clear of zero
 that keeps running dry needs more: a wrong guess travels a slice per pass, until refusals erase it.
 """
 
+import logging
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -26,6 +27,8 @@ from tillbook.operators.joins import has_id, skew_join
 from tillbook.operators.slicing import SLICE, split_hot_groups
 from tillbook.sources.workspace import stage
 
+log = logging.getLogger(__name__)
+
 # Executors receive the task functions of this module whole and need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -69,6 +72,7 @@ def _slice_openings(hot: DataFrame) -> DataFrame:
     steps = hot.select(*_RUN, "seq", "opening", "change", "guarded")
     guesses, proven = stage(steps.select(*_RUN, "opening").distinct()), None
     while pending := [number for (number,) in guesses.select(SLICE).distinct().collect()]:
+        log.info("trying opening balances for %d slices of hot accounts", len(pending))
         # Each slice is one staged file, so this filter lets the scan skip the proven ones.
         runs = _opening_at(steps.where(has_id(SLICE, pending)), guesses)
         tasks = min(max(pending) + 1, _TASKS_PER_SLICE * len(pending))

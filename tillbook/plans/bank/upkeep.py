@@ -24,7 +24,7 @@ def load_tables(
 ) -> DataFrame:
     """Load the four raw extracts, publishing the valid rows and quarantining the rest."""
     with open_release(spark, data_dir, out_dir) as (_, release):
-        return workflows.load_extracts(release, rules, loading.judge_rows)
+        return workflows.load_extracts(release, rules, loading.classify_rows)
 
 
 def fill_status(spark: SparkSession, data_dir: Folders) -> DataFrame:

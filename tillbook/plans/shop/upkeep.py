@@ -18,7 +18,7 @@ from tillbook.sources import Folders, open_release, read_tables
 def load_tables(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Load the five raw extracts, publishing the good rows and quarantining the rest."""
     with open_release(spark, data_dir, out_dir) as (_, release):
-        return workflows.load_extracts(release, SHOP_RULES, loading.judge_rows)
+        return workflows.load_extracts(release, SHOP_RULES, loading.classify_rows)
 
 
 def purge_orders(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:

@@ -10,14 +10,14 @@ from tillbook.operators.stacking import stack
 from tillbook.sources import Release
 from tillbook.sources.schemas import key_of
 
-Judge = Callable[[DataFrame, TableRules, Mapping[str, DataFrame]], DataFrame]
+Classifier = Callable[[DataFrame, TableRules, Mapping[str, DataFrame]], DataFrame]
 
 
 class RefusedCall(ValueError):
     """A strict job met a call that it had to refuse."""
 
 
-def load_extracts(release: Release, rules: Rules, judge: Judge) -> DataFrame:
+def load_extracts(release: Release, rules: Rules, classify: Classifier) -> DataFrame:
     """Publish each table's good rows, and its rejected rows as ``<table>_quarantine``.
 
     ``rules`` lists parents before their children. The result counts the written rows by table and
@@ -29,7 +29,7 @@ def load_extracts(release: Release, rules: Rules, judge: Judge) -> DataFrame:
         columns, quarantine = extracts[name].columns, f"{name}_quarantine"
         parents = {parent: release.read_back(parent) for parent in table_rules.parents.values()}
         release.route(
-            judge(extracts[name], table_rules, parents),
+            classify(extracts[name], table_rules, parents),
             F.when(F.col("outcome") == LOADED, name).otherwise(quarantine),
             {name: columns, quarantine: [*columns, "outcome"]},
         )
@@ -77,5 +77,8 @@ def publish_reports(
         for name, report in reports.items():
             release.replace(name, report)
         published = release.commit()
-    row_count = F.count("*").alias("row_count")
-    return stack("report", ((name, published[name].agg(row_count)) for name in reports))
+    rows = stack("report", ((name, published[name].selectExpr("1 AS row")) for name in reports))
+    # Each name comes once more without a row, so that an empty report is counted as 0.
+    names = release.spark.range(1).select(F.explode(F.lit(list(reports))).alias("report"))
+    counted = rows.unionByName(names, allowMissingColumns=True).groupBy("report")
+    return counted.agg(F.count("row").alias("row_count"))

@@ -1,4 +1,4 @@
-"""Judging the rows of a raw shop extract by their keys, and removing cancelled orders."""
+"""Checking the keys of a raw shop extract, and removing cancelled orders."""
 
 from collections.abc import Mapping
 
@@ -10,7 +10,7 @@ from tillbook.operators.joins import skew_join
 from tillbook.sources.workspace import stage
 
 
-def judge_rows(rows: DataFrame, rules: TableRules, loaded: Mapping[str, DataFrame]) -> DataFrame:
+def classify_rows(rows: DataFrame, rules: TableRules, loaded: Mapping[str, DataFrame]) -> DataFrame:
     """Add each row's ``outcome``: the first rule that it breaks, or 'loaded'.
 
     Parents are looked up among the ``loaded`` rows, so a rejection passes down to the children.
@@ -19,17 +19,17 @@ def judge_rows(rows: DataFrame, rules: TableRules, loaded: Mapping[str, DataFram
     key = rows.columns[0]
     counts = rows.where(F.isnotnull(key)).groupBy(key).count()
     repeated_keys = stage(counts.where("count > 1").select(key))
-    judged = rows.withColumn("outcome", F.when(F.isnull(key), "null_key"))
-    extras = judged.limit(0)
+    checked = rows.withColumn("outcome", F.when(F.isnull(key), "null_key"))
+    extras = checked.limit(0)
     if not repeated_keys.isEmpty():
         sharing = skew_join(rows, repeated_keys, key, "left_semi")
         variants = stage(sharing.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_extra")))
         extras = repeat_rows(variants, "_extra").withColumn("outcome", F.lit("repeat"))
-        alone = skew_join(judged, repeated_keys, key, "left_anti")
-        judged = alone.unionByName(_flag_conflicts(variants.drop("_extra"), key))
+        alone = skew_join(checked, repeated_keys, key, "left_anti")
+        checked = alone.unionByName(_flag_conflicts(variants.drop("_extra"), key))
     passed = F.when(F.col("_orphan"), "no_parent").otherwise(LOADED)
     return (
-        flag_missing_parents(judged, rules, loaded, "_orphan")
+        flag_missing_parents(checked, rules, loaded, "_orphan")
         .select(*rows.columns, F.coalesce("outcome", passed).alias("outcome"))
         .unionByName(extras)
     )

@@ -7,6 +7,7 @@ The model is a table with one row per segment: its ``centre`` and the scaling th
 from collections.abc import Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -55,8 +56,11 @@ def fit_segments(habits: DataFrame, segments: int = SEGMENTS, seed: int = 0) ->
         # The customers crowd into a few cells, so only exact positions can tell them apart.
         centres = _learn_centres(habits.groupBy(F.array(*position)), position, segments, seed)
     by_spend = sorted(centres, key=lambda centre: centre[::-1], reverse=True)
-    rows = [(number, centre, means, deviations) for number, centre in enumerate(by_spend, start=1)]
-    return habits.sparkSession.createDataFrame(rows, _MODEL_SCHEMA)
+    rows = [
+        {"segment": number, "centre": centre, "means": means, "deviations": deviations}
+        for number, centre in enumerate(by_spend, start=1)
+    ]
+    return habits.sparkSession.createDataFrame(pa.Table.from_pylist(rows), _MODEL_SCHEMA)
 
 
 def assign_segments(habits: DataFrame, model: DataFrame) -> DataFrame:

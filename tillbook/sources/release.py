@@ -1,5 +1,6 @@
 """Writing the next version of an output folder."""
 
+import logging
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -18,6 +19,8 @@ from tillbook.sources.tables import Folders, Tables, digest
 from tillbook.sources.versions import StoredTable, Version, read_version, write_version
 from tillbook.sources.workspace import new_folder, scratch_space
 
+log = logging.getLogger(__name__)
+
 CONCURRENT_WRITES = 6
 MAX_PARTS = 16
 
@@ -143,6 +146,7 @@ class Release:
             notes["run"] = self._run
         version = Version(self.folder, self.previous.number + 1, dict(self._tables), notes)
         write_version(self.spark, version)
+        log.info("published %s as version %d of %s", [*self._writes], version.number, self.folder)
         return Tables(self.spark, [version])
 
     def _continues(self, name: str) -> bool:
