@@ -66,6 +66,12 @@ class TestOrderedScans:
         assert slices == sorted(slices)
         assert max(slices.count(number) for number in slices) <= 60
 
+    def test_more_hot_groups_than_slices_lose_no_rows(self, skewed, monkeypatch):
+        monkeypatch.setattr("tillbook.operators.slicing.MAX_SLICES", 1)
+        ordinary, hot = split_hot_groups(skewed, ["key"], ["seq"])
+        assert rows_of(ordinary.unionByName(hot.drop(SLICE))) == rows_of(skewed)
+        assert max(size for _, size in listed(ordinary.groupBy("key").count())) <= hot.count()
+
     @pytest.mark.parametrize("keys", [["key"], []])
     def test_running_sums_equal_one_window(self, skewed, keys):
         expected = skewed.withColumn(

@@ -40,13 +40,16 @@ def split_hot_groups(
     Groups are sized by counting ``rows``. Where those are costly to compute, pass a cheaper
     ``census`` in which every group is at least as large, such as the unfiltered input.
     """
-    limit = slice_rows(rows.sparkSession)
+    spark = rows.sparkSession
+    limit = slice_rows(spark)
     sizes = (rows if census is None else census).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    oversized = sizes.where(F.col("_rows") > limit)
-    if oversized.isEmpty():
+    # A group that is not among the MAX_SLICES largest is no larger than a slice will then be.
+    largest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(MAX_SLICES)
+    oversized = largest.toArrow()
+    if not oversized.num_rows:
         return rows, None
-    hot_keys = stage(oversized)
-    hot_rows = hot_keys.agg(F.sum("_rows")).first()[0]
+    hot_keys = spark.createDataFrame(oversized, sizes.schema)
+    hot_rows = sum(oversized["_rows"].to_pylist())
     ordinary = skew_join(rows, hot_keys, keys, "left_anti", match_nulls=True)
     hot = skew_join(rows, hot_keys, keys, "left_semi", match_nulls=True)
     slices = min(math.ceil(hot_rows / limit), MAX_SLICES)
