@@ -155,18 +155,15 @@ class TestGuardedBalances:
         ids=["clear of zero", "clear after a refusal", "running dry over 60 slices"],
     )
     def test_a_hot_account_is_not_folded_slice_after_slice(
-        self, spark, monkeypatch, opening, changes, most_passes
+        self, spark, caplog, opening, changes, most_passes
     ):
-        passes, try_openings = [], guarded._try_openings
-        monkeypatch.setattr(
-            guarded, "_try_openings", lambda runs: passes.append(1) or try_openings(runs)
-        )
-        self.check(spark, self.steps(1, opening, changes))
-        assert 1 <= len(passes) <= most_passes
+        with caplog.at_level("INFO", guarded.log.name):
+            self.check(spark, self.steps(1, opening, changes))
+        assert 1 <= caplog.text.count("trying opening balances") <= most_passes
 
     def test_balances_beyond_64_bit_cents_stay_exact(self, spark):
         self.check(spark, self.steps(1, 2**63 // 100, [LARGEST_AMOUNT, -1, LARGEST_AMOUNT]))
-        self.check(spark, self.steps(1, 10**20, [LARGEST_AMOUNT, -1]))
+        self.check(spark, self.steps(1, 10**20, [LARGEST_AMOUNT, -1] * 30))
 
     @few_examples
     @given(st.lists(st.tuples(st.integers(-5, 5), st.booleans()), min_size=45, max_size=100))

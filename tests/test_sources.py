@@ -52,6 +52,13 @@ def test_an_extract_with_other_columns_or_types_is_refused(spark, tmp_path, colu
         Tables.open(spark, tmp_path).verify_schemas(["suppliers"])
 
 
+def test_a_reader_gets_the_declared_columns_of_a_wider_extract(spark, tmp_path):
+    columns = {"name": ["a"], "extra": [0], "supplier_id": [1]}
+    pq.write_table(pa.table(columns), tmp_path / "suppliers.parquet")
+    Tables.open(spark, tmp_path).verify_schemas(["suppliers"], allow_more=True)
+    assert published(spark, tmp_path, "suppliers") == [(1, "a")]
+
+
 def test_a_reader_keeps_its_version_and_earlier_versions_stay_readable(spark, out_dir):
     change(spark, [out_dir], "replace", [(1, "first")])
     reader = Tables.open(spark, out_dir)

@@ -13,14 +13,15 @@ that keeps running dry needs more: a wrong guess travels a slice per pass, until
 
 import logging
 import sys
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BooleanType, DecimalType
 
 from tillbook.functions.money import TOTAL
 from tillbook.operators.joins import has_id, skew_join
@@ -34,9 +35,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CENTS = DecimalType(36, 0)
 _RUN = ["account_id", SLICE]
+_CONSUMED = ["opening", "change", "guarded", SLICE]
 
-# Scattered slices get this many partitions each, so that two rarely land in the same task.
-_TASKS_PER_SLICE = 4
+_PACKED = f"account_id long, {SLICE} int, opening decimal(36), changes binary, guards binary"
+
+# The same steps would be refused from any opening that is at most ``slack`` lower, or less than
+# ``shortfall`` higher, than the one ``tried``. Null means that there is no such limit.
+_TRIAL = pa.schema(
+    [("account_id", pa.int64()), (SLICE, pa.int32()), ("proven", pa.bool_())]
+    + [
+        (amount, pa.decimal128(_CENTS.precision))
+        for amount in ("opening", "tried", "closing", "net_change", "slack", "shortfall")
+    ]
+)
 
 
 def guarded_balances(steps: DataFrame, census: DataFrame | None = None) -> DataFrame:
@@ -58,51 +69,78 @@ def guarded_balances(steps: DataFrame, census: DataFrame | None = None) -> DataF
     runs = ordinary.withColumn(SLICE, F.lit(0))
     if hot is not None:
         runs = runs.unionByName(_opening_at(hot, _slice_openings(hot)))
-    folded = _fold_runs(runs.repartition(*_RUN), drop=["opening", "change", "guarded", SLICE])
-    return folded.withColumn("balance_after", F.expr("balance_after * 0.01").cast(TOTAL))
+    schema = runs.drop(*_CONSUMED).schema.add("refused", BooleanType()).add("balance_after", _CENTS)
+    return (
+        runs.repartition(*_RUN)
+        .sortWithinPartitions(*_RUN, "seq")
+        .mapInArrow(_fold_steps, schema)
+        .withColumn("balance_after", F.expr("balance_after * 0.01").cast(TOTAL))
+    )
 
 
-def _opening_at(hot: DataFrame, openings: DataFrame) -> DataFrame:
+def _opening_at(slices: DataFrame, openings: DataFrame) -> DataFrame:
     """Keep the slices that ``openings`` names, each with the opening balance given there."""
-    return skew_join(hot.drop("opening"), openings.select(*_RUN, "opening"), _RUN, match_nulls=True)
+    named = openings.select(*_RUN, "opening")
+    return skew_join(slices.drop("opening"), named, _RUN, match_nulls=True)
 
 
 def _slice_openings(hot: DataFrame) -> DataFrame:
-    """Find the true opening balance of every slice of the hot accounts."""
-    steps = hot.select(*_RUN, "seq", "opening", "change", "guarded")
-    guesses, proven = stage(steps.select(*_RUN, "opening").distinct()), None
+    """Find the true opening balance of every slice of the hot accounts.
+
+    Each slice is sorted and packed into one row first, so that a pass shuffles no steps.
+    """
+    tasks = (hot.agg(F.max(SLICE)).first()[0] or 0) + 1
+    steps = hot.select("account_id", "seq", *_CONSUMED).repartition(tasks, *_RUN)
+    packed = stage(steps.groupBy(*_RUN).applyInArrow(_pack_slice, _PACKED))
+    guesses, proven = packed, None
     while pending := [number for (number,) in guesses.select(SLICE).distinct().collect()]:
-        log.info("trying opening balances for %d slices of hot accounts", len(pending))
-        # Each slice is one staged file, so this filter lets the scan skip the proven ones.
-        runs = _opening_at(steps.where(has_id(SLICE, pending)), guesses)
-        tasks = min(max(pending) + 1, _TASKS_PER_SLICE * len(pending))
-        trials = _try_openings(runs.repartitionById(tasks, SLICE))
+        untried = _opening_at(packed.where(has_id(SLICE, pending)), guesses)
+        trials = untried.mapInArrow(_try_slices, from_arrow_schema(_TRIAL))
         if proven is not None:
             trials = trials.unionByName(proven)
+        log.info("trying opening balances for %d slices of hot accounts", len(pending))
         walked = stage(trials.groupBy("account_id").applyInArrow(_walk_trials, trials.schema))
         guesses, proven = walked.where("NOT proven"), walked.where("proven")
     return guesses if proven is None else proven
 
 
-def _try_openings(runs: DataFrame) -> DataFrame:
-    """Fold slices and sum each up in one row.
+def _pack_slice(steps: pa.Table) -> pa.Table:
+    """Pack a slice's steps in order. With a null change it closes at null, and needs no steps."""
+    ordered = steps.sort_by("seq")
+    packed = ordered.select([*_RUN, "opening"]).slice(0, 1)
+    for column, name in (("change", "changes"), ("guarded", "guards")):
+        values = None if ordered["change"].null_count else ordered[column].to_numpy().tobytes()
+        packed = packed.append_column(name, pa.array([values], pa.binary()))
+    return packed
 
-    The same steps would be refused from any opening that is at most ``slack`` lower, or less than
-    ``shortfall`` higher, than the one ``tried``. Null means that there is no such limit.
-    """
-    return (
-        _fold_runs(runs)
-        .groupBy(*_RUN)
-        .agg(
-            F.min("opening").alias("opening"),
-            F.min("opening").alias("tried"),
-            F.max_by("balance_after", "seq").alias("closing"),
-            F.sum(F.col("change").cast(_CENTS)).cast(_CENTS).alias("net_change"),
-            F.expr("min(balance_after) FILTER (WHERE guarded AND NOT refused)").alias("slack"),
-            F.expr("min(-balance_after - change) FILTER (WHERE refused)").alias("shortfall"),
-            F.lit(False).alias("proven"),
-        )
-    )
+
+def _try_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([row | _trial(row) for row in batch.to_pylist()], _TRIAL)
+
+
+def _trial(packed: dict) -> dict:
+    """Fold one packed slice from its guessed opening."""
+    if packed["opening"] is None or packed["changes"] is None:
+        return {"tried": packed["opening"]}
+    changes = np.frombuffer(packed["changes"], np.int64).tolist()
+    balance, slack, shortfall = int(packed["opening"]), None, None
+    for change, guarded in zip(changes, packed["guards"]):
+        after = balance + change
+        if guarded and after < 0:
+            if shortfall is None or -after < shortfall:
+                shortfall = -after
+            continue
+        if guarded and (slack is None or after < slack):
+            slack = after
+        balance = after
+    return {
+        "tried": packed["opening"],
+        "closing": balance,
+        "net_change": sum(changes),
+        "slack": slack,
+        "shortfall": shortfall,
+    }
 
 
 def _walk_trials(table: pa.Table) -> pa.Table:
@@ -124,21 +162,11 @@ def _walk_trials(table: pa.Table) -> pa.Table:
         trial["proven"] = False
         run_dry = closing - slack if shortfall is None else closing
         balance = max(run_dry, balance + trial["net_change"])
-    return pa.Table.from_pylist(trials, table.schema)
-
+    return pa.Table.from_pylist(trials, _TRIAL)
 
-def _fold_runs(runs: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
-    """Fold runs of steps, each of which lies within one partition."""
-    kept = [field for field in runs.schema if field.name not in drop]
-    schema = StructType(kept).add("refused", BooleanType()).add("balance_after", _CENTS)
-    fold = partial(_fold_batches, drop=drop)
-    return runs.sortWithinPartitions(*_RUN, "seq").mapInArrow(fold, schema)
 
-
-def _fold_batches(
-    batches: Iterator[pa.RecordBatch], drop: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Fold sorted steps, holding nothing but the current balance between batches."""
+def _fold_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold sorted runs of steps, holding nothing but the current balance between batches."""
     current_run = balance = None
     for batch in batches:
         runs = zip(*(_integers(batch[column]) for column in _RUN))
@@ -156,8 +184,11 @@ def _fold_batches(
                 balance += change
             refusals.append(refused)
             balances.append(balance)
-        batch = batch.drop_columns(drop).append_column("refused", pa.array(refusals, pa.bool_()))
-        yield batch.append_column("balance_after", _cents_array(balances))
+        yield (
+            batch.drop_columns(_CONSUMED)
+            .append_column("refused", pa.array(refusals, pa.bool_()))
+            .append_column("balance_after", _cents_array(balances))
+        )
 
 
 def _integers(column: pa.Array) -> list[int | None]:

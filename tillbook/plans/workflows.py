@@ -70,7 +70,7 @@ def publish_reports(
 
     A restart with the same inputs and parameters writes only the reports that are still missing.
     """
-    release.source.verify_schemas(inputs)
+    release.source.verify_schemas(inputs, allow_more=True)
     reports = build(*(release.source[name] for name in inputs), **parameters)
     published = release.resume(inputs, sorted(reports), sorted(parameters.items()))
     if published is None:

@@ -124,8 +124,7 @@ class Release:
         table = self._tables[name]
         added = [column for column in columns if column.name not in table.schema.fieldNames()]
         schema = StructType([*table.schema, *added])
-        stored = StructType([schema[column.name] for column in columns])
-        require_columns(name, stored, StructType(list(columns)))
+        require_columns(name, schema, StructType(list(columns)), allow_more=True)
         self._tables[name] = StoredTable(schema, table.parts, table.key)
 
     def read_back(self, name: str) -> DataFrame:

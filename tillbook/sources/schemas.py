@@ -140,10 +140,10 @@ def key_of(table: str) -> str:
     return columns_of(table)[0]
 
 
-def require_columns(table: str, found: StructType, declared: StructType) -> None:
-    """Raise unless both schemas have the same columns with the same types, in any order."""
+def require_columns(table: str, found: StructType, declared: StructType, allow_more: bool) -> None:
+    """Raise unless all declared columns are found with their types, in any order."""
     have, want = ({field.simpleString() for field in schema} for schema in (found, declared))
-    if have != want:
+    if want - have or (have - want and not allow_more):
         raise SchemaMismatch(
             f"{table}: missing {sorted(want - have)}, unexpected {sorted(have - want)}"
         )

@@ -55,13 +55,17 @@ class Tables:
                 return version
         return None
 
-    def verify_schemas(self, names: Iterable[str]) -> None:
-        """Raise ``SchemaMismatch`` if the files of a raw extract differ from its declaration."""
+    def verify_schemas(self, names: Iterable[str], allow_more: bool = False) -> None:
+        """Raise ``SchemaMismatch`` if the files of a raw extract differ from its declaration.
+
+        Undeclared columns are a mismatch too, because a job that copies the table would lose them.
+        A job that only reads it can ``allow_more``.
+        """
         for name in names:
             home, table = self._find(name)
             if name not in home.tables:
                 found = self.spark.read.parquet(f"{home.folder}/{table.parts[0]}", mergeSchema=True)
-                require_columns(name, found.schema, table.schema)
+                require_columns(name, found.schema, table.schema, allow_more)
 
     def fingerprint(self, *names: str) -> str:
         """Identify the state of tables by the paths, sizes and change times of their folders."""
