@@ -13,7 +13,7 @@ from tillbook.functions.dates import month_of
 from tillbook.functions.money import TOTAL, total
 from tillbook.operators.changes import latest_by
 from tillbook.operators.feeds import each_once
-from tillbook.operators.joins import skew_join
+from tillbook.operators.joins import rows_named_in, skew_join
 from tillbook.operators.ordered import highest_id
 from tillbook.sources import Folders, Release, Tables, read_tables
 from tillbook.sources.workspace import stage
@@ -31,7 +31,7 @@ def start_posting(
     """
 
     def flag_late(state: Tables, batch: DataFrame) -> DataFrame:
-        reached = state["balances"].select("account_id", "last_seq")
+        (reached,) = rows_named_in(batch, "account_id", state["balances"].drop("balance"))
         late = (F.col("seq") < F.col("last_seq")).eqNullSafe(True)
         compared = skew_join(batch, reached, "account_id", "left")
         return compared.withColumn("late", late).drop("last_seq")
@@ -41,11 +41,11 @@ def start_posting(
         opening = accounts.select(
             "account_id", F.col("balance").cast(TOTAL), F.lit(None).cast("long").alias("last_seq")
         )
-        current = current_rows(opening, release.source.get("balances"), batch, "account_id")
+        current = stage(current_rows(opening, release.source.get("balances"), batch, "account_id"))
         calls = each_once(batch)
         decided = stage(posting.decide_guarded(calls, current, posting.DEBIT_GUARD, census=batch))
         closing = posting.closing_balances(decided).withColumnRenamed("seq", "last_seq")
-        known = closing.join(accounts.select("account_id"), "account_id")
+        known = closing.join(current, "account_id", "left_semi")
         outcomes = decided.select("seq", "account_id", "status", "balance_after")
         accepted = decided.where(posting.is_booked()).select(batch.columns)
         release.upsert("balances", known, ["account_id"], initial=opening)

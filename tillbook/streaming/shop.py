@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import line_value, or_zero
-from tillbook.operators.changes import update_matched
 from tillbook.operators.joins import rows_named_in, skew_join
 from tillbook.shop import inventory, registration
 from tillbook.sources import Folders, Release, Tables, read_tables
 from tillbook.sources.workspace import stage
-from tillbook.streaming.batches import publish_batches, publish_decisions
+from tillbook.streaming.batches import current_rows, publish_batches, publish_decisions
 from tillbook.streaming.inbox import REPLAY_BATCHES, read_inbox, read_requests, replay
 
 
@@ -26,15 +25,15 @@ def start_stock_levels(
 
     def deduct(release: Release, batch: DataFrame) -> None:
         products, items = read_tables(spark, data_dir, "products", "order_items")
-        levels = opening = products.select(
+        opening = products.select(
             "product_id",
             F.col("stock_quantity").alias("opening_stock"),
             "stock_quantity",
             F.lit(0).cast("long").alias("accepted_requests"),
         )
-        if "stock_levels" in release.source:
-            levels = update_matched(opening, release.source["stock_levels"], "product_id")
-        (lines,) = rows_named_in(batch, "order_id", items)
+        lines = stage(*rows_named_in(batch, "order_id", items))
+        reached = release.source.get("stock_levels")
+        levels = stage(current_rows(opening, reached, lines, "product_id"))
         decided = inventory.decide_deductions(inventory.deduction_calls(batch), levels, lines)
         changed = levels.join(decided.taken, "product_id").select(
             "product_id",
