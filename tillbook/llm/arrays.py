@@ -92,6 +92,11 @@ def join_runs(values: pa.Array, bounds: np.ndarray, separator: str = "") -> pa.A
     return pc.binary_join(as_lists(values, bounds), pa.scalar(separator, values.type))
 
 
+def bytes_of(values: pa.Array) -> np.ndarray:
+    """Return the bytes of strings or binary values, laid end to end."""
+    return np.frombuffer(join_runs(values, [0, len(values)])[0].as_buffer(), np.uint8)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the words between ASCII white space, and the bounds of each text's words."""
     parts, bounds = flatten(pc.ascii_split_whitespace(texts.cast(pa.string())))

@@ -46,18 +46,24 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def with_findings(
-    docs: DataFrame, content: Column, findings: DataFrame, result: Callable[[Column], Column]
+    docs: DataFrame,
+    content: Column,
+    findings: DataFrame,
+    apply: Callable[[DataFrame, Column], DataFrame],
 ) -> DataFrame:
-    """Add the fields that ``result`` makes of each document's row in ``findings``, or of null.
+    """Let ``apply`` rework the documents, given each one's row of ``findings`` as a struct, or null.
 
     ``findings`` has at most one row for each ``doc_id`` and ``content``, a hash that tells apart
-    the documents that share an id.
+    the documents that share an id. It is taken before the join, so a text that is not wanted
+    afterwards is not shuffled.
     """
-    name = spare_name(docs)
+    own = spare_name(docs)
+    hashed = docs.withColumn(own, content)
+    name = spare_name(hashed)
     found = F.col(name)
-    same = F.col("doc_id").eqNullSafe(found["doc_id"]) & (content == found["content"])
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same, "left")
-    return with_fields(joined, result(found)).drop(name)
+    same = F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.col(own) == found["content"])
+    joined = hashed.join(findings.select(F.struct("*").alias(name)), same, "left")
+    return apply(joined, found).drop(own, name)
 
 
 def without_lines(lines: Column, spans: Column) -> Column:

@@ -13,6 +13,7 @@ from tillbook.llm.frames import (
     let,
     text_lines,
     whole_text,
+    with_fields,
     with_findings,
     without_lines,
 )
@@ -38,7 +39,9 @@ def remove_repeated_windows(docs: DataFrame, window: int = 3) -> DataFrame:
     if window < 1:
         raise ValueError(f"a window needs at least one line, got {window}")
     content = F.xxhash64(whole_text())
-    windows = stage(docs.select("doc_id", content.alias("content"), F.inline(_windows(window))))
+    # Hashed in a step of its own, since beside the generator it would be done for every window.
+    named = docs.select("doc_id", content.alias("content"), "text")
+    windows = stage(named.select("doc_id", "content", F.inline(_windows(window))))
     place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "content", "first")
     repeated = (
         windows.groupBy(*_WINDOW)
@@ -51,7 +54,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 3) -> DataFrame:
         .groupBy("doc_id", "content")
         .agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
     )
-    return with_findings(docs, content, covered, lambda found: _cut(found["spans"]))
+    return with_findings(docs, content, covered, _cut)
 
 
 def _windows(size: int) -> Column:
@@ -76,7 +79,9 @@ def _windows(size: int) -> Column:
     return let(F.filter(lines, lambda entry: entry["line"] != ""), all_windows)
 
 
-def _cut(spans: Column) -> Column:
+def _cut(docs: DataFrame, found: Column) -> DataFrame:
+    spans = found["spans"]
+
     def result(text: Column, removed: Column, emptied: Column) -> Column:
         return F.struct(
             text.alias("text"),
@@ -92,4 +97,5 @@ def _cut(spans: Column) -> Column:
         text_lines(),
         lambda lines: let(without_lines(lines, spans), lambda kept: shortened(lines, kept)),
     )
-    return F.when(spans.isNull(), result(F.col("text"), F.lit(0), F.lit(False))).otherwise(changed)
+    unchanged = result(F.col("text"), F.lit(0), F.lit(False))
+    return with_fields(docs, F.when(spans.isNull(), unchanged).otherwise(changed))

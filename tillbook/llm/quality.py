@@ -90,14 +90,12 @@ def remove_frequent_lines(
     All counts are partial aggregates of hashes, so a host or a line may hold any share of the rows.
     """
     content = F.xxhash64(host, whole_text())
-    split = docs.select(
-        "doc_id",
-        content.alias("content"),
-        F.col(host).alias("host"),
-        F.posexplode(text_lines()).alias("number", "line"),
-    )
+    about = {"content": content, "host": F.col(host), "size": F.length("text").cast("long")}
     lines = stage(
-        split.withColumns({"hash": _line_hash(F.col("line")), "chars": F.length("line")}).drop("line")
+        docs.select("doc_id", "text", *(value.alias(name) for name, value in about.items()))
+        .select("doc_id", *about, F.posexplode(text_lines()).alias("number", "line"))
+        .withColumns({"hash": _line_hash(F.col("line")), "chars": F.length("line")})
+        .drop("line")
     )
 
     def documents_per(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -110,24 +108,26 @@ def remove_frequent_lines(
     limit = F.least(F.col("host_size") * rules.line_share, F.lit(rules.line_ceiling))
     frequent = skew_join(common, host_sizes, "host", match_nulls=True).where(F.col("holders") > limit)
     span = F.struct(F.col("number").alias("first"), F.col("number").alias("last"), "chars")
+    lost = F.aggregate("spans", F.lit(0).cast("long"), lambda total, line: total + line["chars"])
     removals = (
         skew_join(lines, frequent, ["host", "hash"], "left_semi", match_nulls=True)
-        .groupBy("doc_id", "content")
+        .groupBy("doc_id", "content", "size")
         .agg(F.sort_array(F.collect_set(span)).alias("spans"))
+        .withColumn("depleted", 100 * lost > rules.max_loss_percent * F.col("size"))
+    )
+    return with_findings(docs, content, removals, _cut)
+
+
+def _cut(docs: DataFrame, found: Column) -> DataFrame:
+    spans = found["spans"]
+    kept = F.array_join(let(text_lines(), lambda lines: without_lines(lines, spans)), "\n")
+    return docs.withColumns(
+        {
+            "text": F.when(spans.isNull(), F.col("text")).otherwise(kept),
+            "n_lines_removed": F.zeroifnull(F.array_size(spans)).cast("long"),
+            "depleted": found["depleted"].eqNullSafe(True),
+        }
     )
-
-    def cut(found: Column) -> Column:
-        spans = found["spans"]
-        kept = F.array_join(let(text_lines(), lambda every: without_lines(every, spans)), "\n")
-        lost = F.aggregate(spans, F.lit(0).cast("long"), lambda total, line: total + line["chars"])
-        depleted = 100 * lost > rules.max_loss_percent * F.length("text").cast("long")
-        return F.struct(
-            F.when(spans.isNull(), F.col("text")).otherwise(kept).alias("text"),
-            F.coalesce(F.array_size(spans), F.lit(0)).cast("long").alias("n_lines_removed"),
-            depleted.eqNullSafe(True).alias("depleted"),
-        )
-
-    return with_findings(docs, content, removals, cut)
 
 
 def _line_hash(line: Column) -> Column:

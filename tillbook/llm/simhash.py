@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
@@ -75,17 +75,14 @@ def drop_near_duplicates(
     firsts = _with_least(prints, "identity", radius).where("identity = least")
     survivors = stage(firsts.groupBy("identity.doc_id", "identity.content").count())
 
-    times = spare_name(docs)
-    found = with_findings(
-        docs.withColumn(times, F.lit(0)),
-        content,
-        survivors,
-        lambda survivor: F.struct(survivor["count"].alias(times)),
-    )
-    kept = found.where(F.col(times) == 1)
-    if not survivors.where("count > 1").isEmpty():
-        kept = kept.union(found.where(F.col(times) > 1).dropDuplicates(["doc_id", "text"]))
-    return kept.drop(times)
+    def keep_one_row_each(rows: DataFrame, survivor: Column) -> DataFrame:
+        alone, repeated = rows.where(survivor["count"] == 1), rows.where(survivor["count"] > 1)
+        if survivors.where("count > 1").isEmpty():
+            return alone
+        name = spare_name(rows)
+        return alone.union(repeated.withColumn(name, survivor).dropDuplicates([name]).drop(name))
+
+    return with_findings(docs, content, survivors, keep_one_row_each)
 
 
 def link_fingerprints(
