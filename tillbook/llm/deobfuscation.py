@@ -3,7 +3,7 @@
 The writer meant some letters and typed others: look-alike digits and marks (``h3ll0``), separators
 between letters (``h e l l o``, ``h.e.l.l.o``) or repeats (``heeelllo``). Each typed character
 therefore offers a few readings at a cost, which makes a lattice. Viterbi search finds the path
-that is cheapest under those costs plus a character 4-gram model of the whole corpus.
+that is cheapest under those costs plus a character 6-gram model of the whole corpus.
 
 The model starts afresh in every word, so a task decodes each distinct word only once, and it
 advances the lattices of many words together.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
 from tillbook.llm.frames import whole_text, with_fields
+from tillbook.sources.workspace import stage
 
 # The letters that a digit or mark may stand for, the likeliest first.
 LOOK_ALIKES = {
@@ -42,7 +43,9 @@ SECTION_LENGTH = 256
 
 # The model's symbols: a word boundary, a to z, any digit, and four classes of other letters.
 _BOUNDARY, _DIGIT, _OTHER_LETTER, _SYMBOLS = 0, 27, 28, 32
-_ORDER = 4
+_ORDER, _SHORT_ORDER = 6, 4
+# The 4-gram chances weigh as much as this many sightings of a longer context.
+_SHORT_WEIGHT = 5
 _STATES = _SYMBOLS ** (_ORDER - 1)
 # The arcs of a typed character: as it is, as one of two look-alikes, or dropped.
 _KEEP, _DROP = 0, 3
@@ -54,9 +57,24 @@ _PLAIN_MARKS = "".join(mark for mark in string.punctuation if mark not in LOOK_A
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """The cost, in nats, of each symbol after each three symbols of the same word."""
+    """The chance of a symbol after the five before it in its word.
 
-    costs: np.ndarray
+    A gram is a number in base 32. The frequent 6-grams and their contexts are listed in ascending
+    order with their counts, and are blended with a full table of smoothed 4-gram chances.
+    """
+
+    short_chances: np.ndarray
+    grams: np.ndarray
+    gram_counts: np.ndarray
+    contexts: np.ndarray
+    context_counts: np.ndarray
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """Return the cost, in nats, of each gram's last symbol. Boundaries in a row count as one."""
+        seen = _look_up(self.grams, self.gram_counts, grams)
+        tries = _look_up(self.contexts, self.context_counts, grams // _SYMBOLS)
+        expected = _SHORT_WEIGHT * self.short_chances[grams % len(self.short_chances)]
+        return np.log((tries + _SHORT_WEIGHT) / (seen + expected)) * (grams != _BOUNDARY)
 
     def restorer(self) -> arrays.ArrayFunction:
         """Make one task's function from texts to their restored forms."""
@@ -76,32 +94,26 @@ class CharacterModel:
             typed = _SPAN_END.join([*spans[part].to_numpy(zero_copy_only=False), ""])
             typed = re.sub(f"(.{{{SECTION_LENGTH}}})", rf"\1{_SECTION_END}", typed)
             readings, costs, ends = build_lattice(_code_points(typed))
-            arcs = cheapest_path(_per_character(readings, _symbol), costs, ends, self.costs)
+            arcs = cheapest_path(_per_character(readings, _symbol), costs, ends, self)
             meant = readings[np.arange(len(arcs)), arcs][arcs != _DROP]
             text = meant.astype("<u4").tobytes().decode("utf-32-le").replace(_SECTION_END, "")
             decoded += re.sub("  +", " ", text).split(_SPAN_END)[:-1]
         return pc.ascii_trim_whitespace(pa.array(decoded, pa.string()))
 
 
-def fit_character_model(docs: DataFrame) -> CharacterModel:
-    """Count the 4-grams of every text, and smooth them by Witten-Bell interpolation.
+def fit_character_model(docs: DataFrame, max_grams: int = 1_000_000) -> CharacterModel:
+    """Count the character grams of every text, and keep the ``max_grams`` most frequent 6-grams.
 
-    Each task sends one count for each gram that it met, and there are at most 32 ** 4 grams.
-    Without any text, all symbols are equally likely.
+    The others still count towards the 4-grams, of which there are at most 32 ** 4. Without any
+    text, all symbols are equally likely.
     """
-    partial = docs.select(whole_text()).mapInArrow(_count_grams, "gram long, n long")
-    totals = partial.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(_SYMBOLS**_ORDER)
-    counts[totals["gram"].to_numpy()] = totals["n"].to_numpy()
-    chances = np.full((1, _SYMBOLS), 1 / _SYMBOLS)
-    for context in range(_ORDER):
-        seen = counts.reshape(-1, _SYMBOLS**context, _SYMBOLS).sum(axis=0)
-        novelty = np.maximum(np.count_nonzero(seen, axis=1), 1)[:, None]
-        shorter = np.tile(chances, (len(seen) // len(chances), 1))
-        chances = (seen + novelty * shorter) / (seen.sum(axis=1)[:, None] + novelty)
-    costs = -np.log(chances).astype(np.float32).ravel()
-    costs[_BOUNDARY] = 0  # Several boundaries in a row are one.
-    return CharacterModel(costs)
+    partial = docs.select(whole_text()).mapInArrow(_count_grams, "gram int, n long")
+    totals = stage(partial.groupBy("gram").agg(F.sum("n").alias("n")))
+    endings = totals.groupBy(F.col("gram") % _SYMBOLS**_SHORT_ORDER).sum("n").toArrow()
+    short_counts = np.bincount(*(column.to_numpy() for column in endings), _SYMBOLS**_SHORT_ORDER)
+    frequent = totals.orderBy(F.desc("n"), "gram").limit(max_grams).toArrow().sort_by("gram")
+    grams, counts = (column.to_numpy() for column in frequent)
+    return CharacterModel(_smooth(short_counts), grams, counts, *_add_up(grams // _SYMBOLS, counts))
 
 
 def restore_text(docs: DataFrame, model: CharacterModel) -> DataFrame:
@@ -125,20 +137,21 @@ def build_lattice(typed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     costs[~in_word, _KEEP + 1 :] = np.inf
 
     looks_alike = np.isfinite(costs[:, _KEEP + 1])
-    runs = arrays.run_bounds(np.where(looks_alike, readings[:, _KEEP + 1], typed))
+    letters = np.flatnonzero(is_letter | looks_alike)
+    likeliest = np.where(looks_alike, readings[:, _KEEP + 1], typed)
+    runs = arrays.run_bounds(likeliest[letters], arrays.owners_of(sections)[letters])
     repeat_costs = np.repeat(np.where(np.diff(runs) > 2, STRETCH_COST, DOUBLE_COST), np.diff(runs))
     repeat_costs[runs[:-1]] = np.inf
-    repeat_costs[~(is_letter | looks_alike)] = np.inf
-    costs[:, _DROP] = np.minimum(costs[:, _DROP], repeat_costs)
+    costs[letters, _DROP] = np.minimum(costs[letters, _DROP], repeat_costs)
     return readings, costs, ends
 
 
 def cheapest_path(
-    symbols: np.ndarray, costs: np.ndarray, ends: np.ndarray, model_costs: np.ndarray
+    symbols: np.ndarray, costs: np.ndarray, ends: np.ndarray, model: CharacterModel
 ) -> np.ndarray:
     """Run Viterbi search on all sections at once, and return the arc chosen at each character.
 
-    A path's state is the last three symbols of its current word. Of the paths that reach one
+    A path's state is the last five symbols of its current word. Of the paths that reach one
     character in one state only the cheapest goes on, and nothing else is pruned.
     """
     sections = np.concatenate([[0], ends + 1])
@@ -152,7 +165,7 @@ def cheapest_path(
         places, states = places[paths], states[paths]
         emitted, dropped = symbols[places, arcs], arcs == _DROP
         grams = states * _SYMBOLS + emitted
-        totals = totals[paths] + costs[places, arcs] + np.where(dropped, 0, model_costs[grams])
+        totals = totals[paths] + costs[places, arcs] + np.where(dropped, 0, model.costs(grams))
         states = np.where(dropped, states, np.where(emitted == _BOUNDARY, 0, grams % _STATES))
         best = _cheapest_by(places * _STATES + states, totals)
         steps.append((origins[paths[best]], places[best], arcs[best]))
@@ -220,16 +233,43 @@ def _split_spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
-    for texts in (chunk for batch in batches for chunk in arrays.text_chunks(batch[0])):
-        joined = arrays.join_runs(pc.utf8_lower(texts), [0, len(texts)], " ")[0]
-        symbols = _per_character(_code_points(f"{joined} "), lambda char: np.int32(_symbol(char)))
-        grams, in_word = symbols.copy(), True
-        for distance in range(1, _ORDER):
-            earlier = np.roll(symbols, distance) * in_word
-            grams += earlier * _SYMBOLS**distance
-            in_word = earlier != _BOUNDARY
-        counts += np.bincount(grams, minlength=len(counts))
-    counts[_BOUNDARY] = 0
-    grams = np.flatnonzero(counts)
-    yield pa.record_batch([grams, counts[grams]], ["gram", "n"])
+    """Count the grams of each batch of texts; what lies before a word is read as boundaries."""
+    for batch in batches:
+        tallies = [_distinct_grams(texts) for texts in arrays.text_chunks(batch[0])]
+        yield pa.record_batch([*_add_up(*map(np.concatenate, zip(*tallies)))], ["gram", "n"])
+
+
+def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    joined = arrays.join_runs(pc.utf8_lower(texts), [0, len(texts)], " ")[0]
+    symbols = _per_character(_code_points(f"{joined} "), lambda char: np.int8(_symbol(char)))
+    grams, in_word = symbols.astype(np.int32), True
+    for distance in range(1, _ORDER):
+        earlier = np.roll(symbols, distance) * in_word
+        grams += earlier * np.int32(_SYMBOLS**distance)
+        in_word = earlier != _BOUNDARY
+    return np.unique(grams[grams != _BOUNDARY], return_counts=True)
+
+
+def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct keys in ascending order, and the total count of each."""
+    order = np.argsort(keys, kind="stable")
+    bounds = arrays.run_bounds(keys[order])
+    return keys[order[bounds[:-1]]], arrays.run_sums(counts[order], bounds)
+
+
+def _look_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    if not len(keys):
+        return np.zeros(len(wanted))
+    places = np.searchsorted(keys[:-1], wanted.astype(keys.dtype))
+    return counts[places] * (keys[places] == wanted)
+
+
+def _smooth(counts: np.ndarray) -> np.ndarray:
+    """Turn a full table of gram counts into chances by Witten-Bell interpolation."""
+    chances = np.full((1, _SYMBOLS), 1 / _SYMBOLS)
+    for context in range(_SHORT_ORDER):
+        seen = counts.reshape(-1, _SYMBOLS**context, _SYMBOLS).sum(axis=0)
+        novelty = np.maximum(np.count_nonzero(seen, axis=1), 1)[:, None]
+        shorter = np.tile(chances, (len(seen) // len(chances), 1))
+        chances = (seen + novelty * shorter) / (seen.sum(axis=1)[:, None] + novelty)
+    return chances.astype(np.float32).ravel()

@@ -1,184 +1,171 @@
 """Toxicity scores for texts whose disguised words have first been restored.
 
-The score is a noisy OR over the words and word stems of the restored text: each has its own chance
-of making a text toxic. One strong word is enough however long the text is, and harmless words
-weigh exactly nothing, so a long clean text does not drift towards toxic.
+The score is a noisy OR over the words of the restored text: each has its own odds of making a text
+toxic. Harmless words weigh exactly nothing, so a long clean text does not drift towards toxic. A
+long text is likelier to hold a doubtful word by chance, though, so the odds shrink with its
+vocabulary; a word that is well established as toxic is enough even there.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
 from tillbook.llm.deobfuscation import CharacterModel, fit_character_model
 from tillbook.llm.frames import with_fields
+from tillbook.operators.joins import skew_join
 from tillbook.sources.workspace import stage
 
-STEM_LENGTH = 5
+# Before any label is seen, this share of all words is expected to be toxic.
+TOXIC_WORD_PRIOR = 0.001
+# Clean texts are expected to be this many times rarer among those with a toxic word than overall.
+CLEAN_RARITY = 9
+# A word's odds shrink in proportion as a text grows from the first to the second number of
+# distinct words, and no further. Odds of over 100 therefore make a text of any length toxic.
+SHORT_TEXT_WORDS, LONG_TEXT_WORDS = 40, 4_000
 
-# A term has to be in this many toxic examples, and is charged as if in this many more clean ones.
-_LEAST_SUPPORT = 2
-_PENALTY = 0.5
-_SWEEPS = 8
-_NEWTON_STEPS = 30
-_LEAST_WEIGHT = 1e-6
+_LEAST_CHANCE = 0.005
+_SHINGLE_WORDS = 4
+_MIN_HASHES = 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, and the telling terms. A text scores ``1 - exp(-base - its weights)``."""
+    """A character model, the ``odds`` of each telling word, and the score of a text without any."""
 
     characters: CharacterModel
-    weights: dict[str, float]
-    base: float
+    odds: dict[str, float]
+    base: float = 0.0
 
     def scorer(self) -> arrays.ArrayFunction:
         """Make one task's function from texts to their scores."""
         restore = self.characters.restorer()
-        terms = pa.array(list(self.weights), pa.string())
-        weights = np.array(list(self.weights.values()), float)
+        telling = pa.array(list(self.odds), pa.string())
+        odds = np.array([*self.odds.values(), 0.0])
 
         def score(texts: pa.Array) -> pa.Array:
-            hits, bounds = arrays.flatten(_find_terms(restore(texts), terms))
-            evidence = np.bincount(arrays.owners_of(bounds), weights[hits.to_numpy()], len(texts))
-            return pa.array(-np.expm1(-self.base - evidence))
+            words, bounds = _distinct_words(restore(texts))
+            found = pc.index_in(words.dictionary, telling).fill_null(len(telling)).take(words.indices)
+            owners = arrays.owners_of(bounds)
+            shares = SHORT_TEXT_WORDS / np.diff(bounds).clip(SHORT_TEXT_WORDS, LONG_TEXT_WORDS)
+            evidence = np.bincount(owners, np.log1p(odds[found] * shares[owners]), len(texts))
+            # Rounding hides the last digits, which depend on the order in which words were met.
+            return pa.array((1 - (1 - self.base) * np.exp(-evidence)).round(12))
 
         return score
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, max_terms: int = 20_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_words: int = 50_000
 ) -> ToxicityModel:
-    """Learn the character model from all documents, and the terms from labelled ones.
+    """Learn the character model from all documents, and the telling words from labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Rows with a null are ignored, and an id with
     both labels is toxic. The classifier is fitted on the ``max_examples`` labelled ids with the
-    lowest hashes, and weighs the ``max_terms`` terms that stand out most in their toxic texts.
-    Without toxic examples every text scores about 0.
+    lowest hashes, and keeps the ``max_words`` most toxic words. Without toxic examples every text
+    scores 0.
     """
     characters = fit_character_model(docs)
+    texts = docs.select("doc_id", "text")
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    marks = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = stage(marks.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    sample = marks.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    weighted = _weigh_copies_as_one(texts.join(F.broadcast(stage(sample)), "doc_id"))
+    toxic, clean = weighted.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic:
-        return ToxicityModel(characters, {}, _LEAST_WEIGHT)
+        return ToxicityModel(characters, {})
 
-    def of_restored(compute: arrays.ArrayFunction, result_type: str) -> Column:
-        def start() -> arrays.ArrayFunction:
-            restore = characters.restorer()
-            return lambda texts: compute(restore(texts))
-
-        return arrays.over_texts(start, result_type)
-
-    listed = examples.select("toxic", of_restored(_list_terms, "array<string>").alias("terms"))
-    candidates = _telling_terms(listed, toxic / (toxic + clean + 1), max_terms)
-    terms = candidates["term"].combine_chunks()
-    hits = of_restored(lambda restored: _find_terms(restored, terms), "array<int>").alias("hits")
-    found = examples.where("toxic").select("doc_id", hits).groupBy("doc_id").agg(F.max("hits"))
-    patterns = found.toArrow().sort_by("doc_id")[1].combine_chunks()
-    *weights, base = _fit_weights(patterns, np.append(candidates["clean"].to_numpy(), clean))
-    weighed = zip(candidates["term"].to_pylist(), weights)
-    return ToxicityModel(characters, {term: weight for term, weight in weighed if weight}, base)
+    examples = texts.join(F.broadcast(weighted), "doc_id")
+    clean_share = (clean + 1) / (toxic + clean + 2)
+    model = ToxicityModel(characters, _word_odds(examples, characters, clean_share, max_words))
+    missed = F.sum(F.col("toxic") * (1 - F.col("score")))
+    (unexplained,) = score_toxicity(examples.where("toxic > 0"), model).agg(missed).first()
+    return replace(model, base=unexplained / (unexplained + clean + 1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add a ``score`` from 0 to 1, and ``predicted``: 1 if it reaches ``threshold``, else 0.
 
-    Only the text is read. One without a telling term, such as a null or empty one, gets the
-    model's base score, which is the share of toxic examples that no term explains.
+    Only the text is read. One without a telling word, such as a null or empty one, gets the
+    model's base score, which is the share of toxic texts among the examples that had none.
     """
     score = arrays.over_texts(model.scorer, "double")
     scored = with_fields(docs, F.struct(score.alias("score")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _terms_of(restored: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Return distinct words followed by their stems, each use's place in that list, and its text."""
-    words, bounds = arrays.split_words(restored)
-    coded = words.dictionary_encode()
-    fronts = pc.utf8_slice_codeunits(coded.dictionary, 0, STEM_LENGTH)
-    has_stem = pc.greater_equal(pc.utf8_length(coded.dictionary), STEM_LENGTH)
-    stems = pc.if_else(has_stem, pc.binary_join_element_wise(fronts, "", "-"), fronts)
-    places = coded.indices.to_numpy()
-    uses = np.concatenate([places, places + len(stems)])
-    return pa.concat_arrays([coded.dictionary, stems]), uses, np.tile(arrays.owners_of(bounds), 2)
-
-
-def _distinct_per_text(numbers: np.ndarray, owners: np.ndarray, texts: int) -> pa.ListArray:
-    pairs = np.sort(owners << 32 | numbers)
-    pairs = pairs[arrays.run_bounds(pairs)[:-1]]
-    bounds = np.searchsorted(pairs >> 32, np.arange(texts + 1))
-    return arrays.as_lists(pairs.astype(np.int32), bounds)
-
-
-def _list_terms(restored: pa.Array) -> pa.ListArray:
-    """Return the distinct words and stems of each text."""
-    terms, uses, owners = _terms_of(restored)
-    coded = terms.dictionary_encode()
-    listed = _distinct_per_text(coded.indices.to_numpy()[uses], owners, len(restored))
-    numbers, bounds = arrays.flatten(listed)
-    return arrays.as_lists(coded.dictionary.take(numbers), bounds)
+def _weigh_copies_as_one(examples: DataFrame) -> DataFrame:
+    """Give each id a ``toxic`` or a ``clean`` weight: one over the rows that share a MinHash with it.
 
-
-def _find_terms(restored: pa.Array, wanted: pa.Array) -> pa.ListArray:
-    """Return the places in ``wanted`` of the terms that each text has."""
-    terms, uses, owners = _terms_of(restored)
-    numbers = pc.index_in(terms, wanted).fill_null(-1).to_numpy()[uses]
-    return _distinct_per_text(numbers[numbers >= 0], owners[numbers >= 0], len(restored))
+    Otherwise every rare word of a much-copied toxic text would look toxic itself.
+    """
+    hashes = F.explode(arrays.over_texts(lambda: _min_hashes, "array<long>")).alias("hash")
+    hashed = stage(examples.select("doc_id", F.col("toxic").cast("int"), hashes))
+    sized = skew_join(hashed, hashed.groupBy("hash").count(), "hash")
+    copies = sized.groupBy("doc_id", "toxic").agg(F.max("count").alias("copies"))
+    return stage(copies.selectExpr("doc_id", "(1 - toxic) / copies AS clean", "toxic / copies AS toxic"))
 
 
-def _telling_terms(listed: DataFrame, base_rate: float, count: int) -> pa.Table:
-    """Return the terms that are most surely over-represented in toxic texts, by likelihood ratio."""
+def _word_odds(
+    examples: DataFrame, characters: CharacterModel, clean_share: float, count: int
+) -> dict[str, float]:
+    """Estimate each word's chance of making a text toxic, and return the highest ones as odds.
 
-    def surprise(texts: str, expected_share: float) -> Column:
-        share = F.col(texts) / F.expr("toxic + clean")
-        return F.when(F.col(texts) > 0, F.col(texts) * F.log(share / expected_share)).otherwise(0)
+    That is the toxic share of its texts, times the belief, by Bayes' rule, that it is a toxic word
+    at all and not an ordinary one that fell into a few toxic texts by luck.
+    """
 
-    counts = (
-        listed.select("toxic", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    def word_lister() -> arrays.ArrayFunction:
+        restore = characters.restorer()
+
+        def list_words(texts: pa.Array) -> pa.Array:
+            words, bounds = _distinct_words(restore(texts))
+            return arrays.as_lists(words.dictionary_decode(), bounds)
+
+        return list_words
+
+    toxic, clean, expected = F.col("toxic"), F.col("clean"), 1 - clean_share / CLEAN_RARITY
+    support = toxic * np.log(expected / (1 - clean_share)) - clean * np.log(CLEAN_RARITY)
+    belief = 1 / (1 + F.exp(-support) / TOXIC_WORD_PRIOR)
+    word = F.explode(arrays.over_texts(word_lister, "array<string>")).alias("word")
+    chances = (
+        examples.select("toxic", "clean", word)
+        .groupBy("word")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .select("word", (belief * (toxic + expected) / (toxic + clean + 1)).alias("chance"))
+        .where(F.col("chance") >= _LEAST_CHANCE)
     )
-    stands_out = F.expr("toxic / (toxic + clean)") >= min(2 * base_rate, (1 + base_rate) / 2)
-    telling = counts.where((F.col("toxic") >= _LEAST_SUPPORT) & stands_out)
-    ratio = surprise("toxic", base_rate) + surprise("clean", 1 - base_rate)
-    return telling.orderBy(ratio.desc(), "term").limit(count).toArrow()
-
+    highest = chances.orderBy(F.desc("chance"), "word").limit(count).toArrow().to_pydict()
+    return {word: chance / (1 - chance) for word, chance in zip(*highest.values())}
 
-def _fit_weights(patterns: pa.Array, clean_counts: np.ndarray) -> list[float]:
-    """Maximise the penalised likelihood one weight at a time; the last one is the base.
 
-    Toxic examples enter as the lists of their terms, and clean ones only through the count of
-    each term. The problem is concave, and a term whose toxic examples are explained by stronger
-    terms ends at exactly 0.
-    """
-    hits, bounds = arrays.flatten(patterns)
-    order = np.argsort(hits.to_numpy(), kind="stable")
-    cuts = np.searchsorted(hits.to_numpy()[order], np.arange(1, len(clean_counts)))
-    holders = [*np.split(arrays.owners_of(bounds)[order], cuts)[:-1], np.arange(len(patterns))]
-    weights, evidence = [0.0] * len(holders), np.zeros(len(patterns))
-    for _ in range(_SWEEPS):
-        for term, texts in enumerate(holders):
-            others = np.maximum(evidence[texts] - weights[term], _LEAST_WEIGHT)
-            weights[term] = _best_weight(others, clean_counts[term] + _PENALTY)
-            evidence[texts] = others + weights[term]
-    return [*weights[:-1], weights[-1] + _LEAST_WEIGHT]
-
-
-def _best_weight(others: np.ndarray, price: float) -> float:
-    """Raise a weight by Newton steps until its gain on toxic texts equals its price on clean ones."""
-    weight = 0.0
-    for _ in range(_NEWTON_STEPS):
-        gains = np.exp(-others - weight) / -np.expm1(-others - weight)
-        excess = gains.sum() - price
-        if excess < 1e-3 * price:
-            break
-        weight += float(excess / (gains * (1 + gains)).sum())
-    return weight
+def _distinct_words(restored: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Return the distinct words of each text, and their bounds."""
+    words, bounds = arrays.split_words(restored)
+    coded = words.dictionary_encode()
+    uses = np.sort(arrays.owners_of(bounds) << 32 | coded.indices.to_numpy())
+    uses = uses[arrays.run_bounds(uses)[:-1]]
+    distinct = pa.DictionaryArray.from_arrays(uses.astype(np.int32), coded.dictionary)
+    return distinct, np.searchsorted(uses >> 32, np.arange(len(restored) + 1))
+
+
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    """Return a few MinHashes of each text's word shingles; near copies likely share one of them."""
+    words, bounds = arrays.split_words(pc.binary_join_element_wise(texts, "end", " "))
+    coded, owners = words.cast(pa.binary()).dictionary_encode(), arrays.owners_of(bounds)
+    distinct = map(xxhash.xxh64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
+    shingles = hashes = np.fromiter(distinct, np.uint64)[coded.indices]
+    continues = np.append(owners[1:] == owners[:-1], False)
+    for _ in range(1, _SHINGLE_WORDS):
+        shingles = arrays.scramble(hashes + np.roll(shingles, -1) * continues)
+    lowest = [
+        np.minimum.reduceat(arrays.scramble(shingles + np.uint64(seed)), bounds[:-1])
+        for seed in range(_MIN_HASHES)
+    ]
+    listed = np.column_stack(lowest).ravel().view(np.int64)
+    return arrays.as_lists(listed, np.arange(len(texts) + 1) * _MIN_HASHES)
