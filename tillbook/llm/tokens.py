@@ -5,7 +5,7 @@ checksum and shuffle without looking at single ids.
 """
 
 import os
-import struct
+import string
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -20,7 +20,12 @@ from tillbook.llm import arrays
 from tillbook.llm.frames import with_fields
 
 ID_TYPE = np.dtype("<u4")
-_BYTES_PER_CALL = 1 << 15
+
+_CLOSING_MARKS = ".,;:!?)\"#$%&*"
+_IS_MARK, _IS_LETTER = (
+    np.isin(np.arange(256), list(chars.encode())) for chars in (_CLOSING_MARKS, string.ascii_letters)
+)
+_CHARACTERS_PER_CALL = 2_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -33,10 +38,10 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 
 @dataclass(frozen=True)
 class WordTokenizer:
-    """A tokenizer that drops white space and encodes each word alone, and the id that ends a text.
+    """A tokenizer that encodes words and punctuation apart, and the id that ends a text.
 
-    For such a tokenizer a text's ids are those of its words in a row, so a task has to call the
-    library only once for each distinct word.
+    Such a tokenizer drops white space, and a text's ids are those of its words in a row. A task
+    therefore passes each distinct word to the library only once.
     """
 
     definition: str
@@ -45,37 +50,25 @@ class WordTokenizer:
 
     @classmethod
     def load(cls, path: str | Path, end_id: int = 1) -> "WordTokenizer":
-        """Read a tokenizer file; executors need no copy. Raises if white space affects its ids."""
+        """Read a tokenizer file; executors need no copy. Raises if it is of another kind."""
         definition = Path(path).read_text(encoding="utf-8")
         library = Tokenizer.from_str(definition)
-        probe = "Two  words,\tthen\nmore. "
-        whole, *words = (
-            library.encode(part, add_special_tokens=False).ids for part in [probe, *probe.split()]
-        )
+        parts = [part for mark in _CLOSING_MARKS for part in ("Word", mark)]
+        probe = " \t\n ".join(f"Word{mark}" for mark in _CLOSING_MARKS)
+        whole, *words = (library.encode(text, add_special_tokens=False).ids for text in [probe, *parts])
         if library.truncation or whole != [number for word in words for number in word]:
             raise ValueError(f"{path} does not encode words independently of each other")
         return cls(definition, end_id, max(end_id, *library.get_vocab().values()))
 
     def encoder(self) -> arrays.ArrayFunction:
         """Make one task's function from texts to their ids, end id included."""
-        # A task has one core; the library would start a thread for every core of the machine.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         library = Tokenizer.from_str(self.definition)
-
-        def encode_words(words: pa.Array) -> pa.Array:
-            packed = []
-            for part in arrays.slices_by_weight(arrays.byte_lengths(words), _BYTES_PER_CALL):
-                listed = words[part].to_numpy(zero_copy_only=False).tolist()
-                encodings = library.encode_batch_fast(listed, add_special_tokens=False)
-                packed += [_pack(encoding.ids) for encoding in encodings]
-            return pa.array(packed, pa.binary())
-
-        ids_of = arrays.WordCache(encode_words)
+        ids_of = arrays.WordCache(lambda words: _encode_words(library, words))
+        end = np.array(self.end_id, ID_TYPE).tobytes()
 
         def encode(texts: pa.Array) -> pa.Array:
-            words, bounds = arrays.split_words(texts)
-            ids = arrays.join_runs(ids_of(words), bounds)
-            return pc.binary_join_element_wise(ids, _pack([self.end_id]), b"")
+            words, bounds = _split_off_marks(*arrays.split_words(texts))
+            return pc.binary_join_element_wise(arrays.join_runs(ids_of(words), bounds), end, b"")
 
         return encode
 
@@ -86,5 +79,28 @@ def tokenize(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     return with_fields(docs, F.struct(ids.alias("ids")))
 
 
-def _pack(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _split_off_marks(words: pa.Array, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Also cut between an ASCII letter and a closing mark, which leaves far fewer distinct words."""
+    data = arrays.bytes_of(words)
+    starts = arrays.bounds_of(arrays.byte_lengths(words))
+    marks = np.flatnonzero(_IS_MARK[data[1:]])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[starts] = is_cut[marks[_IS_LETTER[data[marks]]] + 1] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return parts, np.searchsorted(cuts, starts[bounds])
+
+
+def _encode_words(library: Tokenizer, words: pa.Array) -> pa.Array:
+    """Encode many words in one call, and tell from each token's offset which word it belongs to."""
+    ids, counts = [], []
+    lengths = pc.utf8_length(words).to_numpy() + 1
+    for part in arrays.slices_by_weight(lengths, _CHARACTERS_PER_CALL):
+        text = " ".join(words[part].to_numpy(zero_copy_only=False))
+        encoding = library.encode(text, add_special_tokens=False)
+        starts = [start for start, _ in encoding.offsets]
+        ids += encoding.ids
+        counts += np.diff(np.searchsorted(starts, arrays.bounds_of(lengths[part]))).tolist()
+    ends = (arrays.bounds_of(counts) * ID_TYPE.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(np.array(ids, ID_TYPE))]
+    return pa.Array.from_buffers(pa.binary(), len(words), buffers)
