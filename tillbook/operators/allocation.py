@@ -4,20 +4,13 @@ Requests share products, so no key splits the problem into independent parts. Mo
 decided without knowing exactly how the earlier ones end, however. A request is certain to succeed
 if stock covers it even when every undecided earlier request succeeds, and certain to fail if stock
 falls short even when all of them fail. Each pass decides these in parallel, and its decisions
-tighten both bounds for the next. A pass that decides less than one task could is followed by one
-that takes the earliest open requests, one task's worth, in turn. That keeps the number of passes
-down on long chains in which each request hangs on the one before.
+tighten both bounds for the next. The earliest open request is always decided, so the passes end
+with the serial result. Their number is the length of the longest chain of requests in which each
+hangs on the one before, and each pass reads only the claims that are still open.
 """
 
 import logging
-import sys
-from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +21,7 @@ from tillbook.sources.workspace import stage
 
 log = logging.getLogger(__name__)
 
-# Executors receive the task functions of this module whole and need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _CLAIM = ["seq", "product_id", "quantity", "stock"]
-_REFUSED = "short_product_id IS NOT NULL"
 
 
 def refused_requests(claims: DataFrame) -> DataFrame:
@@ -41,36 +30,23 @@ def refused_requests(claims: DataFrame) -> DataFrame:
     ``claims`` has one row per request (``seq``) and ``product_id``, with the non-negative
     ``quantity`` wanted and the product's non-null opening ``stock``.
     """
-    limit = slice_rows(claims.sparkSession)
-    claims = stage(claims.select(_CLAIM))
-    remaining = claims.count()
-    refusals = claims.select("seq", F.col("product_id").alias("short_product_id")).limit(0)
-    if not remaining:
-        return refusals
-    open_claims = _open_claims(claims.withColumn("accepted", F.lit(False)), claims, remaining)
-    in_turn = False
-    while True:
-        verdicts = _decide_earliest(open_claims, limit) if in_turn else _decide_certain(open_claims)
-        verdicts = stage(verdicts)
-        refusals = refusals.unionByName(verdicts.where(_REFUSED))
-        open_claims = stage(_open_claims(_unrefused(open_claims, verdicts), open_claims, remaining))
-        before, remaining = remaining, open_claims.count()
-        log.info("%d of %d claims on scarce stock are still open", remaining, before)
-        if not remaining:
-            return refusals
-        if remaining <= limit:
-            return refusals.unionByName(_decide_in_turn(open_claims).where(_REFUSED))
-        in_turn = not in_turn and before - remaining < limit
-
-
-def _open_claims(claims: DataFrame, census: DataFrame, census_rows: int) -> DataFrame:
+    claims = stage(claims.select(*_CLAIM, F.lit(False).alias("accepted")))
+    undecided, short = claims, claims.select(_CLAIM).limit(0)
+    while remaining := claims.count():
+        log.info("%d claims on scarce stock are still open", remaining)
+        # No product can be hot unless the claims outnumber a slice, and then none are counted.
+        census = claims if remaining > slice_rows(claims.sparkSession) else claims.limit(0)
+        claims = stage(_queue_up(undecided, census))
+        short = short.union(claims.where("quantity > stock").select(_CLAIM))
+        undecided = _decide_certain(claims)
+    return short.groupBy("seq").agg(F.min("product_id").alias("short_product_id"))
+
+
+def _queue_up(claims: DataFrame, census: DataFrame) -> DataFrame:
     """Drop the accepted claims, taking them off the ``stock`` that later claims see.
 
     ``queued`` is what an open claim and all open claims before it want of the product.
     """
-    if census_rows <= slice_rows(claims.sparkSession):
-        # No product can be hot, so there is nothing to count.
-        census = census.limit(0)
     sums = {
         "taken": F.expr("IF(accepted, quantity, 0)"),
         "queued": F.expr("IF(accepted, 0, quantity)"),
@@ -82,52 +58,14 @@ def _open_claims(claims: DataFrame, census: DataFrame, census_rows: int) -> Data
     )
 
 
-def _unrefused(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Drop the claims of refused requests, and flag those of accepted ones."""
-    marked = skew_join(claims, verdicts.withColumn("decided", F.lit(True)), "seq", "left")
-    return marked.where(f"NOT {_REFUSED}").select(*_CLAIM, F.isnotnull("decided").alias("accepted"))
-
-
 def _decide_certain(claims: DataFrame) -> DataFrame:
-    """Decide the requests whose fate does not depend on the other open ones."""
-    return (
+    """Drop the requests that are certain to fail, and flag those certain to be ``accepted``."""
+    verdicts = (
         claims.groupBy("seq")
         .agg(
-            F.expr("min(product_id) FILTER (WHERE quantity > stock)").alias("short_product_id"),
-            F.expr("bool_and(queued <= stock)").alias("covered"),
+            F.expr("bool_and(quantity <= stock)").alias("possible"),
+            F.expr("bool_and(queued <= stock)").alias("accepted"),
         )
-        .where(f"covered OR {_REFUSED}")
-        .drop("covered")
-    )
-
-
-def _decide_earliest(claims: DataFrame, limit: int) -> DataFrame:
-    """Decide as many of the earliest requests as have ``limit`` claims between them."""
-    sizes = running_sums(claims.groupBy("seq").count(), [], ["seq"], {"so_far": F.col("count")})
-    last = sizes.where(F.col("so_far") <= limit).agg(F.max("seq")).first()[0]
-    return _decide_in_turn(claims.where(F.col("seq") <= F.lit(last)))
-
-
-def _decide_in_turn(claims: DataFrame) -> DataFrame:
-    """Decide requests in one task. Callers pass no more claims than a slice holds."""
-    queue = claims.select(_CLAIM).repartition(1).sortWithinPartitions("seq", "product_id")
-    return queue.mapInArrow(_serve_queue, "seq long, short_product_id long")
-
-
-def _serve_queue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    claims = (
-        claim
-        for batch in batches
-        for claim in zip(*(batch[column].to_numpy().tolist() for column in _CLAIM))
+        .where("possible")
     )
-    taken: Counter[int] = Counter()
-    verdicts = {}
-    for seq, request in groupby(claims, key=itemgetter(0)):
-        lines = [claim[1:] for claim in request]
-        short = (product for product, quantity, stock in lines if taken[product] + quantity > stock)
-        verdicts[seq] = next(short, None)
-        if verdicts[seq] is None:
-            for product, quantity, _ in lines:
-                taken[product] += quantity
-    columns = [pa.array(values, pa.int64()) for values in (verdicts.keys(), verdicts.values())]
-    yield pa.record_batch(columns, ["seq", "short_product_id"])
+    return skew_join(claims, verdicts, "seq").select(*_CLAIM, "accepted")

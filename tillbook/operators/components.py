@@ -3,35 +3,25 @@
 In each pass every node takes the name of its neighbour, or itself, with the lowest hash, and nodes
 with the same name merge. That removes a constant share of the nodes in expectation whatever the
 graph looks like, so a chain of any length needs only a logarithmic number of passes (Bögeholz,
-Brand and Todor, "In-database connected component analysis", ICDE 2020). Once the links that are
-left fit in one slice, a single task finishes them.
+Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
 import logging
-import sys
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import skew_join
-from tillbook.settings import slice_rows
 from tillbook.sources.workspace import stage
 
 log = logging.getLogger(__name__)
 
-# Executors receive the task functions of this module whole and need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each linked ``node`` the ``lowest_node`` and the ``size`` of its component.
 
     ``links`` has two non-null bigint columns, ``node`` and ``neighbour``, in either direction.
     """
-    limit = slice_rows(links.sparkSession)
     links = stage(links.select("node", "neighbour"))
     renamings = []
     while True:
@@ -39,10 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stage(_contract(links, renamings[-1]))
         remaining = links.count()
         log.info("%d links are left after %d contractions", remaining, len(renamings))
-        if remaining <= limit:
+        if not remaining:
             break
-    if remaining:
-        renamings.append(links.repartition(1).mapInArrow(_merge_links, "node long, name long"))
 
     names = renamings.pop()
     for earlier in reversed(renamings):
@@ -77,22 +65,3 @@ def _contract(links: DataFrame, names: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-
-
-def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Name the components of at most one slice of links by union-find."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for node, neighbour in zip(*(column.to_numpy().tolist() for column in batch.columns)):
-            low, high = sorted((root(node), root(neighbour)))
-            parents[high] = low
-    nodes = list(parents)
-    columns = [pa.array(values, pa.int64()) for values in (nodes, [root(node) for node in nodes])]
-    yield pa.record_batch(columns, ["node", "name"])
