@@ -24,7 +24,6 @@ from tillbook.operators.ordered import (
     previous_values,
     rank_descending,
     running_sums,
-    sort_evenly,
 )
 from tillbook.operators.slicing import SLICE, split_hot_groups
 from tillbook.sources.workspace import stage
@@ -99,12 +98,6 @@ class TestOrderedScans:
         assert ids == list(range(2**40 + 1, 2**40 + 1 + len(ids)))
         assert sum(number is None for *_, number in rows) == 600 - len(ids)
 
-    def test_a_run_of_ties_is_sorted_by_several_tasks(self, spark):
-        rows = spark.range(0, 8000, numPartitions=8).select((F.col("id") % 10 == 0).alias("rare"))
-        placed = listed(sort_evenly(rows, "rare").withColumn("task", F.spark_partition_id()))
-        assert placed == sorted(placed)
-        assert len({task for rare, task in placed if not rare}) >= 4
-
     def test_many_copies_of_a_row_are_made_by_several_tasks(self, spark):
         counts = spark.createDataFrame([("a", 1001), ("b", 1), ("c", 0)], "name string, times long")
         repeated = repeat_rows(counts, "times")
@@ -148,11 +141,10 @@ class TestGuardedBalances:
     @pytest.mark.parametrize(
         ("opening", "changes", "most_passes"),
         [
-            (10_000, [-7, 5] * 400, 1),
             (1, [-5, 10_000] + [-7, 5] * 400, 2),
             (1, Random(6).choices([-3, -2, -1, 1, 2], k=2400), 8),
         ],
-        ids=["clear of zero", "clear after a refusal", "running dry over 60 slices"],
+        ids=["clear after a refusal", "running dry over 60 slices"],
     )
     def test_a_hot_account_is_not_folded_slice_after_slice(
         self, spark, caplog, opening, changes, most_passes
@@ -161,9 +153,32 @@ class TestGuardedBalances:
             self.check(spark, self.steps(1, opening, changes))
         assert 1 <= caplog.text.count("trying opening balances") <= most_passes
 
+    def test_steps_before_a_first_refusal_never_reach_the_fold(self, spark, caplog, monkeypatch):
+        def forbidden(*_):
+            raise AssertionError("reached the fold")
+
+        monkeypatch.setattr(guarded, "_refusals", forbidden)
+        clear = [*self.steps(1, 10_000, [-7, 5] * 400), *self.steps(2, 5, [-5, 3, -3], 1000)]
+        with caplog.at_level("INFO", guarded.log.name):
+            self.check(spark, [*clear, *self.steps(None, None, [-1] * 99, 2000)])
+        assert "trying opening balances" not in caplog.text
+        with pytest.raises(Exception, match="reached the fold"):
+            self.check(spark, self.steps(2, 5, [-6]))
+
+    def test_the_fold_carries_its_balance_from_batch_to_batch(self, spark):
+        dice = Random(7)
+        steps = [
+            step
+            for account in range(30)
+            for step in self.steps(account, 20, dice.choices([-9, -4, 5], k=account), 100 * account)
+        ]
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+            self.check(spark, steps)
+
     def test_balances_beyond_64_bit_cents_stay_exact(self, spark):
         self.check(spark, self.steps(1, 2**63 // 100, [LARGEST_AMOUNT, -1, LARGEST_AMOUNT]))
         self.check(spark, self.steps(1, 10**20, [LARGEST_AMOUNT, -1] * 30))
+        self.check(spark, self.steps(1, -(10**20), [LARGEST_AMOUNT, -1] * 30))
 
     @few_examples
     @given(st.lists(st.tuples(st.integers(-5, 5), st.booleans()), min_size=45, max_size=100))

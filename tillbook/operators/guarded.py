@@ -1,27 +1,29 @@
 """Running balances in which a step is refused if it would take the balance below zero.
 
-Whether a step is refused depends on which earlier ones were, so no window function can express
-this. Accounts are independent, though: each task sorts its accounts' steps and folds over them.
-
-An account with more steps than one task should take is cut into slices, which are all folded at
-once from guessed opening balances. Such a trial also shows how far its opening could move without
-changing any decision. Walking the trials in order then proves most guesses good enough and
-improves the others for another pass. The first unproven slice always gets its true opening, so the
-passes end, with exactly the serial result. An account that stays clear of zero needs one pass. One
-that keeps running dry needs more: a wrong guess travels a slice per pass, until refusals erase it.
+Up to an account's first refusal its balance is a plain running sum, so window functions settle
+those steps, and all steps of most accounts. After that, whether a step is refused depends on which
+earlier ones were, and only those steps are folded in Python.
+
+An account with more steps than one task should take is cut into slices. Running sums again give
+the opening balances up to the slice of its first refusal. The later slices are all folded at once
+from guessed openings. Such a trial also shows how far its opening could move without changing any
+decision. Walking the trials in order then proves most guesses good enough and improves the others
+for another pass. The first unproven slice always gets its true opening, so the passes end, with
+exactly the serial result. A wrong guess travels a slice per pass, until refusals erase it.
 """
 
 import logging
 import sys
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import BooleanType, DecimalType
+from pyspark.sql.types import DecimalType
 
 from tillbook.functions.money import TOTAL
 from tillbook.operators.joins import has_id, skew_join
@@ -37,6 +39,9 @@ _CENTS = DecimalType(36, 0)
 _RUN = ["account_id", SLICE]
 _CONSUMED = ["opening", "change", "guarded", SLICE]
 
+# The fold skips this many steps at once if none is refused. Their sum always fits in 64 bits.
+_STRETCH = 32
+
 _PACKED = f"account_id long, {SLICE} int, opening decimal(36), changes binary, guards binary"
 
 # The same steps would be refused from any opening that is at most ``slack`` lower, or less than
@@ -69,15 +74,33 @@ def guarded_balances(steps: DataFrame, census: DataFrame | None = None) -> DataF
     runs = ordinary.withColumn(SLICE, F.lit(0))
     if hot is not None:
         runs = runs.unionByName(_opening_at(hot, _slice_openings(hot)))
-    schema = runs.drop(*_CONSUMED).schema.add("refused", BooleanType()).add("balance_after", _CENTS)
+
+    # The first overdraft is refused for certain. A null balance stays null whatever came before.
+    overdraws = F.expr("guarded AND (opening + moved < 0) <=> true")
+    summed = _with_sums(runs).withColumn("refused", overdraws)
+    before = F.count_if("refused").over(_so_far()) - F.col("refused").cast("int")
+    marked = summed.withColumn("overdrafts_before", before)
+    contested = F.expr("(refused OR overdrafts_before > 0) AND moved IS NOT NULL")
+    in_order = marked.where(contested).sortWithinPartitions(*_RUN, "seq")
     return (
-        runs.repartition(*_RUN)
-        .sortWithinPartitions(*_RUN, "seq")
-        .mapInArrow(_fold_steps, schema)
-        .withColumn("balance_after", F.expr("balance_after * 0.01").cast(TOTAL))
+        marked.where(~contested)
+        .union(in_order.mapInArrow(_fold_steps, marked.schema))
+        .withColumn("balance_after", F.expr("(opening + moved)::decimal(36) * 0.01").cast(TOTAL))
+        .drop(*_CONSUMED, "moved", "overdrafts_before")
     )
 
 
+def _so_far() -> WindowSpec:
+    return Window.partitionBy(*_RUN).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _with_sums(runs: DataFrame) -> DataFrame:
+    """Add what a run has ``moved`` so far if no step is refused; null from its first null on."""
+    is_known = F.bool_and(F.isnotnull("change")).over(_so_far())
+    moved = F.sum(F.col("change").cast(DecimalType(18, 0))).over(_so_far())
+    return runs.withColumn("moved", F.when(is_known, moved))
+
+
 def _opening_at(slices: DataFrame, openings: DataFrame) -> DataFrame:
     """Keep the slices that ``openings`` names, each with the opening balance given there."""
     named = openings.select(*_RUN, "opening")
@@ -87,12 +110,14 @@ def _opening_at(slices: DataFrame, openings: DataFrame) -> DataFrame:
 def _slice_openings(hot: DataFrame) -> DataFrame:
     """Find the true opening balance of every slice of the hot accounts.
 
-    Each slice is sorted and packed into one row first, so that a pass shuffles no steps.
+    Each contested slice is sorted and packed into one row first, so that a pass shuffles no steps.
     """
     tasks = (hot.agg(F.max(SLICE)).first()[0] or 0) + 1
-    steps = hot.select("account_id", "seq", *_CONSUMED).repartition(tasks, *_RUN)
-    packed = stage(steps.groupBy(*_RUN).applyInArrow(_pack_slice, _PACKED))
-    guesses, proven = packed, None
+    steps = hot.select("account_id", "seq", *_CONSUMED)
+    outline = stage(_outline_slices(steps.repartition(tasks, *_RUN)))
+    guesses, proven = outline.where("contested"), None
+    contested = _opening_at(steps, guesses).repartition(tasks, *_RUN)
+    packed = stage(contested.groupBy(*_RUN).applyInArrow(_pack_slice, _PACKED))
     while pending := [number for (number,) in guesses.select(SLICE).distinct().collect()]:
         untried = _opening_at(packed.where(has_id(SLICE, pending)), guesses)
         trials = untried.mapInArrow(_try_slices, from_arrow_schema(_TRIAL))
@@ -101,7 +126,33 @@ def _slice_openings(hot: DataFrame) -> DataFrame:
         log.info("trying opening balances for %d slices of hot accounts", len(pending))
         walked = stage(trials.groupBy("account_id").applyInArrow(_walk_trials, trials.schema))
         guesses, proven = walked.where("NOT proven"), walked.where("proven")
-    return guesses if proven is None else proven
+    clear = outline.where("NOT contested").drop("contested")
+    return clear if proven is None else clear.union(proven.select(clear.columns))
+
+
+def _outline_slices(steps: DataFrame) -> DataFrame:
+    """Give each slice's ``opening``, which is only a guess from the first ``contested`` one on."""
+    earlier = Window.partitionBy("account_id").orderBy(SLICE)
+    strictly = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    is_known = F.count_if("has_null").over(strictly) == 0
+    summed = F.col("opening") + F.zeroifnull(F.sum("net_change").over(strictly))
+    overdrawn_from = F.when(F.col("opening") + F.col("dip") < 0, F.col("opening"))
+    first_contested = F.first(overdrawn_from, ignorenulls=True).over(earlier)
+    return (
+        _with_sums(steps)
+        .groupBy(*_RUN, "opening")
+        .agg(
+            F.max_by("moved", "seq").alias("net_change"),
+            F.bool_or(F.isnull("change")).alias("has_null"),
+            F.expr("min(moved) FILTER (WHERE guarded)").alias("dip"),
+        )
+        .withColumn("opening", F.when(is_known, summed).cast(_CENTS))
+        .select(
+            *_RUN,
+            F.coalesce(first_contested, "opening").alias("opening"),
+            first_contested.isNotNull().alias("contested"),
+        )
+    )
 
 
 def _pack_slice(steps: pa.Table) -> pa.Table:
@@ -123,23 +174,18 @@ def _trial(packed: dict) -> dict:
     """Fold one packed slice from its guessed opening."""
     if packed["opening"] is None or packed["changes"] is None:
         return {"tried": packed["opening"]}
-    changes = np.frombuffer(packed["changes"], np.int64).tolist()
-    balance, slack, shortfall = int(packed["opening"]), None, None
-    for change, guarded in zip(changes, packed["guards"]):
-        after = balance + change
-        if guarded and after < 0:
-            if shortfall is None or -after < shortfall:
-                shortfall = -after
-            continue
-        if guarded and (slack is None or after < slack):
-            slack = after
-        balance = after
+    changes = np.frombuffer(packed["changes"], np.int64)
+    guards = np.frombuffer(packed["guards"], bool)
+    bounds = np.append(np.arange(0, len(changes), _STRETCH), len(changes))
+    refused, balances = _refusals(changes, guards, bounds, {0: int(packed["opening"])})
+    moved = _sums_within(changes * ~refused, bounds) + changes * refused
+    wanted = np.repeat(np.array(balances[:-1], object), np.diff(bounds)) + moved
     return {
         "tried": packed["opening"],
-        "closing": balance,
-        "net_change": sum(changes),
-        "slack": slack,
-        "shortfall": shortfall,
+        "closing": balances[-1],
+        "net_change": sum(np.add.reduceat(changes, bounds[:-1]).tolist()),
+        "slack": min(wanted[guards & ~refused], default=None),
+        "shortfall": min(-wanted[refused], default=None),
     }
 
 
@@ -166,44 +212,55 @@ def _walk_trials(table: pa.Table) -> pa.Table:
 
 
 def _fold_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold sorted runs of steps, holding nothing but the current balance between batches."""
-    current_run = balance = None
+    """Correct ``refused``, ``opening`` and ``moved`` of sorted steps from a first overdraft on.
+
+    Nothing but the current balance is held between batches.
+    """
+    balance = None
     for batch in batches:
-        runs = zip(*(_integers(batch[column]) for column in _RUN))
-        steps = (_integers(batch[column]) for column in ("opening", "change", "guarded"))
-        refusals, balances = [], []
-        for run, opening, change, guarded in zip(runs, *steps):
-            if run != current_run:
-                current_run, balance = run, opening
-            refused = False
-            if balance is None or change is None:
-                balance = None
-            elif guarded and balance + change < 0:
-                refused = True
-            else:
-                balance += change
-            refusals.append(refused)
-            balances.append(balance)
-        yield (
-            batch.drop_columns(_CONSUMED)
-            .append_column("refused", pa.array(refusals, pa.bool_()))
-            .append_column("balance_after", _cents_array(balances))
-        )
+        changes, guards = (batch[name].to_numpy(False) for name in ("change", "guarded"))
+        starts = np.flatnonzero(batch["overdrafts_before"].to_numpy() == 0)
+        firsts = (batch[name].take(starts).to_pylist() for name in ("opening", "moved", "change"))
+        reached = (int(opening) + int(moved) - change for opening, moved, change in zip(*firsts))
+        bounds = np.union1d(starts, [*range(0, len(batch), _STRETCH), len(batch)])
+        openings = {0: balance} | dict(zip(starts.tolist(), reached))
+        refused, (*balances, balance) = _refusals(changes, guards, bounds, openings)
+        stretches = np.repeat(np.arange(len(balances)), np.diff(bounds))
+        corrected = {
+            "refused": pa.array(refused),
+            "opening": pa.array(balances, batch["opening"].type).take(stretches),
+            "moved": pa.array(_sums_within(changes * ~refused, bounds)).cast(batch["moved"].type),
+        }
+        yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | corrected)
+
 
+def _refusals(
+    changes: np.ndarray, guards: np.ndarray, bounds: np.ndarray, openings: dict[int, int]
+) -> tuple[np.ndarray, list[int]]:
+    """Return which steps are refused, and the balance before each stretch and after the last.
 
-def _integers(column: pa.Array) -> list[int | None]:
-    """Convert through 64-bit integers where they fit, which is far quicker than decimals."""
-    try:
-        values = column.cast(pa.int64()).fill_null(0).to_numpy().astype(object)
-    except pa.ArrowInvalid:
-        return [None if value is None else int(value) for value in column.to_pylist()]
-    values[column.is_null().to_numpy(zero_copy_only=False)] = None
-    return values.tolist()
+    ``openings`` sets the balance at the steps where an account starts. A stretch whose lowest point
+    stays clear of zero is taken whole, and only the others step by step.
+    """
+    moved = _sums_within(changes, bounds)
+    dips = np.minimum.reduceat(np.where(guards, moved, np.iinfo(np.int64).max), bounds[:-1])
+    refused, balances, balance = np.zeros(len(changes), bool), [], 0
+    amounts, is_guarded, marks = changes.data, guards.data, refused.data
+    for (start, end), dip in zip(pairwise(bounds.tolist()), dips.tolist()):
+        balance = openings.get(start, balance)
+        balances.append(balance)
+        if balance + dip >= 0:
+            balance += int(moved[end - 1])
+            continue
+        for step in range(start, end):
+            if is_guarded[step] and balance + amounts[step] < 0:
+                marks[step] = True
+            else:
+                balance += amounts[step]
+    return refused, [*balances, balance]
 
 
-def _cents_array(values: list[int | None]) -> pa.Array:
-    cents = pa.decimal128(_CENTS.precision)
-    try:
-        return pa.array(values, pa.int64()).cast(cents)
-    except OverflowError:
-        return pa.array(values, cents)
+def _sums_within(changes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Give running sums that restart in each stretch; any wrap-around of the total cancels out."""
+    totals = np.cumsum(changes)
+    return totals - np.repeat((totals - changes)[bounds[:-1]], np.diff(bounds))
