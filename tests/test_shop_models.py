@@ -86,12 +86,29 @@ def test_one_bulk_order_does_not_carry_into_the_forecast(spark, extracts):
     assert forecast == pytest.approx({1: 500, 2: 500, 3: 0}, abs=15)
 
 
-def test_planned_stock_covers_a_held_out_month_as_often_as_asked(spark, samples):
-    folder = str(samples / "sf0.1")
-    actual = {key: units for key, units, _ in tuples_of(run_sql(folder, DEMAND))}
-    plan = analytics.reorder_plan(spark, folder, month=date(2024, 12, 1), service_level=0.95)
-    covered = [actual[key] <= target for key, target in listed(plan, "product_id", "target_stock")]
-    assert np.mean(covered) == pytest.approx(0.95, abs=0.03)
+def test_the_oldest_of_sixty_months_still_count_but_fade(spark, extracts):
+    months = [date(2019 + (11 + at) // 12, (11 + at) % 12 + 1, 15) for at in range(60)]
+    lines = [(order, 1, 1000) for order in range(60)] + [(0, 2, 100), (48, 3, 100)]
+    folder = extracts(
+        products=[(key, "soap", "Bath") for key in (1, 2, 3)],
+        shop_orders=[(key, 1, day) for key, day in enumerate(months)],
+        order_items=[(key, *line) for key, line in enumerate(lines)],
+    )
+    forecast = dict(row[:2] for row in listed(analytics.demand_forecast(spark, folder)))
+    assert 0 < forecast[2] == pytest.approx(forecast[3] / 2**4)
+
+
+def test_planned_stock_covers_held_out_months_at_every_sales_volume(spark, samples):
+    folder, covered = str(samples / "sf0.1"), []
+    for month in (date(2024, number, 1) for number in (4, 6, 8, 10, 12)):
+        demand = run_sql(folder, DEMAND.replace("2024-12-01", month.isoformat()))
+        actual = {key: units for key, units, _ in tuples_of(demand)}
+        plan = analytics.reorder_plan(spark, folder, month, service_level=0.95)
+        by_volume = reversed(rows_of(plan, "forecast_units", "product_id", "target_stock"))
+        covered.append([actual[key] <= target for _, key, target in by_volume])
+        assert np.mean(covered[-1]) == pytest.approx(0.95, abs=0.03)
+    shares = [band.mean() for band in np.hsplit(np.array(covered), [12, 100, 1000])]
+    assert shares == pytest.approx([0.95] * 4, abs=0.04)
 
 
 def test_the_reorder_plan_tops_every_known_stock_up_to_its_target(spark, any_dir):

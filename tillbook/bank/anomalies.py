@@ -17,8 +17,9 @@ from tillbook.operators.ordered import rank_descending
 TRAITS = ("high_share", "large_amounts", "single_spike", "burst", "drains_deposits")
 BURST_DAYS = 14
 
-# A peer group smaller than this is too noisy; its accounts are compared with all accounts.
-MIN_PEERS = 30
+# A group's norms are blended with everyone's, which weigh as much as this many peers. A small,
+# noisy group thus leans on everyone, and its own norms take over gradually as it grows.
+PRIOR_PEERS = 30
 
 # The distance from the median to the 90th percentile of a normal distribution, in deviations.
 _UPPER_DECILE = 1.2816
@@ -65,7 +66,6 @@ def learn_norms(traits: DataFrame) -> DataFrame:
         traits.where(F.isnotnull("peer_group"))
         .rollup("peer_group")
         .agg(F.count("*").alias("peers"), F.struct(*map(norm, TRAITS)).alias("norms"))
-        .where((F.col("peers") >= MIN_PEERS) | F.isnull("peer_group"))
     )
 
 
@@ -75,13 +75,17 @@ def score_accounts(traits: DataFrame, norms: DataFrame) -> DataFrame:
     The score is the length of the vector of excesses, each in units of its trait's spread.
     """
     everyone = norms.where(F.isnull("peer_group")).select("norms").scalar()
-    compared = skew_join(traits, norms, "peer_group", "left").withColumn(
-        "norms", F.coalesce("norms", everyone)
-    )
-    excesses = {
-        trait: F.expr(f"greatest(({trait} - norms.{trait}.median) / norms.{trait}.spread, 0)")
-        for trait in TRAITS
-    }
+    compared = skew_join(traits, norms, "peer_group", "left").withColumn("overall", everyone)
+    trust = F.col("peers") / (F.col("peers") + PRIOR_PEERS)
+
+    def blended(norm: str) -> Column:
+        return trust * F.col(f"norms.{norm}") + (1 - trust) * F.col(f"overall.{norm}")
+
+    def excess(trait: str) -> Column:
+        above = F.col(trait) - blended(f"{trait}.median")
+        return F.greatest(above / blended(f"{trait}.spread"), F.lit(0))
+
+    excesses = {trait: excess(trait) for trait in TRAITS}
     score = F.sqrt(sum(F.col(trait) ** 2 for trait in TRAITS))
     largest = F.greatest(
         *[F.struct(F.col(trait).alias("excess"), F.lit(trait).alias("trait")) for trait in TRAITS]

@@ -29,6 +29,11 @@ def revenue_summary(
         return release.commit()["revenue_summary"]
 
 
+def customer_cohorts(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Follow customers from the month of their first order: who returns, and what they spend."""
+    return analytics.customer_cohorts(*read_tables(spark, data_dir, *_USER_ORDERS))
+
+
 def stock_cover(
     spark: SparkSession,
     data_dir: Folders,
@@ -54,16 +59,22 @@ def approx_frequent_products(
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, month: date = HISTORY_END
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    month: date = HISTORY_END,
+    half_life: int = forecast.HALF_LIFE_MONTHS,
+    ordinary_units: int = forecast.ORDINARY_UNITS,
 ) -> DataFrame:
     """Learn product demand from the orders before a month, and test the forecast on that month.
 
     The model is published together with the forecast and with ``forecast_errors``, which sets its
-    error beside that of repeating the month before.
+    error beside that of repeating the month before. Orders count half as much for every
+    ``half_life`` months of age, and a month of up to ``ordinary_units`` is never taken for a freak.
     """
     with open_release(spark, data_dir, out_dir) as (tables, release):
         demand = stage(forecast.monthly_demand(*(tables[name] for name in _PRODUCT_ORDERS)))
-        model = forecast.fit_demand(demand, before=month).save(release)
+        model = forecast.fit_demand(demand, month, half_life, ordinary_units).save(release)
         expected = model.forecast(tables["products"], month)
         release.replace("demand_forecast", forecast.compare_with_outcome(expected, demand, month))
         errors = forecast.forecast_errors(release.read_back("demand_forecast"))
@@ -84,12 +95,14 @@ def reorder_plan(
     data_dir: Folders,
     month: date = BUSINESS_DATE,
     service_level: float = forecast.SERVICE_LEVEL,
+    half_life: int = forecast.HALF_LIFE_MONTHS,
+    ordinary_units: int = forecast.ORDINARY_UNITS,
 ) -> DataFrame:
     """Work out how many units of each product to buy so that its stock lasts through a month."""
     products, orders, items = read_tables(spark, data_dir, *_PRODUCT_ORDERS)
     demand = stage(forecast.monthly_demand(products, orders, items))
-    expected = forecast.fit_demand(demand, before=month).forecast(products, month)
-    return forecast.reorder_plan(products, expected, demand, month, service_level)
+    model = forecast.fit_demand(demand, month, half_life, ordinary_units).staged()
+    return forecast.reorder_plan(products, model, demand, month, service_level)
 
 
 def customer_segments(

@@ -7,8 +7,9 @@ level that has enough sales for it:
              x the category's share of that season
              x the product's share of its category
 
-A season is a calendar month with its two neighbours. Level and growth are medians over months, and
-shares discount a product's freak months, so that one bulk order does not carry into the forecast.
+A season is a calendar month with its two neighbours. All history counts, with weights that fade
+with age. Level and growth are medians over months, and shares discount a product's freak months, so
+that one bulk order does not carry into the forecast.
 """
 
 from dataclasses import dataclass, fields
@@ -24,13 +25,11 @@ from tillbook.shop.sales import ordered_lines
 from tillbook.sources import Release, Tables
 from tillbook.sources.workspace import stage
 
-HISTORY_MONTHS = 36
-
-# A product's sales count half as much toward its share when they are this many months older.
+# Sales count half as much when they are this many months older.
 HALF_LIFE_MONTHS = 12
 
 # A season's category shares are blended with this many units split as they are all year.
-PRIOR_UNITS = 500
+PRIOR_UNITS = 250
 
 # Up to this many units in a month are never taken for a freak.
 ORDINARY_UNITS = 100
@@ -38,6 +37,11 @@ ORDINARY_UNITS = 100
 # The chance with which a product's planned stock should cover a month's demand.
 SERVICE_LEVEL = 0.95
 
+# Weights are whole numbers, as a weighted median needs: this for a new month, and never below 1.
+_FULL_WEIGHT = 2**30
+# Twelve overlapping seasons of three months have the freedom of this many separate ones.
+_FREE_SEASONS = 4
+
 
 @dataclass(frozen=True)
 class DemandModel:
@@ -54,6 +58,10 @@ class DemandModel:
             release.replace(f"demand_{name}", getattr(self, name))
         return DemandModel(*(release.read_back(f"demand_{name}") for name in names))
 
+    def staged(self) -> "DemandModel":
+        """Compute the model once, for a job that applies it several times."""
+        return DemandModel(*(stage(getattr(self, field.name)) for field in fields(self)))
+
     @classmethod
     def load(cls, tables: Tables) -> "DemandModel":
         """Read a model that was saved earlier."""
@@ -61,19 +69,24 @@ class DemandModel:
 
     def forecast(self, products: DataFrame, month: date) -> DataFrame:
         """Give every product's ``forecast_units`` for a month; 0 for one that has never sold."""
-        in_season = F.col("season") == month.month
-        years_ahead = F.months_between(F.lit(month_start(month)), "as_of") / 12
-        grown = F.col("shop_units") * F.pow("yearly_growth", years_ahead)
-        shop_units = self.seasons.where(in_season).select(grown).scalar()
-        shares = skew_join(
-            self.product_shares, self.category_shares.where(in_season), "category", match_nulls=True
-        )
-        units = shop_units * F.col("category_share") * F.col("product_share")
-        return (
-            products.select("product_id")
-            .join(shares, "product_id", "left")
-            .select("product_id", F.zeroifnull(units).alias("forecast_units"))
+        wanted = products.select("product_id", F.lit(month_start(month)).alias("month"))
+        return self.with_forecast(wanted).select("product_id", "forecast_units")
+
+    def with_forecast(self, rows: DataFrame) -> DataFrame:
+        """Add ``forecast_units`` for each row's ``product_id`` and ``month``, past or future."""
+        shares = skew_join(rows.drop("category"), self.product_shares, "product_id", "left")
+        seasonal = skew_join(self.category_shares, self.seasons, "season")
+        factors = skew_join(
+            shares.withColumn("season", F.month("month")),
+            seasonal,
+            ["season", "category"],
+            "left",
+            match_nulls=True,
         )
+        years_ahead = F.months_between("month", "as_of") / 12
+        grown = F.col("shop_units") * F.pow("yearly_growth", years_ahead)
+        units = grown * F.col("category_share") * F.col("product_share")
+        return factors.select(*rows.columns, F.zeroifnull(units).alias("forecast_units"))
 
 
 def monthly_demand(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -90,16 +103,30 @@ def monthly_demand(products: DataFrame, orders: DataFrame, items: DataFrame) ->
     )
 
 
-def fit_demand(demand: DataFrame, before: date) -> DemandModel:
-    """Fit the model to the ``monthly_demand`` of the months before that of a date."""
+def fit_demand(
+    demand: DataFrame,
+    before: date,
+    half_life: int = HALF_LIFE_MONTHS,
+    ordinary_units: int = ORDINARY_UNITS,
+) -> DemandModel:
+    """Fit the model to the ``monthly_demand`` of all months before that of a date.
+
+    A month's weight halves every ``half_life`` months. Toward the shares, a product's month counts
+    for at most all its other months together or ``ordinary_units``, whichever is more, unless it
+    is the latest month, which may be a launch.
+    """
     as_of = F.lit(month_start(before))
+    weight = F.greatest(F.ceil(_FULL_WEIGHT * F.pow(0.5, F.col("age") / half_life)), F.lit(1))
+    others = F.sum("units").over(Window.partitionBy("product_id")) - F.col("units")
+    ceiling = F.when(F.col("age") > 1, F.greatest(others, F.lit(ordinary_units)))
     history = (
         demand.withColumn("age", month_number(as_of) - month_number("month"))
-        .where(F.col("age").between(1, HISTORY_MONTHS))
-        .withColumn("usual", _usual_units())
+        .where("age >= 1")
+        .withColumn("weight", weight)
+        .withColumn("usual", F.least("units", ceiling) * (F.col("weight") / _FULL_WEIGHT))
     )
     sums = [F.sum(name).alias(name) for name in ("units", "usual")]
-    by_category = stage(history.groupBy("category", "month", "age").agg(*sums))
+    by_category = stage(history.groupBy("category", "month", "age", "weight").agg(*sums))
     return DemandModel(
         _fit_seasons(by_category).withColumn("as_of", as_of),
         _fit_category_shares(by_category),
@@ -129,32 +156,43 @@ def forecast_errors(compared: DataFrame) -> DataFrame:
 
 
 def reorder_plan(
-    products: DataFrame, forecast: DataFrame, demand: DataFrame, month: date, service_level: float
+    products: DataFrame, model: DemandModel, demand: DataFrame, month: date, service_level: float
 ) -> DataFrame:
     """Give each product's ``target_stock`` for a month, and the units that it lacks of that.
 
-    The target is the forecast plus a safety margin. Lines arrive at random and take several units
-    at once, so demand's variance is its mean times a factor that the earlier line sizes give.
-    ``reorder_units`` is null where the stock is unknown.
+    The target is the forecast plus a safety margin for two things. Lines arrive at random and take
+    several units at once, which adds variance in proportion to the forecast. The forecast itself
+    is off by some share, which adds variance with its square and so matters for best sellers. Both
+    are measured on the earlier months. ``reorder_units`` is null where the stock is unknown.
     """
-    earlier = demand.where(F.col("month") < month_start(month))
-    clumping = earlier.agg(F.sum("squares") / F.sum("units")).scalar()
     units, stock = F.col("forecast_units"), F.col("stock_quantity")
-    margin = NormalDist().inv_cdf(service_level) * F.sqrt(units * clumping)
+    beyond_chance = (F.col("units") - units) ** 2 - F.col("squares")
+    # The model has seen these months, so its errors on a new one are larger (Akaike's correction).
+    months = F.count_distinct("month")
+    unseen = (months + _FREE_SEASONS) / F.greatest(months - _FREE_SEASONS, F.lit(1))
+    squared_error = unseen * F.try_divide(F.sum(units * beyond_chance), F.sum(units**3))
+    noise = (
+        model.with_forecast(demand.where(F.col("month") < month_start(month)))
+        .agg(
+            (F.sum("squares") / F.sum("units")).alias("clumping"),
+            squared_error.alias("squared_error"),
+        )
+        .select(F.struct("*"))
+        .scalar()
+    )
+    variance = units * noise["clumping"] + units**2 * F.greatest(noise["squared_error"], F.lit(0))
+    margin = NormalDist().inv_cdf(service_level) * F.sqrt(variance)
     lacking = F.greatest(F.col("target_stock") - F.greatest(stock, F.lit(0)), F.lit(0))
     return (
         products.select("product_id", "supplier_id", "stock_quantity")
-        .join(forecast, "product_id")
+        .join(model.forecast(products, month), "product_id")
         .withColumn("target_stock", F.greatest(F.ceil(units + margin), F.lit(0)))
         .withColumn("reorder_units", F.when(stock.isNotNull(), lacking))
     )
 
 
-def _usual_units() -> Column:
-    """Count a month for at most all the product's others; its latest may be a launch, though."""
-    others = F.sum("units").over(Window.partitionBy("product_id")) - F.col("units")
-    ceiling = F.when(F.col("age") > 1, F.greatest(others, F.lit(ORDINARY_UNITS)))
-    return F.least("units", ceiling)
+def _median(value: Column) -> Column:
+    return F.percentile(value, 0.5, F.col("weight"))
 
 
 def _in_every_season(months: DataFrame) -> DataFrame:
@@ -166,15 +204,15 @@ def _in_every_season(months: DataFrame) -> DataFrame:
 
 def _fit_seasons(by_category: DataFrame) -> DataFrame:
     a_year_earlier = Window.partitionBy(F.month("month")).orderBy("age").rangeBetween(12, 12)
-    shop = by_category.groupBy("month", "age").agg(F.sum("units").alias("units"))
-    ratios = shop.select((F.col("units") / F.sum("units").over(a_year_earlier)).alias("ratio"))
-    growth = ratios.agg(F.coalesce(F.median("ratio"), F.lit(1.0))).scalar()
+    shop = by_category.groupBy("month", "age", "weight").agg(F.sum("units").alias("units"))
+    ratios = shop.withColumn("ratio", F.col("units") / F.sum("units").over(a_year_earlier))
+    growth = ratios.agg(F.coalesce(_median(F.col("ratio")), F.lit(1.0))).scalar()
     level = F.col("units") * F.pow("yearly_growth", F.col("age") / 12)
-    seasonal = F.median(F.when(F.col("in_season"), level))
+    seasonal = _median(F.when(F.col("in_season"), level))
     return (
         _in_every_season(shop.withColumn("yearly_growth", growth))
         .groupBy("season", "yearly_growth")
-        .agg(F.coalesce(seasonal, F.median(level)).alias("shop_units"))
+        .agg(F.coalesce(seasonal, _median(level)).alias("shop_units"))
     )
 
 
@@ -194,8 +232,7 @@ def _fit_category_shares(by_category: DataFrame) -> DataFrame:
 
 
 def _fit_product_shares(history: DataFrame) -> DataFrame:
-    weighted = F.col("usual") * F.pow(0.5, F.col("age") / HALF_LIFE_MONTHS)
-    products = history.groupBy("product_id", "category").agg(F.sum(weighted).alias("weight"))
+    products = history.groupBy("product_id", "category").agg(F.sum("usual").alias("weight"))
     categories = products.groupBy("category").agg(F.sum("weight").alias("category_weight"))
     return skew_join(products, categories, "category", match_nulls=True).selectExpr(
         "product_id", "category", "weight / category_weight AS product_share"

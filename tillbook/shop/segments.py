@@ -10,7 +10,7 @@ from datetime import date
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
@@ -19,9 +19,8 @@ from tillbook.shop.sales import valued_orders
 MEASURES = ("recency_days", "order_count", "total_spend")
 SEGMENTS = 5
 
-# K-means sees one weighted point per occupied cell of this width, in standard deviations, so its
-# iterations cost about the same for any number of customers.
-CELL_WIDTH = 0.05
+# K-means stops when no centre moves further than this, in standard deviations.
+TOLERANCE = 0.0125
 
 _MODEL_SCHEMA = "segment int, centre array<double>, means array<double>, deviations array<double>"
 
@@ -49,12 +48,7 @@ def fit_segments(habits: DataFrame, segments: int = SEGMENTS, seed: int = 0) ->
     ).first()
     if not customers:
         return habits.sparkSession.createDataFrame([], _MODEL_SCHEMA)
-    position = _position(means, deviations)
-    cell = [F.floor(axis / CELL_WIDTH) for axis in position]
-    centres = _learn_centres(habits.groupBy(F.array(*cell)), position, segments, seed)
-    if len(centres) < segments:
-        # The customers crowd into a few cells, so only exact positions can tell them apart.
-        centres = _learn_centres(habits.groupBy(F.array(*position)), position, segments, seed)
+    centres = _learn_centres(habits, _position(means, deviations), segments, seed)
     by_spend = sorted(centres, key=lambda centre: centre[::-1], reverse=True)
     rows = [
         {"segment": number, "centre": centre, "means": means, "deviations": deviations}
@@ -87,13 +81,12 @@ def _position(means: Sequence[float], deviations: Sequence[float]) -> list[Colum
 
 
 def _learn_centres(
-    alike: GroupedData, position: Sequence[Column], segments: int, seed: int
+    habits: DataFrame, position: Sequence[Column], segments: int, seed: int
 ) -> list[list[float]]:
-    points = alike.agg(
-        array_to_vector(F.array(*map(F.avg, position))).alias("features"),
-        F.count("*").alias("customers"),
-    )
+    """Cluster the exact positions of all customers, each distinct one as a weighted point."""
+    alike = habits.groupBy(F.array(*position).alias("position")).count()
+    points = alike.select(array_to_vector("position").alias("features"), "count")
     kmeans = KMeans(
-        k=segments, seed=seed, weightCol="customers", maxIter=100, tol=CELL_WIDTH / 4, solver="row"
+        k=segments, seed=seed, weightCol="count", maxIter=100, tol=TOLERANCE, solver="row"
     )
     return [centre.tolist() for centre in kmeans.fit(points).clusterCenters()]
