@@ -1,6 +1,7 @@
 """Trends, stock cover, supplier ratings and summaries over the whole order history."""
 
 from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,15 +11,18 @@ from tillbook.functions.money import line_value, or_zero
 from tillbook.functions.sketches import merge_group
 from tillbook.operators.joins import skew_join
 from tillbook.operators.ordered import rank_descending
-from tillbook.settings import shuffle_partitions
 from tillbook.shop.rules import LOW_STOCK
-from tillbook.shop.sales import ordered_lines, orders_between, product_totals
+from tillbook.shop.sales import ordered_lines, orders_between, product_totals, valued_orders
+from tillbook.sources.workspace import stage
 
 COVER_DAYS = 90
 FREQUENT_SHARE = 0.002
 
-# The summary's dimensions, each with the flag that says whether a row is broken down by it.
-DIMENSIONS = {"category": "by_category", "supplier_id": "by_supplier", "sales_month": "by_month"}
+# The summary's dimensions besides the supplier, each with the flag that says whether a row is
+# broken down by it; their subsets; and the ids that it counts.
+_CELL = {"category": "by_category", "sales_month": "by_month"}
+_SUBTOTALS = ((), ("category",), ("sales_month",), tuple(_CELL))
+_COUNTED = {"order_count": "order_id", "buyer_count": "user_id"}
 
 
 def monthly_trend(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -55,21 +59,70 @@ def monthly_trend(products: DataFrame, orders: DataFrame, items: DataFrame) -> D
 def revenue_summary(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Give revenue and exact order and buyer counts by every subset of the three dimensions.
 
-    The cube multiplies each line many times over, which adaptive execution does not foresee when it
-    sizes tasks, so the lines are first spread over all partitions. Neighbouring lines of one order
-    stay together and are combined before the shuffle.
+    A cube would copy each line for every subset and every distinct count. Instead, each order and
+    buyer is counted in just one cell of category and month for each subtotal. Such counts add up
+    like revenue, so only the table of cells is rolled up.
     """
+    lines = _monthly_lines(products, orders, items, "user_id")
+    lines = stage(lines.select(*_COUNTED.values(), "supplier_id", *_CELL, "revenue"))
+    overall = lines.withColumn("supplier_id", F.lit(None).cast("long"))
+    shares = [
+        share.withColumn("by_supplier", F.lit(by_supplier))
+        for by_supplier, rows in ((True, lines), (False, overall))
+        for share in (
+            rows.drop(*_COUNTED.values()),
+            *(_first_cells(rows, name) for name in _COUNTED),
+        )
+    ]
+    flags = [f"{name}_{level}" for name in _COUNTED for level in range(len(_SUBTOTALS))]
+    cells = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), shares)
+        .groupBy("by_supplier", "supplier_id", *_CELL)
+        .agg(F.sum("revenue").alias("revenue"), *[F.count_if(flag).alias(flag) for flag in flags])
+    )
+    subtotals = [
+        F.struct(
+            *[F.lit(column in kept).alias(flag) for column, flag in _CELL.items()],
+            *[F.when(F.lit(column in kept), F.col(column)).alias(column) for column in _CELL],
+            *[F.col(f"{name}_{level}").alias(name) for name in _COUNTED],
+        )
+        for level, kept in enumerate(_SUBTOTALS)
+    ]
     return (
-        _monthly_lines(products, orders, items, "user_id")
-        .repartition(shuffle_partitions(items.sparkSession), "order_id", F.spark_partition_id())
-        .cube(*DIMENSIONS)
+        cells.select("by_supplier", "supplier_id", "revenue", F.inline(F.array(*subtotals)))
+        .groupBy("by_category", "by_supplier", "by_month", "category", "supplier_id", "sales_month")
         .agg(
-            *[(F.grouping(name) == 0).alias(flag) for name, flag in DIMENSIONS.items()],
             or_zero(F.sum("revenue")).alias("total_sales"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("user_id").alias("buyer_count"),
+            *[F.sum(name).alias(name) for name in _COUNTED],
+        )
+    )
+
+
+def customer_cohorts(users: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Give the buyers and revenue of each cohort, those who first bought in one month, by month.
+
+    Both windows see one row for each calendar month, however much a customer or cohort buys.
+    """
+    since_joining = Window.partitionBy("cohort_month").orderBy("months_since")
+    months_since = month_number("month") - month_number("cohort_month")
+    size = F.first("active_users").over(since_joining)
+    return (
+        valued_orders(orders.where(F.isnotnull("order_date")), items)
+        .groupBy("user_id", month_of("order_date").alias("month"))
+        .agg(F.sum("revenue").alias("revenue"))
+        .join(users.select("user_id"), "user_id")
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_month", months_since.alias("months_since"))
+        .agg(F.count("*").alias("active_users"), or_zero(F.sum("revenue")).alias("total_sales"))
+        .select(
+            "cohort_month",
+            "months_since",
+            size.alias("cohort_size"),
+            "active_users",
+            (F.col("active_users") / size).alias("retention"),
+            "total_sales",
+            F.sum("total_sales").over(since_joining).alias("running_sales"),
         )
-        .select(*DIMENSIONS.values(), *DIMENSIONS, "total_sales", "order_count", "buyer_count")
     )
 
 
@@ -153,6 +206,30 @@ def frequent_products(items: DataFrame, share: float = FREQUENT_SHARE) -> DataFr
     )
 
 
+def _first_cells(lines: DataFrame, name: str) -> DataFrame:
+    """Give the distinct cells of each id and supplier, flagging the first within each subtotal.
+
+    An id's lines shrink to their set of cells before the shuffle, so a hot id is no heavier than
+    the categories times the months, and the windows need no further shuffle.
+    """
+    owner = [_COUNTED[name], "supplier_id"]
+
+    def is_first(kept: tuple[str, ...]) -> Column:
+        rest = [column for column in _CELL if column not in kept]
+        if not rest:
+            return F.lit(True)
+        return F.row_number().over(Window.partitionBy(*owner, *kept).orderBy(*rest)) == 1
+
+    return (
+        lines.where(F.isnotnull(owner[0]))
+        .groupBy(*owner)
+        .agg(F.collect_set(F.struct(*_CELL)).alias("cells"))
+        .select(*owner, F.inline("cells"))
+        .withColumns({f"{name}_{level}": is_first(kept) for level, kept in enumerate(_SUBTOTALS)})
+        .drop(owner[0])
+    )
+
+
 def _monthly_lines(
     products: DataFrame, orders: DataFrame, items: DataFrame, *about_order: str
 ) -> DataFrame:
