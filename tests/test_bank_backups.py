@@ -6,9 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import call, deliver, posting, published, rows_of
+from tests.support import (
+    assert_matches_sql,
+    call,
+    deliver,
+    posting,
+    published,
+    rows_of,
+    stopped_before_commit,
+)
 from tillbook.operators.profiles import CopyMismatch, profiles, require_same
-from tillbook.plans.bank import backups
+from tillbook.plans.bank import backups, database, ledger, steps, upkeep
 from tillbook.sources import Release, Tables
 from tillbook.sources.schemas import BANK_TABLES
 from tillbook.sources.versions import read_version
@@ -114,3 +122,78 @@ def test_restoring_needs_a_complete_and_intact_backup(spark, books, out_dir):
     Path(out_dir, part, stray.name).write_bytes(stray.read_bytes())
     with pytest.raises(CopyMismatch, match="bank_transactions"):
         backups.restore_ledger(spark, books, out_dir, backups.RESTORE_POINT)
+
+
+def test_a_log_that_reaches_back_before_the_backup_books_nothing_twice(
+    spark, extracts, tmp_path, out_dir
+):
+    deposits = [posting(1, 1, "Deposit", 5), posting(2, 1, "Deposit", 6)]
+    early, whole = (
+        extracts(accounts=[(1,)], bank_transactions=[(13, 1, None, 40)], posting_requests=calls)
+        for calls in (deposits[:1], deposits)
+    )
+    backup_dir, log_dir = str(tmp_path / "backup"), str(tmp_path / "log")
+    ledger.add_transactions(spark, [out_dir, early], out_dir)
+    assert backups.full_backup(spark, [out_dir, early], backup_dir).count() == 4
+    ledger.add_transactions(spark, [out_dir, whole], out_dir)
+    log_backup(spark, whole, log_dir, batches=1)
+    restored = backups.restore_ledger(spark, log_dir, backup_dir, backups.RESTORE_POINT)
+    assert rows_of(restored, "transaction_id", "amount") == [(13, 40), (14, 5), (15, 6)]
+    assert rows_of(restored) == published(spark, out_dir, "bank_transactions")
+
+
+def test_a_backup_takes_further_tables_and_keeps_no_record_of_the_one_before(
+    spark, books, tmp_path, out_dir
+):
+    backup_dir = str(tmp_path / "backup")
+    ledger.period_close(spark, books, out_dir)
+    figures = backups.full_backup(spark, [out_dir, books], backup_dir, also=["period_summary"])
+    assert rows_of(figures, "table_name") == sorted(zip([*BANK_TABLES, "period_summary"]))
+    assert "posting_outcomes" in Tables.open(spark, backup_dir)
+    backups.full_backup(spark, books, backup_dir)
+    assert "posting_outcomes" not in Tables.open(spark, backup_dir)
+    changes = backups.change_backup(spark, [out_dir, books], backup_dir)
+    assert rows_of(changes, "table_name", "change_type") == [
+        ("accounts", "update"), ("bank_transactions", "insert")
+    ]
+
+
+def test_a_recovered_database_equals_an_unbroken_run(spark, any_dir, tmp_path, out_dir):
+    unbroken_dir = str(tmp_path / "unbroken")
+    unbroken = rows_of(database.apply_feeds(spark, any_dir, unbroken_dir))
+    figures = rows_of(database.recover_database(spark, any_dir, out_dir))
+    assert len(figures) == 10 and [row[1:] for row in figures[5:]] == unbroken
+    restored = Tables.open(spark, f"{out_dir}/restored")
+    for name in (*BANK_TABLES, *steps.RECORDS):
+        assert rows_of(restored[name]) == published(spark, unbroken_dir, name)
+
+    outcomes = restored["posting_outcomes"]
+    outcomes = outcomes.select("seq", "account_id", "status", "balance_after", "transaction_id")
+    opened = restored["opening_outcomes"].select("seq", "account_id")
+    opened = opened.join(restored["accounts"], "account_id")
+    opened = opened.select("seq", *restored["accounts"].columns[:6])
+    assert_matches_sql(outcomes, ledger.post_debit_guard, any_dir)
+    assert_matches_sql(restored["transaction_audit"], ledger.audit_updates, any_dir)
+    assert_matches_sql(
+        opened.withColumn("balance", F.col("balance").cast("decimal(15,2)")),
+        upkeep.open_accounts,
+        any_dir,
+    )
+
+
+def test_a_recovery_measures_both_stages_and_can_be_stopped_and_repeated(spark, books, out_dir):
+    figures = rows_of(database.recover_database(spark, books, out_dir, datetime(2025, 1, 1, 0, 5)))
+    assert [row for row in figures if row[1] not in ("branches", "bank_customers")] == [
+        ("backup", "accounts", 1, 1, 0, None),
+        ("backup", "bank_transactions", 3, 3, 31, None),
+        ("backup", "transaction_audit", 1, 1, 10, None),
+        ("restored", "accounts", 1, 1, 1, None),
+        ("restored", "bank_transactions", 4, 4, 33, None),
+        ("restored", "transaction_audit", 2, 2, 21, None),
+    ]
+    folders = [f"{out_dir}/{name}" for name in ("log", "backup", "restored")]
+    with stopped_before_commit(folders[-1]):
+        database.restore_database(spark, *folders)
+    assert rows_of(database.restore_database(spark, *folders)) == [row[1:] for row in figures[5:]]
+    with pytest.raises(CopyMismatch, match="no completed backup"):
+        database.restore_database(spark, folders[0], f"{out_dir}/working")

@@ -7,8 +7,15 @@ from pathlib import Path
 import pytest
 
 from tests.made_up import LARGEST_AMOUNT
-from tests.support import call, posting, published, rows_of, stopped_before_commit
-from tillbook.plans.bank import ledger
+from tests.support import (
+    assert_matches_sql,
+    call,
+    posting,
+    published,
+    rows_of,
+    stopped_before_commit,
+)
+from tillbook.plans.bank import ledger, upkeep
 from tillbook.plans.workflows import RefusedCall
 from tillbook.sources import Tables
 from tillbook.sources.versions import read_version
@@ -63,8 +70,9 @@ def test_a_refusal_leaves_the_balance_for_the_next_call(spark, books, out_dir):
         (4, "unknown_account", None),
         (5, "bad_type", None),
     ]
-    for name in ("accounts", "bank_transactions"):
-        assert Tables.open(spark, out_dir)[name].dtypes == Tables.open(spark, books)[name].dtypes
+    for name, widened in (("accounts", {"balance": "decimal(38,2)"}), ("bank_transactions", {})):
+        written, given = (dict(Tables.open(spark, at)[name].dtypes) for at in (out_dir, books))
+        assert written == given | widened
 
 
 @pytest.mark.parametrize(
@@ -135,7 +143,7 @@ def test_amendments_are_audited_even_when_they_change_nothing(spark, extracts, o
         bank_changes=[amendment(seq, *columns) for seq, columns in enumerate(calls, 1)],
     )
     for _ in range(2):
-        amended = ledger.amend_transactions(spark, [out_dir, folder], out_dir, audited=True)
+        amended = ledger.amend_transactions(spark, [out_dir, folder], out_dir)
         assert rows_of(amended, "transaction_id", "amount") == [(13, Decimal("7.25")), (14, 60)]
         audit = published(spark, out_dir, "transaction_audit")
         assert [(row[0], row[4]) for row in audit] == [(1, 40), (2, 500), (3, 500), (4, None)]
@@ -144,6 +152,71 @@ def test_amendments_are_audited_even_when_they_change_nothing(spark, extracts, o
     assert (statuses[3], statuses[4]) == ("no_account", "unknown_transaction")
 
 
+@pytest.fixture
+def corrected(spark, extracts, out_dir):
+    """Run a job in place on one transaction of 40, with corrections given as (seq, amount)."""
+
+    def run(job, *calls):
+        folder = extracts(
+            bank_transactions=[(13, 1, "2024-05-01", 40, "Deposit")],
+            bank_changes=[amendment(seq, 13, amount) for seq, amount in calls],
+        )
+        job(spark, [out_dir, folder], out_dir)
+        ((amount,),) = published(spark, [out_dir, folder], "bank_transactions", "amount")
+        trail = published(spark, out_dir, "transaction_audit", "audit_id", "amount")
+        return amount, [old for _, old in trail]
+
+    return run
+
+
+def test_auditing_a_grown_feed_continues_from_the_last_amount(corrected):
+    assert corrected(ledger.audit_updates, (1, 500)) == (40, [40])
+    assert corrected(ledger.audit_updates, (1, 500), (2, 7)) == (40, [40, 500])
+    assert corrected(ledger.amend_transactions, (1, 500), (2, 7)) == (7, [40, 500])
+    assert corrected(ledger.audit_updates, (1, 500), (2, 7), (3, 9)) == (7, [40, 500, 7])
+
+
+def test_a_late_correction_is_reported_and_the_ledger_is_not_rewritten(spark, corrected, out_dir):
+    assert corrected(ledger.amend_transactions, (2, 7)) == (7, [40])
+    assert corrected(ledger.amend_transactions, (1, 500), (2, 7)) == (7, [40])
+    outcomes = published(spark, out_dir, "amendment_outcomes", "seq", "status")
+    assert outcomes == [(1, "superseded"), (2, "amended")]
+    assert len(list(Path(out_dir, "bank_transactions").iterdir())) == 1
+
+
+@pytest.mark.parametrize("cut", range(4))
+def test_a_feed_cut_anywhere_gives_the_ledger_and_trail_of_one_run(corrected, cut):
+    calls = [(1, 500), (2, None), (3, 7)]
+    corrected(ledger.amend_transactions, *calls[:cut])
+    assert corrected(ledger.amend_transactions, *calls) == (7, [40, 500, None])
+
+
+def test_a_stopped_restatement_audits_nothing_twice(spark, awkward_dir, out_dir):
+    with stopped_before_commit(out_dir):
+        ledger.restate_ledger(spark, awkward_dir, out_dir)
+    for runs in (3, 1):
+        restated = ledger.restate_ledger(spark, awkward_dir, out_dir, runs)
+        assert_matches_sql(restated, ledger.restate_ledger, awkward_dir)
+    written = Tables.open(spark, out_dir)
+    assert_matches_sql(written["transaction_audit"], ledger.audit_updates, awkward_dir)
+    assert_matches_sql(written["bank_transactions"], ledger.amend_transactions, awkward_dir)
+
+
+@pytest.mark.parametrize("last_job", [upkeep.set_overdraft, ledger.period_close])
+def test_a_redelivered_feed_undoes_no_newer_overdraft_limit(spark, extracts, out_dir, last_job):
+    first, second = (
+        extracts(
+            accounts=[account(1, 0)],
+            bank_changes=[call(seq, "set_overdraft", account_id=1, new_limit=limit)],
+        )
+        for seq, limit in ((1, 100), (2, 900))
+    )
+    jobs = (upkeep.set_overdraft, upkeep.set_overdraft, last_job)
+    for job, feed in zip(jobs, (first, second, first)):
+        job(spark, [out_dir, feed], out_dir)
+    assert published(spark, out_dir, "accounts", "overdraft_limit") == [(900,)]
+
+
 @pytest.mark.parametrize("in_place", [False, True])
 def test_a_stopped_period_close_finishes_with_one_version(spark, books, out_dir, in_place):
     folders = [out_dir, books] if in_place else books

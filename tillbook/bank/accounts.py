@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.bank.rules import ACCOUNT_STATUSES, ACCOUNT_TYPES
 from tillbook.functions.hashing import seeded_draw
 from tillbook.functions.money import MONEY
-from tillbook.operators.changes import latest_by, update_matched
+from tillbook.operators.changes import latest_by
 from tillbook.operators.constraints import not_listed
 from tillbook.operators.feeds import calls_of, fill_omitted
 from tillbook.operators.joins import flag_orphans
@@ -47,13 +47,20 @@ def new_accounts(decided: DataFrame) -> DataFrame:
     return decided.where(F.col("status") == OPENED).select("account_id", *GIVEN_COLUMNS, *unset)
 
 
-def set_overdraft_limits(accounts: DataFrame, bank_changes: DataFrame) -> DataFrame:
-    """Give each account the last limit asked for, cut toward zero to a whole number."""
-    calls = bank_changes.where(F.col("request_type") == "set_overdraft").select(
+def newer_limits(bank_changes: DataFrame, applied: DataFrame | None = None) -> DataFrame:
+    """Give the ``seq`` and ``overdraft_limit``, cut toward zero, of each account's last call.
+
+    ``applied`` holds earlier results; a call that is no newer than its account's there is left out.
+    """
+    is_call = (F.col("request_type") == "set_overdraft") & F.isnotnull("account_id")
+    calls = bank_changes.where(is_call).select(
         "account_id", "seq", F.col("new_limit").cast("int").alias("overdraft_limit")
     )
-    limits = latest_by(calls, ["account_id"], "seq").drop("seq")
-    return update_matched(accounts, limits, "account_id")
+    limits = latest_by(calls, ["account_id"], "seq")
+    if applied is None:
+        return limits
+    compared = limits.join(applied.selectExpr("account_id", "seq AS reached"), "account_id", "left")
+    return compared.where("reached IS NULL OR seq > reached").drop("reached")
 
 
 def assign_branches(

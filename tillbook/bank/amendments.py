@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.bank.rules import booked_amount
+from tillbook.functions.dates import month_of
+from tillbook.functions.money import or_zero
 from tillbook.operators.changes import latest_by
 from tillbook.operators.feeds import calls_of
 from tillbook.operators.joins import skew_join
@@ -34,16 +37,25 @@ def amend_transactions(transactions: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def decide_amendments(calls: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Add to each call its transaction as stored, and whether the call amends it."""
+def decide_amendments(
+    calls: DataFrame, transactions: DataFrame, outcomes: DataFrame | None = None
+) -> DataFrame:
+    """Add to each call its transaction as it stands, and whether the call amends it.
+
+    With the ``outcomes`` of earlier runs, a transaction stands at its last correction there, and a
+    call from before that one is superseded.
+    """
     stored = transactions.drop("description").withColumn("found", F.lit(True))
-    status = (
-        F.when(F.isnull("found"), "unknown_transaction")
-        .when(F.isnull("account_id"), "no_account")
-        .otherwise(AMENDED)
-    )
+    status = F.when(F.isnull("found"), "unknown_transaction")
+    status = status.when(F.isnull("account_id"), "no_account")
+    if outcomes is not None:
+        last = latest_by(outcomes.where(F.col("status") == AMENDED), ["transaction_id"], "seq")
+        reached = last.selectExpr("transaction_id", "struct(seq, new_amount) AS last")
+        stored = stored.join(reached, "transaction_id", "left")
+        stored = stored.withColumn("amount", F.expr("IF(last IS NULL, amount, last.new_amount)"))
+        status = status.when(F.col("seq") < F.col("last.seq"), "superseded")
     matched = skew_join(calls, stored, "transaction_id", "left")
-    return matched.withColumn("status", status).drop("found")
+    return matched.withColumn("status", status.otherwise(AMENDED)).drop("found", "last")
 
 
 def audit_rows(decided: DataFrame, after: int = 0) -> DataFrame:
@@ -69,3 +81,22 @@ def audit_rows(decided: DataFrame, after: int = 0) -> DataFrame:
         F.col("requested_at").alias("modified_at"),
     )
     return assign_ids(old_rows, "audit_id", "seq", after).select("audit_id", *old_rows.columns[1:])
+
+
+def restatements(trail: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Sum up the trail per account and month, with that month's net flow in the two ledgers."""
+    keys = ["account_id", "statement_month"]
+    statement = ["account_id", month_of(F.col("transaction_date").cast("date")).alias(keys[1])]
+    restated = trail.groupBy(*statement).agg(
+        F.count_distinct("transaction_id").alias("corrected_transactions"),
+        F.count("*").alias("audit_rows"),
+        or_zero(F.sum("amount")).alias("audited_total"),
+    )
+    flows = {"net_before": before, "net_after": after}
+    old, new = (flows[name].select(*statement, booked_amount().alias(name)) for name in flows)
+    nets = (
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*[or_zero(F.sum(name)).alias(name) for name in flows])
+    )
+    return skew_join(restated, nets, keys, match_nulls=True)

@@ -110,15 +110,9 @@ def closing_balances(decided: DataFrame) -> DataFrame:
 def closing_accounts(accounts: DataFrame, decided: DataFrame) -> DataFrame:
     """Give all accounts with their balances after the guarded calls.
 
-    The column keeps its type unless a balance has outgrown it; then it is widened, so that no
-    accepted call is lost.
+    A balance is a sum of amounts and has the type of one, decimal(38,2), so it cannot overflow.
     """
-    stored_type = accounts.schema["balance"].dataType
-    outgrown = F.abs("balance_after") >= F.expr(f"1e{stored_type.precision - stored_type.scale}BD")
-    fits = stored_type != TOTAL and decided.where(outgrown).isEmpty()
-    balances = closing_balances(decided).select(
-        "account_id", F.col("balance").cast(stored_type if fits else TOTAL)
-    )
+    balances = closing_balances(decided).drop("seq")
     return update_matched(accounts, balances, "account_id")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.constraints import Rules, TableRules
 from tillbook.plans.bank import analytics as bank_analytics
-from tillbook.plans.bank import backups, balances, ledger
+from tillbook.plans.bank import backups, balances, database, ledger
 from tillbook.plans.bank import reports as bank_reports
 from tillbook.plans.bank import upkeep as bank_upkeep
 from tillbook.plans.quality import checks
@@ -31,7 +31,7 @@ from tillbook.streaming import shop as shop_streams
 from tillbook.streaming.inbox import run_to_end
 
 AREAS = {
-    "bank": (bank_reports, balances, bank_analytics, ledger, bank_upkeep, backups),
+    "bank": (bank_reports, balances, bank_analytics, ledger, bank_upkeep, backups, database),
     "shop": (shop_reports, shop_analytics, shop_upkeep),
     "quality": (checks,),
     "stream": (bank_streams, shop_streams, archive),
@@ -51,11 +51,13 @@ _OPTIONS = {
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
+    datetime | None: {"type": datetime.fromisoformat},
     Decimal: {"type": Decimal},
     float: {"type": float},
     int: {"type": int},
     int | None: {"type": int},
     list[str]: {"nargs": "+"},
+    Sequence[str]: {"nargs": "+"},
     str: {},
     str | None: {},
 }

@@ -37,7 +37,11 @@ def update_matched(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
 
 
 def diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """Give the key, ``change_type``, ``old_row`` and ``new_row`` of every row that differs."""
+    """Give the key, ``change_type``, ``old_row`` and ``new_row`` of every row that differs.
+
+    A column that has been widened since is compared in its later type.
+    """
+    before = before.select([before[field.name].cast(field.dataType) for field in after.schema])
     old = before.select(key, F.struct(*after.columns).alias("old_row"))
     new = after.select(key, F.struct(*after.columns).alias("new_row"))
     change_type = (

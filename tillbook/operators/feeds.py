@@ -1,10 +1,13 @@
 """Feeds of calls. ``seq`` orders the calls, and one call may be delivered any number of times."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import wall_clock
+
 
 def each_once(feed: DataFrame) -> DataFrame:
     """Give each whole call once. Unlike ``distinct``, this lets unused columns be pruned."""
@@ -16,6 +19,14 @@ def calls_of(feed: DataFrame, request_type: str, *columns: str) -> DataFrame:
     return feed.where(F.col("request_type") == request_type).select("seq", *columns).distinct()
 
 
+def up_to(feed: DataFrame, point: datetime | None) -> DataFrame:
+    """End a feed before its first call, in ``seq`` order, that was made at ``point`` or later."""
+    if point is None:
+        return feed
+    (stop,) = feed.where(F.col("requested_at") >= wall_clock(point)).agg(F.min("seq")).first()
+    return feed if stop is None else feed.where(F.col("seq") < stop)
+
+
 def undecided(calls: DataFrame, outcomes: DataFrame | None) -> DataFrame:
     """Leave out the calls that already have an outcome, so that a feed can be applied again."""
     return calls if outcomes is None else calls.join(outcomes.select("seq"), "seq", "left_anti")

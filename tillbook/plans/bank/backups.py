@@ -10,12 +10,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.bank.recovery import replay_log
+from tillbook.bank import posting
+from tillbook.bank.amendments import amend_transactions
+from tillbook.functions.dates import wall_clock
 from tillbook.functions.money import MONEY
 from tillbook.operators.changes import apply_diff, diff
 from tillbook.operators.profiles import CopyMismatch, profiles, require_same
 from tillbook.operators.stacking import stack
-from tillbook.sources import Folders, Release, Tables, open_release
+from tillbook.plans.bank import steps
+from tillbook.sources import Folders, Release, Tables, open_release, read_tables
 from tillbook.sources.schemas import BANK_FEEDS, BANK_TABLES, key_of
 from tillbook.sources.workspace import new_folder, stage
 
@@ -27,16 +30,33 @@ _BOOKS = ("accounts", "bank_transactions")
 
 
 def full_backup(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, name: str = "bank"
+    spark: SparkSession,
+    data_dir: Folders,
+    out_dir: str | None = None,
+    name: str = "bank",
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Back up the bank's four tables under a name, and give the figures measured on the copy."""
+    """Back up the bank under a name, and give the figures measured on the copy of its four tables.
+
+    The audit trail and the records of decided calls go with them if the input has any. Further
+    tables, which ``also`` names, are backed up and measured too.
+    """
+    names = (*BANK_TABLES, *also)
     with open_release(spark, data_dir, out_dir) as (tables, release):
-        tables.verify_schemas(BANK_TABLES)
-        return back_up(release, BANK_TABLES, name)[_PROFILE].drop("checksum")
+        tables.verify_schemas(names)
+        figures = back_up(release, names, name)[_PROFILE].drop("checksum")
+        return figures.where(F.col("table_name").isin(*names))
 
 
 def back_up(release: Release, names: Sequence[str], backup_name: str) -> Tables:
-    """Copy tables of a release's source, and publish them with their profile once they match."""
+    """Copy tables of a release's source, and publish them with their profile once they match.
+
+    The source's records come along, since they tell a restore which calls the tables hold. Nothing
+    of an earlier backup stays.
+    """
+    records = [name for name in steps.RECORDS if name in release.source]
+    names = list(dict.fromkeys([*names, *records]))
+    release.start_afresh()
     for name in names:
         release.replace(name, release.source[name])
     originals = stage(profiles((name, release.source[name]) for name in names))
@@ -78,7 +98,8 @@ def restore_changes(
 ) -> DataFrame:
     """Recover the four tables from a full backup and the input, an export of ``change_backup``."""
     with open_release(spark, data_dir, out_dir) as (export, release):
-        backup = _open_backup(release, backup_dir, BANK_TABLES)
+        backup = Tables.open(spark, backup_dir)
+        verify_backup(backup, release, BANK_TABLES)
         for name in BANK_TABLES:
             release.replace(name, apply_diff(backup[name], export[f"{name}_changes"], key_of(name)))
         restored = profiles((name, release.read_back(name)) for name in BANK_TABLES)
@@ -94,12 +115,20 @@ def restore_ledger(
     point: datetime,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Recover the ledger as it stood at ``point`` from a full backup and the input's two feeds."""
-    with open_release(spark, data_dir, out_dir) as (log, release):
-        backup = _open_backup(release, backup_dir, _BOOKS)
-        feeds = (log[feed] for feed in BANK_FEEDS)
-        restored = replay_log(backup["accounts"], backup["bank_transactions"], *feeds, before=point)
-        release.replace("bank_transactions", restored)
+    """Recover the ledger as it stood at ``point`` from a full backup and the input's two feeds.
+
+    Calls that the backup already holds are skipped. Corrections apply to the backed-up
+    transactions and are audited, and valid postings are appended whatever the balance.
+    """
+    counted = F.col("requested_at") < wall_clock(point)
+    requests, changes = (feed.where(counted) for feed in read_tables(spark, data_dir, *BANK_FEEDS))
+    with open_release(spark, backup_dir, out_dir) as (backup, release):
+        verify_backup(backup, release, _BOOKS)
+        accounts, ledger = (backup[name] for name in _BOOKS)
+        decided = posting.decide_unguarded(steps.open_postings(backup, requests), accounts)
+        booked = posting.new_transactions(steps.book(release, decided))
+        amended = amend_transactions(ledger, steps.due_corrections(release, ledger, changes))
+        release.replace("bank_transactions", amended.unionByName(booked))
         return release.commit()["bank_transactions"]
 
 
@@ -112,24 +141,29 @@ def restore_to_point(
     """Run a recovery drill: write a full backup and the log, then restore from those alone."""
     tables = Tables.open(spark, data_dir)
     root = out_dir or new_folder(spark, "output")
-    backup, log = Release(tables, f"{root}/backup"), Release(tables, f"{root}/log")
+    back_up(Release(tables, f"{root}/backup"), _BOOKS, "recovery drill")
+    write_log(tables, f"{root}/log")
+    return restore_ledger(spark, f"{root}/log", f"{root}/backup", point, f"{root}/restored")
+
+
+def write_log(tables: Tables, folder: str) -> None:
+    """Publish a copy of both feeds, to serve as the log of a restore."""
+    log = Release(tables, folder)
     for feed in BANK_FEEDS:
         log.replace(feed, tables[feed])
-    back_up(backup, _BOOKS, "recovery drill")
     log.commit()
-    return restore_ledger(spark, log.folder, backup.folder, point, f"{root}/restored")
 
 
-def _open_backup(restore: Release, backup_dir: str, names: Sequence[str]) -> Tables:
-    """Open a backup to restore from, unless it was never completed or has changed since."""
-    backup = Tables.open(restore.spark, backup_dir)
-    if _PROFILE not in backup:
-        raise CopyMismatch(f"{backup_dir} holds no completed backup")
+def verify_backup(backup: Tables, restore: Release, names: Sequence[str]) -> None:
+    """Raise unless a backup was completed, and the named tables and its records are unchanged."""
+    if _PROFILE not in backup or not all(name in backup for name in names):
+        raise CopyMismatch(f"{backup.versions[0].folder} holds no completed backup of {names}")
     if backup.home_of(_PROFILE).folder == restore.folder:
         raise ValueError("a restore must not be published over its own backup")
-    recorded = backup[_PROFILE].where(F.col("table_name").isin(*names))
-    require_same(recorded, profiles((name, backup[name]) for name in names), "the backup")
-    return backup
+    needed = [*names, *steps.RECORDS]
+    recorded = backup[_PROFILE].where(F.col("table_name").isin(needed))
+    found = profiles((name, backup[name]) for name in needed if name in backup)
+    require_same(recorded, found, "the backup")
 
 
 def _listing(changes: DataFrame) -> DataFrame:

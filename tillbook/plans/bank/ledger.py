@@ -9,15 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.bank import amendments, posting
-from tillbook.bank.accounts import set_overdraft_limits
 from tillbook.bank.cleaning import fill_statuses
-from tillbook.operators.feeds import each_once, undecided
-from tillbook.operators.ordered import highest_id
+from tillbook.plans.bank import steps
 from tillbook.plans.bank.backups import back_up
-from tillbook.plans.workflows import report_refusals
 from tillbook.sources import Folders, Release, Tables, open_release
 from tillbook.sources.schemas import BANK_FEEDS
-from tillbook.sources.workspace import stage
+from tillbook.sources.workspace import new_folder
 
 _BOOKS = ("accounts", "bank_transactions")
 _GUARD_RESULT = ["seq", "account_id", "status", "balance_after", "transaction_id"]
@@ -28,8 +25,9 @@ def add_transactions(
 ) -> DataFrame:
     """Append the valid posting requests to the ledger with new ids, without touching balances."""
     with open_release(spark, data_dir, out_dir) as (tables, release):
-        decided = posting.decide_unguarded(_open_postings(tables), tables["accounts"])
-        _book(release, posting.without_descriptions(decided), strict)
+        calls = steps.open_postings(tables, tables["posting_requests"])
+        decided = posting.decide_unguarded(calls, tables["accounts"])
+        _extend_ledger(release, posting.without_descriptions(decided), strict)
         return release.commit()["posting_outcomes"].select(
             "seq",
             "status",
@@ -59,30 +57,44 @@ def post_withdrawal_guard(
 
 
 def amend_transactions(
-    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, audited: bool = False
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:
     """Merge amount corrections into the ledger, the last one winning, and give the new ledger.
 
-    With ``audited``, the audit trail of the corrections is published in the same version.
+    Their audit trail is published in the same version. A correction that arrives after a later one
+    of its transaction changes nothing, and is reported as superseded.
     """
     with open_release(spark, data_dir, out_dir) as (tables, release):
-        ledger = tables["bank_transactions"]
-        calls = _open_amendments(tables, "amendment_outcomes")
-        outcomes = amendments.decide_amendments(calls, ledger).select(amendments.OUTCOME_COLUMNS)
-        release.replace("bank_transactions", amendments.amend_transactions(ledger, calls))
-        release.append("amendment_outcomes", outcomes)
-        if audited:
-            _audit(release)
-        return release.commit()["bank_transactions"]
+        return _amend(release, tables["bank_changes"])["bank_transactions"]
 
 
 def audit_updates(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Record the old values of each corrected transaction, with who changed it and when."""
-    with open_release(spark, data_dir, out_dir) as (_, release):
-        _audit(release)
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        steps.audit(release, tables["bank_transactions"], tables["bank_changes"])
         return release.commit()["transaction_audit"]
 
 
+def restate_ledger(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Work off a backlog of corrections in several runs, and show which statements they restate.
+
+    Each run takes the feed up to a later ``seq`` and publishes ledger and audit trail, so a stop
+    loses one run at most. The result has each corrected account and month before and after.
+    """
+    if runs < 1:
+        raise ValueError(f"cannot work in {runs} runs")
+    given, folder = Tables.open(spark, data_dir), out_dir or new_folder(spark, "output")
+    folders, feed = [folder, *(version.folder for version in given.versions)], given["bank_changes"]
+    cuts = feed.approxQuantile("seq", [run / runs for run in range(1, runs + 1)], 0.01)[:-1]
+    for changes in [*(feed.where(F.col("seq") <= cut) for cut in cuts), feed]:
+        with open_release(spark, folders, folder) as (_, release):
+            written = _amend(release, changes)
+    ledgers = (tables["bank_transactions"] for tables in (given, written))
+    return amendments.restatements(written["transaction_audit"], *ledgers)
+
+
 def period_close(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Close the period: clean statuses, apply overdraft changes and post guarded transactions.
 
@@ -99,47 +111,36 @@ def period_close(spark: SparkSession, data_dir: Folders, out_dir: str | None = N
             back_up(backup, _BOOKS, "opening books")
 
         opening, ledger = (tables[name] for name in _BOOKS)
-        decided = _book(release, _decide_guarded(tables, posting.DEBIT_GUARD))
-        updated = set_overdraft_limits(fill_statuses(opening), tables["bank_changes"])
+        decided = _extend_ledger(release, _decide_guarded(tables, posting.DEBIT_GUARD))
+        updated = steps.set_overdrafts(release, fill_statuses(opening), tables["bank_changes"])
         closing = posting.closing_accounts(updated, decided)
         release.replace("accounts", closing)
         release.replace("period_summary", posting.period_summary(opening, closing, ledger, decided))
         return release.commit()["period_summary"]
 
 
-def _open_postings(tables: Tables) -> DataFrame:
-    return undecided(each_once(tables["posting_requests"]), tables.get("posting_outcomes"))
-
-
-def _open_amendments(tables: Tables, outcomes: str) -> DataFrame:
-    return undecided(amendments.amendment_calls(tables["bank_changes"]), tables.get(outcomes))
-
-
 def _decide_guarded(tables: Tables, rule: posting.PostingRule) -> DataFrame:
     feed = tables["posting_requests"]
-    return posting.decide_guarded(_open_postings(tables), tables["accounts"], rule, census=feed)
+    return posting.decide_guarded(steps.open_postings(tables, feed), tables["accounts"], rule, feed)
 
 
 def _post(release: Release, rule: posting.PostingRule, strict: bool) -> DataFrame:
-    decided = _book(release, _decide_guarded(release.source, rule), strict)
+    decided = _extend_ledger(release, _decide_guarded(release.source, rule), strict)
     release.replace("accounts", posting.closing_accounts(release.source["accounts"], decided))
     return release.commit()["posting_outcomes"]
 
 
-def _book(release: Release, decided: DataFrame, strict: bool = False) -> DataFrame:
-    """Number the decided calls and write the refusals, the ledger and the outcomes."""
-    numbered = posting.number_bookings(decided, release.source["bank_transactions"])
-    refused = numbered.where(~posting.is_booked()).drop("transaction_id")
-    report_refusals(release, "refused_postings", refused, strict)
+def _extend_ledger(release: Release, decided: DataFrame, strict: bool = False) -> DataFrame:
+    numbered = steps.book(release, decided, strict)
     release.append("bank_transactions", posting.new_transactions(numbered))
-    release.append("posting_outcomes", numbered.drop("description"))
     return numbered
 
 
-def _audit(release: Release) -> None:
-    tables = release.source
-    calls = _open_amendments(tables, "audit_outcomes")
-    decided = stage(amendments.decide_amendments(calls, tables["bank_transactions"]))
-    last = highest_id(tables.get("transaction_audit"), "audit_id")
-    release.append("transaction_audit", amendments.audit_rows(decided, after=last))
-    release.append("audit_outcomes", decided.select(amendments.OUTCOME_COLUMNS))
+def _amend(release: Release, changes: DataFrame) -> Tables:
+    ledger = release.source["bank_transactions"]
+    corrections = steps.due_corrections(release, ledger, changes)
+    if corrections.isEmpty():
+        release.keep("bank_transactions")
+    else:
+        release.replace("bank_transactions", amendments.amend_transactions(ledger, corrections))
+    return release.commit()

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.bank import accounts, cleaning, loading
 from tillbook.bank.rules import BANK_RULES
 from tillbook.operators.constraints import Rules
-from tillbook.operators.feeds import undecided
 from tillbook.plans import workflows
+from tillbook.plans.bank import steps
 from tillbook.settings import BUSINESS_DATE
 from tillbook.sources import Folders, Release, Tables, open_release, read_tables
 from tillbook.sources.workspace import stage
@@ -89,21 +89,18 @@ def open_accounts(
 ) -> DataFrame:
     """Open the requested accounts under new ids, with defaults for what a request leaves out."""
     with open_release(spark, data_dir, out_dir) as (tables, release):
-        calls = accounts.opening_calls(tables["bank_changes"])
-        calls = undecided(calls, tables.get("opening_outcomes"))
-        decided = accounts.decide_openings(calls, tables["accounts"], tables["bank_customers"])
-        refused = decided.where("account_id IS NULL").drop("account_id")
-        workflows.report_refusals(release, "refused_openings", refused, strict)
-        release.append("accounts", accounts.new_accounts(decided))
-        release.append("opening_outcomes", decided)
+        release.append("accounts", steps.open_accounts(release, tables["bank_changes"], strict))
         opened = release.commit()["opening_outcomes"].where("account_id IS NOT NULL")
         return opened.select("seq", "account_id", *accounts.GIVEN_COLUMNS)
 
 
 def set_overdraft(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
-    """Merge overdraft limit changes into the accounts, and give the new accounts."""
+    """Merge overdraft limit changes into the accounts, and give the new accounts.
+
+    Each account's last call is recorded, so a feed that comes again undoes no newer limit.
+    """
     with open_release(spark, data_dir, out_dir) as (tables, release):
-        changed = accounts.set_overdraft_limits(tables["accounts"], tables["bank_changes"])
+        changed = steps.set_overdrafts(release, tables["accounts"], tables["bank_changes"])
         release.replace("accounts", changed)
         return release.commit()["accounts"]
 

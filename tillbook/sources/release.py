@@ -71,15 +71,26 @@ class Release:
         part = self._write(name, rows, partition_by, options)
         self._tables[name] = StoredTable(rows.schema, (part,))
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def keep(self, name: str) -> None:
+        """Publish a table of the source as it is, copying it only if it lives elsewhere."""
+        if not self._continues(name):
+            self.replace(name, self.source[name])
+
+    def start_afresh(self) -> None:
+        """Carry no table over from the earlier version."""
+        self._tables = {name: self._tables[name] for name in self._writes}
+
+    def append(self, name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> None:
         """Add rows to the source's table of that name, or start the table with them.
 
         A table that lives elsewhere is copied here once. After that only new rows are written,
-        and when parts pile up the smaller half of them is merged.
+        and when parts pile up the smaller half of them is merged. Every part is sorted by the
+        columns ``cluster_by``, so that a lookup by those skips most of it.
         """
         if not self._continues(name):
             existing = self.source.get(name)
-            self.replace(name, rows if existing is None else existing.unionByName(rows))
+            rows = rows if existing is None else existing.unionByName(rows)
+            self.replace(name, rows.orderBy(*cluster_by) if cluster_by else rows)
             return
         table = self._tables[name]
         rows = rows.select([rows[field.name].cast(field.dataType) for field in table.schema])
@@ -87,9 +98,10 @@ class Release:
         if len(kept) >= MAX_PARTS:
             kept.sort(key=lambda part: files.size_of(self.spark, f"{self.folder}/{part}"))
             smaller = StoredTable(table.schema, tuple(kept[: MAX_PARTS // 2]))
-            rows = smaller.read(self.spark, self.folder).unionByName(rows).hint("rebalance")
-            kept = kept[MAX_PARTS // 2 :]
-        self._tables[name] = StoredTable(table.schema, (*kept, self._write(name, rows)))
+            rows = smaller.read(self.spark, self.folder).unionByName(rows)
+            kept, cluster_by = kept[MAX_PARTS // 2 :], cluster_by or rows.columns[:1]
+        part = self._write(name, rows.orderBy(*cluster_by) if cluster_by else rows)
+        self._tables[name] = StoredTable(table.schema, (*kept, part))
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], initial: DataFrame | None = None
@@ -97,16 +109,18 @@ class Release:
         """Replace the table's rows that share a non-null key with ``rows``, and add the others.
 
         A table that does not exist yet starts from ``initial``. After that only the changed rows
-        are written, until parts pile up and the table is written whole again.
+        are written, until parts pile up and the table is written whole again. Each file is sorted
+        by the key, so that a lookup skips most of its pages.
         """
         kept: tuple[str, ...] = ()
         if self._continues(name) and len(self._tables[name].parts) < MAX_PARTS:
             kept = self._tables[name].parts
         elif name in self.source:
-            rows = overlay(self.source[name], rows, key)
+            rows = overlay(self.source[name], rows, key).repartitionByRange(*key)
         elif initial is not None:
             rows = overlay(initial, rows, key)
-        self._tables[name] = StoredTable(rows.schema, (*kept, self._write(name, rows)), tuple(key))
+        part = self._write(name, rows.sortWithinPartitions(*key))
+        self._tables[name] = StoredTable(rows.schema, (*kept, part), tuple(key))
 
     def route(
         self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
