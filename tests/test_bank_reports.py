@@ -132,3 +132,20 @@ def test_every_account_gets_a_finite_anomaly_score(spark, any_dir):
     )
     scores = [score for _, score in ranked]
     assert scores == sorted(scores, reverse=True) and all(0 <= score < 1e6 for score in scores)
+
+
+def test_double_bookings_include_movements_with_a_missing_value(spark, samples):
+    flags = listed(analytics.double_bookings(spark, str(samples / "sf0.1")), "uncertain")
+    assert (len(flags), flags.count((True,))) == (1209, 14)
+
+
+def test_a_spell_lasts_through_quiet_days_and_ends_at_zero(spark, extracts):
+    moves = [(1, 50, "Withdrawal"), (4, 100, "Purchase"), (6, 150, "Deposit"), (30, 1, "Transfer")]
+    folder = extracts(
+        accounts=[{"account_id": 1, "overdraft_limit": 50}],
+        bank_transactions=[(day, 1, date(2025, 1, day), *rest) for day, *rest in moves],
+    )
+    assert sorted(listed(balances.overdraft_spells(spark, folder))) == [
+        (1, date(2025, 1, 1), date(2025, 1, 5), False, 5, -150, 2),
+        (1, date(2025, 1, 30), date(2025, 2, 1), True, 3, -1, 0),
+    ]

@@ -61,6 +61,38 @@ def monthly_statement(transactions: DataFrame, account_id: int, year: int, month
     return monthly_statements(lines).orderBy(*LINE_ORDER)
 
 
+def overdraft_spells(accounts: DataFrame, transactions: DataFrame, today: date) -> DataFrame:
+    """Find each run of days, up to today, on which an account's ledger balance closed below zero.
+
+    The ledger first shrinks to one row for each account and day with a movement, which stands for
+    the quiet days after it too. The calendar therefore bounds an account's rows in the windows.
+    """
+    by_day = Window.partitionBy("account_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_day = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), F.lit(today))
+    over_limit = F.col("closing") < -F.greatest("overdraft_limit", F.lit(0))
+    days_over = F.when(over_limit, F.datediff("last_day", "day") + 1).otherwise(0)
+    return (
+        transactions.where((F.col("transaction_date") <= today) & booked_amount().isNotNull())
+        .groupBy("account_id", F.col("transaction_date").alias("day"))
+        .agg(F.sum(booked_amount()).alias("net"))
+        .join(accounts.select("account_id", "overdraft_limit"), "account_id")
+        .withColumns({"closing": F.sum("net").over(so_far), "last_day": last_day})
+        .withColumn("spell", F.count_if(F.col("closing") >= 0).over(so_far))
+        .where("closing < 0")
+        .groupBy("account_id", "spell")
+        .agg(
+            F.min("day").alias("start_date"),
+            F.max("last_day").alias("end_date"),
+            (F.max("last_day") == today).alias("ongoing"),
+            (F.datediff(F.max("last_day"), F.min("day")) + 1).alias("days_overdrawn"),
+            F.min("closing").cast(TOTAL).alias("lowest_balance"),
+            F.sum(days_over).cast("int").alias("days_over_limit"),
+        )
+        .drop("spell")
+    )
+
+
 def month_end_balances(
     accounts: DataFrame, transactions: DataFrame, start: date, end: date
 ) -> DataFrame:

@@ -31,14 +31,14 @@ def fill_dates(transactions: DataFrame, today: date) -> DataFrame:
 def double_bookings(transactions: DataFrame) -> DataFrame:
     """Find the movements that are booked under several ids and agree in everything else.
 
-    A movement without an account, date or amount cannot be told from another, and is left out.
-    Candidates are found by those three columns alone; only theirs are compared in full.
+    Two nulls agree. Candidates are found by account, date and amount alone, and only theirs are
+    compared in full. A group that lacks one of the three may be chance, and is ``uncertain``.
     """
     movement = ["account_id", "transaction_date", "amount"]
     repeated = transactions.groupBy(*movement).count().where("count > 1")
     excess = F.col("amount") * (F.col("booking_count") - 1)
     return (
-        skew_join(transactions, repeated, movement, "left_semi")
+        skew_join(transactions, repeated, movement, "left_semi", match_nulls=True)
         .groupBy(*movement, "transaction_type", "description")
         .agg(
             F.min("transaction_id").alias("first_transaction_id"),
@@ -47,6 +47,7 @@ def double_bookings(transactions: DataFrame) -> DataFrame:
         )
         .where("booking_count > 1")
         .withColumn("excess_amount", excess.cast(TOTAL))
+        .withColumn("uncertain", F.expr(" OR ".join(f"{name} IS NULL" for name in movement)))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.bank import balances
-from tillbook.settings import HISTORY_END, HISTORY_START
+from tillbook.settings import BUSINESS_DATE, HISTORY_END, HISTORY_START
 from tillbook.sources import Folders, open_release, read_tables
 
 
@@ -56,6 +56,14 @@ def month_end_balances(
     return balances.month_end_balances(*tables, start, end)
 
 
+def overdraft_spells(
+    spark: SparkSession, data_dir: Folders, today: date = BUSINESS_DATE
+) -> DataFrame:
+    """Find every period in which an account stayed overdrawn, with its length and depth."""
+    tables = read_tables(spark, data_dir, "accounts", "bank_transactions")
+    return balances.overdraft_spells(*tables, today)
+
+
 def reconcile_balances(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:

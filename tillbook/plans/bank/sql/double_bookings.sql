@@ -2,8 +2,8 @@ SELECT account_id, transaction_date, amount, transaction_type, description,
     min(transaction_id) AS first_transaction_id,
     max(transaction_id) AS last_transaction_id,
     count(*) AS booking_count,
-    sum(amount) - amount AS excess_amount
+    sum(amount) - amount AS excess_amount,
+    account_id IS NULL OR transaction_date IS NULL OR amount IS NULL AS uncertain
 FROM bank_transactions
-WHERE account_id IS NOT NULL AND transaction_date IS NOT NULL AND amount IS NOT NULL
 GROUP BY account_id, transaction_date, amount, transaction_type, description
 HAVING booking_count > 1
