@@ -30,8 +30,12 @@ def allocate(claims):
 
 
 def deduct_stock(requests, products, items):
-    """Return each call's (status, units, short products), the final stock and accepted counts."""
+    """Return each call's (status, units, short products), the final stock and accepted counts.
+
+    A product that has a ``seq`` is unknown to the calls before it.
+    """
     stock = {row["product_id"]: row["stock_quantity"] for row in products}
+    added = {row["product_id"]: row["seq"] for row in products if "seq" in row}
     lines, outcomes, served = defaultdict(list), {}, Counter()
     for row in items:
         if row["order_id"] is not None:
@@ -43,7 +47,8 @@ def deduct_stock(requests, products, items):
             continue
         wanted = Counter()
         for product, quantity in lines[order_id]:
-            wanted[product] += quantity
+            if added.get(product, seq) <= seq:
+                wanted[product] += quantity
         counted = {
             product: units for product, units in wanted.items() if stock.get(product) is not None
         }

@@ -104,17 +104,17 @@ def location_activity(
 
 
 def transactions_per_location(
-    branches: DataFrame, accounts: DataFrame, transactions: DataFrame
+    branches: DataFrame, accounts: DataFrame, per_account: DataFrame
 ) -> DataFrame:
-    """Count the transactions at each branch location."""
-    return _transactions_by("branch_location", branches, accounts, transactions)
+    """Count the transactions at each branch location, from ``transactions_per_account``."""
+    return _transactions_by("branch_location", branches, accounts, per_account)
 
 
 def busiest_branch(
-    branches: DataFrame, accounts: DataFrame, transactions: DataFrame, top: int = 1
+    branches: DataFrame, accounts: DataFrame, per_account: DataFrame, top: int = 1
 ) -> DataFrame:
     """Give the branch name with the most transactions; a tie goes to null, then the first name."""
-    counts = _transactions_by("branch_name", branches, accounts, transactions)
+    counts = _transactions_by("branch_name", branches, accounts, per_account)
     return counts.orderBy(F.desc("total_transactions"), F.asc_nulls_first("branch_name")).limit(top)
 
 
@@ -149,12 +149,11 @@ def frequent_large_withdrawals(
 
 
 def _transactions_by(
-    branch_column: str, branches: DataFrame, accounts: DataFrame, transactions: DataFrame
+    branch_column: str, branches: DataFrame, accounts: DataFrame, per_account: DataFrame
 ) -> DataFrame:
     summed = F.sum("total_transactions").alias("total_transactions")
     return (
-        transactions_per_account(transactions)
-        .join(accounts, "account_id")
+        per_account.join(accounts, "account_id")
         .groupBy("branch_id")
         .agg(summed)
         .join(branches, "branch_id")

@@ -1,4 +1,4 @@
-"""Sorting, numbering, running sums, lags and ranks that never give one task a large group."""
+"""Numbering, running sums, lags and ranks that never give one task a large group."""
 
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
@@ -14,11 +14,6 @@ from tillbook.sources.workspace import stage
 _POSITION_BITS = 33
 
 
-def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort rows so that a huge run of ties stays spread over tasks instead of filling one."""
-    return rows.orderBy(*order, F.spark_partition_id())
-
-
 def highest_id(table: DataFrame | None, key: str) -> int:
     """Return the highest id in use, or 0 if there is none."""
     return 0 if table is None else table.agg(F.max(key)).first()[0] or 0

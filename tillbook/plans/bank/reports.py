@@ -10,6 +10,7 @@ from tillbook.bank.rules import LARGE_WITHDRAWAL_AMOUNT, LARGE_WITHDRAWAL_COUNT
 from tillbook.plans import workflows
 from tillbook.sources import Folders, Tables, open_release, read_tables
 from tillbook.sources.schemas import BANK_TABLES
+from tillbook.sources.workspace import stage
 
 # What the reports cover unless they are asked for something else.
 ACCOUNT_ID = 1
@@ -100,12 +101,12 @@ def location_activity(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 def transactions_per_location(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count the transactions at each branch location."""
-    return reports.transactions_per_location(*read_tables(spark, data_dir, *_BRANCH_LEDGER))
+    return reports.transactions_per_location(*_branch_counts(spark, data_dir))
 
 
 def busiest_branch(spark: SparkSession, data_dir: Folders, top: int = 1) -> DataFrame:
     """Find the branch name with the most transactions."""
-    return reports.busiest_branch(*read_tables(spark, data_dir, *_BRANCH_LEDGER), top)
+    return reports.busiest_branch(*_branch_counts(spark, data_dir), top)
 
 
 def customer_flows(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -164,7 +165,8 @@ def _standing_reports(
     above: Decimal,
     more_than: int,
 ) -> dict[str, DataFrame]:
-    branch_ledger = (branches, accounts, ledger)
+    per_account = stage(reports.transactions_per_account(ledger))
+    branch_counts = (branches, accounts, per_account)
     return {
         "bank_customer_list": customers,
         "bank_incomplete_customers": reports.incomplete_customers(customers),
@@ -175,15 +177,20 @@ def _standing_reports(
         "bank_average_balance_by_type": reports.average_balance_by_type(accounts),
         "bank_account_transactions": reports.account_transactions(ledger, account_id),
         "bank_suspect_transactions": reports.suspect_transactions(ledger),
-        "bank_transactions_per_account": reports.transactions_per_account(ledger),
+        "bank_transactions_per_account": per_account,
         "bank_deposits_in_period": reports.deposits_in_period(ledger, start, end),
         "bank_top_withdrawals": reports.top_withdrawals(ledger, top),
         "bank_accounts_per_branch": reports.accounts_per_branch(branches, accounts),
-        "bank_location_activity": reports.location_activity(*branch_ledger),
-        "bank_transactions_per_location": reports.transactions_per_location(*branch_ledger),
+        "bank_location_activity": reports.location_activity(branches, accounts, ledger),
+        "bank_transactions_per_location": reports.transactions_per_location(*branch_counts),
         "bank_customer_flows": reports.customer_flows(customers, accounts, ledger),
-        "bank_busiest_branch": reports.busiest_branch(*branch_ledger),
+        "bank_busiest_branch": reports.busiest_branch(*branch_counts),
         "bank_frequent_large_withdrawals": reports.frequent_large_withdrawals(
             accounts, ledger, above, more_than
         ),
     }
+
+
+def _branch_counts(spark: SparkSession, data_dir: Folders) -> tuple[DataFrame, ...]:
+    branches, accounts, ledger = read_tables(spark, data_dir, *_BRANCH_LEDGER)
+    return branches, accounts, reports.transactions_per_account(ledger)

@@ -8,17 +8,18 @@ from tillbook.plans import workflows
 from tillbook.settings import BUSINESS_DATE
 from tillbook.shop import reports
 from tillbook.shop.rules import LOW_STOCK
+from tillbook.shop.sales import product_totals, valued_orders
 from tillbook.sources import Folders, open_release, read_tables
 from tillbook.sources.schemas import SHOP_TABLES
+from tillbook.sources.views import open_view
+from tillbook.sources.workspace import stage
 
 # What the reports cover unless they are asked for something else.
 PERIOD_START = date(2024, 1, 1)
 PERIOD_END = date(2024, 12, 31)
 TOP_CUSTOMERS = 3
 
-_PRODUCT_LINES = ("products", "order_items")
 _PRODUCT_ORDERS = ("products", "shop_orders", "order_items")
-_USER_ORDERS = ("shop_users", "shop_orders", "order_items")
 
 
 def stock_listing(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -40,6 +41,11 @@ def active_products(
     return spark.table(view)
 
 
+def saved_view(spark: SparkSession, data_dir: str, view: str = "active_products") -> DataFrame:
+    """Give the current rows of a view that was saved in a folder, as ``period_close`` does."""
+    return open_view(spark, data_dir, view)
+
+
 def supplier_products(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List which products each supplier provides."""
     return reports.supplier_products(*read_tables(spark, data_dir, "suppliers", "products"))
@@ -47,32 +53,33 @@ def supplier_products(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 def product_frequency(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show how often each product is ordered, most frequent first."""
-    return reports.product_frequency(*read_tables(spark, data_dir, *_PRODUCT_LINES))
+    return reports.product_frequency(*_products_sold(spark, data_dir))
 
 
 def top_category(spark: SparkSession, data_dir: Folders, top: int = 1) -> DataFrame:
     """Find the product category with the most revenue."""
-    return reports.top_category(*read_tables(spark, data_dir, *_PRODUCT_LINES), top)
+    return reports.top_category(*_products_sold(spark, data_dir), top)
 
 
 def by_supplier(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Total the revenue of each supplier's products, highest first."""
-    return reports.sales_by_supplier(*read_tables(spark, data_dir, "suppliers", *_PRODUCT_LINES))
+    *catalog, items = read_tables(spark, data_dir, "suppliers", "products", "order_items")
+    return reports.sales_by_supplier(*catalog, product_totals(items))
 
 
 def never_ordered(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the products that appear on no order line."""
-    return reports.never_ordered(*read_tables(spark, data_dir, *_PRODUCT_LINES))
+    return reports.never_ordered(*_products_sold(spark, data_dir))
 
 
 def rank_in_category(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Rank products by revenue within their category."""
-    return reports.rank_in_category(*read_tables(spark, data_dir, *_PRODUCT_LINES))
+    return reports.rank_in_category(*_products_sold(spark, data_dir))
 
 
 def order_history(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Give each customer's orders with their totals, newest first."""
-    return reports.order_history(*read_tables(spark, data_dir, *_USER_ORDERS))
+    return reports.order_history(*_users_and_orders(spark, data_dir))
 
 
 def order_products(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -94,22 +101,23 @@ def customer_orders(
 
 def average_order_by_customer(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Give each customer's mean order total, highest first."""
-    return reports.average_order_by_customer(*read_tables(spark, data_dir, *_USER_ORDERS))
+    return reports.average_order_by_customer(*_users_and_orders(spark, data_dir))
 
 
 def above_average_customers(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the customers who have spent more than the average customer."""
-    return reports.above_average_customers(*read_tables(spark, data_dir, *_USER_ORDERS))
+    return reports.above_average_customers(*_users_and_orders(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: Folders, top: int = TOP_CUSTOMERS) -> DataFrame:
     """Find the highest-spending customers."""
-    return reports.top_customers(*read_tables(spark, data_dir, *_USER_ORDERS), top)
+    return reports.top_customers(*_users_and_orders(spark, data_dir), top)
 
 
 def running_total(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Give daily revenue and its running total over time."""
-    return reports.running_total(*read_tables(spark, data_dir, "shop_orders", "order_items"))
+    orders, items = read_tables(spark, data_dir, "shop_orders", "order_items")
+    return reports.running_total(valued_orders(orders, items))
 
 
 def period_report(
@@ -147,20 +155,31 @@ def _standing_reports(
     below: int,
     top: int,
 ) -> dict[str, DataFrame]:
+    sold, valued = stage(product_totals(items)), stage(valued_orders(orders, items))
     return {
         "sales_stock_listing": reports.stock_listing(products),
-        "sales_order_history": reports.order_history(users, orders, items),
-        "sales_product_frequency": reports.product_frequency(products, items),
+        "sales_order_history": reports.order_history(users, valued),
+        "sales_product_frequency": reports.product_frequency(products, sold),
         "sales_low_stock": reports.low_stock(products, below),
-        "sales_top_category": reports.top_category(products, items),
+        "sales_top_category": reports.top_category(products, sold),
         "sales_order_products": reports.order_products(users, products, orders, items),
         "sales_order_lines": reports.order_lines(users, products, orders, items),
         "sales_supplier_products": reports.supplier_products(suppliers, products),
-        "sales_by_supplier": reports.sales_by_supplier(suppliers, products, items),
-        "sales_never_ordered": reports.never_ordered(products, items),
-        "sales_average_order_by_customer": reports.average_order_by_customer(users, orders, items),
-        "sales_above_average_customers": reports.above_average_customers(users, orders, items),
-        "sales_rank_in_category": reports.rank_in_category(products, items),
-        "sales_running_total": reports.running_total(orders, items),
-        "sales_top_customers": reports.top_customers(users, orders, items, top),
+        "sales_by_supplier": reports.sales_by_supplier(suppliers, products, sold),
+        "sales_never_ordered": reports.never_ordered(products, sold),
+        "sales_average_order_by_customer": reports.average_order_by_customer(users, valued),
+        "sales_above_average_customers": reports.above_average_customers(users, valued),
+        "sales_rank_in_category": reports.rank_in_category(products, sold),
+        "sales_running_total": reports.running_total(valued),
+        "sales_top_customers": reports.top_customers(users, valued, top),
     }
+
+
+def _products_sold(spark: SparkSession, data_dir: Folders) -> tuple[DataFrame, DataFrame]:
+    products, items = read_tables(spark, data_dir, "products", "order_items")
+    return products, product_totals(items)
+
+
+def _users_and_orders(spark: SparkSession, data_dir: Folders) -> tuple[DataFrame, DataFrame]:
+    users, orders, items = read_tables(spark, data_dir, "shop_users", "shop_orders", "order_items")
+    return users, valued_orders(orders, items)

@@ -5,14 +5,22 @@ skip the calls whose outcome their input already holds, so a feed can safely be
 ``strict``, a single refused call fails the job and nothing is published.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.feeds import undecided
+from tillbook.operators.ordered import highest_id
 from tillbook.plans import workflows
 from tillbook.shop import catalog, inventory, loading, registration
 from tillbook.shop.rules import SHOP_RULES
-from tillbook.sources import Folders, open_release, read_tables
+from tillbook.sources import Folders, Release, Tables, open_release, read_tables
+from tillbook.sources.schemas import SHOP_TABLES
+from tillbook.sources.views import open_view, save_view
+from tillbook.sources.workspace import stage
+
+ACTIVE_PRODUCTS = "SELECT * FROM {products} WHERE stock_quantity > 0"
 
 
 def load_tables(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
@@ -33,24 +41,15 @@ def deduct_stock(
 ) -> DataFrame:
     """Take placed orders out of stock in call order, refusing an order if any product is short."""
     with open_release(spark, data_dir, out_dir) as (tables, release):
-        calls = inventory.deduction_calls(tables["shop_requests"])
-        calls = undecided(calls, tables.get("stock_outcomes"))
-        decided = inventory.decide_deductions(calls, tables["products"], tables["order_items"])
-        refused = decided.outcomes.where(F.col("status") != inventory.ACCEPTED)
-        workflows.report_refusals(release, "refused_deductions", refused, strict)
-        release.replace("products", inventory.remaining_stock(tables["products"], decided.taken))
-        release.append("stock_outcomes", decided.outcomes)
+        taken = _deduct(release, inventory.decide_deductions, tables["products"], strict)
+        release.replace("products", inventory.remaining_stock(tables["products"], taken))
         return release.commit()["stock_outcomes"]
 
 
 def add_customers(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Insert the requested customers under new ids, skipping usernames that are taken."""
-    with open_release(spark, data_dir, out_dir) as (tables, release):
-        calls = registration.customer_calls(tables["shop_requests"])
-        calls = undecided(calls, tables.get("customer_outcomes"))
-        decided = registration.decide_customers(calls, tables["shop_users"])
-        release.append("shop_users", registration.added_rows(decided, "shop_users"))
-        release.append("customer_outcomes", decided)
+    with open_release(spark, data_dir, out_dir) as (_, release):
+        _register_customers(release)
         return release.commit()["customer_outcomes"]
 
 
@@ -58,17 +57,29 @@ def add_products(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Insert the requested products whose id is free and whose supplier exists."""
-    with open_release(spark, data_dir, out_dir) as (tables, release):
-        calls = registration.product_calls(tables["shop_requests"])
-        calls = undecided(calls, tables.get("product_outcomes"))
-        decided = registration.decide_products(calls, tables["suppliers"], tables["products"])
-        refused = decided.where(F.col("status") != registration.ADDED)
-        workflows.report_refusals(release, "refused_products", refused, strict)
-        release.append("products", registration.added_rows(decided, "products"))
-        release.append("product_outcomes", decided)
+    with open_release(spark, data_dir, out_dir) as (_, release):
+        release.append("products", _new_products(release, strict))
         return release.commit()["product_outcomes"]
 
 
+def period_close(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+    """Close the period: register customers, add products, deduct stock and purge cancelled orders.
+
+    The calls take effect in ``seq`` order, so stock is taken only from products added before. The
+    folder also gets the lasting view ``active_products``. A restart keeps whatever the stopped run
+    had finished, and after a completed run it changes nothing. Gives each product's opening and
+    closing stock, and whether the view lists it.
+    """
+    inputs = (*SHOP_TABLES, "shop_requests")
+    with open_release(spark, data_dir, out_dir) as (tables, release):
+        tables.verify_schemas(inputs)
+        closed = release.resume(inputs, "period close") or _close(release)
+    save_view(spark, release.folder, "active_products", ACTIVE_PRODUCTS)
+    listed = open_view(spark, release.folder, "active_products")
+    flagged = listed.select("product_id", F.lit(True).alias("active"))
+    return closed["stock_summary"].join(flagged, "product_id", "left").fillna(False, ["active"])
+
+
 def product_name_lookup(
     spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:
@@ -83,3 +94,64 @@ def product_name_lookup(
 def find_products(spark: SparkSession, data_dir: Folders, names: list[str]) -> DataFrame:
     """Find products by exact name in the copy that ``product_name_lookup`` stored."""
     return catalog.find_named(*read_tables(spark, data_dir, "products_by_name"), names)
+
+
+def _close(release: Release) -> Tables:
+    tables = release.source
+    release.replace("shop_orders", loading.purge_cancelled(tables["shop_orders"]))
+    _register_customers(release)
+    products = tables["products"].unionByName(_new_products(release))
+    added = release.read_back("product_outcomes").where(F.col("status") == registration.ADDED)
+    dated = products.join(added.selectExpr("product_id", "seq AS added_seq"), "product_id", "left")
+    opening = stage(dated.withColumn("opening_stock", F.col("stock_quantity")))
+    taken = _deduct(release, inventory.decide_amid_additions, opening)
+    closing = stage(inventory.remaining_stock(opening, taken))
+    summary = closing.select(
+        "product_id",
+        "product_name",
+        "supplier_id",
+        "added_seq",
+        "opening_stock",
+        F.col("stock_quantity").alias("closing_stock"),
+    )
+    release.replace("products", closing.select(products.columns))
+    release.replace("stock_summary", summary)
+    return release.commit()
+
+
+def _register_customers(release: Release) -> None:
+    tables = release.source
+    calls = registration.customer_calls(tables["shop_requests"])
+    calls, users = undecided(calls, tables.get("customer_outcomes")), tables["shop_users"]
+    decided = registration.decide_customers(calls, users, highest_id(users, "user_id"))
+    release.append("shop_users", registration.added_rows(decided, "shop_users"))
+    release.append("customer_outcomes", decided)
+
+
+def _new_products(release: Release, strict: bool = False) -> DataFrame:
+    """Decide and record the new calls that add a product, and give the products that they add."""
+    tables = release.source
+    calls = registration.product_calls(tables["shop_requests"])
+    calls = undecided(calls, tables.get("product_outcomes"))
+    decided = registration.decide_products(calls, tables["suppliers"], tables["products"])
+    refused = decided.where(F.col("status") != registration.ADDED)
+    workflows.report_refusals(release, "refused_products", refused, strict)
+    release.append("product_outcomes", decided)
+    return registration.added_rows(decided, "products")
+
+
+def _deduct(
+    release: Release,
+    decide: Callable[..., inventory.Deductions],
+    products: DataFrame,
+    strict: bool = False,
+) -> DataFrame:
+    """Decide and record the new calls that deduct stock, and give what they take per product."""
+    tables = release.source
+    calls = inventory.deduction_calls(tables["shop_requests"])
+    calls = undecided(calls, tables.get("stock_outcomes"))
+    decided = decide(calls, products, tables["order_items"])
+    refused = decided.outcomes.where(F.col("status") != inventory.ACCEPTED)
+    workflows.report_refusals(release, "refused_deductions", refused, strict)
+    release.append("stock_outcomes", decided.outcomes)
+    return decided.taken

@@ -71,14 +71,15 @@ def publish_reports(
     A restart with the same inputs and parameters writes only the reports that are still missing.
     """
     release.source.verify_schemas(inputs, allow_more=True)
-    reports = build(*(release.source[name] for name in inputs), **parameters)
-    published = release.resume(inputs, sorted(reports), sorted(parameters.items()))
+    published = release.resume(inputs, build.__module__, sorted(parameters.items()))
     if published is None:
-        for name, report in reports.items():
+        built = build(*(release.source[name] for name in inputs), **parameters)
+        for name, report in built.items():
             release.replace(name, report)
-        published = release.commit()
+        published = release.commit(reports=list(built))
+    reports = published.versions[0].notes["reports"]
     rows = stack("report", ((name, published[name].selectExpr("1 AS row")) for name in reports))
     # Each name comes once more without a row, so that an empty report is counted as 0.
-    names = release.spark.range(1).select(F.explode(F.lit(list(reports))).alias("report"))
+    names = release.spark.range(1).select(F.explode(F.lit(reports)).alias("report"))
     counted = rows.unionByName(names, allowMissingColumns=True).groupBy("report")
     return counted.agg(F.count("row").alias("row_count"))

@@ -78,6 +78,33 @@ def decide_deductions(calls: DataFrame, products: DataFrame, items: DataFrame) -
     return Deductions(outcomes, taken)
 
 
+def decide_amid_additions(calls: DataFrame, products: DataFrame, items: DataFrame) -> Deductions:
+    """Decide the calls while the catalog grows: a product is unknown up to its ``added_seq``.
+
+    Calls of one order that know the same of its products want the same, so each such edition of an
+    order is passed on as an order of its own.
+    """
+    added = products.select("product_id", "added_seq").dropna()
+    lines = skew_join(items, added, "product_id", "left")
+    additions = lines.select("order_id", "added_seq").dropna().distinct()
+    known_through = F.max(F.when(F.col("added_seq") < F.col("seq"), F.col("added_seq")))
+    dated = stage(
+        skew_join(calls, additions, "order_id", "left")
+        .groupBy("seq", "order_id")
+        .agg(known_through.alias("known_through"))
+    )
+    edition = F.struct("order_id", "known_through")
+    product = F.when(F.expr("added_seq IS NULL OR added_seq <= known_through"), F.col("product_id"))
+    edition_lines = skew_join(lines, dated.drop("seq").distinct(), "order_id")
+    decided = decide_deductions(
+        dated.select("seq", edition.alias("order_id")),
+        products,
+        edition_lines.withColumns({"order_id": edition, "product_id": product}),
+    )
+    outcomes = decided.outcomes.withColumn("order_id", F.col("order_id.order_id"))
+    return Deductions(outcomes, decided.taken)
+
+
 def remaining_stock(products: DataFrame, taken: DataFrame) -> DataFrame:
     """Give all products with the taken units off their stock; null stock stays null."""
     left = (F.col("stock_quantity") - F.zeroifnull("units")).cast("int")

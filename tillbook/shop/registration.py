@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.feeds import calls_of
 from tillbook.operators.joins import flag_orphans, skew_join
-from tillbook.operators.ordered import assign_ids, highest_id
+from tillbook.operators.ordered import assign_ids
 from tillbook.sources.schemas import columns_of
 from tillbook.sources.workspace import stage
 
@@ -24,16 +24,16 @@ def product_calls(shop_requests: DataFrame) -> DataFrame:
     return calls_of(shop_requests, PRODUCT_REQUEST, *columns_of("products"))
 
 
-def decide_customers(calls: DataFrame, users: DataFrame) -> DataFrame:
+def decide_customers(calls: DataFrame, users: DataFrame, last_id: int) -> DataFrame:
     """Add each call's ``status``, and the next ``user_id`` in ``seq`` order if its name is free.
 
-    Usernames compare exactly. A null one equals no other, so it is always added.
+    Usernames compare exactly. A null one equals no other, so it is always added. ``users`` need
+    only hold the taken names that the calls ask for, and ``last_id`` is the highest id in use.
     """
     raced = _with_winner(calls, calls, users, "username")
     status = F.when(F.isnull("username") | F.col("won"), ADDED).otherwise("exists")
     decided = raced.select(*calls.columns, status.alias("status"))
-    last = highest_id(users, "user_id")
-    return assign_ids(decided, "user_id", "seq", last, F.col("status") == ADDED)
+    return assign_ids(decided, "user_id", "seq", last_id, F.col("status") == ADDED)
 
 
 def decide_products(calls: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:

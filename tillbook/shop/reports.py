@@ -1,7 +1,11 @@
 """The standing reports on stock, products, suppliers, orders and customers.
 
-Revenue is quantity times the price paid on the line. In every sort null counts as the highest
-value: last when ascending, first when descending.
+Revenue is quantity times the price paid on the line. Most reports start from one of two reductions
+of the lines, which a job that makes several can compute once: ``sold`` is ``product_totals`` and
+``valued`` is ``valued_orders``.
+
+In every sort null counts as the highest value: last when ascending, first when descending. Ties
+are broken by id, which spreads a huge run of them over tasks.
 """
 
 from datetime import date
@@ -11,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import TOTAL, line_value, mean, total
 from tillbook.operators.joins import skew_join
-from tillbook.operators.ordered import rank_descending, sort_evenly
+from tillbook.operators.ordered import rank_descending
 from tillbook.shop.rules import LOW_STOCK
-from tillbook.shop.sales import ordered_lines, orders_between, product_totals, valued_orders
+from tillbook.shop.sales import ordered_lines, orders_between
 
 # The two ways to value a line, and the column that holds each one's unit price.
 PRICE_BASES = {"catalog": "catalog_price", "line": "price"}
@@ -21,14 +25,17 @@ PRICE_BASES = {"catalog": "catalog_price", "line": "price"}
 
 def stock_listing(products: DataFrame) -> DataFrame:
     """List the catalog by category, best-stocked products first."""
-    listing = products.select("product_name", "category", "stock_quantity")
-    return sort_evenly(listing, F.asc_nulls_last("category"), F.desc_nulls_first("stock_quantity"))
+    order = [F.asc_nulls_last("category"), F.desc_nulls_first("stock_quantity"), "product_id"]
+    return products.orderBy(*order).select("product_name", "category", "stock_quantity")
 
 
 def low_stock(products: DataFrame, below: int = LOW_STOCK) -> DataFrame:
     """List the products with fewer than ``below`` units, lowest first."""
-    low = products.where(F.col("stock_quantity") < below)
-    return sort_evenly(low.select("product_id", "product_name", "stock_quantity"), "stock_quantity")
+    return (
+        products.where(F.col("stock_quantity") < below)
+        .select("product_id", "product_name", "stock_quantity")
+        .orderBy("stock_quantity", "product_id")
+    )
 
 
 def active_products(products: DataFrame) -> DataFrame:
@@ -41,21 +48,22 @@ def supplier_products(suppliers: DataFrame, products: DataFrame) -> DataFrame:
     listing = skew_join(products, suppliers, "supplier_id").select(
         "supplier_id", F.col("name").alias("supplier_name"), "product_id", "product_name"
     )
-    return sort_evenly(listing, F.asc_nulls_last("supplier_name"), F.asc_nulls_last("product_name"))
+    return listing.orderBy(*map(F.asc_nulls_last, ["supplier_name", "product_name", "product_id"]))
 
 
-def product_frequency(products: DataFrame, items: DataFrame) -> DataFrame:
+def product_frequency(products: DataFrame, sold: DataFrame) -> DataFrame:
     """Count each product's order lines, not its units or orders, most frequent first."""
-    counts = products.join(product_totals(items), "product_id").select(
-        "product_id", "product_name", F.col("lines").alias("order_count")
+    return (
+        products.join(sold, "product_id")
+        .select("product_id", "product_name", F.col("lines").alias("order_count"))
+        .orderBy(F.desc("order_count"), "product_id")
     )
-    return sort_evenly(counts, F.desc("order_count"))
 
 
-def top_category(products: DataFrame, items: DataFrame, top: int = 1) -> DataFrame:
+def top_category(products: DataFrame, sold: DataFrame, top: int = 1) -> DataFrame:
     """Give the category with the most revenue; a tie goes to the first by name."""
     return (
-        products.join(product_totals(items), "product_id")
+        products.join(sold, "product_id")
         .groupBy("category")
         .agg(total("revenue").alias("total_sales"))
         .orderBy(F.desc_nulls_first("total_sales"), F.asc_nulls_last("category"))
@@ -63,45 +71,40 @@ def top_category(products: DataFrame, items: DataFrame, top: int = 1) -> DataFra
     )
 
 
-def sales_by_supplier(suppliers: DataFrame, products: DataFrame, items: DataFrame) -> DataFrame:
+def sales_by_supplier(suppliers: DataFrame, products: DataFrame, sold: DataFrame) -> DataFrame:
     """Total the revenue of each supplier whose products have lines, highest first."""
-    totals = (
-        products.join(product_totals(items), "product_id")
+    return (
+        products.join(sold, "product_id")
         .groupBy("supplier_id")
         .agg(total("revenue").alias("total_sales"))
         .join(suppliers, "supplier_id")
         .select("supplier_id", F.col("name").alias("supplier_name"), "total_sales")
+        .orderBy(F.desc_nulls_first("total_sales"), "supplier_id")
     )
-    return sort_evenly(totals, F.desc_nulls_first("total_sales"))
 
 
-def never_ordered(products: DataFrame, items: DataFrame) -> DataFrame:
+def never_ordered(products: DataFrame, sold: DataFrame) -> DataFrame:
     """Find the products on no line. A line without a product could be any, and then none is found.
 
     This is SQL's ``NOT IN``, which Spark would answer by broadcasting every line's product id.
     """
-    ordered = items.select("product_id").distinct()
     return (
-        products.where(~items.where(F.isnull("product_id")).exists())
-        .join(ordered, "product_id", "left_anti")
+        products.where(~sold.where(F.isnull("product_id")).exists())
+        .join(sold, "product_id", "left_anti")
         .select("product_name", "category")
     )
 
 
-def rank_in_category(products: DataFrame, items: DataFrame) -> DataFrame:
+def rank_in_category(products: DataFrame, sold: DataFrame) -> DataFrame:
     """Rank the products that have lines by revenue within their category; ties leave gaps."""
-    sold = products.join(product_totals(items), "product_id").select(
-        "product_name", "category", "revenue"
-    )
-    return rank_descending(sold, "sales_rank", "revenue", ["category"]).drop("revenue")
+    revenues = products.join(sold, "product_id").select("product_name", "category", "revenue")
+    return rank_descending(revenues, "sales_rank", "revenue", ["category"]).drop("revenue")
 
 
-def order_history(users: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def order_history(users: DataFrame, valued: DataFrame) -> DataFrame:
     """Give each customer's orders with their totals, by customer and then newest first."""
-    totals = (
-        valued_orders(orders, items)
-        .groupBy("user_id", "order_id", "order_date")
-        .agg(total("revenue").alias("order_total"))
+    totals = valued.groupBy("user_id", "order_id", "order_date").agg(
+        total("revenue").alias("order_total")
     )
     history = skew_join(totals, users, "user_id").select(
         "user_id", "username", "order_id", "order_date", "order_total"
@@ -113,16 +116,19 @@ def order_products(
     users: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame
 ) -> DataFrame:
     """List who ordered which product, by customer."""
-    lines = _lines_in_full(skew_join(orders, users, "user_id"), items, products)
-    listing = lines.select("order_id", "user_id", "product_id", "category", "product_name")
-    return sort_evenly(listing, "user_id")
+    return (
+        _lines_in_full(skew_join(orders, users, "user_id"), items, products)
+        .orderBy("user_id", "order_item_id")
+        .select("order_id", "user_id", "product_id", "category", "product_name")
+    )
 
 
 def order_lines(
     users: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame
 ) -> DataFrame:
     """Give every line with its customer, product and amount, by order."""
-    lines = _lines_in_full(skew_join(orders, users, "user_id"), items, products).select(
+    lines = _lines_in_full(skew_join(orders, users, "user_id"), items, products)
+    return lines.orderBy("order_id", "order_item_id").select(
         "order_id",
         "order_date",
         "user_id",
@@ -133,7 +139,6 @@ def order_lines(
         "price",
         line_value().cast(TOTAL).alias("total_amount"),
     )
-    return sort_evenly(lines, "order_id")
 
 
 def customer_orders(
@@ -152,20 +157,16 @@ def customer_orders(
     )
 
 
-def average_order_by_customer(users: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def average_order_by_customer(users: DataFrame, valued: DataFrame) -> DataFrame:
     """Give each customer's mean order total, highest first; orders without lines don't count."""
-    means = (
-        valued_orders(orders, items)
-        .groupBy("user_id")
-        .agg(mean("revenue").alias("average_order_amount"))
-    )
+    means = valued.groupBy("user_id").agg(mean("revenue").alias("average_order_amount"))
     named = users.select("user_id", "username").join(means, "user_id")
-    return sort_evenly(named, F.desc_nulls_first("average_order_amount"))
+    return named.orderBy(F.desc_nulls_first("average_order_amount"), "user_id")
 
 
-def above_average_customers(users: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def above_average_customers(users: DataFrame, valued: DataFrame) -> DataFrame:
     """Find the customers who have spent strictly more than the mean of all who have spent."""
-    spend = _customer_spend(users, orders, items, "total_spend").drop("username").dropna()
+    spend = _customer_spend(users, valued, "total_spend").drop("username").dropna()
     everyone = spend.agg(
         F.struct(F.sum("total_spend").alias("spend"), F.count("*").alias("customers"))
     ).scalar()
@@ -173,21 +174,20 @@ def above_average_customers(users: DataFrame, orders: DataFrame, items: DataFram
     return spend.where(F.col("total_spend") * everyone["customers"] > everyone["spend"])
 
 
-def top_customers(users: DataFrame, orders: DataFrame, items: DataFrame, top: int) -> DataFrame:
+def top_customers(users: DataFrame, valued: DataFrame, top: int) -> DataFrame:
     """Give the customers who have spent the most; a tie goes to the lower id."""
-    spend = _customer_spend(users, orders, items, "total_spent")
+    spend = _customer_spend(users, valued, "total_spent")
     return spend.orderBy(F.desc_nulls_first("total_spent"), "user_id").limit(top)
 
 
-def running_total(orders: DataFrame, items: DataFrame) -> DataFrame:
+def running_total(valued: DataFrame) -> DataFrame:
     """Give daily revenue and its running total; undated orders come last.
 
     The window sees one row per calendar day, however many orders there are.
     """
     by_date = F.asc_nulls_last("order_date")
     return (
-        valued_orders(orders, items)
-        .groupBy("order_date")
+        valued.groupBy("order_date")
         .agg(total("revenue").alias("daily_sales"))
         .withColumn("running_total", F.sum("daily_sales").over(Window.orderBy(by_date)))
         .orderBy(by_date)
@@ -237,6 +237,6 @@ def _lines_in_full(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     return skew_join(skew_join(items, orders, "order_id"), catalog, "product_id")
 
 
-def _customer_spend(users: DataFrame, orders: DataFrame, items: DataFrame, name: str) -> DataFrame:
-    spend = valued_orders(orders, items).groupBy("user_id").agg(total("revenue").alias(name))
+def _customer_spend(users: DataFrame, valued: DataFrame, name: str) -> DataFrame:
+    spend = valued.groupBy("user_id").agg(total("revenue").alias(name))
     return users.select("user_id", "username").join(spend, "user_id")
