@@ -1,5 +1,6 @@
 """Helpers to write test tables and to compare results."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -121,6 +122,35 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counted_rows(spark, parent):
+    """Count the rows that the block's tasks have ``read`` and ``shuffled``, from an event log."""
+    context, jvm, counts = spark._jsc.sc(), spark._jvm, Counter()
+    folder = Path(parent, f"events-{uuid4().hex}")
+    folder.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "counted",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield counts
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for line in (folder / "counted").read_text(encoding="utf-8").splitlines():
+        if metrics := json.loads(line).get("Task Metrics"):
+            counts["read"] += metrics["Input Metrics"]["Records Read"]
+            counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -1,12 +1,18 @@
 """Joins and lookups by keys that may be hot."""
 
+import heapq
 from collections.abc import Iterable, Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to about this many ids are looked up by a filter in the scan, and more by a join.
+# Up to about this many ids are looked up by a list in the scan, and more by ranges and a join.
 MAX_LISTED_IDS = 2_000
+MAX_RANGES = 16
+
+# Ids are gathered in blocks by ignoring low bits: the fewest of these that leave few enough blocks.
+_BLOCK_BITS = (0, 6, 12, 18, 24, 32, 44, 56)
 
 
 def skew_join(
@@ -52,13 +58,26 @@ def has_id(column: str, ids: Iterable[int]) -> Column:
 def rows_named_in(batch: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
     """Cut tables down to the ids in a batch's column ``key``, reading as little as possible.
 
-    The ids themselves if they are few, and otherwise their range, reach the scan. It then skips
-    most of a table that is stored in id order, and a small batch never has a table shuffled.
+    The ids themselves reach the scan if they are few, and otherwise the ranges in which they
+    cluster, so that one stray id does not pull in everything between it and the others. The scan
+    then skips most of a table that is stored in id order, and a small batch never has it shuffled.
     """
-    count, low, high = batch.agg(F.approx_count_distinct(key), F.min(key), F.max(key)).first()
-    ids = batch.select(key).dropna().distinct()
-    if count <= MAX_LISTED_IDS:
-        named = has_id(key, (number for (number,) in ids.collect()))
+    ids = batch.select(key).dropna()
+    blocks = [f"shiftright({key}, {bits})" for bits in _BLOCK_BITS]
+    counts = ids.selectExpr(*(f"approx_count_distinct({block}, 0.15)" for block in blocks)).first()
+    block = next(block for block, count in zip(blocks, counts) if count <= MAX_LISTED_IDS)
+    ends = ids.groupBy(F.expr(block)).agg(F.min(key), F.max(key)).collect()
+    spans = sorted((low, high) for _, low, high in ends)
+    if all(low == high for low, high in spans):
+        named = has_id(key, (low for low, _ in spans))
         return [table.where(named) for table in tables]
-    in_range = F.col(key).between(low, high)
-    return [skew_join(table.where(in_range), ids, key, "left_semi") for table in tables]
+    near = " OR ".join(f"({key} >= {low}L AND {key} <= {high}L)" for low, high in _bridge(spans))
+    return [skew_join(table.where(near), ids.distinct(), key, "left_semi") for table in tables]
+
+
+def _bridge(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Merge sorted spans into at most ``MAX_RANGES`` by closing all but the widest gaps."""
+    gaps = [(high, low) for (_, high), (low, _) in pairwise(spans)]
+    widest = sorted(heapq.nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [spans[0][0], *chain.from_iterable(widest), spans[-1][1]]
+    return list(zip(edges[::2], edges[1::2]))

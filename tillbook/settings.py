@@ -10,6 +10,7 @@ BUSINESS_DATE = date(2025, 2, 1)
 HISTORY_START = date(2023, 1, 1)
 HISTORY_END = date(2024, 12, 31)
 
+MAX_BYTES_PER_TRIGGER = "spark.tillbook.maxBytesPerTrigger"
 SLICE_ROWS = "spark.tillbook.sliceRows"
 DEFAULT_SLICE_ROWS = 1_000_000
 

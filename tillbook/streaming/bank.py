@@ -14,10 +14,9 @@ from tillbook.functions.money import TOTAL, total
 from tillbook.operators.changes import latest_by
 from tillbook.operators.feeds import each_once
 from tillbook.operators.joins import rows_named_in, skew_join
-from tillbook.operators.ordered import highest_id
 from tillbook.sources import Folders, Release, Tables, read_tables
 from tillbook.sources.workspace import stage
-from tillbook.streaming.batches import current_rows, publish_batches, publish_decisions
+from tillbook.streaming.batches import current_rows, last_number, publish_batches, publish_decisions
 from tillbook.streaming.inbox import REPLAY_BATCHES, read_inbox, read_requests, replay
 
 
@@ -64,7 +63,7 @@ def start_auditing(
     Keeps ``transaction_audit``, ``audit_outcomes`` and the ``amended_amounts`` reached so far.
     """
 
-    def audit(release: Release, batch: DataFrame) -> None:
+    def audit(release: Release, batch: DataFrame) -> dict[str, int]:
         state = release.source
         (ledger,) = read_tables(spark, data_dir, "bank_transactions")
         current = current_rows(ledger, state.get("amended_amounts"), batch, "transaction_id")
@@ -72,11 +71,13 @@ def start_auditing(
         amounts = decided.where(F.col("status") == amendments.AMENDED).select(
             "transaction_id", "seq", F.col("new_amount").alias("amount")
         )
-        last = highest_id(state.get("transaction_audit"), "audit_id")
-        release.append("transaction_audit", amendments.audit_rows(decided, after=last))
+        last = last_number(release, state.get("transaction_audit"), "audit_id")
+        trail = amendments.audit_rows(decided, after=last)
+        release.append("transaction_audit", trail)
         release.append("audit_outcomes", decided.select(amendments.OUTCOME_COLUMNS))
         key = ["transaction_id"]
         release.upsert("amended_amounts", latest_by(amounts, key, "seq").drop("seq"), key)
+        return {"audit_id": last + trail.count()}
 
     feed = read_requests(spark, inbox, "bank_changes", amendments.REQUEST)
     return publish_decisions(feed, out_dir, "audit_outcomes", audit, every)
@@ -114,7 +115,7 @@ def start_withdrawal_alerts(
     days_within_limit = F.size(F.filter("up_to_day", lambda count: count <= more_than))
 
     def alert(release: Release, revised: DataFrame) -> None:
-        (accounts,) = read_tables(spark, data_dir, "accounts")
+        (accounts,) = rows_named_in(revised, "account_id", Tables.open(spark, data_dir)["accounts"])
         alerts = revised.join(accounts.select("account_id"), "account_id").withColumn(
             "alert_date", F.date_add("alert_month", days_within_limit)
         )

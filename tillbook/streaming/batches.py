@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.operators.changes import update_matched
 from tillbook.operators.feeds import undecided
 from tillbook.operators.joins import rows_named_in
+from tillbook.operators.ordered import highest_id
 from tillbook.sources import Release, Tables, open_release
 from tillbook.sources.workspace import scratch_space, stage
 
@@ -81,7 +82,7 @@ def publish_decisions(
     """Run ``step`` on the new calls of a feed whose batches should rise in ``seq``.
 
     ``step`` appends every call that it decides to the table ``outcomes``. That history is consulted
-    only when a batch reaches back to ``seq`` values already passed, and only over their range. A
+    only when a batch reaches back to ``seq`` values already passed, and only for those values. A
     new call that comes too late to be taken in order goes to ``late_calls``: by default any that a
     higher ``seq`` has overtaken, or else those to which ``flag_late`` adds a true ``late``.
     """
@@ -90,18 +91,25 @@ def publish_decisions(
         state, reached = release.source, release.previous.notes.get("last_seq")
         first, last = batch.agg(F.min("seq"), F.max("seq")).first()
         if None not in (first, reached) and first <= reached:
-            for history in (state[name] for name in (outcomes, LATE_CALLS) if name in state):
-                batch = undecided(batch, history.where(F.col("seq").between(first, reached)))
+            histories = (state[name] for name in (outcomes, LATE_CALLS) if name in state)
+            for seen in rows_named_in(batch.where(F.col("seq") <= reached), "seq", *histories):
+                batch = undecided(batch, seen)
             overtaken = batch.withColumn("late", F.col("seq") < reached)
             flagged = stage(flag_late(state, batch) if flag_late else overtaken)
             release.append(LATE_CALLS, flagged.where("late").drop("late").distinct())
             batch = flagged.where("NOT late").drop("late")
-        step(release, batch)
-        return {"last_seq": max({reached, last} - {None}, default=None)}
+        notes = step(release, batch) or {}
+        return {**notes, "last_seq": max({reached, last} - {None}, default=None)}
 
     return publish_batches(feed, out_dir, decide, every)
 
 
+def last_number(release: Release, table: DataFrame | None, key: str) -> int:
+    """Return the highest id in use: as the last batch noted it under ``key``, or else by a scan."""
+    notes = release.previous.notes
+    return notes[key] if key in notes else highest_id(table, key)
+
+
 def current_rows(
     initial: DataFrame, changed: DataFrame | None, batch: DataFrame, key: str
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.settings import MAX_BYTES_PER_TRIGGER
 from tillbook.sources import Folders, Tables, files
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.workspace import new_folder
@@ -19,10 +20,17 @@ Starter = Callable[[str, str], StreamingQuery | Sequence[StreamingQuery]]
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """Stream the Parquet files that arrive below ``<inbox>/<table>``, with the declared schema."""
+    """Stream the Parquet files that arrive below ``<inbox>/<table>``, with the declared schema.
+
+    If the session sets ``spark.tillbook.maxBytesPerTrigger``, a backlog is taken in batches of
+    about that size, oldest files first.
+    """
     folder = f"{inbox}/{table}"
     files.make_folder(spark, folder)
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if batch_bytes := spark.conf.get(MAX_BYTES_PER_TRIGGER, None):
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def read_requests(spark: SparkSession, inbox: str, feed: str, request_type: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tillbook.operators.joins import rows_named_in, skew_join
 from tillbook.shop import inventory, registration
 from tillbook.sources import Folders, Release, Tables, read_tables
 from tillbook.sources.workspace import stage
-from tillbook.streaming.batches import current_rows, publish_batches, publish_decisions
+from tillbook.streaming.batches import current_rows, last_number, publish_batches, publish_decisions
 from tillbook.streaming.inbox import REPLAY_BATCHES, read_inbox, read_requests, replay
 
 
@@ -54,15 +54,26 @@ def start_registration(
     """Register arriving customers, giving each free username the next id.
 
     Keeps ``shop_users``, which starts as a copy of the stored table, and ``customer_outcomes``.
+    A batch looks its names up in ``usernames``, which is sorted by their hashes.
     """
 
-    def register(release: Release, batch: DataFrame) -> None:
-        started = "shop_users" in release.source
-        users = (release.source if started else Tables.open(spark, data_dir))["shop_users"]
-        decided = registration.decide_customers(registration.customer_calls(batch), users)
+    def hashed(rows: DataFrame) -> DataFrame:
+        return rows.select(F.xxhash64("username").alias("name_hash"), "username").dropna()
+
+    def register(release: Release, batch: DataFrame) -> dict[str, int]:
+        state = release.source
+        users = (state if "shop_users" in state else Tables.open(spark, data_dir))["shop_users"]
+        names = state["usernames"] if "usernames" in state else hashed(users)
+        (taken,) = rows_named_in(hashed(batch), "name_hash", names)
+        last = last_number(release, users, "user_id")
+        decided = registration.decide_customers(registration.customer_calls(batch), taken, last)
         added = registration.added_rows(decided, "shop_users")
-        release.append("shop_users", added if started else users.unionByName(added))
+        everyone = users.unionByName(added)
+        release.append("shop_users", added if "shop_users" in state else everyone)
+        unlisted = hashed(added if "usernames" in state else everyone)
+        release.append("usernames", unlisted, cluster_by=["name_hash"])
         release.append("customer_outcomes", decided)
+        return {"user_id": last + added.count()}
 
     feed = read_requests(spark, inbox, "shop_requests", registration.CUSTOMER_REQUEST)
     return publish_decisions(feed, out_dir, "customer_outcomes", register, every)
@@ -126,7 +137,7 @@ def _update_daily_sales(release: Release, batch: DataFrame) -> None:
         rows = rows.unionByName(seen.withColumn("is_new", F.lit(False)))
     rows = stage(rows.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new")))
     unseen = rows.where("is_new").drop("is_new")
-    release.append("deliveries", unseen.sortWithinPartitions("order_id"))
+    release.append("deliveries", unseen, cluster_by=["order_id"])
 
     days = _new_pairs(rows)
     if "daily_sales" in state:
