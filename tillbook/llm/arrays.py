@@ -97,6 +97,33 @@ def bytes_of(values: pa.Array) -> np.ndarray:
     return np.frombuffer(join_runs(values, [0, len(values)])[0].as_buffer(), np.uint8)
 
 
+def cut_strings(
+    data: np.ndarray, starts: np.ndarray, more: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """Cut bytes at ``starts``, the bounds of some strings, and at ``more`` places inside those.
+
+    Returns the parts, and the bounds of each string's parts.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[starts] = is_cut[more] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return parts, np.searchsorted(cuts, starts.astype(np.int32))
+
+
+def code_points(text: str) -> np.ndarray:
+    """Return the code point of each character."""
+    return np.frombuffer(text.encode("utf-32-le"), "<i4")
+
+
+def per_character(codes: np.ndarray, describe: Callable[[str], object]) -> np.ndarray:
+    """Map code points through a function that is called once for each distinct character."""
+    present = np.flatnonzero(np.bincount(codes.ravel()))
+    numbers = np.zeros(present[-1] + 1, np.int32)
+    numbers[present] = np.arange(len(present))
+    return np.array([describe(chr(code)) for code in present]).take(numbers[codes], axis=0)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the words between ASCII white space, and the bounds of each text's words."""
     parts, bounds = flatten(pc.ascii_split_whitespace(texts.cast(pa.string())))

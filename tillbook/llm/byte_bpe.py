@@ -1,35 +1,54 @@
 """Byte-level byte-pair encoding and decoding as Spark expressions.
 
 A word starts as the array of its bytes' ids. ``aggregate`` then folds merges over it: each step
-looks up all neighbouring pairs in a literal rank map and merges the pair of the lowest rank. The
-fold is costly, so documents are taken in blocks and only a block's distinct words go through it.
-Nothing is shuffled, however frequent a word is.
+merges the neighbours of the lowest rank and looks up the two new pairs in a literal rank map.
+
+The fold is costly, so documents are taken in blocks and only distinct words go through it: the
+words that many blocks share once for the whole corpus, and the others once in their block. No text
+is shuffled, and a word is shuffled once for each block, however frequent it is.
 """
 
 import base64
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
-from tillbook.llm.frames import concat_binary, let, whole_text
+from tillbook.llm.frames import concat_binary, group_count, let, most_frequent, whole_text
+from tillbook.sources.workspace import stage
 
 # Cuts a text into contractions, runs of letters, of digits and of other marks, and white space.
+# What is a letter or a digit follows the Unicode version of the installed ``regex`` package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words in a block, repeats included. Larger blocks fold fewer words in all and take more memory.
-BLOCK_WORDS = 3_500_000
+# Bytes of text in a block. Larger blocks fold fewer words in all and take more memory.
+BLOCK_BYTES = 12 << 20
+
+# The table of common words, which is collected and broadcast, has at most so many, so long.
+SHARED_WORDS = 1_000_000
+_SHARED_BYTES = 24
 
-# Spark searches a map entry by entry, so the rank map is an array of this prime number of small maps.
-_RANK_BUCKETS = 32_749
-_BLOCK_SCHEMA = "words array<binary>, documents array<struct<doc_id: long, slots: array<int>>>"
+# The bytes that cannot be the first of a white-space character in UTF-8.
+_STARTS_NO_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+
+# In a longer word a step merges its pair in all places, or the time would grow with its square.
+_LONG_WORD = 512
+_SPREAD = 997
+_WORD_LIST = pa.list_(pa.string())
+_BLOCK_SCHEMA = """
+    known array<array<int>>,
+    words array<array<int>>,
+    documents array<struct<doc_id: long, slots: array<int>>>
+"""
 
 
 @dataclass(frozen=True)
@@ -58,105 +77,209 @@ class ByteVocabulary:
         """One more than the highest id."""
         return max(self.pieces) + 1
 
+    @property
+    def byte_ids(self) -> np.ndarray:
+        """The id of each of the 256 bytes."""
+        ids = {piece: id_ for id_, piece in self.pieces.items()}
+        return np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
+
 
-def encode(docs: DataFrame, vocabulary: ByteVocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Return ``doc_id`` and the array ``ids`` of each row, encoding each match of ``pattern`` alone.
+def encode(
+    docs: DataFrame, vocabulary: ByteVocabulary, shared_words: int = SHARED_WORDS
+) -> DataFrame:
+    """Return ``doc_id`` and the array ``ids`` of each row, without special tokens.
 
-    There are no special tokens. A null or empty text has no ids, repeated rows and null ids each
-    give their row, and other columns are left out. Of equal pairs the leftmost merges first.
+    Each match of ``SPLIT_PATTERN`` is encoded alone, and of equal pairs the leftmost merges first.
+    A null or empty text has no ids, repeated rows and null ids each give their row, and other
+    columns are left out. ``shared_words`` bounds the broadcast table and changes no result.
     """
-    words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){pattern}"), 0)
-    split = docs.select(F.col("doc_id").cast("long"), words.alias("words"))
-    blocks = split.mapInArrow(_distinct_words, _BLOCK_SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    byte_ids, shared = vocabulary.byte_ids, _encode_common_words(texts, vocabulary, shared_words)
+    blocks = texts.mapInArrow(
+        lambda batches: (_describe(block, shared, byte_ids) for block in _blocks(batches)),
+        _BLOCK_SCHEMA,
+    )
 
     def spell_out(document: Column, word_ids: Column) -> Column:
         ids = F.flatten(F.transform(document["slots"], lambda slot: word_ids[slot]))
         return F.struct(document["doc_id"].alias("doc_id"), ids.alias("ids"))
 
+    # Slicing unpacks each known word once, where every use of it would otherwise do so.
+    known = F.transform("known", lambda ids: F.slice(ids, 1, F.size(ids)))
     encoded = let(
-        _encode_words(F.col("words"), vocabulary),
+        F.concat(known, _encode_words(F.col("words"), vocabulary)),
         lambda word_ids: F.transform("documents", lambda document: spell_out(document, word_ids)),
     )
     return blocks.select(F.inline(encoded))
 
 
 def decode(ids: Column | str, vocabulary: ByteVocabulary) -> Column:
-    """Return the bytes that an array of ids stands for: null for null, an error for an unknown id."""
+    """Return the bytes of an array of ids: null for null, and an error for an unknown id."""
     listed = [vocabulary.pieces.get(number) for number in range(vocabulary.size)]
     pieces = _literal([piece and base64.b64encode(piece).decode() for piece in listed], "binary")
     unknown = F.raise_error("cannot decode an id that is not in the vocabulary")
-    return concat_binary(F.transform(ids, lambda id_: F.coalesce(F.get(pieces, id_), unknown)))
+    relabelled = pieces.cast("array<string>")
+    return concat_binary(F.transform(ids, lambda id_: F.coalesce(F.get(relabelled, id_), unknown)))
+
 
+def _encode_common_words(texts: DataFrame, vocabulary: ByteVocabulary, count: int) -> pa.Table:
+    """Return at most ``count`` short words, those that the most blocks hold, with their ``ids``."""
+    byte_ids = vocabulary.byte_ids
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Make one row of each block: its distinct words, and its documents as places in that list."""
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            words = _split(block["text"])[0]
+            is_short = arrays.byte_lengths(words) <= _SHARED_BYTES
+            yield pa.record_batch({"word": words.filter(is_short)})
+
+    @F.arrow_udf("array<int>")
+    def spell(words: pa.Array) -> pa.Array:
+        return _spell(words, byte_ids)
+
+    listed = texts.mapInArrow(list_words, "word string")
+    counts = listed.groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
+    common = most_frequent(stage(counts), count)
+    common = common.repartition(group_count(texts.sparkSession, common.count(), 40_000, 100_000))
+    spelled = common.select("word", spell("word").alias("ids"))
+    encoded = spelled.withColumn("ids", _encode_words(F.array("ids"), vocabulary)[0])
+    return encoded.toArrow().combine_chunks()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        _, bounds = arrays.flatten(batch["words"])
-        for part in arrays.slices_by_weight(np.diff(bounds), BLOCK_WORDS):
-            words, word_bounds = arrays.flatten(batch["words"][part])
-            coded = words.cast(pa.binary()).dictionary_encode()
-            slots = arrays.as_lists(coded.indices, word_bounds)
-            documents = arrays.as_struct(doc_id=batch["doc_id"][part], slots=slots)
-            row = [arrays.as_lists(items, [0, len(items)]) for items in (coded.dictionary, documents)]
-            yield pa.record_batch(row, ["words", "documents"])
+        for part in arrays.slices_by_weight(arrays.byte_lengths(batch["text"]), BLOCK_BYTES):
+            yield batch[part]
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, pa.ListArray, pa.ListArray]:
+    """Return the distinct words, the words of each distinct phrase, and the phrases of each text.
+
+    A space before anything but white space always starts a match of the pattern. Cutting there
+    first gives short phrases that mostly repeat, and only the distinct ones meet the pattern.
+    """
+    data, starts = arrays.bytes_of(texts), arrays.bounds_of(arrays.byte_lengths(texts))
+    is_followed = np.append(_STARTS_NO_SPACE[data], False)
+    is_followed[starts] = False
+    cuts = np.flatnonzero((data == ord(" ")) & is_followed[1:])
+    phrases, bounds = arrays.cut_strings(data, starts, cuts)
+    phrases, find = phrases.dictionary_encode(), regex.compile(SPLIT_PATTERN).findall
+    matches = [
+        pa.array(map(find, phrases.dictionary[at : at + 500].to_numpy(False)), _WORD_LIST)
+        for at in range(0, len(phrases.dictionary), 500)
+    ]
+    words, word_bounds = arrays.flatten(pa.chunked_array(matches, _WORD_LIST).combine_chunks())
+    words = words.dictionary_encode()
+    words_of_phrases = arrays.as_lists(words.indices, word_bounds)
+    return words.dictionary, words_of_phrases, arrays.as_lists(phrases.indices, bounds)
+
+
+def _describe(block: pa.RecordBatch, shared: pa.Table, byte_ids: np.ndarray) -> pa.RecordBatch:
+    """Make one row of a block: the ids of its known words, its other words, and their uses."""
+    words, words_of_phrases, phrases_of_texts = _split(block["text"])
+    places = pc.index_in(words, shared["word"])
+    is_new = places.is_null().to_numpy(zero_copy_only=False)
+    slot_of = np.argsort(np.argsort(is_new, kind="stable")).astype(np.int32)
+    phrases, phrase_bounds = arrays.flatten(phrases_of_texts)
+    uses, use_bounds = arrays.flatten(words_of_phrases.take(phrases))
+    slots = arrays.as_lists(pa.array(slot_of).take(uses), use_bounds[phrase_bounds])
+    row = {
+        "known": shared["ids"].take(places.drop_null()).combine_chunks(),
+        "words": _spell(words.filter(is_new), byte_ids),
+        "documents": arrays.as_struct(doc_id=block["doc_id"], slots=slots),
+    }
+    return pa.record_batch({name: arrays.as_lists(row[name], [0, len(row[name])]) for name in row})
+
+
+def _spell(words: pa.Array, byte_ids: np.ndarray) -> pa.ListArray:
+    """Return the ids of each word's single bytes."""
+    bounds = arrays.bounds_of(arrays.byte_lengths(words))
+    return arrays.as_lists(byte_ids[arrays.bytes_of(words)], bounds)
 
 
 def _encode_words(words: Column, vocabulary: ByteVocabulary) -> Column:
-    """Map an array of binary words to the arrays of their ids."""
-    size = vocabulary.size
-    single_bytes = sorted((piece, id_) for id_, piece in vocabulary.pieces.items() if len(piece) == 1)
-    byte_ids = _literal([id_ for _, id_ in single_bytes], "int")
-    pairs = [vocabulary.merges.get(rank, (None, None)) for rank in range(size)]
-    lefts, rights = (_literal(side, "int") for side in zip(*pairs))
-    buckets = [{} for _ in range(_RANK_BUCKETS)]
+    """Fold the merges over each of an array of words, given as their bytes' ids.
+
+    Spark searches a map entry by entry, so the rank map is an array of tiny maps. There are as many
+    as ids, so a pair's bucket and its left id tell its right id too.
+    """
+    buckets: list[dict | None] = [None] * vocabulary.size
     for rank, (left, right) in vocabulary.merges.items():
-        buckets[(left * size + right) % _RANK_BUCKETS][left * size + right] = rank
-    rank_map = _literal(buckets, "map<string, int>").cast("array<map<long, int>>")
+        bucket = (left * _SPREAD + right) % len(buckets)
+        buckets[bucket] = {**(buckets[bucket] or {}), left: rank}
+
+    def fold_all(rank_map: Column) -> Column:
+        def rank_of(left: Column, right: Column) -> Column:
+            return F.try_element_at(rank_map[(left * _SPREAD + right) % len(buckets)], left)
+
+        return F.transform(words, lambda word: _fold_merges(word, rank_of, vocabulary.size))
+
+    return let(_literal(buckets, "map<string, int>").cast("array<map<int, int>>"), fold_all)
+
+
+def _fold_merges(word: Column, rank_of: Callable[[Column, Column], Column], none: int) -> Column:
+    """Merge the lowest-ranked pair of neighbours until none is left.
+
+    The state has one cell for each id, which also holds the rank of that id with the next; a rank
+    is the id that its pair merges into. The id ``none`` stands before the word, merges with
+    nothing, and is taken away to mark the word as finished.
+    """
+
+    def cell(id_: Column, following: Column) -> Column:
+        return _pair(F.coalesce(rank_of(id_, following), F.lit(none)), id_)
+
+    def cells_of(ids: Column) -> Column:
+        return F.transform(ids, lambda id_, at: cell(id_, F.get(ids, at + 1)))
+
+    def merge(cells: Column, merged: Column, at: Column) -> Column:
+        before, left, right, after = (_low(F.get(cells, at + shift)) for shift in range(-1, 3))
+        renewed, size = F.array(cell(before, merged), cell(merged, after)), F.size(cells)
+        spliced = F.array(F.slice(cells, 1, at - 1), renewed, F.slice(cells, at + 3, size))
+        everywhere = _merge_everywhere(F.transform(cells, _low), left, right, merged)
+        return (
+            F.when(merged == none, F.slice(cells, 2, size))
+            .when(size <= _LONG_WORD, F.flatten(spliced))
+            .otherwise(let(everywhere, cells_of))
+        )
 
-    def rank_of(left: Column, right: Column) -> Column:
-        pair = left.cast("long") * size + right
-        return F.try_element_at(rank_map[(pair % _RANK_BUCKETS).cast("int")], pair)
+    def step(cells: Column, _: Column) -> Column:
+        lowest = F.array_min(F.transform(cells, _with_low))
+        merged = let(lowest, lambda best: merge(cells, _high(best), _low(best)))
+        return F.when(_low(cells[0]) == none, merged).otherwise(cells)
 
-    def with_next_merge(ids: Column) -> Column:
-        ranks = F.transform(ids, lambda id_, place: rank_of(id_, F.get(ids, place + 1)))
-        return F.struct(ids.alias("ids"), F.array_min(ranks).alias("rank"))
+    start = let(F.array_prepend(word, none), cells_of)
+    return F.aggregate(word, start, step, lambda cells: F.transform(cells, _low))
 
-    def merge_once(state: Column, _: Column) -> Column:
-        rank = state["rank"]
-        merged = _merge_pair(state["ids"], lefts[rank], rights[rank], rank)
-        return F.when(rank.isNull(), state).otherwise(let(merged, with_next_merge))
 
-    def fold(ids: Column) -> Column:
-        return F.aggregate(ids, with_next_merge(ids), merge_once, lambda state: state["ids"])
+def _pair(high: Column, low: Column) -> Column:
+    """Hold two non-negative integers in one long, which Spark handles far faster than a struct."""
+    return F.shiftleft(high.cast("long"), 32).bitwiseOR(low)
 
-    def first_ids(word: Column) -> Column:
-        def byte_at(place: Column) -> Column:
-            return F.conv(F.hex(F.substring(word, place, 1)), 16, 10).cast("int")
 
-        places = F.sequence(F.lit(1), F.length(word))
-        return F.transform(places, lambda place: F.get(byte_ids, byte_at(place)))
+def _high(pair: Column) -> Column:
+    return F.shiftright(pair, 32).cast("int")
 
-    return F.transform(words, lambda word: let(first_ids(word), fold))
 
+def _low(pair: Column) -> Column:
+    return pair.bitwiseAND(0xFFFF_FFFF).cast("int")
 
-def _merge_pair(ids: Column, left: Column, right: Column, merged: Column) -> Column:
+
+def _with_low(pair: Column, low: Column) -> Column:
+    return pair.bitwiseAND(~0xFFFF_FFFF).bitwiseOR(low)
+
+
+def _merge_everywhere(ids: Column, left: Column, right: Column, merged: Column) -> Column:
     """Replace every ``left`` that is followed by ``right``, and that one, with ``merged``.
 
     A merge only makes pairs of higher rank, so taking all places at once equals taking them one by
     one. Only a pair of equal ids can overlap itself; ``replace`` settles that from left to right.
     """
 
-    def rewritten(id_: Column, place: Column) -> Column:
-        opens = (id_ == left) & (F.get(ids, place + 1) == right)
-        closes = (id_ == right) & (F.get(ids, place - 1) == left)
-        return F.when(opens, merged).when(closes, None).otherwise(id_)
-
     def spelled(numbers: Column) -> Column:
-        return F.concat(F.lit("<"), F.array_join(numbers.cast("array<string>"), "><"), F.lit(">"))
+        listed = F.array_join(numbers.cast("array<string>"), ",,")
+        return F.concat(F.lit(","), listed, F.lit(","))
 
     replaced = F.replace(spelled(ids), spelled(F.array(left, right)), spelled(F.array(merged)))
-    doubled = F.regexp_extract_all(replaced, F.lit(r"\d+"), 0).cast("array<int>")
-    return F.when(left == right, doubled).otherwise(F.array_compact(F.transform(ids, rewritten)))
+    return F.split(F.btrim(replaced, F.lit(",")), ",,").cast("array<int>")
 
 
 def _literal(values: list | tuple, element_type: str) -> Column:

@@ -1,4 +1,7 @@
-"""Adding results to documents without disturbing, or being disturbed by, their other columns."""
+"""Frames and expressions that several operators need.
+
+Results are added to documents without disturbing, or being disturbed by, their other columns.
+"""
 
 import math
 from collections.abc import Callable
@@ -12,6 +15,11 @@ from tillbook.settings import shuffle_partitions
 WHITE_SPACE = " \t\n\v\f\r"
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of the corpus tables, with whatever further columns it has."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def whole_text() -> Column:
     """Return the column ``text`` with null as empty and malformed bytes as U+FFFD."""
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
@@ -51,7 +59,7 @@ def with_findings(
     findings: DataFrame,
     apply: Callable[[DataFrame, Column], DataFrame],
 ) -> DataFrame:
-    """Let ``apply`` rework the documents, given each one's row of ``findings`` as a struct, or null.
+    """Let ``apply`` rework the documents, given each one's row of ``findings``, a struct or null.
 
     ``findings`` has at most one row for each ``doc_id`` and ``content``, a hash that tells apart
     the documents that share an id. It is taken before the join, so a text that is not wanted
@@ -84,5 +92,28 @@ def concat_binary(parts: Column) -> Column:
 
 
 def group_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
-    """Choose a number of equal groups: one per partition, if that gives ``least`` to ``most`` rows."""
+    """Choose a number of groups: one per partition, if that gives ``least`` to ``most`` rows."""
     return max(1, math.ceil(rows / most), min(shuffle_partitions(spark), rows // least))
+
+
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """Keep at most ``limit`` rows, those with the highest ``n``. Ties stay or go together.
+
+    The threshold comes from a histogram of a few hundred levels, where a sort with a limit would
+    send that many rows from every partition to one task.
+    """
+    level, kept = F.floor(8 * F.log2("n")), 0
+    for lowest, rows in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        kept += rows
+        if kept > limit:
+            return counts.where(level > lowest)
+    return counts
+
+
+def draw_sample(rows: DataFrame, count: int, size: int) -> DataFrame:
+    """Keep the ``size`` rows with the lowest hashes, of ``count`` distinct ones.
+
+    A filter first thins them to about twice that many, so few reach the task that sorts them.
+    """
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 52)) / (1 << 52)
+    return rows.where(draw * count < 2 * size + 100).orderBy(draw).limit(size)
