@@ -53,8 +53,8 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS\n",
     "it's they'RE we've 12345 3.14 !!! ... <|endoftext|> #*$%&|<>",
-    "  leading and trailing   \n\n\n   space no-break em sep\u0085next  ",
-    "ÀÉÎ İstanbul ΟΔΟΣ straße é ́alone 漢字かな 🙂👍🏽 \x00nul \x1cfile",
+    "  leading and trailing   \n\n\n   space\u00a0no-break\u2003em\u2028sep\u0085next  ",
+    "ÀÉÎ İstanbul ΟΔΟΣ straße e\u0301 \u0301alone 漢字かな 🙂👍🏽 \x00nul \x1cfile",
     "again and again " * 40,
     "a" * 20_001,
     prose("very long", words=120_000),
@@ -73,7 +73,7 @@ ODD_ROWS = [
 ]
 
 # Names that the operators use for their own working columns.
-CLASHING = ("_work0", "_WORK1", "content", "count", "hash", "rank", "row", "spans", "document", "a.b")
+CLASHING = "_work0 _WORK1 content count hash rank row spans document a.b".split()
 
 
 def table_of(name, rows):

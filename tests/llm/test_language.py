@@ -50,7 +50,8 @@ def test_families_come_first_and_each_pair_within_one_has_a_machine(model):
 
 
 def test_close_relatives_are_told_apart_in_short_texts(spark, model):
-    rows = [(seed, prose(seed, 12, lang).upper(), lang) for lang in SYLLABLES for seed in range(50, 80)]
+    seeds = range(50, 80)
+    rows = [(seed, prose(seed, 12, lang).upper(), lang) for lang in SYLLABLES for seed in seeds]
     found = listed(language.identify_language(documents(spark, rows), model), "lang", "lang_pred")
     assert np.mean([lang == predicted for lang, predicted in found]) >= 0.98
 

@@ -45,7 +45,8 @@ def test_the_sample_is_searched_with_high_recall_and_exact_scores(spark, samples
 
 def test_clustered_vectors_need_few_cells_and_all_cells_give_the_exact_answer(spark):
     dice = np.random.default_rng(1)
-    points = dice.normal(size=(60, 15))[dice.integers(60, size=5000)] + dice.normal(0, 0.1, (5000, 15))
+    centres = dice.normal(size=(60, 15))
+    points = centres[dice.integers(60, size=5000)] + dice.normal(0, 0.1, (5000, 15))
     rows = list(enumerate(points.tolist()))
     vectors = vectors_of(spark, rows)
     wanted, exact = vectors.where("vec_id % 50 = 0"), brute_force(rows, range(0, 5000, 50))

@@ -24,6 +24,8 @@ from tests.support import in_order, listed, rows_of
 from tillbook.llm import arrays, bin_plan, packing, queries
 from tillbook.llm.tokens import WordTokenizer, vocabulary_path
 
+TRICKY = "aaΣ'sİ<|>.,! \t\n\u0301\u00a0\x1c1"
+
 many_examples = settings(max_examples=400, deadline=None, derandomize=True)
 
 
@@ -34,7 +36,9 @@ def fewest_bins(lengths, capacity, rooms=()):
     first, rest = lengths[0], lengths[1:]
     choices = [(*rooms, capacity - first)]
     choices += [
-        (*rooms[:at], room - first, *rooms[at + 1 :]) for at, room in enumerate(rooms) if room >= first
+        (*rooms[:at], room - first, *rooms[at + 1 :])
+        for at, room in enumerate(rooms)
+        if room >= first
     ]
     return min(fewest_bins(rest, capacity, tuple(sorted(choice))) for choice in choices)
 
@@ -77,7 +81,8 @@ def test_the_reduction_never_costs_a_bin(lengths):
     fixed, remainder = bin_plan.reduce_by_dominance(Counter(lengths), 24)
     rest = tuple(Counter(remainder).elements())
     assert items_of(fixed) + Counter(rest) == Counter(lengths)
-    assert sum(bins.count for bins in fixed) + fewest_bins(rest, 24) == fewest_bins(tuple(lengths), 24)
+    reduced = sum(bins.count for bins in fixed) + fewest_bins(rest, 24)
+    assert reduced == fewest_bins(tuple(lengths), 24)
 
 
 def test_the_reduction_fixes_singles_pairs_and_triples():
@@ -111,7 +116,8 @@ def test_the_plan_for_billions_of_pieces_stays_small():
 
 
 def test_a_length_that_most_pieces_share_is_seated_in_slices(spark, small_slices):
-    pieces = spark.range(900).selectExpr("id div 2 doc_id", "0 piece", "IF(id % 3 > 0, 5, 1 + id % 16) length")
+    length = "IF(id % 3 > 0, 5, 1 + id % 16) length"
+    pieces = spark.range(900).selectExpr("id div 2 doc_id", "0 piece", length)
     packed = packing.pack_pieces(with_clashing_columns(pieces), capacity=16)
     assert_clashing_columns_survive(packed)
     assert rows_of(packed, "doc_id", "piece", "length") == rows_of(pieces)
@@ -128,7 +134,8 @@ def test_assembled_sequences_give_every_document_back(spark):
     rows = [(doc_id, prose(doc_id, doc_id)) for doc_id in range(12)]
     pieces = packing.cut_pieces(documents(spark, rows), queries.word_tokenizer(), 64)
     found = {}
-    for _, ids, offsets, doc_ids in listed(packing.assemble_sequences(packing.pack_pieces(pieces, 64))):
+    sequences = packing.assemble_sequences(packing.pack_pieces(pieces, 64))
+    for _, ids, offsets, doc_ids in listed(sequences):
         found |= zip(doc_ids, map(list, np.split(np.frombuffer(ids, "<u4"), offsets[1:])))
     assert found == {doc_id: library_ids(text) for doc_id, text in rows}
 
@@ -139,7 +146,7 @@ def encode():
 
 
 @many_examples
-@given(texts=st.lists(st.text() | st.text("aΣ'sİ<|> \t\ń \x1c1"), min_size=1, max_size=5))
+@given(texts=st.lists(st.text() | st.text(TRICKY), min_size=1, max_size=5))
 def test_encoding_word_by_word_equals_encoding_whole_texts(encode, texts):
     found = [np.frombuffer(ids, "<u4").tolist() for ids in encode(pa.array(texts)).to_pylist()]
     assert found == [library_ids(text) for text in texts]

@@ -56,7 +56,8 @@ def test_measures_of_odd_and_repetitive_texts_equal_plain_counts(spark):
 def test_a_hosts_boilerplate_goes_and_documents_made_of_it_are_rejected(spark):
     notice = prose("notice", 30, line_words=30)
     rows = [(key, f"Page  {key} OF 9\n{prose(key)}\n\n{notice}", "en", "shop") for key in range(5)]
-    rows += [(5, f"{notice}\nlittle else", "en", "shop"), (6, f"{notice}\nlittle else", "en", "blog")]
+    thin = f"{notice}\nlittle else"
+    rows += [(5, thin, "en", "shop"), (6, thin, "en", "blog")]
     found = apply_quality_rules(documents(spark, rows))
     assert rows_of(found, "doc_id", "text", "n_lines_removed", "depleted", "kept") == [
         *((key, f"{prose(key)}\n", 2, False, True) for key in range(5)),
@@ -91,4 +92,5 @@ def test_verdicts_alone_shuffle_no_text(spark, sample_dir):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(queries.quality_verdicts(spark, sample_dir)).splitlines()
     below_exchanges = [below for line, below in zip(plan, plan[1:]) if "Exchange" in line]
-    assert below_exchanges and not [line for line in below_exchanges if re.search(r"[ \[]text#", line)]
+    assert below_exchanges
+    assert not [line for line in below_exchanges if re.search(r"[ \[]text#", line)]

@@ -46,8 +46,9 @@ def test_an_unfit_table_is_refused(shards, size):
 
 
 def test_every_row_is_read_back_from_the_shard_of_its_key(spark, any_corpus, out_dir):
-    found, table = queries.sharded_documents(spark, any_corpus, out_dir, 8), sharding.lookup_table(8)
-    assert rows_of(found, "doc_id", "text") == in_order(read_rows(any_corpus, "documents", "doc_id", "text"))
+    found = queries.sharded_documents(spark, any_corpus, out_dir, 8)
+    table, rows = sharding.lookup_table(8), read_rows(any_corpus, "documents", "doc_id", "text")
+    assert rows_of(found, "doc_id", "text") == in_order(rows)
     placed = listed(found, "doc_id", "slot", "shard")
     for doc_id, slot, shard in placed:
         hashed = 42 if doc_id is None else xxhash.xxh64_intdigest(str(doc_id).encode(), 42)

@@ -44,7 +44,8 @@ def close(fingerprints, radius=4):
 
 
 def test_fingerprints_and_components_equal_those_of_all_pairs(spark, any_corpus):
-    rows = [(key, fingerprint(text)) for key, text in read_rows(any_corpus, "documents", "doc_id", "text")]
+    texts = read_rows(any_corpus, "documents", "doc_id", "text")
+    rows = [(key, fingerprint(text)) for key, text in texts]
     linked = serial.components(close({bits for _, bits in rows}))
     group = {bits: linked.get(bits, (bits,))[0] for _, bits in rows}
     names = {group[bits]: key for key, bits in reversed(in_order(rows)) if key is not None}
@@ -63,7 +64,7 @@ def test_bit_sliced_comparison_finds_exactly_the_close_pairs_of_each_run(radius)
     assert sorted(found) == sorted(pair for run in runs for pair in close(run, radius))
 
 
-@pytest.mark.parametrize("part_rows", [simhash.PART_ROWS, 7], ids=["whole buckets", "split buckets"])
+@pytest.mark.parametrize("part_rows", [simhash.PART_ROWS, 7], ids=["whole", "split"])
 def test_links_connect_what_all_close_pairs_connect(spark, part_rows):
     made = np.array(wandering(700, seed=9), np.uint64).view(np.int64).tolist()
     prints = spark.createDataFrame([(bits,) for bits in made], "fingerprint long")
@@ -74,7 +75,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, part_rows):
 
 def test_a_dense_group_gives_links_in_proportion_to_its_size(spark):
     made = [sum(1 << bit for bit in bits) for bits in combinations(range(63), 2)]
-    links = simhash.link_fingerprints(spark.createDataFrame([(bits,) for bits in made], "fingerprint long"))
+    prints = spark.createDataFrame([(bits,) for bits in made], "fingerprint long")
+    links = simhash.link_fingerprints(prints)
     assert links.count() <= 15 * len(made)
 
 

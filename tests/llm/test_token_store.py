@@ -48,7 +48,8 @@ def test_equal_keys_have_no_perfect_hash():
 def test_documents_come_back_with_the_librarys_ids_in_id_order(spark, any_corpus):
     rows = read_rows(any_corpus, "documents", "doc_id", "text")
     encoded = [(doc_id, np.array(library_ids(text), "<u4")) for doc_id, text in rows]
-    found = rows_of(queries.stored_tokens(spark, any_corpus), "start", "doc_id", "n_tokens", "ids_crc32")
+    stored = queries.stored_tokens(spark, any_corpus)
+    found = rows_of(stored, "start", "doc_id", "n_tokens", "ids_crc32")
     assert in_order(row[1:] for row in found) == in_order(
         (doc_id, len(ids), zlib.crc32(ids)) for doc_id, ids in encoded
     )

@@ -1,6 +1,6 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-Documents are rows with a bigint ``doc_id`` and a string ``text``. Unless an operator says otherwise:
+Documents have a bigint ``doc_id`` and a string ``text``. Unless an operator says otherwise:
 
 - a null text is read as an empty one, and every text is processed whole, however long;
 - a null or repeated ``doc_id`` is no error, and repeated rows each get their result;

@@ -99,7 +99,7 @@ class _Stock:
 
 
 def _dominant_partners(stock: _Stock, room: int) -> tuple[int, ...] | None:
-    """Return up to two items that fill ``room`` at least as well as any set can, if there are any."""
+    """Return up to two items that provably fill ``room`` as well as any set can, or None."""
     single = stock.longest(room)
     if not single:
         return ()

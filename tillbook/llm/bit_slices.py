@@ -1,6 +1,6 @@
 """Comparing one 64-bit fingerprint with 64 others at a time.
 
-A block of 64 fingerprints is stored vertically, as 64 bit planes: plane ``p`` is one word that holds
+A block of 64 fingerprints is stored vertically, as bit planes: plane ``p`` is one word that holds
 bit ``p`` of each. The 64 Hamming distances then grow side by side in a few words of carry-save
 counters, and a block is abandoned as soon as all of them have overflowed the radius.
 """
@@ -56,7 +56,7 @@ def close_pairs(
 def _within_radius(
     planes: np.ndarray, probes: np.ndarray, blocks: np.ndarray, near: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Return which comparisons of a probe with a block keep some lanes of ``near``, and those lanes.
+    """Return which comparisons of a probe with a block keep lanes of ``near``, and those lanes.
 
     The counters start at ``MAX_RADIUS - radius``, so a carry out of them means a distance too far.
     """

@@ -106,7 +106,8 @@ def remove_frequent_lines(
     counts = documents_per(lines.where("hash IS NOT NULL"), ["host", "hash"], "holders")
     common = counts.where(F.col("holders") > rules.line_floor)
     limit = F.least(F.col("host_size") * rules.line_share, F.lit(rules.line_ceiling))
-    frequent = skew_join(common, host_sizes, "host", match_nulls=True).where(F.col("holders") > limit)
+    compared = skew_join(common, host_sizes, "host", match_nulls=True)
+    frequent = compared.where(F.col("holders") > limit)
     span = F.struct(F.col("number").alias("first"), F.col("number").alias("last"), "chars")
     lost = F.aggregate("spans", F.lit(0).cast("long"), lambda total, line: total + line["chars"])
     removals = (

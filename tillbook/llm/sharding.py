@@ -29,7 +29,7 @@ def lookup_table(shards: int | Iterable[int], size: int = TABLE_SIZE) -> list[in
     Keep ``size`` the same when shards come and go, and at least 100 times their number.
     """
     numbers = sorted(set(range(shards) if isinstance(shards, int) else shards))
-    if not 2 <= size <= MAX_TABLE_SIZE or any(size % n == 0 for n in range(2, math.isqrt(size) + 1)):
+    if not (2 <= size <= MAX_TABLE_SIZE and all(size % n for n in range(2, math.isqrt(size) + 1))):
         raise ValueError(f"the table size must be a prime up to {MAX_TABLE_SIZE}, got {size}")
     if not 1 <= len(numbers) <= size:
         raise ValueError(f"a table of {size} slots cannot serve {len(numbers)} shards")

@@ -104,7 +104,7 @@ def link_fingerprints(
     sized = skew_join(keyed, stage(sizes.where("parts > 1")), ["mask", "bits"], "left")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
     others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), own)
-    tiles = F.transform(others, lambda part: F.least(own, part) * sized.parts + F.greatest(own, part))
+    tiles = F.transform(others, lambda part: F.least(own, part) * 2**32 + F.greatest(own, part))
     return (
         sized.select("fingerprint", "mask", "bits", F.explode_outer(tiles).alias("tile"))
         .fillna(0, ["tile"])
@@ -137,7 +137,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     beyond = np.minimum(first + shingle_words, np.repeat(bounds[1:], counts))
     spans = zip(word_starts[first].data, (word_starts[beyond] - 1).data)
     digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(joined[start:end], SEED) for start, end in spans), "<u8", len(first))
+    hashes = np.fromiter((digest(joined[start:end], SEED) for start, end in spans), "<u8")
 
     # Counting each byte's values and then their bits is eight passes over the hashes, not 64.
     bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
@@ -176,4 +176,4 @@ def _spanning_forest(rows: pa.RecordBatch, radius: int) -> pa.RecordBatch:
             while ((above := roots[roots]) != roots).any():
                 roots = above
     linked = np.flatnonzero(roots != np.arange(len(roots)))
-    return pa.record_batch([fingerprints[linked], fingerprints[roots[linked]]], ["node", "neighbour"])
+    return pa.record_batch({"node": fingerprints[linked], "neighbour": fingerprints[roots[linked]]})

@@ -15,7 +15,7 @@ A store is a folder of:
     The names of the valid files. It is written last, so a store is whole or absent. Every task
     attempt writes under a name of its own, so the files of lost attempts are never read.
 
-A key is a ``doc_id`` and a ``copy`` number, which is 0 unless the id repeats. Tasks reach the folder
+A key is a ``doc_id`` and a ``copy`` number, 0 unless the id repeats. Tasks reach the folder
 through PyArrow's file systems.
 """
 
@@ -78,7 +78,7 @@ class TokenStore:
         self._functions: dict[int, tuple[PerfectHash, int]] = {}
 
     def get(self, doc_id: int | None, copy: int = 0) -> np.ndarray | None:
-        """Return a document's ids, or None. Once its index part is open, that is two small reads."""
+        """Return a document's ids, or None. Once its index part is open, that takes two reads."""
         name = str(copy) if doc_id is None else f"{copy}:{doc_id}"
         digest = hashlib.md5(name.encode(), usedforsecurity=False).digest()
         part = int.from_bytes(digest[:4], "big") % len(self.manifest.index_files)
@@ -174,7 +174,8 @@ def read_token_store(spark: SparkSession, folder: str, keys: DataFrame | None =
     """
     store = TokenStore(files.qualified(spark, folder))
     if keys is None:
-        keys = spark.read.schema(_KEY_SCHEMA).parquet(f"{store.folder}/{store.manifest.keys_folder}")
+        listed = f"{store.folder}/{store.manifest.keys_folder}"
+        keys = spark.read.schema(_KEY_SCHEMA).parquet(listed)
     copy = F.coalesce("copy", F.lit(0)) if "copy" in keys.columns else F.lit(0)
     wanted = keys.select(F.col("doc_id").cast("long"), copy.cast("long").alias("copy")).distinct()
     located = (
@@ -209,8 +210,7 @@ def _write_payload(
                 sizes = arrays.byte_lengths(batch["text"])
                 for part in arrays.slices_by_weight(sizes, arrays.CHUNK_BYTES):
                     ids = encode(batch["text"][part])
-                    joined = arrays.join_runs(ids, [0, len(ids)])[0].as_buffer()
-                    sink.write(np.frombuffer(joined, ID_TYPE).astype(id_type))
+                    sink.write(arrays.bytes_of(ids).view(ID_TYPE).astype(id_type))
                     bounds = offset + arrays.bounds_of(arrays.byte_lengths(ids) // ID_TYPE.itemsize)
                     offset = bounds[-1]
                     yield pa.record_batch(
@@ -235,15 +235,14 @@ def _write_payload(
 
 
 def _with_digest(keys: DataFrame, parts: int) -> DataFrame:
-    """Add each key's 128-bit ``digest`` and its index ``part``, as ``TokenStore.get`` finds them."""
+    """Add each key's 128-bit ``digest`` and index ``part``, as ``TokenStore.get`` finds them."""
     digits = F.md5(F.concat_ws(":", "copy", "doc_id"))
     part = F.conv(F.substring(digits, 1, 8), 16, 10).cast("long") % parts
     return keys.withColumns({"digest": F.unhex(digits), "part": part.cast("int")})
 
 
 def _digest_words(digests: pa.Array) -> np.ndarray:
-    joined = arrays.join_runs(digests, [0, len(digests)])[0].as_buffer()
-    return np.frombuffer(joined, "<u8").reshape(-1, 2)
+    return arrays.bytes_of(digests).view("<u8").reshape(-1, 2)
 
 
 def _write_index_part(keys: pa.Table, folder: str) -> pa.Table:
@@ -267,12 +266,13 @@ def _locate(batches: Iterator[pa.RecordBatch], store: TokenStore) -> Iterator[pa
             rows, entries = store.locate(int(parts[start]), _digest_words(keys["digest"]))
             found = {name: keys[name].take(rows) for name in ("doc_id", "copy")}
             places = {name: entries[name].copy() for name in ("shard", "offset")}
-            yield pa.record_batch(found | places | {"n_tokens": entries["n_tokens"].astype(np.int64)})
+            sizes = entries["n_tokens"].astype(np.int64)
+            yield pa.record_batch({**found, **places, "n_tokens": sizes})
 
 
 def _fetch(batches: Iterator[pa.RecordBatch], store: TokenStore) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shards, offsets, sizes = (batch[name].to_numpy() for name in ("shard", "offset", "n_tokens"))
+        shards, offsets, sizes = (batch[key].to_numpy() for key in ("shard", "offset", "n_tokens"))
         skipped = offsets - arrays.bounds_of(sizes)[:-1]
         runs = arrays.run_bounds(shards, skipped, offsets // _READ_TOKENS)
         for start, end in pairwise(runs.tolist()):

@@ -23,7 +23,8 @@ ID_TYPE = np.dtype("<u4")
 
 _CLOSING_MARKS = ".,;:!?)\"#$%&*"
 _IS_MARK, _IS_LETTER = (
-    np.isin(np.arange(256), list(chars.encode())) for chars in (_CLOSING_MARKS, string.ascii_letters)
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (_CLOSING_MARKS, string.ascii_letters)
 )
 _CHARACTERS_PER_CALL = 2_000
 
@@ -55,7 +56,9 @@ class WordTokenizer:
         library = Tokenizer.from_str(definition)
         parts = [part for mark in _CLOSING_MARKS for part in ("Word", mark)]
         probe = " \t\n ".join(f"Word{mark}" for mark in _CLOSING_MARKS)
-        whole, *words = (library.encode(text, add_special_tokens=False).ids for text in [probe, *parts])
+        whole, *words = (
+            library.encode(text, add_special_tokens=False).ids for text in [probe, *parts]
+        )
         if library.truncation or whole != [number for word in words for number in word]:
             raise ValueError(f"{path} does not encode words independently of each other")
         return cls(definition, end_id, max(end_id, *library.get_vocab().values()))
@@ -80,15 +83,12 @@ def tokenize(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
 
 
 def _split_off_marks(words: pa.Array, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Also cut between an ASCII letter and a closing mark, which leaves far fewer distinct words."""
+    """Also cut between an ASCII letter and a closing mark, for far fewer distinct words."""
     data = arrays.bytes_of(words)
     starts = arrays.bounds_of(arrays.byte_lengths(words))
     marks = np.flatnonzero(_IS_MARK[data[1:]])
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[starts] = is_cut[marks[_IS_LETTER[data[marks]]] + 1] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return parts, np.searchsorted(cuts, starts[bounds])
+    parts, part_bounds = arrays.cut_strings(data, starts, marks[_IS_LETTER[data[marks]]] + 1)
+    return parts, part_bounds[bounds]
 
 
 def _encode_words(library: Tokenizer, words: pa.Array) -> pa.Array:
