@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     write_corpus,
 )
 from tests.support import listed, rows_of
-from tillbook.llm import deobfuscation, queries, toxicity
+from tillbook.llm import arrays, deobfuscation, queries, toxicity
 
 INSULTS = ("idiot", "stupid", "loser", "worthless", "scum")
 DISGUISES = {
@@ -36,7 +36,7 @@ DISGUISES = {
     "w0r7hle$$": "worthless",
     "worthlessss": "worthless",
     "$cum***": "scum",
-    "sc​um": "scum",
+    "sc\u200bum": "scum",
 }
 
 
@@ -76,9 +76,9 @@ def test_plain_words_and_numbers_are_left_alone(spark, model):
 
 def test_viterbi_finds_a_path_as_cheap_as_any_by_enumeration(model):
     spans = ["1d10t", "s t u", "aaa!!", "l|1!", "a.b-c$", "ooo0", "x"]
-    typed = deobfuscation._code_points("".join(f"{span}\n" for span in spans))
+    typed = arrays.code_points("".join(f"{span}\n" for span in spans))
     readings, costs, ends = deobfuscation.build_lattice(typed)
-    symbols = deobfuscation._per_character(readings, deobfuscation._symbol)
+    symbols = arrays.per_character(readings, deobfuscation._symbol)
     chosen = deobfuscation.cheapest_path(symbols, costs, ends, model.characters)
 
     def cost_of(places, arcs):
@@ -136,7 +136,8 @@ def test_held_out_documents_of_the_sample_are_judged_well(spark, samples):
 
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
-    found = rows_of(queries.toxicity_scores(spark, write_corpus(tmp_path, documents=CORPUS, labels=LABELS)))
+    folder = write_corpus(tmp_path, documents=CORPUS, labels=LABELS)
+    found = rows_of(queries.toxicity_scores(spark, folder))
     flipped = [(key, toxic ^ held_out) for (key, toxic), (_, held_out, *_) in zip(LABELS, found)]
     folder = write_corpus(tmp_path, documents=CORPUS, labels=flipped)
     assert flipped != LABELS and rows_of(queries.toxicity_scores(spark, folder)) == found

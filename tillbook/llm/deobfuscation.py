@@ -12,7 +12,7 @@ advances the lattices of many words together.
 import re
 import string
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
-from tillbook.llm.frames import whole_text, with_fields
+from tillbook.llm.frames import most_frequent, whole_text, with_fields
 from tillbook.sources.workspace import stage
 
 # The letters that a digit or mark may stand for, the likeliest first.
@@ -70,7 +70,7 @@ class CharacterModel:
     context_counts: np.ndarray
 
     def costs(self, grams: np.ndarray) -> np.ndarray:
-        """Return the cost, in nats, of each gram's last symbol. Boundaries in a row count as one."""
+        """Return the cost, in nats, of each gram's last symbol; a repeated boundary is free."""
         seen = _look_up(self.grams, self.gram_counts, grams)
         tries = _look_up(self.contexts, self.context_counts, grams // _SYMBOLS)
         expected = _SHORT_WEIGHT * self.short_chances[grams % len(self.short_chances)]
@@ -93,8 +93,8 @@ class CharacterModel:
         for part in arrays.slices_by_weight(arrays.byte_lengths(spans), _BYTES_PER_SEARCH):
             typed = _SPAN_END.join([*spans[part].to_numpy(zero_copy_only=False), ""])
             typed = re.sub(f"(.{{{SECTION_LENGTH}}})", rf"\1{_SECTION_END}", typed)
-            readings, costs, ends = build_lattice(_code_points(typed))
-            arcs = cheapest_path(_per_character(readings, _symbol), costs, ends, self)
+            readings, costs, ends = build_lattice(arrays.code_points(typed))
+            arcs = cheapest_path(arrays.per_character(readings, _symbol), costs, ends, self)
             meant = readings[np.arange(len(arcs)), arcs][arcs != _DROP]
             text = meant.astype("<u4").tobytes().decode("utf-32-le").replace(_SECTION_END, "")
             decoded += re.sub("  +", " ", text).split(_SPAN_END)[:-1]
@@ -102,7 +102,7 @@ class CharacterModel:
 
 
 def fit_character_model(docs: DataFrame, max_grams: int = 1_000_000) -> CharacterModel:
-    """Count the character grams of every text, and keep the ``max_grams`` most frequent 6-grams.
+    """Count the character grams of every text, and keep up to ``max_grams`` frequent 6-grams.
 
     The others still count towards the 4-grams, of which there are at most 32 ** 4. Without any
     text, all symbols are equally likely.
@@ -111,13 +111,13 @@ def fit_character_model(docs: DataFrame, max_grams: int = 1_000_000) -> Characte
     totals = stage(partial.groupBy("gram").agg(F.sum("n").alias("n")))
     endings = totals.groupBy(F.col("gram") % _SYMBOLS**_SHORT_ORDER).sum("n").toArrow()
     short_counts = np.bincount(*(column.to_numpy() for column in endings), _SYMBOLS**_SHORT_ORDER)
-    frequent = totals.orderBy(F.desc("n"), "gram").limit(max_grams).toArrow().sort_by("gram")
+    frequent = most_frequent(totals, max_grams).toArrow().sort_by("gram")
     grams, counts = (column.to_numpy() for column in frequent)
     return CharacterModel(_smooth(short_counts), grams, counts, *_add_up(grams // _SYMBOLS, counts))
 
 
 def restore_text(docs: DataFrame, model: CharacterModel) -> DataFrame:
-    """Add ``restored``: the decoded words in lower case, joined by spaces; empty if there is none."""
+    """Add ``restored``: the decoded words in lower case, joined by spaces; empty without any."""
     restored = arrays.over_texts(model.restorer, "string")
     return with_fields(docs, F.struct(restored.alias("restored")))
 
@@ -128,11 +128,11 @@ def build_lattice(typed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     An arc that a character lacks costs infinity. A section without a letter has no look-alikes,
     so numbers stay numbers.
     """
-    readings = _per_character(typed, lambda char: [ord(meant) for meant, _ in _arcs(char)])
-    costs = _per_character(typed, lambda char: np.float32([cost for _, cost in _arcs(char)]))
+    readings = arrays.per_character(typed, lambda char: [ord(meant) for meant, _ in _arcs(char)])
+    costs = arrays.per_character(typed, lambda char: np.float32([arc[1] for arc in _arcs(char)]))
     ends = np.flatnonzero((typed == ord(_SPAN_END)) | (typed == ord(_SECTION_END)))
     sections = np.concatenate([[0], ends + 1])
-    is_letter = _per_character(typed, str.isalpha)
+    is_letter = arrays.per_character(typed, str.isalpha)
     in_word = np.repeat(arrays.run_sums(is_letter, sections) > 0, np.diff(sections))
     costs[~in_word, _KEEP + 1 :] = np.inf
 
@@ -208,18 +208,6 @@ def _symbol(char: str) -> int:
     return _DIGIT if char.isdigit() else _BOUNDARY
 
 
-def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<i4")
-
-
-def _per_character(codes: np.ndarray, describe: Callable[[str], object]) -> np.ndarray:
-    """Map code points through a function that is called once for each distinct character."""
-    present = np.flatnonzero(np.bincount(codes.ravel()))
-    numbers = np.zeros(present[-1] + 1, np.int32)
-    numbers[present] = np.arange(len(present))
-    return np.array([describe(chr(code)) for code in present]).take(numbers[codes], axis=0)
-
-
 def _split_spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into words, but keep three or more single characters in a row together."""
     words, bounds = arrays.split_words(texts)
@@ -241,7 +229,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     joined = arrays.join_runs(pc.utf8_lower(texts), [0, len(texts)], " ")[0]
-    symbols = _per_character(_code_points(f"{joined} "), lambda char: np.int8(_symbol(char)))
+    codes = arrays.code_points(f"{joined} ")
+    symbols = arrays.per_character(codes, lambda char: np.int8(_symbol(char)))
     grams, in_word = symbols.astype(np.int32), True
     for distance in range(1, _ORDER):
         earlier = np.roll(symbols, distance) * in_word

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
 from tillbook.llm.deobfuscation import CharacterModel, fit_character_model
-from tillbook.llm.frames import with_fields
+from tillbook.llm.frames import draw_sample, with_fields
 from tillbook.operators.joins import skew_join
 from tillbook.sources.workspace import stage
 
@@ -50,7 +50,8 @@ class ToxicityModel:
 
         def score(texts: pa.Array) -> pa.Array:
             words, bounds = _distinct_words(restore(texts))
-            found = pc.index_in(words.dictionary, telling).fill_null(len(telling)).take(words.indices)
+            places = pc.index_in(words.dictionary, telling).fill_null(len(telling))
+            found = places.take(words.indices).to_numpy()
             owners = arrays.owners_of(bounds)
             shares = SHORT_TEXT_WORDS / np.diff(bounds).clip(SHORT_TEXT_WORDS, LONG_TEXT_WORDS)
             evidence = np.bincount(owners, np.log1p(odds[found] * shares[owners]), len(texts))
@@ -74,8 +75,9 @@ def fit_toxicity_model(
     texts = docs.select("doc_id", "text")
     marks = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = marks.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    weighted = _weigh_copies_as_one(texts.join(F.broadcast(stage(sample)), "doc_id"))
+    marks = marks.join(texts.select("doc_id").distinct(), "doc_id")
+    sample = stage(draw_sample(marks, marks.count(), max_examples))
+    weighted = _weigh_copies_as_one(texts.join(F.broadcast(sample), "doc_id"))
     toxic, clean = weighted.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic:
         return ToxicityModel(characters, {})
@@ -100,7 +102,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
 
 def _weigh_copies_as_one(examples: DataFrame) -> DataFrame:
-    """Give each id a ``toxic`` or a ``clean`` weight: one over the rows that share a MinHash with it.
+    """Give each id a ``toxic`` or ``clean`` weight: one over the rows that share a MinHash with it.
 
     Otherwise every rare word of a much-copied toxic text would look toxic itself.
     """
@@ -108,7 +110,8 @@ def _weigh_copies_as_one(examples: DataFrame) -> DataFrame:
     hashed = stage(examples.select("doc_id", F.col("toxic").cast("int"), hashes))
     sized = skew_join(hashed, hashed.groupBy("hash").count(), "hash")
     copies = sized.groupBy("doc_id", "toxic").agg(F.max("count").alias("copies"))
-    return stage(copies.selectExpr("doc_id", "(1 - toxic) / copies AS clean", "toxic / copies AS toxic"))
+    weights = ("(1 - toxic) / copies AS clean", "toxic / copies AS toxic")
+    return stage(copies.selectExpr("doc_id", *weights))
 
 
 def _word_odds(
