@@ -7,10 +7,11 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,8 @@ from tillbook.streaming import bank as bank_streams
 from tillbook.streaming import shop as shop_streams
 from tillbook.streaming.inbox import run_to_end
 
+Areas = Mapping[str, Sequence[ModuleType]]
+
 AREAS = {
     "bank": (bank_reports, balances, bank_analytics, ledger, bank_upkeep, backups, database),
     "shop": (shop_reports, shop_analytics, shop_upkeep),
@@ -63,11 +66,11 @@ _OPTIONS = {
 }
 
 
-def jobs_of(area: str) -> dict[str, Callable]:
+def jobs_of(area: str, areas: Areas = AREAS) -> dict[str, Callable]:
     """Return an area's jobs by command name: its public functions that start from a session."""
     return {
         name.replace("_", "-"): job
-        for module in AREAS[area]
+        for module in areas[area]
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__
         and not name.startswith("_")
@@ -75,13 +78,13 @@ def jobs_of(area: str) -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(areas: Areas = AREAS) -> argparse.ArgumentParser:
     """Build the parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="tillbook", description="Bank and shop jobs on Spark.")
-    areas = parser.add_subparsers(required=True)
-    for area in AREAS:
-        commands = areas.add_parser(area).add_subparsers(required=True, metavar="job")
-        for name, job in jobs_of(area).items():
+    parser = argparse.ArgumentParser(prog="tillbook", description="Run a job on Spark.")
+    choices = parser.add_subparsers(required=True)
+    for area in areas:
+        commands = choices.add_parser(area).add_subparsers(required=True, metavar="job")
+        for name, job in jobs_of(area, areas).items():
             text = inspect.getdoc(job).replace("``", "")
             command = commands.add_parser(name, help=text.splitlines()[0], description=text)
             _add_options(command, job)
@@ -103,9 +106,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.show)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, areas: Areas = AREAS) -> None:
     """Parse the command line and run the job in a session of its own, or in the active one."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(areas).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
     run(SparkSession.getActiveSession() or build_session(options.job.__name__), options)
