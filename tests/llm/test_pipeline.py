@@ -14,7 +14,7 @@ from tests.llm.corpus import (
     write_corpus,
 )
 from tests.support import listed
-from tillbook.llm.queries import read_table
+from tillbook.llm.frames import read_table
 from tillbook.sources.workspace import stage
 
 
@@ -31,7 +31,8 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
     labels = [(doc_id, int(doc_id >= 100)) for doc_id in texts if doc_id < 200]
     folder = write_corpus(tmp_path, documents=rows, labels=labels)
 
-    docs = with_clashing_columns(read_table(spark, folder, "documents")).selectExpr("*", "'mine' score")
+    docs = read_table(spark, folder, "documents").selectExpr("*", "'mine' score")
+    docs = with_clashing_columns(docs)
     columns, left, dropped = docs.dtypes, set(texts), []
     for _, apply in corpus_pipeline.STAGES[:-1]:
         docs = stage(apply(spark, docs, folder))
@@ -55,9 +56,11 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
 
 def test_odd_rows_without_any_label_run_through(spark, odd_corpus):
     firsts = listed(corpus_pipeline.run(spark, odd_corpus).where("piece = 0"), "doc_id")
-    assert [firsts.count((doc_id,)) for doc_id in (0, 1, 3, 10, 50, 51, None)] == [0, 0, 1, 1, 1, 2, 1]
+    expected = {0: 0, 1: 0, 3: 1, 10: 1, 50: 1, 51: 2, None: 1}
+    assert {doc_id: firsts.count((doc_id,)) for doc_id in expected} == expected
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     packed = corpus_pipeline.run(spark, empty_corpus)
-    assert listed(packed) == [] and {"doc_id", "sequence_id", "offset", "ids"} <= set(packed.columns)
+    assert listed(packed) == []
+    assert {"doc_id", "sequence_id", "offset", "ids"} <= set(packed.columns)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import byte_bpe, language, neighbours, packing, sharding, toxicity
+from tillbook.llm.frames import read_table
 from tillbook.llm.line_dedup import remove_repeated_windows
 from tillbook.llm.quality import apply_quality_rules
 from tillbook.llm.simhash import near_duplicate_groups
@@ -18,11 +19,6 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the corpus tables."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def word_tokenizer(tokenizer_dir: str | None = None) -> WordTokenizer:
     """Load the tokenizer with which documents are packed and stored."""
     return WordTokenizer.load(vocabulary_path(WORD_VOCABULARY, tokenizer_dir))
@@ -54,14 +50,16 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, holding a quarter of them out of training."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
     model = language.fit_language_model(docs.where("NOT held_out"))
-    return language.identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    identified = language.identify_language(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document for toxicity, holding a fifth of the labels out of training."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = _in_fold(0, of=5)
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels.where(~held_out)))
+    model = toxicity.fit_toxicity_model(docs, labels.where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -114,7 +112,8 @@ def stored_tokens(
 ) -> DataFrame:
     """Write a token store, and give each document's place, size and checksum as read from it."""
     folder = out_dir or new_folder(spark, "tokens")
-    write_token_store(read_table(spark, data_dir, "documents"), folder, word_tokenizer(tokenizer_dir))
+    docs = read_table(spark, data_dir, "documents")
+    write_token_store(docs, folder, word_tokenizer(tokenizer_dir))
     stored = read_token_store(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
