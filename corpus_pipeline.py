@@ -7,13 +7,15 @@ result is written as Parquet and read again, so losing an executor never repeats
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.llm.frames import read_table
 from tillbook.llm.language import UNDETERMINED, fit_language_model, identify_language
 from tillbook.llm.line_dedup import remove_repeated_windows
 from tillbook.llm.packing import cut_pieces, pack_pieces
-from tillbook.llm.queries import read_table, word_tokenizer
+from tillbook.llm.queries import word_tokenizer
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.llm.toxicity import fit_toxicity_model, score_toxicity
-from tillbook.sources.workspace import stage
+from tillbook.sources import open_release
+from tillbook.sources.workspace import new_folder
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -63,11 +65,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and return the packed pieces.
+
+    Each stage's result is published in ``out_dir`` as a table of its name, and the intermediate
+    tables of that stage are dropped.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), out_dir or new_folder(spark, "corpus")
+    for name, apply in STAGES:
+        with open_release(spark, folder, folder) as (_, release):
+            release.replace(name, apply(spark, docs, sf_dir))
+            docs = release.commit()[name]
     return docs
 
 
