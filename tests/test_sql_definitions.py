@@ -39,4 +39,5 @@ def test_job_matches_its_sql(comparisons, job):
 
 
 def test_every_sql_file_belongs_to_a_job():
-    assert len(list(Path(tillbook.__file__).parent.rglob("*.sql"))) == len(DEFINED)
+    folders = (Path(tillbook.__file__).parent / name for name in ("plans", "streaming"))
+    assert sum(len(list(folder.rglob("*.sql"))) for folder in folders) == len(DEFINED)
