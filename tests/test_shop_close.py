@@ -64,7 +64,7 @@ def test_a_stopped_close_finishes_once_and_its_view_stays_current(spark, extract
     later = extracts(shop_requests=[sell_out], order_items=[(3, 2, 1, 7)])
     upkeep.deduct_stock(spark, [out_dir, later], out_dir)
     session = spark.newSession()
-    reports.saved_view(session, out_dir)
+    reports.saved_view(session, out_dir, "active_products")
     assert rows_of(session.sql("SELECT product_id FROM active_products")) == [(2,)]
     with pytest.raises(FileExistsError):
         save_view(spark, out_dir, "active_products", "SELECT 1")

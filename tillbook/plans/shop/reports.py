@@ -41,7 +41,7 @@ def active_products(
     return spark.table(view)
 
 
-def saved_view(spark: SparkSession, data_dir: str, view: str = "active_products") -> DataFrame:
+def saved_view(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
     """Give the current rows of a view that was saved in a folder, as ``period_close`` does."""
     return open_view(spark, data_dir, view)
 
