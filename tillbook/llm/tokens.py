@@ -6,8 +6,10 @@ checksum and shuffle without looking at single ids.
 
 import os
 import string
+import sys
 from dataclasses import dataclass
 from pathlib import Path
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ _IS_MARK, _IS_LETTER = (
 )
 _CHARACTERS_PER_CALL = 2_000
 
+# Each task receives this module's globals anew, so what outlives a task has a module of its own.
+_WORKER_STATE = "_tillbook_encoders"
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
     """Locate a vocabulary file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -41,7 +46,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 class WordTokenizer:
     """A tokenizer that encodes words and punctuation apart, and the id that ends a text.
 
-    Such a tokenizer drops white space, and a text's ids are those of its words in a row. A task
+    Such a tokenizer drops white space, and a text's ids are those of its words in a row. A worker
     therefore passes each distinct word to the library only once.
     """
 
@@ -64,7 +69,18 @@ class WordTokenizer:
         return cls(definition, end_id, max(end_id, *library.get_vocab().values()))
 
     def encoder(self) -> arrays.ArrayFunction:
-        """Make one task's function from texts to their ids, end id included."""
+        """Return the function from texts to their ids, end id included.
+
+        A Python worker makes it once and keeps it for its later tasks. They then profit from the
+        words already encoded, and the library never gives back all the memory of a tokenizer.
+        """
+        encoders = vars(sys.modules.setdefault(_WORKER_STATE, ModuleType(_WORKER_STATE)))
+        key = f"{self.end_id} {self.definition}"
+        if key not in encoders:
+            encoders[key] = self._new_encoder()
+        return encoders[key]
+
+    def _new_encoder(self) -> arrays.ArrayFunction:
         library = Tokenizer.from_str(self.definition)
         ids_of = arrays.WordCache(lambda words: _encode_words(library, words))
         end = np.array(self.end_id, ID_TYPE).tobytes()
