@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -136,6 +137,12 @@ def as_struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], list(fields))
 
 
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """Return an unsigned 64-bit hash of each word."""
+    encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded), np.uint64, len(words))
+
+
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit numbers one to one to evenly spread ones (the SplitMix64 finaliser)."""
     numbers = (numbers ^ numbers >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -144,22 +151,39 @@ def scramble(numbers: np.ndarray) -> np.ndarray:
 
 
 class WordCache:
-    """Wraps a costly function of words, so that a task computes it once for each distinct word.
+    """Wraps a costly function of words, so that it is computed once for each distinct word.
 
     Beyond ``max_bytes`` the newer half is forgotten, since frequent words tend to be met first.
     """
 
-    def __init__(self, compute: ArrayFunction, max_bytes: int = 24 << 20) -> None:
+    def __init__(self, compute: ArrayFunction, max_bytes: int = 32 << 20) -> None:
         self._compute, self._max_bytes = compute, max_bytes
         self._words = pa.array([], pa.string())
         self._values = compute(self._words)
+        # The words' hashes in ascending order, and the place of each word. The last is a stopper.
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.array([-1], np.int32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         while len(self._words) and self._words.nbytes + self._values.nbytes > self._max_bytes:
             half = len(self._words) // 2
             self._words, self._values = self._words[:half], self._values[:half]
-        known, wanted = len(self._words), words.dictionary_encode()
-        merged = pa.concat_arrays([self._words, wanted.dictionary]).dictionary_encode()
-        self._words = merged.dictionary
-        self._values = pa.concat_arrays([self._values, self._compute(self._words[known:])])
-        return self._values.take(merged.indices[known:]).take(wanted.indices)
+            kept = self._places < half
+            self._hashes, self._places = self._hashes[kept], self._places[kept]
+        wanted = words.dictionary_encode()
+        places = self._find_or_add(wanted.dictionary)
+        return self._values.take(places).take(wanted.indices)
+
+    def _find_or_add(self, words: pa.Array) -> np.ndarray:
+        hashes = hashes_of(words)
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places[slots]
+        stored = self._words.take(pa.array(places, mask=places < 0))
+        new = np.flatnonzero(pc.not_equal(stored, words).fill_null(True))
+        places[new] = len(self._words) + np.arange(len(new))
+        self._values = pa.concat_arrays([self._values, self._compute(words.take(new))])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
+        return places[np.argsort(order)]

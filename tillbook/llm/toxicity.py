@@ -11,7 +11,6 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,9 +159,8 @@ def _distinct_words(restored: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]
 def _min_hashes(texts: pa.Array) -> pa.Array:
     """Return a few MinHashes of each text's word shingles; near copies likely share one of them."""
     words, bounds = arrays.split_words(pc.binary_join_element_wise(texts, "end", " "))
-    coded, owners = words.cast(pa.binary()).dictionary_encode(), arrays.owners_of(bounds)
-    distinct = map(xxhash.xxh64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
-    shingles = hashes = np.fromiter(distinct, np.uint64)[coded.indices]
+    coded, owners = words.dictionary_encode(), arrays.owners_of(bounds)
+    shingles = hashes = arrays.hashes_of(coded.dictionary)[coded.indices]
     continues = np.append(owners[1:] == owners[:-1], False)
     for _ in range(1, _SHINGLE_WORDS):
         shingles = arrays.scramble(hashes + np.roll(shingles, -1) * continues)
