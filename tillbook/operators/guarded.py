@@ -79,9 +79,9 @@ def guarded_balances(steps: DataFrame, census: DataFrame | None = None) -> DataF
     overdraws = F.expr("guarded AND (opening + moved < 0) <=> true")
     summed = _with_sums(runs).withColumn("refused", overdraws)
     before = F.count_if("refused").over(_so_far()) - F.col("refused").cast("int")
-    marked = summed.withColumn("overdrafts_before", before)
+    marked = stage(summed.withColumn("overdrafts_before", before))
     contested = F.expr("(refused OR overdrafts_before > 0) AND moved IS NOT NULL")
-    in_order = marked.where(contested).sortWithinPartitions(*_RUN, "seq")
+    in_order = marked.where(contested).repartition(*_RUN).sortWithinPartitions(*_RUN, "seq")
     return (
         marked.where(~contested)
         .union(in_order.mapInArrow(_fold_steps, marked.schema))
