@@ -92,8 +92,8 @@ def published(spark, folder, name, *columns):
 def run_sql(folder, sql):
     """Run DuckDB SQL over a folder of extracts."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return database.sql(sql).to_arrow_table()
 
 
