@@ -1,6 +1,7 @@
 """Jobs on sales trends, stock cover and suppliers, and the shop's two learned models."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,8 +102,8 @@ def reorder_plan(
     """Work out how many units of each product to buy so that its stock lasts through a month."""
     products, orders, items = read_tables(spark, data_dir, *_PRODUCT_ORDERS)
     demand = stage(forecast.monthly_demand(products, orders, items))
-    model = forecast.fit_demand(demand, month, half_life, ordinary_units).staged()
-    return forecast.reorder_plan(products, model, demand, month, service_level)
+    fit = partial(forecast.fit_demand, demand, half_life=half_life, ordinary_units=ordinary_units)
+    return forecast.reorder_plan(products, demand, fit, month, service_level)
 
 
 def customer_segments(

@@ -12,6 +12,7 @@ with age. Level and growth are medians over months, and shares discount a produc
 that one bulk order does not carry into the forecast.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 from datetime import date
 from statistics import NormalDist
@@ -39,8 +40,13 @@ SERVICE_LEVEL = 0.95
 
 # Weights are whole numbers, as a weighted median needs: this for a new month, and never below 1.
 _FULL_WEIGHT = 2**30
-# Twelve overlapping seasons of three months have the freedom of this many separate ones.
-_FREE_SEASONS = 4
+
+# The forecast's error is measured on this many months that the model has not seen.
+BACKTEST_MONTHS = 3
+
+# Chance drowns the relative error of a small forecast. Forecasts count from the first number of
+# units on, and beyond about the second all weigh alike, so that no best seller speaks for the rest.
+_MEASURABLE_UNITS, _TELLING_UNITS = 10, 100
 
 
 @dataclass(frozen=True)
@@ -58,10 +64,6 @@ class DemandModel:
             release.replace(f"demand_{name}", getattr(self, name))
         return DemandModel(*(release.read_back(f"demand_{name}") for name in names))
 
-    def staged(self) -> "DemandModel":
-        """Compute the model once, for a job that applies it several times."""
-        return DemandModel(*(stage(getattr(self, field.name)) for field in fields(self)))
-
     @classmethod
     def load(cls, tables: Tables) -> "DemandModel":
         """Read a model that was saved earlier."""
@@ -155,8 +157,29 @@ def forecast_errors(compared: DataFrame) -> DataFrame:
     )
 
 
+def backtest_error(demand: DataFrame, fit: Callable[[date], DemandModel]) -> float:
+    """Return the forecast's squared relative error, beyond chance, in the demand's last months.
+
+    ``fit`` gives the model of the months before a date. Without a measurable forecast this is 0.
+    """
+    (last,) = demand.agg(F.max("month")).first()
+    if last is None:
+        return 0.0
+    start, units = month_start(last, 1 - BACKTEST_MONTHS), F.col("forecast_units")
+    tested = fit(start).with_forecast(demand.where(F.col("month") >= start))
+    beyond_chance = (F.col("units") - units) ** 2 - F.col("squares")
+    weight = 1 / (units + _TELLING_UNITS) ** 2
+    ratio = F.sum(weight * beyond_chance) / F.sum(weight * units**2)
+    (error,) = tested.where(units >= _MEASURABLE_UNITS).agg(ratio).first()
+    return max(error or 0.0, 0.0)
+
+
 def reorder_plan(
-    products: DataFrame, model: DemandModel, demand: DataFrame, month: date, service_level: float
+    products: DataFrame,
+    demand: DataFrame,
+    fit: Callable[[date], DemandModel],
+    month: date,
+    service_level: float,
 ) -> DataFrame:
     """Give each product's ``target_stock`` for a month, and the units that it lacks of that.
 
@@ -165,27 +188,15 @@ def reorder_plan(
     is off by some share, which adds variance with its square and so matters for best sellers. Both
     are measured on the earlier months. ``reorder_units`` is null where the stock is unknown.
     """
+    earlier = demand.where(F.col("month") < month_start(month))
+    clumping = earlier.agg(F.sum("squares") / F.sum("units")).scalar()
     units, stock = F.col("forecast_units"), F.col("stock_quantity")
-    beyond_chance = (F.col("units") - units) ** 2 - F.col("squares")
-    # The model has seen these months, so its errors on a new one are larger (Akaike's correction).
-    months = F.count_distinct("month")
-    unseen = (months + _FREE_SEASONS) / F.greatest(months - _FREE_SEASONS, F.lit(1))
-    squared_error = unseen * F.try_divide(F.sum(units * beyond_chance), F.sum(units**3))
-    noise = (
-        model.with_forecast(demand.where(F.col("month") < month_start(month)))
-        .agg(
-            (F.sum("squares") / F.sum("units")).alias("clumping"),
-            squared_error.alias("squared_error"),
-        )
-        .select(F.struct("*"))
-        .scalar()
-    )
-    variance = units * noise["clumping"] + units**2 * F.greatest(noise["squared_error"], F.lit(0))
+    variance = units * clumping + units**2 * backtest_error(earlier, fit)
     margin = NormalDist().inv_cdf(service_level) * F.sqrt(variance)
     lacking = F.greatest(F.col("target_stock") - F.greatest(stock, F.lit(0)), F.lit(0))
     return (
         products.select("product_id", "supplier_id", "stock_quantity")
-        .join(model.forecast(products, month), "product_id")
+        .join(fit(month).forecast(products, month), "product_id")
         .withColumn("target_stock", F.greatest(F.ceil(units + margin), F.lit(0)))
         .withColumn("reorder_units", F.when(stock.isNotNull(), lacking))
     )
