@@ -234,7 +234,8 @@ def period_report(
 
 def _lines_in_full(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     catalog = products.withColumnRenamed("price", "catalog_price")
-    return skew_join(skew_join(items, orders, "order_id"), catalog, "product_id")
+    # Neither side is an aggregate, so a plain join can split hot orders, and filters cross it.
+    return skew_join(items.join(orders, "order_id"), catalog, "product_id")
 
 
 def _customer_spend(users: DataFrame, valued: DataFrame, name: str) -> DataFrame:
