@@ -5,15 +5,13 @@ from functools import cache
 from pathlib import Path
 from random import Random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.support import in_order, rows_of, tuples_of
+from tests.support import tuples_of
 from tillbook.llm.queries import WORD_VOCABULARY
-from tillbook.plans.definitions import defining_sql
 
 SCHEMAS = {
     "documents": pa.schema(
@@ -105,15 +103,6 @@ def assert_clashing_columns_survive(result):
     assert [tuple(row) for row in found] == [tuple(f"my {name}" for name in CLASHING)]
 
 
-def assert_matches_sql(spark, job, folder):
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
-        expected = database.sql(defining_sql(job)).to_arrow_table()
-    found = job(spark, folder)
-    assert found.toArrow().schema.types == expected.schema.types
-    assert rows_of(found, *expected.schema.names) == in_order(tuples_of(expected))
-
-
 @cache
 def library_tokenizer():
     return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)))

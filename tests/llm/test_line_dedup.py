@@ -7,11 +7,10 @@ import pytest
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_clashing_columns_survive,
-    assert_matches_sql,
     documents,
     with_clashing_columns,
 )
-from tests.support import final_plan, in_order, listed, rows_of
+from tests.support import assert_matches_sql, final_plan, in_order, listed, rows_of
 from tillbook.llm import queries
 from tillbook.llm.line_dedup import remove_repeated_windows
 
@@ -38,7 +37,8 @@ def cleaned(spark, rows, window=3):
 
 @pytest.mark.parametrize("folder", ["sample_dir", "empty_corpus"])
 def test_the_job_matches_its_sql(spark, request, folder):
-    assert_matches_sql(spark, queries.deduplicated_lines, request.getfixturevalue(folder))
+    job, folder = queries.deduplicated_lines, request.getfixturevalue(folder)
+    assert_matches_sql(job(spark, folder), job, folder)
 
 
 def test_the_first_occurrence_stays_and_overlapping_windows_merge(spark):

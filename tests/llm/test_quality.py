@@ -9,12 +9,18 @@ import pytest
 from tests.llm.corpus import (
     ODD_ROWS,
     assert_clashing_columns_survive,
-    assert_matches_sql,
     documents,
     prose,
     with_clashing_columns,
 )
-from tests.support import final_plan, in_order, listed, rows_of, session_settings
+from tests.support import (
+    assert_matches_sql,
+    final_plan,
+    in_order,
+    listed,
+    rows_of,
+    session_settings,
+)
 from tillbook.llm import queries
 from tillbook.llm.quality import QualityRules, apply_quality_rules, remove_frequent_lines
 
@@ -39,7 +45,8 @@ def measure(text):
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus", "empty_corpus"])
 def test_the_job_matches_its_sql(spark, request, folder):
-    assert_matches_sql(spark, queries.quality_verdicts, request.getfixturevalue(folder))
+    job, folder = queries.quality_verdicts, request.getfixturevalue(folder)
+    assert_matches_sql(job(spark, folder), job, folder)
 
 
 def test_measures_of_odd_and_repetitive_texts_equal_plain_counts(spark):
