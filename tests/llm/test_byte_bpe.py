@@ -5,15 +5,20 @@ from hashlib import sha256
 from itertools import product
 from random import Random
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, read_rows, with_clashing_columns
 from tests.support import final_plan, in_order, listed, rows_of
-from tillbook.llm import byte_bpe, queries
+from tillbook.llm import arrays, byte_bpe, queries
 from tillbook.llm.byte_bpe import ByteVocabulary
 from tillbook.llm.tokens import vocabulary_path
+from tillbook.llm.word_split import SPLIT_PATTERN, split_by_pattern
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
@@ -24,7 +29,7 @@ def vocabulary_with(*pieces):
 
 def library_encoder(vocabulary):
     ranks = {piece: rank for rank, piece in vocabulary.pieces.items()}
-    options = {"pat_str": byte_bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **options).encode_ordinary
 
 
@@ -58,6 +63,23 @@ def test_random_characters_of_all_scripts_encode_as_the_library_does(spark, voca
     assert dict(listed(encoded)) == dict(enumerate(map(library_encoder(vocabulary), texts)))
 
 
+def assert_split_as_the_pattern_does(texts):
+    found = arrays.as_lists(*split_by_pattern(pa.array(texts, pa.string()))).to_pylist()
+    assert found == list(map(regex.compile(SPLIT_PATTERN).findall, texts))
+
+
+def test_every_short_text_is_split_as_the_pattern_does():
+    texts = ["".join(chars) for size in range(6) for chars in product("' \nslé1!\xa0", repeat=size)]
+    Random(1).shuffle(texts)
+    assert_split_as_the_pattern_does(texts)
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.lists(st.text() | st.text("'' stmdrvelS\t"), min_size=1, max_size=4))
+def test_any_text_is_split_as_the_pattern_does(texts):
+    assert_split_as_the_pattern_does(texts)
+
+
 def test_overlapping_and_tied_pairs_merge_from_the_left(spark):
     small = vocabulary_with(b"aa", b"ba", b"bb", b"aaa", b"aaaa", b"baba", b"aab", b"bbb")
     texts = ["".join(letters) for size in range(1, 9) for letters in product("ab", repeat=size)]

@@ -3,9 +3,9 @@
 A word starts as the array of its bytes' ids. ``aggregate`` then folds merges over it: each step
 merges the neighbours of the lowest rank and looks up the two new pairs in a literal rank map.
 
-The fold is costly, so documents are taken in blocks and only distinct words go through it: the
-words that many blocks share once for the whole corpus, and the others once in their block. No text
-is shuffled, and a word is shuffled once for each block, however frequent it is.
+The fold is costly, so only distinct words go through it: the common ones once for the whole corpus,
+and the rare ones once in each document that has them. No text is shuffled, and words are counted
+before they are.
 """
 
 import base64
@@ -18,37 +18,31 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
-from tillbook.llm.frames import concat_binary, group_count, let, most_frequent, whole_text
+from tillbook.llm.frames import (
+    concat_binary,
+    group_count,
+    let,
+    most_frequent,
+    whole_text,
+    with_fields,
+)
+from tillbook.llm.word_split import split_by_pattern
 from tillbook.sources.workspace import stage
 
-# Cuts a text into contractions, runs of letters, of digits and of other marks, and white space.
-# What is a letter or a digit follows the Unicode version of the installed ``regex`` package.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# Bytes of text in a block. Larger blocks fold fewer words in all and take more memory.
-BLOCK_BYTES = 12 << 20
-
 # The table of common words, which is collected and broadcast, has at most so many, so long.
 SHARED_WORDS = 1_000_000
-_SHARED_BYTES = 24
+_SHARED_BYTES = 32
 
-# The bytes that cannot be the first of a white-space character in UTF-8.
-_STARTS_NO_SPACE = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# A task takes this many bytes of text at a time.
+BLOCK_BYTES = 8 << 20
 
 # In a longer word a step merges its pair in all places, or the time would grow with its square.
 _LONG_WORD = 512
 _SPREAD = 997
-_WORD_LIST = pa.list_(pa.string())
-_BLOCK_SCHEMA = """
-    known array<array<int>>,
-    words array<array<int>>,
-    documents array<struct<doc_id: long, slots: array<int>>>
-"""
 
 
 @dataclass(frozen=True)
@@ -89,28 +83,25 @@ def encode(
 ) -> DataFrame:
     """Return ``doc_id`` and the array ``ids`` of each row, without special tokens.
 
-    Each match of ``SPLIT_PATTERN`` is encoded alone, and of equal pairs the leftmost merges first.
+    Each word of ``split_by_pattern`` is encoded alone; of equal pairs the leftmost merges first.
     A null or empty text has no ids, repeated rows and null ids each give their row, and other
     columns are left out. ``shared_words`` bounds the broadcast table and changes no result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     byte_ids, shared = vocabulary.byte_ids, _encode_common_words(texts, vocabulary, shared_words)
-    blocks = texts.mapInArrow(
-        lambda batches: (_describe(block, shared, byte_ids) for block in _blocks(batches)),
-        _BLOCK_SCHEMA,
+    outlines = texts.mapInArrow(
+        lambda batches: (_outline(block, shared, byte_ids) for block in _blocks(batches)),
+        "doc_id long, runs array<array<int>>, gaps array<int>, rare array<array<int>>",
     )
 
-    def spell_out(document: Column, word_ids: Column) -> Column:
-        ids = F.flatten(F.transform(document["slots"], lambda slot: word_ids[slot]))
-        return F.struct(document["doc_id"].alias("doc_id"), ids.alias("ids"))
+    def fill_gaps(rare_ids: Column) -> Column:
+        def followed(run: Column, gap: Column) -> Column:
+            return F.when(gap.isNull(), F.array(run)).otherwise(F.array(run, rare_ids[gap]))
 
-    # Slicing unpacks each known word once, where every use of it would otherwise do so.
-    known = F.transform("known", lambda ids: F.slice(ids, 1, F.size(ids)))
-    encoded = let(
-        F.concat(known, _encode_words(F.col("words"), vocabulary)),
-        lambda word_ids: F.transform("documents", lambda document: spell_out(document, word_ids)),
-    )
-    return blocks.select(F.inline(encoded))
+        return F.flatten(F.flatten(F.zip_with("runs", "gaps", followed)))
+
+    ids = let(_encode_words(F.col("rare"), vocabulary), fill_gaps)
+    return with_fields(outlines, F.struct(ids.alias("ids"))).select("doc_id", "ids")
 
 
 def decode(ids: Column | str, vocabulary: ByteVocabulary) -> Column:
@@ -123,21 +114,15 @@ def decode(ids: Column | str, vocabulary: ByteVocabulary) -> Column:
 
 
 def _encode_common_words(texts: DataFrame, vocabulary: ByteVocabulary, count: int) -> pa.Table:
-    """Return at most ``count`` short words, those that the most blocks hold, with their ``ids``."""
+    """Return at most ``count`` of the corpus's most frequent short words, with their ``ids``."""
     byte_ids = vocabulary.byte_ids
 
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            words = _split(block["text"])[0]
-            is_short = arrays.byte_lengths(words) <= _SHARED_BYTES
-            yield pa.record_batch({"word": words.filter(is_short)})
-
     @F.arrow_udf("array<int>")
     def spell(words: pa.Array) -> pa.Array:
         return _spell(words, byte_ids)
 
-    listed = texts.mapInArrow(list_words, "word string")
-    counts = listed.groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
+    listed = texts.mapInArrow(_count_words, "word string, n long")
+    counts = listed.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
     common = most_frequent(stage(counts), count)
     common = common.repartition(group_count(texts.sparkSession, common.count(), 40_000, 100_000))
     spelled = common.select("word", spell("word").alias("ids"))
@@ -151,43 +136,39 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[part]
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, pa.ListArray, pa.ListArray]:
-    """Return the distinct words, the words of each distinct phrase, and the phrases of each text.
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches):
+        words, counts = split_by_pattern(block["text"])[0].value_counts().flatten()
+        counted = pa.record_batch({"word": words, "n": counts})
+        yield counted.filter(arrays.byte_lengths(words) <= _SHARED_BYTES)
+
 
-    A space before anything but white space always starts a match of the pattern. Cutting there
-    first gives short phrases that mostly repeat, and only the distinct ones meet the pattern.
+def _outline(block: pa.RecordBatch, shared: pa.Table, byte_ids: np.ndarray) -> pa.RecordBatch:
+    """Describe each text as ``runs`` of common words' ids, with rare words in the ``gaps``.
+
+    A gap is a place in the text's distinct ``rare`` words, which are given as their bytes' ids.
     """
-    data, starts = arrays.bytes_of(texts), arrays.bounds_of(arrays.byte_lengths(texts))
-    is_followed = np.append(_STARTS_NO_SPACE[data], False)
-    is_followed[starts] = False
-    cuts = np.flatnonzero((data == ord(" ")) & is_followed[1:])
-    phrases, bounds = arrays.cut_strings(data, starts, cuts)
-    phrases, find = phrases.dictionary_encode(), regex.compile(SPLIT_PATTERN).findall
-    matches = [
-        pa.array(map(find, phrases.dictionary[at : at + 500].to_numpy(False)), _WORD_LIST)
-        for at in range(0, len(phrases.dictionary), 500)
-    ]
-    words, word_bounds = arrays.flatten(pa.chunked_array(matches, _WORD_LIST).combine_chunks())
+    words, bounds = split_by_pattern(block["text"])
     words = words.dictionary_encode()
-    words_of_phrases = arrays.as_lists(words.indices, word_bounds)
-    return words.dictionary, words_of_phrases, arrays.as_lists(phrases.indices, bounds)
-
-
-def _describe(block: pa.RecordBatch, shared: pa.Table, byte_ids: np.ndarray) -> pa.RecordBatch:
-    """Make one row of a block: the ids of its known words, its other words, and their uses."""
-    words, words_of_phrases, phrases_of_texts = _split(block["text"])
-    places = pc.index_in(words, shared["word"])
-    is_new = places.is_null().to_numpy(zero_copy_only=False)
-    slot_of = np.argsort(np.argsort(is_new, kind="stable")).astype(np.int32)
-    phrases, phrase_bounds = arrays.flatten(phrases_of_texts)
-    uses, use_bounds = arrays.flatten(words_of_phrases.take(phrases))
-    slots = arrays.as_lists(pa.array(slot_of).take(uses), use_bounds[phrase_bounds])
-    row = {
-        "known": shared["ids"].take(places.drop_null()).combine_chunks(),
-        "words": _spell(words.filter(is_new), byte_ids),
-        "documents": arrays.as_struct(doc_id=block["doc_id"], slots=slots),
-    }
-    return pa.record_batch({name: arrays.as_lists(row[name], [0, len(row[name])]) for name in row})
+    known = shared["ids"].take(pc.index_in(words.dictionary, shared["word"])).combine_chunks()
+    uses = known.take(words.indices)
+    gaps = np.flatnonzero(uses.is_null())
+    gap_bounds = np.searchsorted(gaps, bounds)
+    run_bounds = uses.offsets.to_numpy()[np.sort(np.concatenate([bounds, gaps]))]
+    runs = arrays.as_lists(uses.values, run_bounds)
+
+    owners, texts = arrays.owners_of(gap_bounds), np.arange(len(bounds))
+    rare, places = np.unique(owners << 32 | words.indices.to_numpy()[gaps], return_inverse=True)
+    rare_bounds = np.searchsorted(rare >> 32, texts)
+    spelled = _spell(words.dictionary.take(rare.astype(np.int32)), byte_ids)
+    return pa.record_batch(
+        {
+            "doc_id": block["doc_id"],
+            "runs": arrays.as_lists(runs, gap_bounds + texts),
+            "gaps": arrays.as_lists((places - rare_bounds[owners]).astype(np.int32), gap_bounds),
+            "rare": arrays.as_lists(spelled, rare_bounds),
+        }
+    )
 
 
 def _spell(words: pa.Array, byte_ids: np.ndarray) -> pa.ListArray:

@@ -41,7 +41,7 @@ def byte_pair_round_trip(
     return byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids").cast("binary"), F.lit(b"[]")), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
