@@ -8,17 +8,19 @@ pieces of its length. That packs the whole corpus as one instance while no piece
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.bin_plan import Bins, plan_bins
 from tillbook.llm.frames import concat_binary, spare_name, with_fields
 from tillbook.llm.tokens import ID_TYPE, WordTokenizer, tokenize
 from tillbook.operators.ordered import running_sums
+from tillbook.settings import shuffle_partitions
 from tillbook.sources.workspace import stage
 
 SEQUENCE_TOKENS = 4_096
 
+_SHARE = ["length", "share"]
 _SEAT_COLUMNS = ("length", "first_rank", "end_rank", "each", "first_sequence", "first_offset")
 
 
@@ -53,22 +55,26 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Add each piece's ``sequence_id``, from 0, and its ``offset`` there, gapless from 0.
 
     Pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is
-    an error. Those of equal length take their seats in order of ``doc_id`` and ``piece``, and
-    repeated rows get a seat each. A length that very many pieces share is ranked in slices.
+    an error. Repeated rows get a seat each. The pieces of one length are dealt into shares by a
+    hash of ``doc_id`` and ``piece``, and take their seats share by share in the order of those two,
+    so a length that very many have is ranked by many tasks.
     """
-    length = F.col("length").cast("long")
+    length, shares = F.col("length").cast("long"), shuffle_partitions(pieces.sparkSession)
     rows = stage(
         pieces.select(
             F.when(length.between(1, capacity), length).otherwise(0).alias("length"),
+            F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)).alias("share"),
             F.struct("*").alias("row"),
         )
     )
-    plan = plan_bins(dict(rows.groupBy("length").count().collect()), capacity)
-    seats = pieces.sparkSession.createDataFrame(_seats(plan))
-    ranked = running_sums(rows, ["length"], ["row.doc_id", "row.piece"], {"rank": F.lit(1)})
+    sizes = stage(rows.groupBy(*_SHARE).count())
+    plan = plan_bins(dict(sizes.groupBy("length").sum("count").collect()), capacity)
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
     seated = (
-        ranked.withColumn("rank", F.col("rank") - 1)
-        .join(F.broadcast(seats), "length")
+        running_sums(rows, _SHARE, ["row.doc_id", "row.piece"], {"place": F.lit(1)})
+        .join(sizes.withColumn("earlier", earlier), _SHARE)
+        .withColumn("rank", F.expr("earlier + place - 1"))
+        .join(F.broadcast(pieces.sparkSession.createDataFrame(_seats(plan))), "length")
         .where("rank >= first_rank AND rank < end_rank")
     )
     seat = F.struct(
