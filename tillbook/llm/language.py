@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
 from tillbook.llm.frames import whole_text, with_fields
+from tillbook.operators.joins import skew_join
+from tillbook.sources.workspace import stage
 
 UNDETERMINED = "und"
 
@@ -139,9 +141,7 @@ def gram_features(texts: pa.Array) -> np.ndarray:
     Case is ignored, and any run of ASCII characters other than letters counts as one space.
     """
     padded = pc.binary_join_element_wise("", pc.utf8_lower(texts.cast(pa.string())), "", " ")
-    joined = arrays.join_runs(padded, [0, len(padded)])[0]
-    data = np.frombuffer(joined.as_buffer(), np.uint8)
-    bounds = arrays.bounds_of(arrays.byte_lengths(padded))
+    data, bounds = arrays.bytes_of(padded), arrays.bounds_of(arrays.byte_lengths(padded))
     is_letter = (data >= 128) | (data >= ord("a")) & (data <= ord("z"))
     counted = is_letter | np.roll(is_letter, 1)
     counted[bounds[:-1]] = True
@@ -159,10 +159,15 @@ def gram_features(texts: pa.Array) -> np.ndarray:
 
 
 def _draw_sample(labelled: DataFrame, size: int) -> tuple[DataFrame, list[str]]:
-    """Rank hashes alone to find where each language's sample ends, so that no other text moves."""
-    hashed = labelled.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = hashed.select("lang", "draw").distinct().withColumn("place", place)
+    """Rank hashes alone to find where each language's sample ends, so that no other text moves.
+
+    A filter first thins each language's hashes to about twice the sample, however many it has.
+    """
+    hashed = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 62)))
+    draws = stage(hashed.select("lang", "draw").distinct())
+    counted = skew_join(draws, draws.groupBy("lang").count(), "lang")
+    thinned = counted.where(F.col("draw") / (1 << 62) * F.col("count") < 2 * size + 100)
+    ranked = thinned.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy("draw")))
     ends = ranked.where(F.col("place") <= size).groupBy("lang").agg(F.max("draw").alias("last"))
     # That many languages need more than MAX_MACHINES machines, which training refuses.
     found = ends.limit(MAX_MACHINES + 2).toArrow()
@@ -186,7 +191,8 @@ def _train_machines(sample: DataFrame, duels: list[tuple[list[str], list[str]]])
     # Excerpts stand beside each whole text, so that the machines also learn to judge short ones.
     start = F.pmod("draw", F.length("text")).cast("int") + 1
     views = F.array("text", *(F.substring("text", start, length) for length in _EXCERPT_LENGTHS))
-    features = arrays.over_texts(lambda: _sparse_features, "cells array<short>, values array<float>")
+    sparse = "cells array<short>, values array<float>"
+    features = arrays.over_texts(lambda: _sparse_features, sparse)
     trained = (
         sample.select("lang", "draw", F.posexplode(views).alias("view", "text"))
         .transform(with_fields, features)
