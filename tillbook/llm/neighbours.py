@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
-from tillbook.llm.frames import group_count
+from tillbook.llm.frames import draw_sample, group_count
+from tillbook.settings import shuffle_partitions
 from tillbook.sources.workspace import stage
 
 # Bounds the table of cell sizes, which is collected and broadcast, to 65,536 rows.
@@ -106,7 +107,8 @@ def build_index(
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
     dimension, rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = usable.where(F.size("embedding") == dimension)
-    sample = _draw_sample(usable, rows, sample_rows) if rows else np.zeros((1, dimension))
+    drawn = draw_sample(usable, rows, sample_rows).toArrow()["embedding"].combine_chunks()
+    sample = np.unique(_as_matrix(drawn), axis=0) if rows else np.zeros((1, dimension))
     centroids = min(math.ceil(math.sqrt(rows + 1) / 2), MAX_CENTROIDS)
     halves = np.hsplit(sample, [dimension // 2])
     quantiser = Quantiser(*(_fit_centroids(half, centroids) for half in halves))
@@ -124,7 +126,7 @@ def build_index(
 
 
 def search(index: MultiIndex, queries: DataFrame, neighbours: int = 10) -> DataFrame:
-    """Return ``query_id``, ``rank``, ``vec_id`` and distance ``score`` of the nearest entries found.
+    """Return ``query_id``, ``rank``, ``vec_id`` and distance ``score`` of the nearest found.
 
     An entry with the query's own id is no candidate, and ties go to the smaller id. A query gets
     fewer rows only if there are fewer candidates. Of queries that share an id, the one with the
@@ -144,7 +146,8 @@ def search(index: MultiIndex, queries: DataFrame, neighbours: int = 10) -> DataF
 
     cells = {"cell": np.arange(len(index.cell_sizes)), "first": bounds[:-1], "n": index.cell_sizes}
     place = F.expr("first + pmod(xxhash64(vec_id, embedding), n)")
-    entries = index.entries.join(F.broadcast(spark.createDataFrame(pa.table(cells))), "cell").select(
+    layout = F.broadcast(spark.createDataFrame(pa.table(cells)))
+    entries = index.entries.join(layout, "cell").select(
         F.floor(place / shard_rows).cast("int").alias("shard"),
         F.lit(False).alias("is_query"),
         "vec_id",
@@ -169,7 +172,7 @@ def search(index: MultiIndex, queries: DataFrame, neighbours: int = 10) -> DataF
 
 
 def measure_recall(index: MultiIndex, queries: DataFrame, neighbours: int = 10) -> float:
-    """Return the share of the true nearest neighbours that ``search`` finds; 1 if there are none."""
+    """Return the share of the true nearest neighbours that ``search`` finds; 1 without any."""
     every_cell = replace(index, visits=index.quantiser.cell_count)
     found = search(index, queries, neighbours).select("query_id", "vec_id", F.lit(1).alias("hit"))
     exact = search(every_cell, queries, neighbours)
@@ -222,7 +225,9 @@ def _send_to_shards(queries: DataFrame, router: _Router) -> DataFrame:
                 yield router.route(batch[start : start + 64])
 
     usable = usable_vectors(queries).where(F.size("embedding") == router.quantiser.dimension)
-    unique = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    # Routing costs far more than a query's bytes suggest, so these partitions are not coalesced.
+    spread = usable.distinct().repartition(shuffle_partitions(queries.sparkSession), "vec_id")
+    unique = spread.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     return unique.select("*", F.lit(True).alias("is_query"), F.inline(route("embedding")))
 
 
@@ -274,13 +279,6 @@ def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return lengths - 2 * points @ others.T
 
 
-def _draw_sample(vectors: DataFrame, rows: int, size: int) -> np.ndarray:
-    """Take the vectors with the lowest hashes; a filter first thins them to about twice as many."""
-    draw = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(1 << 52)) / (1 << 52)
-    drawn = vectors.where(draw < (2 * size + 100) / rows).orderBy(draw).limit(size)
-    return np.unique(_as_matrix(drawn.toArrow()["embedding"].combine_chunks()), axis=0)
-
-
 def _fit_centroids(points: np.ndarray, count: int) -> np.ndarray:
     centroids = np.random.default_rng(0).permutation(points)[:count].copy()
     for _ in range(_KMEANS_PASSES):
