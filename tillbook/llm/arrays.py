@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.frames import whole_text
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -25,6 +25,8 @@ def over_texts(start: Callable[[], ArrayFunction], result_type: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
         for batch in batches:
+            # A reused worker would otherwise keep the peak of every earlier task.
+            pa.default_memory_pool().release_unused()
             compute = compute or start()
             yield from map(compute, text_chunks(batch))
 

@@ -51,7 +51,8 @@ _STATES = _SYMBOLS ** (_ORDER - 1)
 _KEEP, _DROP = 0, 3
 _SPAN_END, _SECTION_END = "\n", "\t"
 _SPACED_RUN = 3
-_BYTES_PER_SEARCH = 1 << 18
+_BYTES_PER_SEARCH = 1 << 16
+_BYTES_PER_TALLY = 12 << 20
 _PLAIN_MARKS = "".join(mark for mark in string.punctuation if mark not in LOOK_ALIKES)
 
 
@@ -221,10 +222,11 @@ def _split_spans(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the grams of each batch of texts; what lies before a word is read as boundaries."""
+    """Count the grams of some texts at a time; what lies before a word is read as boundaries."""
     for batch in batches:
-        tallies = [_distinct_grams(texts) for texts in arrays.text_chunks(batch[0])]
-        yield pa.record_batch([*_add_up(*map(np.concatenate, zip(*tallies)))], ["gram", "n"])
+        for part in arrays.slices_by_weight(arrays.byte_lengths(batch[0]), _BYTES_PER_TALLY):
+            tallies = [_distinct_grams(texts) for texts in arrays.text_chunks(batch[0][part])]
+            yield pa.record_batch([*_add_up(*map(np.concatenate, zip(*tallies)))], ["gram", "n"])
 
 
 def _distinct_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
