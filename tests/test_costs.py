@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    assert_matches_sql,
     call,
     counted_rows,
     deliver,
@@ -20,6 +21,7 @@ from tillbook.plans.bank import reports as bank_reports
 from tillbook.plans.shop import analytics
 from tillbook.plans.shop import reports as shop_reports
 from tillbook.settings import MAX_BYTES_PER_TRIGGER
+from tillbook.shop.analytics import revenue_summary
 from tillbook.sources import Tables, read_tables
 from tillbook.sources.schemas import BANK_TABLES, SCHEMAS, SHOP_TABLES
 from tillbook.sources.versions import read_version
@@ -126,6 +128,22 @@ def test_the_revenue_summary_shuffles_under_half_of_what_a_cube_does(spark, samp
     assert counts["shuffled"] <= plain["shuffled"] / 2
 
 
+def test_the_revenue_summary_counts_exactly_without_sorting_a_tasks_lines(spark, extracts):
+    categories, days = [None, "", "Toys", "toys"], [None, "2023-02-01", "2024-02-01", "2024-02-29"]
+    folder = extracts(
+        products=[
+            {"product_id": key, "category": categories[key % 4], "supplier_id": key % 3 or None}
+            for key in range(11)
+        ],
+        shop_orders=[(key % 37, key % 5 or None, days[key % 4]) for key in [*range(45), 3]],
+        order_items=[(key, key % 40, key % 13, key % 7 - 1, 3) for key in [*range(150), 3]],
+    )
+    tables = read_tables(spark, folder, "products", "shop_orders", "order_items")
+    summary = revenue_summary(*tables)
+    assert_matches_sql(summary, analytics.revenue_summary, folder)
+    assert "Sort [" not in final_plan(summary)
+
+
 def test_published_reports_share_the_totals_of_the_large_tables(spark, awkward_dir):
     def readers(module, names, table, **parameters):
         built = module._standing_reports(*read_tables(spark, awkward_dir, *names), **parameters)

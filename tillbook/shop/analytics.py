@@ -210,23 +210,36 @@ def _first_cells(lines: DataFrame, name: str) -> DataFrame:
     """Give the distinct cells of each id and supplier, flagging the first within each subtotal.
 
     An id's lines shrink to their set of cells before the shuffle, so a hot id is no heavier than
-    the categories times the months, and the windows need no further shuffle.
+    the categories times the months. Each set is sorted on its own, by category and then by month.
+    Windows would instead hold all of a task's cells in memory, once for every order they need.
     """
     owner = [_COUNTED[name], "supplier_id"]
 
-    def is_first(kept: tuple[str, ...]) -> Column:
-        rest = [column for column in _CELL if column not in kept]
-        if not rest:
-            return F.lit(True)
-        return F.row_number().over(Window.partitionBy(*owner, *kept).orderBy(*rest)) == 1
+    def opens(dimension: str, cell: Column, place: Column) -> Column:
+        return (place == 0) | ~cell[dimension].eqNullSafe(F.get("cells", place - 1)[dimension])
+
+    def led_by_month(cell: Column, place: Column) -> Column:
+        dimensions = [cell[column].alias(column) for column in ("sales_month", "category")]
+        return F.struct(*dimensions, opens("category", cell, place).alias("opens_category"))
+
+    def flagged(cell: Column, place: Column) -> Column:
+        is_first = {
+            (): place == 0,
+            ("category",): cell["opens_category"],
+            ("sales_month",): opens("sales_month", cell, place),
+            tuple(_CELL): F.lit(True),
+        }
+        return F.struct(
+            *[cell[column].alias(column) for column in _CELL],
+            *[is_first[kept].alias(f"{name}_{level}") for level, kept in enumerate(_SUBTOTALS)],
+        )
 
     return (
         lines.where(F.isnotnull(owner[0]))
         .groupBy(*owner)
-        .agg(F.collect_set(F.struct(*_CELL)).alias("cells"))
-        .select(*owner, F.inline("cells"))
-        .withColumns({f"{name}_{level}": is_first(kept) for level, kept in enumerate(_SUBTOTALS)})
-        .drop(owner[0])
+        .agg(F.sort_array(F.collect_set(F.struct(*_CELL))).alias("cells"))
+        .select("supplier_id", F.sort_array(F.transform("cells", led_by_month)).alias("cells"))
+        .select("supplier_id", F.inline(F.transform("cells", flagged)))
     )
 
 
