@@ -1,6 +1,6 @@
 """What jobs read and shuffle, counted in rows."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 import pytest
@@ -13,10 +13,12 @@ from tests.support import (
     deliver,
     final_plan,
     listed,
+    posting,
     published,
     session_settings,
 )
 from tillbook.operators.joins import MAX_LISTED_IDS
+from tillbook.plans.bank import database
 from tillbook.plans.bank import reports as bank_reports
 from tillbook.plans.shop import analytics
 from tillbook.plans.shop import reports as shop_reports
@@ -144,6 +146,30 @@ def test_the_revenue_summary_counts_exactly_without_sorting_a_tasks_lines(spark,
     assert "Sort [" not in final_plan(summary)
 
 
+def test_a_recovery_shuffles_little_of_the_ledger(spark, extracts, tmp_path):
+    ledger = {"account_id": "1", "amount": "1"}
+    write_large(spark, tmp_path / "bank_transactions.parquet", "bank_transactions", **ledger)
+    scattered = range(0, STATE_ROWS, 1000)
+    feeds = extracts(
+        accounts=[(1, None, "Savings", 0)],
+        posting_requests=[posting(1, 1, "Deposit", 5), posting(500, 1, "Deposit", 6)],
+        bank_changes=[
+            call(seq, "amend_transaction", transaction_id=key, new_amount=2)
+            for seq, key in enumerate([*scattered, STATE_ROWS])
+        ],
+    )
+    # Real feeds are too large to broadcast.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with counted_rows(spark, tmp_path) as counts:
+            point = datetime(2025, 1, 1, 5)
+            figures = database.recover_database(spark, [tmp_path, feeds], point=point)
+    restored = figures.where("stage = 'restored' AND table_name = 'bank_transactions'")
+    assert listed(restored, "row_count", "money_total") == [
+        (STATE_ROWS + 2, STATE_ROWS + len(scattered) + 11)
+    ]
+    assert counts["shuffled"] < 0.2 * STATE_ROWS
+
+
 def test_published_reports_share_the_totals_of_the_large_tables(spark, awkward_dir):
     def readers(module, names, table, **parameters):
         built = module._standing_reports(*read_tables(spark, awkward_dir, *names), **parameters)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import serial
 from tests.made_up import LARGEST_AMOUNT
 from tests.support import final_plan, listed, rows_of, session_settings
-from tillbook.operators import guarded
+from tillbook.operators import guarded, joins
 from tillbook.operators.allocation import refused_requests
 from tillbook.operators.changes import apply_diff, diff, update_matched
 from tillbook.operators.components import connected_components
@@ -280,6 +280,18 @@ class TestChanges:
         updates = spark.createDataFrame([(1, None), (3, "c"), (None, "d")], "id long, v string")
         assert rows_of(update_matched(table, updates, "id")) == [(1, None), (2, "b")]
 
+    @pytest.mark.parametrize("words", [1, joins.MAX_FILTER_WORDS])
+    def test_sifting_loses_no_row_however_full_its_filter(self, spark, monkeypatch, words):
+        monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+        wanted = [*range(-500, 500, 5), 5, 2**63 - 1]
+        table, batch = (
+            spark.createDataFrame(zip([None, *ids]), "id long")
+            for ids in ([*range(-500, 500), *wanted], wanted)
+        )
+        named, others = joins.sift(table, batch, "id")
+        assert rows_of(named.union(others)) == rows_of(table)
+        assert not set(listed(others)) & set(zip(wanted))
+
     def test_defaults_fill_an_absent_column_but_not_a_given_null(self, spark):
         calls = spark.createDataFrame([(None,)], "given int")
         assert listed(fill_omitted(calls, {"given": F.lit(1), "absent": F.lit(2)})) == [(None, 2)]

@@ -8,7 +8,7 @@ from tillbook.functions.dates import month_of
 from tillbook.functions.money import or_zero
 from tillbook.operators.changes import latest_by
 from tillbook.operators.feeds import calls_of
-from tillbook.operators.joins import skew_join
+from tillbook.operators.joins import sift, skew_join
 from tillbook.operators.ordered import assign_ids, previous_values
 
 REQUEST = "amend_transaction"
@@ -28,12 +28,14 @@ def amend_transactions(transactions: DataFrame, calls: DataFrame) -> DataFrame:
     A transaction without an account is never amended, since its audit record would need one.
     Balances are not adjusted.
     """
+    named, untouched = sift(transactions, calls, "transaction_id")
     last = latest_by(calls.select("transaction_id", "seq", "new_amount"), ["transaction_id"], "seq")
     amended = F.isnotnull("seq") & F.isnotnull("account_id")
     return (
-        transactions.join(last, "transaction_id", "left")
+        named.join(last, "transaction_id", "left")
         .withColumn("amount", F.when(amended, F.col("new_amount")).otherwise(F.col("amount")))
         .select(transactions.columns)
+        .unionByName(untouched)
     )
 
 

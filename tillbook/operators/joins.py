@@ -14,6 +14,12 @@ MAX_RANGES = 16
 # Ids are gathered in blocks by ignoring low bits: the fewest of these that leave few enough blocks.
 _BLOCK_BITS = (0, 6, 12, 18, 24, 32, 44, 56)
 
+# A Bloom filter of 64-bit words, in which each id sets a few bits of one word. About one other id
+# in 70 passes it, and more only once the filter has reached its largest size, 16 MB of bits.
+MAX_FILTER_WORDS = 2**21
+_IDS_PER_WORD = 6
+_BITS_PER_ID = 4
+
 
 def skew_join(
     rows: DataFrame,
@@ -49,6 +55,23 @@ def flag_orphans(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> Da
     return skew_join(rows, known, key, "left").withColumn(flag, F.isnotnull(key) & F.isnull(flag))
 
 
+def sift(rows: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those whose id ``key`` a batch may name, and those that it surely does not.
+
+    Only the first need to be joined to the batch, so most of a large table is spared the shuffle
+    even when the batch is too large to broadcast. What is broadcast is a filter of bounded size.
+    """
+    ids = batch.select(key).dropna()
+    words = min(ids.count() // _IDS_PER_WORD + 1, MAX_FILTER_WORDS)
+    hashed = f"xxhash64(CAST({key} AS long))"
+    places = (f"int(shiftright({hashed}, {58 - 6 * bit}) & 63)" for bit in range(_BITS_PER_ID))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    word = F.expr(f"pmod({hashed}, {words})")
+    bloom = F.broadcast(ids.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
 def has_id(column: str, ids: Iterable[int]) -> Column:
     """Test for one of many ids; ``isin`` would make a call to the JVM for each of them."""
     listed = ", ".join(f"{number:d}L" for number in ids)

@@ -97,13 +97,20 @@ def _apply(release: Release, requests: DataFrame, changes: DataFrame) -> Tables:
 
 
 def _split_off_created(tables: Tables, name: str, outcomes: str) -> tuple[DataFrame, DataFrame]:
-    """Return a table's given rows, and those that earlier calls created."""
+    """Return a table's given rows, and those that earlier calls created.
+
+    Calls take ids above all in use, so only the rows from their lowest id on need to be looked up.
+    """
     rows = tables[name]
     if outcomes not in tables:
         return rows, rows.limit(0)
     key = rows.columns[0]
     created = tables[outcomes].select(key).dropna()
-    return rows.join(created, key, "left_anti"), rows.join(created, key, "left_semi")
+    (lowest,) = created.agg(F.min(key)).first()
+    is_recent = F.isnotnull(key) & (F.lit(False) if lowest is None else F.col(key) >= lowest)
+    recent = rows.where(is_recent)
+    given = rows.where(~is_recent).unionByName(recent.join(created, key, "left_anti"))
+    return given, recent.join(created, key, "left_semi")
 
 
 def _measure(tables: Tables) -> DataFrame:

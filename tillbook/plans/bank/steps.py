@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.bank import accounts, amendments, posting
 from tillbook.operators.changes import update_matched
 from tillbook.operators.feeds import each_once, undecided
+from tillbook.operators.joins import sift
 from tillbook.operators.ordered import highest_id
 from tillbook.plans.workflows import report_refusals
 from tillbook.sources import Release, Tables
@@ -46,7 +47,8 @@ def audit(release: Release, ledger: DataFrame, changes: DataFrame) -> DataFrame:
     """Decide and audit the new corrections, and give the outcomes of all that were ever decided."""
     earlier = release.source.get("audit_outcomes")
     calls = undecided(amendments.amendment_calls(changes), earlier)
-    decided = stage(amendments.decide_amendments(calls, ledger, earlier))
+    named, _ = sift(ledger, changes, "transaction_id")
+    decided = stage(amendments.decide_amendments(calls, named, earlier))
     last = highest_id(release.source.get("transaction_audit"), "audit_id")
     outcomes = decided.select(amendments.OUTCOME_COLUMNS)
     release.append("transaction_audit", amendments.audit_rows(decided, after=last))
