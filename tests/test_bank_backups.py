@@ -197,3 +197,38 @@ def test_a_recovery_measures_both_stages_and_can_be_stopped_and_repeated(spark,
     assert rows_of(database.restore_database(spark, *folders)) == [row[1:] for row in figures[5:]]
     with pytest.raises(CopyMismatch, match="no completed backup"):
         database.restore_database(spark, folders[0], f"{out_dir}/working")
+
+
+def test_a_recovery_keeps_null_repeated_and_negative_ids(spark, extracts, out_dir):
+    stored = [(None, 1), (-9, None), (-7, 1), (-7, 1), (-3, 1)]
+    amended = [(2, -7, 11), (3, None, 12), (6, -7, 13), (6, -7, 13), (7, -2, 14), (8, -9, 15)]
+    folder = extracts(
+        accounts=[{"account_id": 1, "balance": 0, "overdraft_limit": 50}],
+        bank_transactions=[(key, account, None, 1) for key, account in stored],
+        posting_requests=[posting(1, 1, "Deposit", 2), posting(9, 1, "Deposit", 3)],
+        bank_changes=[
+            call(seq, "amend_transaction", transaction_id=key, new_amount=amount)
+            for seq, key, amount in amended
+        ],
+    )
+    figures = database.recover_database(spark, folder, out_dir, datetime(2025, 1, 1, 0, 5))
+    assert rows_of(figures)[:5] == [
+        ("backup", "accounts", 1, 1, 2, 50),
+        ("backup", "bank_customers", 0, None, None, None),
+        ("backup", "bank_transactions", 6, -2, 27, None),
+        ("backup", "branches", 0, None, None, None),
+        ("backup", "transaction_audit", 2, 2, 12, None),
+    ]
+    restored = Tables.open(spark, f"{out_dir}/restored")["bank_transactions"]
+    assert rows_of(restored, "transaction_id", "amount") == [
+        (None, 1), (-9, 1), (-7, 13), (-7, 13), (-3, 1), (-2, 2), (-1, 3)
+    ]
+
+
+def test_a_correction_that_was_only_audited_is_applied_without_its_feed(
+    spark, books, extracts, out_dir
+):
+    ledger.audit_updates(spark, books, out_dir)
+    without_feeds = extracts(bank_transactions=[(1, 1, None, 10), (2, 1, None, 20)])
+    database.apply_feeds(spark, [out_dir, without_feeds], out_dir)
+    assert published(spark, out_dir, "bank_transactions", "amount") == [(12,), (20,)]

@@ -170,6 +170,27 @@ def test_a_recovery_shuffles_little_of_the_ledger(spark, extracts, tmp_path):
     assert counts["shuffled"] < 0.2 * STATE_ROWS
 
 
+def test_a_recovery_passes_over_the_ledger_nine_times(spark, extracts, tmp_path):
+    write_large(spark, tmp_path / "bank_transactions.parquet", "bank_transactions", account_id="1")
+    feeds = extracts(
+        accounts=[(1, None, "Savings", 0)],
+        posting_requests=[posting(1, 1, "Deposit", 5), posting(500, 1, "Deposit", 6)],
+        bank_changes=[
+            call(seq, "amend_transaction", transaction_id=key, new_amount=2)
+            for seq, key in enumerate(range(0, STATE_ROWS, 1000))
+        ],
+    )
+    with counted_rows(spark, tmp_path) as counts:
+        figures = database.recover_database(spark, [tmp_path, feeds], point=datetime(2025, 1, 1, 5))
+        figures = listed(figures)
+    assert sorted(row for row in figures if row[1] == "bank_transactions") == [
+        ("backup", "bank_transactions", STATE_ROWS + 1, STATE_ROWS, 605, None),
+        ("restored", "bank_transactions", STATE_ROWS + 2, STATE_ROWS + 1, 1211, None),
+    ]
+    # Each of two runs searches and rewrites it; it is copied, verified thrice and measured once.
+    assert counts["read"] < 10 * STATE_ROWS
+
+
 def test_published_reports_share_the_totals_of_the_large_tables(spark, awkward_dir):
     def readers(module, names, table, **parameters):
         built = module._standing_reports(*read_tables(spark, awkward_dir, *names), **parameters)

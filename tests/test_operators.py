@@ -292,6 +292,12 @@ class TestChanges:
         assert rows_of(named.union(others)) == rows_of(table)
         assert not set(listed(others)) & set(zip(wanted))
 
+    def test_sifted_rows_are_copied_only_while_the_filter_has_room(self, spark, monkeypatch):
+        table, batch = spark.range(1000), spark.range(0, 1000, 10)
+        assert joins.sift(table, batch, "id", shared=True)[0].inputFiles()
+        monkeypatch.setattr(joins, "MAX_FILTER_WORDS", 2)
+        assert not joins.sift(table, batch, "id", shared=True)[0].inputFiles()
+
     def test_defaults_fill_an_absent_column_but_not_a_given_null(self, spark):
         calls = spark.createDataFrame([(None,)], "given int")
         assert listed(fill_omitted(calls, {"given": F.lit(1), "absent": F.lit(2)})) == [(None, 2)]

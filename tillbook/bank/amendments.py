@@ -22,17 +22,21 @@ def amendment_calls(bank_changes: DataFrame) -> DataFrame:
     return calls_of(bank_changes, REQUEST, *columns)
 
 
-def amend_transactions(transactions: DataFrame, calls: DataFrame) -> DataFrame:
+def amend_transactions(
+    transactions: DataFrame, calls: DataFrame, untouched: DataFrame | None = None
+) -> DataFrame:
     """Give each transaction the amount of its last correction, even a null one.
 
     A transaction without an account is never amended, since its audit record would need one.
-    Balances are not adjusted.
+    Balances are not adjusted. A ledger that is sifted already comes in its two parts,
+    ``transactions`` and ``untouched``.
     """
-    named, untouched = sift(transactions, calls, "transaction_id")
+    if untouched is None:
+        transactions, untouched = sift(transactions, calls, "transaction_id")
     last = latest_by(calls.select("transaction_id", "seq", "new_amount"), ["transaction_id"], "seq")
     amended = F.isnotnull("seq") & F.isnotnull("account_id")
     return (
-        named.join(last, "transaction_id", "left")
+        transactions.join(last, "transaction_id", "left")
         .withColumn("amount", F.when(amended, F.col("new_amount")).otherwise(F.col("amount")))
         .select(transactions.columns)
         .unionByName(untouched)

@@ -7,6 +7,8 @@ from itertools import chain, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.workspace import stage
+
 # Up to about this many ids are looked up by a list in the scan, and more by ranges and a join.
 MAX_LISTED_IDS = 2_000
 MAX_RANGES = 16
@@ -55,11 +57,16 @@ def flag_orphans(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> Da
     return skew_join(rows, known, key, "left").withColumn(flag, F.isnotnull(key) & F.isnull(flag))
 
 
-def sift(rows: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, batch: DataFrame, key: str, shared: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose id ``key`` a batch may name, and those that it surely does not.
 
     Only the first need to be joined to the batch, so most of a large table is spared the shuffle
     even when the batch is too large to broadcast. What is broadcast is a filter of bounded size.
+
+    If the first are ``shared`` by several steps they are staged, unless the filter is overfull and
+    may pass so much of the table that a copy costs more than it saves.
     """
     ids = batch.select(key).dropna()
     words = min(ids.count() // _IDS_PER_WORD + 1, MAX_FILTER_WORDS)
@@ -69,7 +76,10 @@ def sift(rows: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFr
     word = F.expr(f"pmod({hashed}, {words})")
     bloom = F.broadcast(ids.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+    named, others = rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+    if shared and words < MAX_FILTER_WORDS:
+        named = stage(named)
+    return named, others
 
 
 def has_id(column: str, ids: Iterable[int]) -> Column:

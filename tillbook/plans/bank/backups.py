@@ -126,8 +126,10 @@ def restore_ledger(
         verify_backup(backup, release, _BOOKS)
         accounts, ledger = (backup[name] for name in _BOOKS)
         decided = posting.decide_unguarded(steps.open_postings(backup, requests), accounts)
-        booked = posting.new_transactions(steps.book(release, decided))
-        amended = amend_transactions(ledger, steps.due_corrections(release, ledger, changes))
+        named, untouched = steps.sift_ledger(backup, ledger, changes)
+        booked = posting.new_transactions(steps.book(release, decided, excerpt=named))
+        corrections = steps.due_corrections(release, named, changes)
+        amended = amend_transactions(named, corrections, untouched)
         release.replace("bank_transactions", amended.unionByName(booked))
         return release.commit()["bank_transactions"]
 

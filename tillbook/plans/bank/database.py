@@ -1,5 +1,6 @@
 """The bank as a whole: applying every kind of call, and recovering it from a backup and the log."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,10 +68,10 @@ def recover_database(
         f"{root}/{name}" for name in ("working", "backup", "log", "restored")
     )
     apply_feeds(spark, data_dir, working, point)
-    full_backup(spark, working, backup, "recovery drill")
+    figures = full_backup(spark, working, backup, "recovery drill", also=["transaction_audit"])
     write_log(Tables.open(spark, data_dir), log)
     stages = {
-        "backup": _measure(Tables.open(spark, backup)),
+        "backup": _measure_backup(Tables.open(spark, backup), figures),
         "restored": restore_database(spark, log, backup, restored),
     }
     return stack("stage", stages.items())
@@ -78,15 +79,17 @@ def recover_database(
 
 def _apply(release: Release, requests: DataFrame, changes: DataFrame) -> Tables:
     tables = release.source
-    accounts, opened = _split_off_created(tables, "accounts", "opening_outcomes")
-    ledger, booked = _split_off_created(tables, "bank_transactions", "posting_outcomes")
+    named, untouched = steps.sift_ledger(tables, tables["bank_transactions"], changes)
+    accounts, opened = _split_off_created(tables["accounts"], tables.get("opening_outcomes"))
+    given, booked = _split_off_created(named, tables.get("posting_outcomes"))
     release.keep("branches")
     release.keep("bank_customers")
 
     calls = steps.open_postings(tables, requests)
     decided = posting.decide_guarded(calls, accounts, posting.DEBIT_GUARD, census=requests)
-    numbered = steps.book(release, decided)
-    amended = amendments.amend_transactions(ledger, steps.due_corrections(release, ledger, changes))
+    numbered = steps.book(release, decided, excerpt=named)
+    corrections = steps.due_corrections(release, given, changes)
+    amended = amendments.amend_transactions(given, corrections, untouched)
     booked = booked.unionByName(posting.new_transactions(numbered))
     release.replace("bank_transactions", amended.unionByName(booked))
 
@@ -96,16 +99,15 @@ def _apply(release: Release, requests: DataFrame, changes: DataFrame) -> Tables:
     return release.commit()
 
 
-def _split_off_created(tables: Tables, name: str, outcomes: str) -> tuple[DataFrame, DataFrame]:
+def _split_off_created(rows: DataFrame, outcomes: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Return a table's given rows, and those that earlier calls created.
 
     Calls take ids above all in use, so only the rows from their lowest id on need to be looked up.
     """
-    rows = tables[name]
-    if outcomes not in tables:
+    if outcomes is None:
         return rows, rows.limit(0)
     key = rows.columns[0]
-    created = tables[outcomes].select(key).dropna()
+    created = outcomes.select(key).dropna()
     (lowest,) = created.agg(F.min(key)).first()
     is_recent = F.isnotnull(key) & (F.lit(False) if lowest is None else F.col(key) >= lowest)
     recent = rows.where(is_recent)
@@ -113,7 +115,14 @@ def _split_off_created(tables: Tables, name: str, outcomes: str) -> tuple[DataFr
     return given, recent.join(created, key, "left_semi")
 
 
-def _measure(tables: Tables) -> DataFrame:
+def _measure_backup(backup: Tables, figures: DataFrame) -> DataFrame:
+    """Reuse the ``figures`` taken when the backup was read back; they lack only the limits."""
+    accounts = _measure(backup, ["accounts"])
+    others = figures.where(F.col("table_name") != "accounts")
+    return accounts.unionByName(others, allowMissingColumns=True).select(accounts.columns)
+
+
+def _measure(tables: Tables, names: Sequence[str] = _DATABASE) -> DataFrame:
     def figures(rows: DataFrame) -> DataFrame:
         money = next((name for name in ("balance", "amount") if name in rows.columns), None)
         limits = F.sum("overdraft_limit") if "overdraft_limit" in rows.columns else F.lit(None)
@@ -124,4 +133,4 @@ def _measure(tables: Tables) -> DataFrame:
             limits.cast("long").alias("limit_total"),
         )
 
-    return stack("table_name", ((name, figures(tables[name])) for name in _DATABASE))
+    return stack("table_name", ((name, figures(tables[name])) for name in names))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.bank import amendments, posting
 from tillbook.bank.cleaning import fill_statuses
+from tillbook.operators.joins import sift
 from tillbook.plans.bank import steps
 from tillbook.plans.bank.backups import back_up
 from tillbook.sources import Folders, Release, Tables, open_release
@@ -71,7 +72,8 @@ def amend_transactions(
 def audit_updates(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Record the old values of each corrected transaction, with who changed it and when."""
     with open_release(spark, data_dir, out_dir) as (tables, release):
-        steps.audit(release, tables["bank_transactions"], tables["bank_changes"])
+        named, _ = sift(tables["bank_transactions"], tables["bank_changes"], "transaction_id")
+        steps.audit(release, named, tables["bank_changes"])
         return release.commit()["transaction_audit"]
 
 
@@ -138,9 +140,11 @@ def _extend_ledger(release: Release, decided: DataFrame, strict: bool = False) -
 
 def _amend(release: Release, changes: DataFrame) -> Tables:
     ledger = release.source["bank_transactions"]
-    corrections = steps.due_corrections(release, ledger, changes)
+    named, untouched = steps.sift_ledger(release.source, ledger, changes)
+    corrections = steps.due_corrections(release, named, changes)
     if corrections.isEmpty():
         release.keep("bank_transactions")
     else:
-        release.replace("bank_transactions", amendments.amend_transactions(ledger, corrections))
+        amended = amendments.amend_transactions(named, corrections, untouched)
+        release.replace("bank_transactions", amended)
     return release.commit()

@@ -34,20 +34,46 @@ def open_postings(tables: Tables, requests: DataFrame) -> DataFrame:
     return undecided(each_once(requests), tables.get("posting_outcomes"))
 
 
-def book(release: Release, decided: DataFrame, strict: bool = False) -> DataFrame:
-    """Give decided postings their transaction ids, and record the outcomes and refusals."""
-    numbered = posting.number_bookings(decided, release.source["bank_transactions"])
+def book(
+    release: Release, decided: DataFrame, strict: bool = False, excerpt: DataFrame | None = None
+) -> DataFrame:
+    """Give decided postings their transaction ids, and record the outcomes and refusals.
+
+    Given an ``excerpt`` of the ledger, the scan for the last id skips what lies below its highest.
+    """
+    ledger = release.source["bank_transactions"]
+    if in_use := highest_id(excerpt, "transaction_id"):
+        ledger = ledger.where(F.col("transaction_id") >= in_use)
+    numbered = posting.number_bookings(decided, ledger)
     refused = numbered.where(~posting.is_booked()).drop("transaction_id")
     report_refusals(release, "refused_postings", refused, strict)
     release.append("posting_outcomes", numbered.drop("description"))
     return numbered
 
 
-def audit(release: Release, ledger: DataFrame, changes: DataFrame) -> DataFrame:
-    """Decide and audit the new corrections, and give the outcomes of all that were ever decided."""
+def sift_ledger(
+    tables: Tables, ledger: DataFrame, changes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Split the ledger into the transactions that open corrections may name, and the others.
+
+    A correction is open until it is both audited and applied, and both steps share this search.
+    """
+    audited = tables.get("audit_outcomes")
+    ids = undecided(changes, audited).select("transaction_id")
+    if audited is not None:
+        unapplied = undecided(audited, tables.get("amendment_outcomes"))
+        ids = ids.union(unapplied.select("transaction_id"))
+    ids = stage(ids.where(F.isnotnull("transaction_id")))
+    return sift(ledger, ids, "transaction_id", shared=True)
+
+
+def audit(release: Release, named: DataFrame, changes: DataFrame) -> DataFrame:
+    """Decide and audit the new corrections, and give the outcomes of all that were ever decided.
+
+    ``named`` holds at least the transactions that the new corrections name.
+    """
     earlier = release.source.get("audit_outcomes")
     calls = undecided(amendments.amendment_calls(changes), earlier)
-    named, _ = sift(ledger, changes, "transaction_id")
     decided = stage(amendments.decide_amendments(calls, named, earlier))
     last = highest_id(release.source.get("transaction_audit"), "audit_id")
     outcomes = decided.select(amendments.OUTCOME_COLUMNS)
@@ -56,9 +82,9 @@ def audit(release: Release, ledger: DataFrame, changes: DataFrame) -> DataFrame:
     return outcomes if earlier is None else earlier.unionByName(outcomes)
 
 
-def due_corrections(release: Release, ledger: DataFrame, changes: DataFrame) -> DataFrame:
+def due_corrections(release: Release, named: DataFrame, changes: DataFrame) -> DataFrame:
     """Give the corrections that the ledger lacks. They come from the audit, so none skips it."""
-    due = undecided(audit(release, ledger, changes), release.source.get("amendment_outcomes"))
+    due = undecided(audit(release, named, changes), release.source.get("amendment_outcomes"))
     release.append("amendment_outcomes", due)
     return due.where(F.col("status") == amendments.AMENDED)
 
@@ -76,6 +102,6 @@ def open_accounts(release: Release, changes: DataFrame, strict: bool = False) ->
 
 def set_overdrafts(release: Release, stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Give accounts with their latest limits; a call older than an account's last does nothing."""
-    limits = accounts.newer_limits(changes, release.source.get("last_overdraft_calls"))
+    limits = stage(accounts.newer_limits(changes, release.source.get("last_overdraft_calls")))
     release.upsert("last_overdraft_calls", limits, ["account_id"])
     return update_matched(stored, limits.drop("seq"), "account_id")
