@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests.made_up import LARGEST_AMOUNT
 from tests.support import (
     assert_matches_sql,
     call,
@@ -86,6 +87,42 @@ def test_an_incremental_backup_holds_the_changed_rows_whole(spark, books, extrac
     assert deleted.first_name == "B"
 
 
+@pytest.mark.parametrize(
+    "before, after, changes",
+    [
+        ([], [], []),
+        ([(1, 1)], [], [(1, "delete")]),
+        ([], [(None, 1), (2, None, None, LARGEST_AMOUNT, "")], [(None, "insert"), (2, "insert")]),
+        ([(1, 1), (1, 1), (2, 1)], [(1, 1), (1, 1), (2, None)], [(2, "update")]),
+    ],
+)
+def test_an_export_measures_odd_rows_exactly(spark, extracts, out_dir, before, after, changes):
+    snapshot, state = (Tables.open(spark, extracts(bank_transactions=r)) for r in (before, after))
+    later = {"bank_transactions": state["bank_transactions"]}
+    listing = backups.export_changes(snapshot, later, out_dir)
+    assert rows_of(listing, "row_key", "change_type") == changes
+    recorded = Tables.open(spark, out_dir)["profile_after_changes"]
+    assert rows_of(recorded) == rows_of(profiles(later.items()))
+    assert recorded.dtypes == profiles(later.items()).dtypes
+
+
+def test_a_later_state_that_spark_finds_empty_deletes_every_row(spark, books):
+    snapshot = Tables.open(spark, books)
+    customers, accounts = snapshot["bank_customers"], snapshot["accounts"]
+    later = {
+        "bank_customers": customers.limit(0),
+        "accounts": accounts.join(customers.where("customer_id < 0"), "customer_id", "left_semi"),
+    }
+    assert rows_of(backups.export_changes(snapshot, later), "change_type") == [("delete",)] * 3
+
+
+def test_an_export_that_would_lose_a_repeated_row_is_not_published(spark, extracts, out_dir):
+    once, twice = (extracts(bank_transactions=[(1, 1)] * copies) for copies in (1, 2))
+    with pytest.raises(CopyMismatch, match="bank_transactions"):
+        backups.change_backup(spark, twice, once, out_dir)
+    assert read_version(spark, out_dir).number == 0
+
+
 def test_an_export_restores_the_later_state_but_only_onto_its_own_backup(
     spark, books, awkward_dir, empty_dir, tmp_path, out_dir
 ):

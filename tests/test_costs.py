@@ -18,13 +18,13 @@ from tests.support import (
     session_settings,
 )
 from tillbook.operators.joins import MAX_LISTED_IDS
-from tillbook.plans.bank import database
+from tillbook.plans.bank import backups, database
 from tillbook.plans.bank import reports as bank_reports
 from tillbook.plans.shop import analytics
 from tillbook.plans.shop import reports as shop_reports
 from tillbook.settings import MAX_BYTES_PER_TRIGGER
 from tillbook.shop.analytics import revenue_summary
-from tillbook.sources import Tables, read_tables
+from tillbook.sources import Release, Tables, read_tables
 from tillbook.sources.schemas import BANK_TABLES, SCHEMAS, SHOP_TABLES
 from tillbook.sources.versions import read_version
 from tillbook.streaming import bank, shop
@@ -191,6 +191,27 @@ def test_a_recovery_passes_over_the_ledger_nine_times(spark, extracts, tmp_path)
     assert counts["read"] < 10 * STATE_ROWS
 
 
+def test_an_incremental_backup_reads_the_later_state_once(spark, tmp_path, monkeypatch):
+    write_large(spark, tmp_path / "bank_transactions.parquet", "bank_transactions")
+    later = {"bank_transactions": Tables.open(spark, tmp_path)["bank_transactions"]}
+    written, replace = {}, Release.replace
+
+    def remember(release, name, rows):
+        written[name] = rows
+        replace(release, name, rows)
+
+    monkeypatch.setattr(Release, "replace", remember)
+    with counted_rows(spark, tmp_path) as counts:
+        assert backups.export_changes(Tables.open(spark, tmp_path), later).isEmpty()
+    # The snapshot is read twice: to compare, and to verify the export.
+    assert counts["read"] < 3.1 * STATE_ROWS
+    assert counts["shuffled"] < 2.1 * STATE_ROWS
+
+    # A shuffle after the measuring would count the rows of a lost executor twice.
+    plan = final_plan(written["bank_transactions_changes"])
+    assert [part.count("Exchange") for part in plan.split("CollectMetrics")] == [1, 1]
+
+
 def test_published_reports_share_the_totals_of_the_large_tables(spark, awkward_dir):
     def readers(module, names, table, **parameters):
         built = module._standing_reports(*read_tables(spark, awkward_dir, *names), **parameters)

bank_change_backup: compute the later state once

Symptom: An incremental backup computed every current table twice, with all scans and joins behind it.
Evidence: Writing the profile that verifies the export read 7.35 million of the job's 27.58 million rows, the same ones that the comparison read.
Fix: Take the profile as an observation on the rows entering the comparison, after their shuffle so that a repeated task counts once. The export is still read back and verified.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 855 -> 820 s, shuffle 5.32 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.72 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 3844 -> 2837 s, shuffle 33.99 -> 30.55 GB, spill 0.00 -> 0.00 GB, read 23.42 -> 16.34 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 573 -> 573 MB; with hot keys, at 1 GB of input CPU 1010 -> 737 s, shuffle 5.25 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.68 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -1,8 +1,9 @@
 """One-row measures of a table, which check a copy without joining it to the original."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType
 
@@ -17,6 +18,44 @@ class CopyMismatch(RuntimeError):
 
 def profile(table: DataFrame) -> DataFrame:
     """Measure a table in one scan; ``money_total`` sums its first decimal column, if it has one."""
+    return table.agg(*_figures(table))
+
+
+def observe_profile(table: DataFrame) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Measure a table while it passes through another query, which saves computing it again.
+
+    Returns the rows for that query, and a function that gives their ``profile`` once it has run.
+    No shuffle may follow in the query, since only its last stage counts a repeated task once.
+    """
+    observation = Observation()
+
+    def observed() -> DataFrame:
+        scanned = profile(table)
+        try:
+            found = observation.get
+        except Py4JJavaError:
+            # Spark drops a table that it finds empty from the query, and the observation with it.
+            return scanned
+        figures = [F.lit(found[name]).cast(kind).alias(name) for name, kind in scanned.dtypes]
+        return table.sparkSession.range(1, numPartitions=1).select(figures)
+
+    return table.observe(observation, *_figures(table)), observed
+
+
+def profiles(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """Measure named tables, one row each."""
+    return stack("table_name", ((name, profile(table)) for name, table in tables))
+
+
+def require_same(expected: DataFrame, found: DataFrame, copy: str) -> None:
+    """Raise ``CopyMismatch`` unless two sets of ``profiles`` agree in every figure."""
+    figures = stack("side", [("expected", expected), ("found", found)]).collect()
+    sides = ({row[1:] for row in figures if row.side == side} for side in ("expected", "found"))
+    if differing := sorted({name for name, *_ in set.symmetric_difference(*sides)}):
+        raise CopyMismatch(f"{copy} does not match in {', '.join(differing)}")
+
+
+def _figures(table: DataFrame) -> list[Column]:
     key = table.columns[0]
     texts, amounts = (
         [field.name for field in table.schema if isinstance(field.dataType, kind)]
@@ -25,7 +64,7 @@ def profile(table: DataFrame) -> DataFrame:
     null_cells = [F.count("*") - F.count(column) for column in table.columns]
     text_lengths = [F.zeroifnull(F.sum(F.length(column))) for column in texts]
     nothing = F.lit(0).cast("long")
-    return table.agg(
+    return [
         F.count("*").alias("row_count"),
         F.min(key).alias("min_key"),
         F.max(key).alias("max_key"),
@@ -33,17 +72,4 @@ def profile(table: DataFrame) -> DataFrame:
         sum(text_lengths, nothing).alias("text_length"),
         (total(amounts[0]) if amounts else F.lit(None).cast(TOTAL)).alias("money_total"),
         checksum(table.columns).alias("checksum"),
-    )
-
-
-def profiles(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
-    """Measure named tables, one row each."""
-    return stack("table_name", ((name, profile(table)) for name, table in tables))
-
-
-def require_same(expected: DataFrame, found: DataFrame, copy: str) -> None:
-    """Raise ``CopyMismatch`` unless two sets of ``profiles`` agree in every figure."""
-    figures = stack("side", [("expected", expected), ("found", found)]).collect()
-    sides = ({row[1:] for row in figures if row.side == side} for side in ("expected", "found"))
-    if differing := sorted({name for name, *_ in set.symmetric_difference(*sides)}):
-        raise CopyMismatch(f"{copy} does not match in {', '.join(differing)}")
+    ]

@@ -15,7 +15,7 @@ from tillbook.bank.amendments import amend_transactions
 from tillbook.functions.dates import wall_clock
 from tillbook.functions.money import MONEY
 from tillbook.operators.changes import apply_diff, diff
-from tillbook.operators.profiles import CopyMismatch, profiles, require_same
+from tillbook.operators.profiles import CopyMismatch, observe_profile, profiles, require_same
 from tillbook.operators.stacking import stack
 from tillbook.plans.bank import steps
 from tillbook.sources import Folders, Release, Tables, open_release, read_tables
@@ -83,10 +83,14 @@ def export_changes(
     The result lists the changes by key, with the amounts before and after.
     """
     release = Release(snapshot, out_dir)
+    measured = {}
     for name, rows in current.items():
-        release.replace(f"{name}_changes", diff(snapshot[name], rows, key_of(name)))
-    release.replace(_LATER_PROFILE, profiles(current.items()))
+        # The comparison needs this shuffle anyway; the rows must be measured after it.
+        later, measured[name] = observe_profile(rows.repartition(key_of(name)))
+        release.replace(f"{name}_changes", diff(snapshot[name], later, key_of(name)))
     exported = {name: release.read_back(f"{name}_changes") for name in current}
+    later_profile = stack("table_name", ((name, figures()) for name, figures in measured.items()))
+    release.replace(_LATER_PROFILE, later_profile)
     rebuilt = ((name, apply_diff(snapshot[name], exported[name], key_of(name))) for name in current)
     require_same(release.read_back(_LATER_PROFILE), profiles(rebuilt), "the snapshot plus export")
     release.commit()
