@@ -124,7 +124,10 @@ def final_plan(frame):
 
 @contextmanager
 def counted_rows(spark, parent):
-    """Count the rows that the block's tasks have ``read`` and ``shuffled``, from an event log."""
+    """Count the rows that the block's tasks have ``read`` and ``shuffled``, from an event log.
+
+    ``largest_task`` is the most rows that one task got from shuffles.
+    """
     context, jvm, counts = spark._jsc.sc(), spark._jvm, Counter()
     folder = Path(parent, f"events-{uuid4().hex}")
     folder.mkdir()
@@ -149,6 +152,8 @@ def counted_rows(spark, parent):
         if metrics := json.loads(line).get("Task Metrics"):
             counts["read"] += metrics["Input Metrics"]["Records Read"]
             counts["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            received = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            counts["largest_task"] = max(counts["largest_task"], received)
 
 
 @contextmanager

@@ -22,7 +22,7 @@ from tillbook.plans.bank import backups, database
 from tillbook.plans.bank import reports as bank_reports
 from tillbook.plans.shop import analytics
 from tillbook.plans.shop import reports as shop_reports
-from tillbook.settings import MAX_BYTES_PER_TRIGGER
+from tillbook.settings import MAX_BYTES_PER_TRIGGER, MAX_TASKS, TASK_ROWS, small_tasks
 from tillbook.shop.analytics import revenue_summary
 from tillbook.sources import Release, Tables, read_tables
 from tillbook.sources.schemas import BANK_TABLES, SCHEMAS, SHOP_TABLES
@@ -146,6 +146,31 @@ def test_the_revenue_summary_counts_exactly_without_sorting_a_tasks_lines(spark,
     assert "Sort [" not in final_plan(summary)
 
 
+def test_the_revenue_summary_keeps_tasks_small_despite_a_hot_buyer(spark, extracts, tmp_path):
+    heads = {"order_id": "xxhash64(id)", "user_id": "IF(id % 5 = 0, 1, xxhash64(id))"}
+    lines = {"order_id": "xxhash64(id)", "product_id": "id % 500", "quantity": "1", "price": "2"}
+    write_large(spark, tmp_path / "shop_orders.parquet", "shop_orders", **heads)
+    write_large(spark, tmp_path / "order_items.parquet", "order_items", **lines)
+    catalog = extracts(products=list(zip(range(500))))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1", TASK_ROWS: "50000"}):
+        with counted_rows(spark, tmp_path) as counts:
+            summary = analytics.revenue_summary(spark, [tmp_path, catalog])
+    totals = (2 * STATE_ROWS, STATE_ROWS, STATE_ROWS * 4 // 5 + 1)
+    assert listed(summary, "total_sales", "order_count", "buyer_count") == [totals] * 8
+    assert counts["largest_task"] < STATE_ROWS / 4
+
+
+@pytest.mark.parametrize("rows, tasks", [(0, 8), (10**7, 40), (10**8, 400), (10**12, MAX_TASKS)])
+def test_tasks_multiply_with_the_rows_and_the_session_is_left_as_it_was(spark, rows, tasks):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        before = spark.conf.getAll
+        with pytest.raises(InterruptedError), small_tasks(spark, rows):
+            assert int(spark.conf.get("spark.sql.shuffle.partitions")) == tasks
+            assert int(spark.conf.get("spark.sql.files.maxPartitionBytes")) == 2**20
+            raise InterruptedError
+        assert spark.conf.getAll == before
+
+
 def test_a_recovery_shuffles_little_of_the_ledger(spark, extracts, tmp_path):
     ledger = {"account_id": "1", "amount": "1"}
     write_large(spark, tmp_path / "bank_transactions.parquet", "bank_transactions", **ledger)

sales_revenue_summary: size tasks by the number of lines

Symptom: On large inputs the summary spilled to disk in the stage that counts orders and buyers.
Evidence: A task there sorts its whole partition and holds a hash table of cells on top. Partitions followed compressed bytes and a fixed count, so tasks grew with the input.
Fix: Derive the number and size of tasks from the count of order lines while the job runs. Both revenue levels now share one scan, which pays for that count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1192 -> 1111 s, shuffle 3.42 -> 3.31 GB, spill 0.30 -> 0.00 GB, read 0.90 -> 0.83 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 436 -> 118 MB; at 6 GB of input CPU 5243 -> 4997 s, shuffle 21.84 -> 21.39 GB, spill 5.99 -> 0.00 GB, read 5.48 -> 5.01 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 773 -> 202 MB; with hot keys, at 1 GB of input CPU 989 -> 745 s, shuffle 2.56 -> 2.46 GB, spill 0.17 -> 0.00 GB, read 0.79 -> 0.76 GB, longest task 27 -> 3 s, peak JVM execution memory of a task 436 -> 118 MB.

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.settings import BUSINESS_DATE, HISTORY_END
+from tillbook.settings import BUSINESS_DATE, HISTORY_END, small_tasks
 from tillbook.shop import analytics, forecast, segments
 from tillbook.shop.rules import LOW_STOCK
 from tillbook.sources import Folders, Tables, open_release, read_tables
@@ -25,9 +25,10 @@ def revenue_summary(
 ) -> DataFrame:
     """Write revenue, orders and buyers by category, supplier and month, with every subtotal."""
     with open_release(spark, data_dir, out_dir) as (tables, release):
-        summary = analytics.revenue_summary(*(tables[name] for name in _PRODUCT_ORDERS))
-        release.replace("revenue_summary", summary)
-        return release.commit()["revenue_summary"]
+        with small_tasks(spark, tables["order_items"].count()):
+            summary = analytics.revenue_summary(*(tables[name] for name in _PRODUCT_ORDERS))
+            release.replace("revenue_summary", summary)
+            return release.commit()["revenue_summary"]
 
 
 def customer_cohorts(spark: SparkSession, data_dir: Folders) -> DataFrame:

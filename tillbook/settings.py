@@ -1,5 +1,8 @@
 """Settings shared by all jobs: the reporting calendar and the size of a task's share of a group."""
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -13,6 +16,19 @@ HISTORY_END = date(2024, 12, 31)
 MAX_BYTES_PER_TRIGGER = "spark.tillbook.maxBytesPerTrigger"
 SLICE_ROWS = "spark.tillbook.sliceRows"
 DEFAULT_SLICE_ROWS = 1_000_000
+TASK_ROWS = "spark.tillbook.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
+# Bounds the number of blocks in a shuffle. Beyond it, tasks grow instead.
+MAX_TASKS = 20_000
+
+# Spark sizes tasks by compressed bytes, of which a row of a few ids and amounts has about so many.
+_ROW_BYTES = 32
+_BYTE_LIMITS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+)
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -26,3 +42,30 @@ def slice_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the session's partition count, for a shuffle that must not be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Share out ``rows`` narrow rows so that the block's tasks stay the same size as data grows.
+
+    Narrow rows take ten times their compressed size or more in a sort or hash table, so tasks of
+    Spark's usual size spill. The session's settings are only ever tightened, and then put back.
+    """
+    share = int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
+    if share < 1:
+        raise ValueError(f"{TASK_ROWS} must be positive, got {share}")
+    share = max(share, math.ceil(rows / MAX_TASKS))
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sized = {key: min(in_bytes(spark.conf.get(key)), share * _ROW_BYTES) for key in _BYTE_LIMITS}
+    sized["spark.sql.shuffle.partitions"] = max(shuffle_partitions(spark), math.ceil(rows / share))
+    before = {key: spark.conf.get(key, None) for key in sized}
+    try:
+        for key, value in sized.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

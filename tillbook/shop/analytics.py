@@ -66,17 +66,19 @@ def revenue_summary(products: DataFrame, orders: DataFrame, items: DataFrame) ->
     lines = _monthly_lines(products, orders, items, "user_id")
     lines = stage(lines.select(*_COUNTED.values(), "supplier_id", *_CELL, "revenue"))
     overall = lines.withColumn("supplier_id", F.lit(None).cast("long"))
-    shares = [
-        share.withColumn("by_supplier", F.lit(by_supplier))
+    revenue = (
+        lines.drop(*_COUNTED.values())
+        .withColumn("by_supplier", F.explode(F.lit([True, False])))
+        .withColumn("supplier_id", F.when(F.col("by_supplier"), F.col("supplier_id")))
+    )
+    counts = [
+        _first_cells(rows, name).withColumn("by_supplier", F.lit(by_supplier))
         for by_supplier, rows in ((True, lines), (False, overall))
-        for share in (
-            rows.drop(*_COUNTED.values()),
-            *(_first_cells(rows, name) for name in _COUNTED),
-        )
+        for name in _COUNTED
     ]
     flags = [f"{name}_{level}" for name in _COUNTED for level in range(len(_SUBTOTALS))]
     cells = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), shares)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts, revenue)
         .groupBy("by_supplier", "supplier_id", *_CELL)
         .agg(F.sum("revenue").alias("revenue"), *[F.count_if(flag).alias(flag) for flag in flags])
     )
