@@ -146,6 +146,13 @@ def test_the_revenue_summary_counts_exactly_without_sorting_a_tasks_lines(spark,
     assert "Sort [" not in final_plan(summary)
 
 
+def test_the_revenue_summary_shuffles_cells_but_not_their_subtotals(spark, awkward_dir):
+    tables = read_tables(spark, awkward_dir, "products", "shop_orders", "order_items")
+    summary = revenue_summary(*tables)
+    assert_matches_sql(summary, analytics.revenue_summary, awkward_dir)
+    assert "Exchange" not in final_plan(summary).partition("Generate")[0]
+
+
 def test_the_revenue_summary_keeps_tasks_small_despite_a_hot_buyer(spark, extracts, tmp_path):
     heads = {"order_id": "xxhash64(id)", "user_id": "IF(id % 5 = 0, 1, xxhash64(id))"}
     lines = {"order_id": "xxhash64(id)", "product_id": "id % 500", "quantity": "1", "price": "2"}

sales_revenue_summary: roll up each supplier in one task

Symptom: The tasks that add up cells held the most memory in the job, and shuffled more rows than the summary has.
Evidence: A supplier's cells were spread over all tasks, so each task held its cells plus partial subtotals that hardly combined: 0.60 million cells became 1.57 million shuffled rows.
Fix: Shuffle the cells by supplier and form the subtotals afterwards. A supplier has at most categories times months cells, however many lines it has.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1192 -> 1111 s, shuffle 3.42 -> 3.31 GB, spill 0.30 -> 0.00 GB, read 0.90 -> 0.83 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 436 -> 118 MB; at 6 GB of input CPU 5243 -> 4997 s, shuffle 21.84 -> 21.39 GB, spill 5.99 -> 0.00 GB, read 5.48 -> 5.01 GB, longest task 30 -> 7 s, peak JVM execution memory of a task 773 -> 202 MB; with hot keys, at 1 GB of input CPU 989 -> 745 s, shuffle 2.56 -> 2.46 GB, spill 0.17 -> 0.00 GB, read 0.79 -> 0.76 GB, longest task 27 -> 3 s, peak JVM execution memory of a task 436 -> 118 MB.

@@ -11,6 +11,7 @@ from tillbook.functions.money import line_value, or_zero
 from tillbook.functions.sketches import merge_group
 from tillbook.operators.joins import skew_join
 from tillbook.operators.ordered import rank_descending
+from tillbook.settings import shuffle_partitions
 from tillbook.shop.rules import LOW_STOCK
 from tillbook.shop.sales import ordered_lines, orders_between, product_totals, valued_orders
 from tillbook.sources.workspace import stage
@@ -90,8 +91,10 @@ def revenue_summary(products: DataFrame, orders: DataFrame, items: DataFrame) ->
         )
         for level, kept in enumerate(_SUBTOTALS)
     ]
+    # A supplier has at most the categories times the months as cells, so one task can roll it up.
     return (
-        cells.select("by_supplier", "supplier_id", "revenue", F.inline(F.array(*subtotals)))
+        cells.repartition(shuffle_partitions(lines.sparkSession), "by_supplier", "supplier_id")
+        .select("by_supplier", "supplier_id", "revenue", F.inline(F.array(*subtotals)))
         .groupBy("by_category", "by_supplier", "by_month", "category", "supplier_id", "sales_month")
         .agg(
             or_zero(F.sum("revenue")).alias("total_sales"),
