@@ -224,8 +224,9 @@ def test_a_recovery_passes_over_the_ledger_nine_times(spark, extracts, tmp_path)
 
 
 def test_an_incremental_backup_reads_the_later_state_once(spark, tmp_path, monkeypatch):
-    write_large(spark, tmp_path / "bank_transactions.parquet", "bank_transactions")
-    later = {"bank_transactions": Tables.open(spark, tmp_path)["bank_transactions"]}
+    for folder in (tmp_path, tmp_path / "later"):
+        write_large(spark, folder / "bank_transactions.parquet", "bank_transactions")
+    later = {"bank_transactions": Tables.open(spark, tmp_path / "later")["bank_transactions"]}
     written, replace = {}, Release.replace
 
     def remember(release, name, rows):
